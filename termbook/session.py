@@ -1,0 +1,23 @@
+"""A Spark session with the settings that the jobs are tuned for."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every column expression slows down building large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session, or join the running one. Without ``master``, spark-submit decides."""
+    builder = SparkSession.builder.appName("termbook").config(map={**SESSION_SETTINGS, **(config or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

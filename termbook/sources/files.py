@@ -1,0 +1,25 @@
+"""Looking at paths on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def _open(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _open(spark, path)
+    return file_system.exists(location)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if it doesn't exist."""
+    file_system, location = _open(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]

@@ -1,0 +1,42 @@
+"""Intermediate results in shared storage, where they survive the loss of an executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes away with the process."""
+    return tempfile.TemporaryDirectory(prefix="termbook-", ignore_cleanup_errors=True)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    return f"file://{_local_folder().name}"
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new path in the cluster's shared folder. Only local mode may do without such a folder."""
+    return f"{_shared_folder(spark)}/termbook-{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once and read them back from the shared folder.
+
+    This cuts the lineage, and tells the planner the true size of the result.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
