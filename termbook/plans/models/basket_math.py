@@ -1,0 +1,89 @@
+"""Matrix arithmetic on batches of baskets, run inside Spark tasks.
+
+A basket is one account with its ``purchases``: each product and the day it was first bought. A
+batch becomes an account-by-product matrix, so no pairs of products are ever listed per account.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Tasks get this module's code along with their closure, so executors needn't install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+PAIR_COUNTS = "product_id bigint, other_product_id bigint, accounts bigint, bought_later bigint, baskets bigint"
+PICKS = "account_id bigint, pick_rank int, product_id bigint, score double"
+
+
+class Scorer(NamedTuple):
+    """Scores product ``j`` as ``base[j]`` plus ``weights[i, j]`` for every owned product ``i``.
+
+    ``products`` holds the ids behind these indexes, in rising order.
+    """
+
+    products: np.ndarray
+    base: np.ndarray
+    weights: np.ndarray
+
+
+def _purchases(baskets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The basket index, product and day of every purchase in a batch."""
+    lists = baskets.column("purchases")
+    items = lists.flatten()
+    owners = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    return owners, items.field("product_id").to_numpy(), items.field("day").to_numpy()
+
+
+def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's common owners per pair of products, a product paired with itself included.
+
+    ``baskets`` holds the batch's size in one of its rows, so that it sums to the number of accounts.
+    """
+    for baskets in batches:
+        owners, product_ids, days = _purchases(baskets)
+        products, columns = np.unique(product_ids, return_inverse=True)
+        bought_on = np.full((len(baskets), len(products)), np.nan)
+        bought_on[owners, columns] = days
+        together, later = np.zeros((2, len(products), len(products)), np.int64)
+        for column in range(len(products)):
+            of_owners = bought_on[owners[columns == column]]
+            together[column] = np.isfinite(of_owners).sum(axis=0)
+            later[column] = (of_owners > of_owners[:, [column]]).sum(axis=0)
+        first, other = np.nonzero(together)
+        size = np.where(np.arange(len(first)) == 0, len(baskets), 0)
+        yield pa.record_batch(
+            {
+                "product_id": products[first],
+                "other_product_id": products[other],
+                "accounts": together[first, other],
+                "bought_later": later[first, other],
+                "baskets": size,
+            }
+        )
+
+
+def best_picks(batches: Iterator[pa.RecordBatch], scorer: Scorer, count: int) -> Iterator[pa.RecordBatch]:
+    """Each basket's ``count`` best products among those it lacks. Ties go to the lower id."""
+    for baskets in batches:
+        owners, product_ids, _ = _purchases(baskets)
+        scored = np.isin(product_ids, scorer.products)
+        owned = np.zeros((len(baskets), len(scorer.products)), bool)
+        owned[owners[scored], np.searchsorted(scorer.products, product_ids[scored])] = True
+        scores = np.where(owned, -np.inf, scorer.base + owned @ scorer.weights)
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+        rows, ranks = np.nonzero(~np.take_along_axis(owned, best, axis=1))
+        columns = best[rows, ranks]
+        yield pa.record_batch(
+            {
+                "account_id": baskets.column("account_id").take(rows),
+                "pick_rank": (ranks + 1).astype(np.int32),
+                "product_id": scorer.products[columns],
+                "score": scores[rows, columns],
+            }
+        )
