@@ -1,0 +1,17 @@
+"""The SQL files that state what the queries return."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from pathlib import Path
+
+
+def plain_sql(query: Callable[..., object]) -> str | None:
+    """DuckDB SQL for the result of ``query`` with its default arguments, over views of the input tables.
+
+    The file lies beside the query's code and has its name. Results that depend on draws, sketches
+    or fitted models have none.
+    """
+    path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+    return path.read_text(encoding="utf-8") if path.exists() else None
