@@ -1,4 +1,4 @@
-"""Looking at paths on any file system that Spark can reach."""
+"""Paths on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -23,3 +23,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+
+
+def make_transient_folder(spark: SparkSession, folder: str) -> None:
+    """Make a new folder that goes away when the application ends. An existing one is refused."""
+    file_system, location = _open(spark, folder)
+    if file_system.exists(location):
+        raise FileExistsError(folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)

@@ -4,26 +4,22 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
+from termbook.cluster import files
 
-@cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    """A folder of this process's own, which goes away with the process."""
-    return tempfile.TemporaryDirectory(prefix="termbook-", ignore_cleanup_errors=True)
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
+    context = spark.sparkContext
+    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return configured.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return f"file://{_local_folder().name}"
+    context.setCheckpointDir(f"file://{tempfile.mkdtemp(prefix='termbook-')}")
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -32,11 +28,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once and read them back from the shared folder.
+    """Compute ``rows`` once and read them back from the shared folder, until the application ends.
 
     This cuts the lineage, and tells the planner the true size of the result.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_path(spark, purpose)
+    files.make_transient_folder(spark, folder)
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -7,6 +7,8 @@ numbers again, and Catalyst may push a filter on a draw down towards the scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,25 +17,31 @@ from termbook.settings import RunSettings
 _DOUBLE_BITS = 53
 
 
-def keyed_hash(seed: int, purpose: str, *keys: str) -> Column:
-    """64 random bits per key, independent between seeds and between purposes."""
-    # xxhash64 skips nulls, so (null, 5) and (5, null) would collide without the flags.
-    null_flags = [F.isnull(key) for key in keys]
-    return F.xxhash64(F.lit(f"{seed}/{purpose}"), *keys, *null_flags)
+def keyed_hash(seed: int, purpose: str, *keys: Column | str) -> Column:
+    """64 random bits per key, independent between seeds and between purposes.
+
+    The hash skips nulls. If more than one key can be null, pass ``null_safe_keys`` instead.
+    """
+    return F.xxhash64(F.xxhash64(F.lit(f"{seed}/{purpose}")), *keys)
+
+
+def null_safe_keys(names: Sequence[str]) -> list[Column | str]:
+    """The columns and their null flags, so that (null, 5) and (5, null) get different hashes."""
+    return [*names, *map(F.isnull, names)]
 
 
-def percent_draw(seed: int, purpose: str, *keys: str) -> Column:
+def percent_draw(seed: int, purpose: str, *keys: Column | str) -> Column:
     """A draw that is uniform in (0, 100]."""
     bits = F.shiftrightunsigned(keyed_hash(seed, purpose, *keys), 64 - _DOUBLE_BITS)
     return (bits + 1) * (100 / 2**_DOUBLE_BITS)
 
 
-def run_draw(settings: RunSettings, purpose: str, *keys: str) -> Column:
+def run_draw(settings: RunSettings, purpose: str, *keys: Column | str) -> Column:
     """A draw in (0, 100] that is also independent from one run date to the next."""
     return percent_draw(settings.seed, f"{purpose}/{settings.run_date}", *keys)
 
 
-def uniform_choice(options: Column, seed: int, purpose: str, *keys: str) -> Column:
+def uniform_choice(options: Column, seed: int, purpose: str, *keys: Column | str) -> Column:
     """One element of the array ``options``, each equally likely; null if it is empty."""
     bits = F.shiftrightunsigned(keyed_hash(seed, purpose, *keys), 1)
     return F.get(options, F.try_mod(bits, F.size(options)).cast("int"))

@@ -2,8 +2,8 @@
 
 Every function here takes rows with two integer columns, ``since`` and ``until``: month or day
 numbers, the first included and the second not. None of them joins the rows to a calendar or
-repeats them once per period. They aggregate first, with map-side combining, so that a key is down
-to one row per period before any window sees it, however many rows it had.
+repeats them once per period. They aggregate first, with map-side combining, so that what a window
+sees of one key is limited by the calendar, however many rows that key had.
 """
 
 from __future__ import annotations
@@ -14,40 +14,48 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def net_changes(intervals: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
-    """By how much each key's measures change in each period in which an interval begins or ends.
+def _sum_alike(intervals: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
+    return intervals.groupBy(*keys, "since", "until").agg(*(F.sum(v).alias(name) for name, v in measures.items()))
 
-    Returns the keys, ``since`` and ``<measure>_change``. A null measure adds nothing.
-    """
-    values = {f"{name}_change": F.coalesce(value, F.lit(0)) for name, value in measures.items()}
-    edges = intervals.select(
-        *keys,
-        *(value.alias(name) for name, value in values.items()),
-        F.posexplode(F.array("since", "until")).alias("edge", "since"),
-    )
+
+def _edges(intervals: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Each interval twice: its measures are added where it begins, and taken away where it ends."""
     begins = F.col("edge") == 0
-    return edges.groupBy(*keys, "since").agg(
-        *(F.sum(F.when(begins, F.col(name)).otherwise(-F.col(name))).alias(name) for name in values)
+    changes = [F.when(begins, F.col(name)).otherwise(-F.col(name)) for name in measures]
+    return intervals.select(*keys, *measures, F.posexplode(F.array("since", "until")).alias("edge", "since")).select(
+        *keys, "since", *(F.coalesce(change, F.lit(0)).alias(name) for name, change in zip(measures, changes))
     )
 
 
+def net_changes(intervals: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
+    """By how much each key's measures change in each period, ``since``, in which an interval begins or ends.
+
+    A null measure adds nothing.
+    """
+    edges = _edges(intervals.withColumns(dict(measures)), keys, list(measures))
+    return edges.groupBy(*keys, "since").agg(*(F.sum(name).alias(name) for name in measures))
+
+
 def accumulate(changes: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Turn net changes into steps: stretches of time over which a key's measures stay the same.
+    """Turn changes, any number per period, into steps: stretches over which a key's measures stay the same.
 
-    Adds each measure's level, and ``until``, which is null in a key's last step.
+    ``until`` is null in a key's last step.
     """
     in_time = Window.partitionBy(*keys).orderBy("since")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return changes.select(
-        "*",
-        F.lead("since").over(in_time).alias("until"),
-        *(F.sum(f"{name}_change").over(so_far).alias(name) for name in measures),
-    )
+    levels = (F.sum(name).over(so_far).alias(name) for name in measures)
+    running = changes.select(*keys, "since", F.lead("since").over(in_time).alias("until"), *levels)
+    return running.where(~F.col("since").eqNullSafe(F.col("until")))
 
 
 def steps(intervals: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
-    """The summed measures of each key over time, as one row per stretch without a change."""
-    return accumulate(net_changes(intervals, keys, measures), keys, list(measures))
+    """The summed measures of each key over time, as one row per stretch without a change.
+
+    Meant for many keys and long periods, such as accounts and months: shuffling whole intervals
+    moves half as many rows as shuffling their edges. For days, accumulate ``net_changes`` instead.
+    """
+    alike = _sum_alike(intervals, keys, measures).repartition(*keys)
+    return accumulate(_edges(alike, keys, list(measures)), keys, list(measures))
 
 
 def each_period(until: Column | None = None) -> Column:
@@ -63,10 +71,7 @@ def totals_per_period(
     Meant for few keys, such as products: equal intervals are added up first, so that the number
     of rows to spread over their periods doesn't grow with the input.
     """
-    alike = intervals.groupBy(*keys, "since", "until").agg(
-        *(F.sum(value).alias(name) for name, value in measures.items())
-    )
-    spread = alike.withColumn(period, each_period())
+    spread = _sum_alike(intervals, keys, measures).withColumn(period, each_period())
     return spread.groupBy(*keys, period).agg(*(F.sum(name).alias(name) for name in measures))
 
 

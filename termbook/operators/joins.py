@@ -1,4 +1,4 @@
-"""Join helpers: checked broadcasts, null-safe keys and ranges as equi-joins."""
+"""Join helpers: lookups, null-safe keys, and ranges as equi-joins."""
 
 from __future__ import annotations
 
@@ -7,27 +7,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
+from termbook.cluster.sizes import broadcast_if_small
 
+# Keys are a few ids and dates, so this many make a hash table of some tens of megabytes.
+MAX_BROADCAST_KEYS = 500_000
 
-def source_bytes(rows: DataFrame) -> int:
-    """The stored size of all tables that ``rows`` is derived from. Unknown sizes count as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 
-
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark ``lookup`` for broadcast if the files behind it are small, else leave it to be shuffled.
-
-    Spark's own estimate multiplies sizes at every join, and so gives up on lookups that are made
-    from several tiny tables. Only pass frames that grow in proportion to their sources.
-    """
-    return F.broadcast(lookup) if source_bytes(lookup) <= BROADCAST_LIMIT_BYTES else lookup
-
-
-def look_up(rows: DataFrame, lookup: DataFrame, on: str | list[str]) -> DataFrame:
-    """Add the columns of ``lookup`` to ``rows``, as nulls where it has no match."""
-    return rows.join(broadcast_if_small(lookup), on, "left")
+def look_up(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
+    """Add the columns of ``lookup`` to ``rows``, without shuffling ``rows`` if ``lookup`` is small."""
+    return rows.join(broadcast_if_small(lookup), on, how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -37,6 +25,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose keys occur in an increment. ``wanted`` is read twice.
+
+    The range of each wanted key goes to the scan, which skips the row groups outside it. If the
+    keys are few they are broadcast, and nothing of ``stored`` is shuffled.
+    """
+    wanted = wanted.select(*keys)
+    count, *ranges = wanted.agg(F.count("*"), *(F.array(F.min(key), F.max(key)) for key in keys)).first()
+    for key, (lowest, highest) in zip(keys, ranges):
+        stored = stored.where(F.col(key).isNull() | F.col(key).between(lowest, highest))
+    wanted = F.broadcast(wanted) if count <= MAX_BROADCAST_KEYS else wanted.distinct()
+    return join_null_safe(stored, wanted, keys, "left_semi")
+
+
 def join_ranges(
     rows: DataFrame,
     ranges: DataFrame,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from termbook.functions.draws import run_draw
 from termbook.functions.money import prorated_amount
 from termbook.functions.terms import POSITION, SUBSCRIPTION, has_account
-from termbook.operators.joins import broadcast_if_small
+from termbook.operators.joins import look_up
 from termbook.operators.price_lists import with_tier_price
 from termbook.plans.booking.purchases import ADDON, position_purchases
 from termbook.settings import RunSettings
@@ -38,13 +38,10 @@ def purchases(orders: DataFrame, settings: RunSettings) -> DataFrame:
 
 def quotes(orders: DataFrame, inputs: Inputs, as_of: date) -> DataFrame:
     """The price of every add-on size on the product type's curve, for each candidate with an account."""
-    sizes = inputs.quantity_curves.where(F.col("curve") == ADDON)
-    offers = (
-        candidates(orders.where(has_account()), as_of)
-        .join(broadcast_if_small(inputs.products.select("product_id", "ptype_id")), "product_id")
-        .join(broadcast_if_small(sizes.select("ptype_id", F.col("quantity").alias("addon_quantity"))), "ptype_id")
-        .withColumn("pricing_quantity", F.col("active_quantity") + F.col("addon_quantity"))
-    )
+    curve = inputs.quantity_curves.where(F.col("curve") == ADDON)
+    typed = look_up(candidates(orders.where(has_account()), as_of), inputs.products, "product_id", "inner")
+    sized = look_up(typed, curve.select("ptype_id", F.col("quantity").alias("addon_quantity")), "ptype_id", "inner")
+    offers = sized.withColumn("pricing_quantity", F.col("active_quantity") + F.col("addon_quantity"))
     amount = prorated_amount(F.col("unit_price"), F.col("addon_quantity"), F.datediff("end_date", F.lit(as_of)))
     return with_tier_price(offers, inputs.pricing, F.lit(as_of), F.col("pricing_quantity")).select(
         *POSITION, "addon_quantity", "pricing_quantity", "unit_price", amount.alias("quote_amount")

@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termbook.functions.draws import keyed_hash
+from termbook.cluster.parallel import side_by_side
+from termbook.cluster.scratch import materialize
+from termbook.functions.draws import keyed_hash, null_safe_keys
 from termbook.operators.ranking import number_by_hash
 from termbook.plans.booking import addons, new_logos, recapture, renewals
 from termbook.plans.booking.purchases import priced_orders
@@ -16,7 +18,6 @@ from termbook.settings import DEFAULT_SEED, RunSettings
 from termbook.sources.inputs import Inputs
 from termbook.sources.order_book import OrderBook
 from termbook.sources.schemas import ORDER_COLUMNS, ORDER_CONTENT
-from termbook.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -24,13 +25,17 @@ FIRST_CONTRACT_ID = 10002
 
 
 def order_batch(history: DataFrame, inputs: Inputs, settings: RunSettings) -> DataFrame:
-    """The run date's orders from all four branches, without ids. Identical rows appear once."""
-    branches = [
-        renewals.purchases(history, inputs.day_curves, settings),
-        addons.purchases(history, settings),
-        recapture.purchases(history, inputs.recap_bands, settings),
-        new_logos.purchases(history, inputs, settings),
-    ]
+    """The run date's orders from all four branches, without ids. Identical rows appear once.
+
+    Each branch narrows the history at the scan, by its dates or its draws, so none shuffles all of it.
+    """
+    branches = side_by_side(
+        inputs.spark,
+        lambda: new_logos.purchases(history, inputs, settings),
+        lambda: recapture.purchases(history, inputs.recap_bands, settings),
+        lambda: renewals.purchases(history, inputs.day_curves, settings),
+        lambda: addons.purchases(history, settings),
+    )
     return priced_orders(reduce(DataFrame.unionByName, branches), inputs, settings).distinct()
 
 
@@ -57,19 +62,24 @@ def expected_orders(history: DataFrame, inputs: Inputs, settings: RunSettings) -
     )
 
 
-def with_contract_ids(batch: DataFrame, stored: DataFrame, seed: int) -> DataFrame:
-    """Number distinct orders without gaps and in random order, above every id in ``stored``.
+def last_contract_id(orders: DataFrame) -> int:
+    """The id after which the next batch is numbered."""
+    return orders.agg(F.coalesce(F.max("contract_id"), F.lit(FIRST_CONTRACT_ID - 1))).first()[0]
+
+
+def with_contract_ids(batch: DataFrame, last_id: int, seed: int) -> DataFrame:
+    """Number distinct orders after ``last_id``, without gaps and in random order.
 
     ``batch`` is read twice, so materialize it first if it is costly.
     """
-    last_id = stored.agg(F.coalesce(F.max("contract_id"), F.lit(FIRST_CONTRACT_ID - 1))).scalar()
-    numbered = number_by_hash(batch.select(ORDER_CONTENT), keyed_hash(seed, "contract id", *ORDER_CONTENT), "place")
-    return numbered.withColumn("contract_id", last_id + F.col("place")).select(ORDER_COLUMNS)
+    shuffled = keyed_hash(seed, "contract id", *null_safe_keys(ORDER_CONTENT))
+    numbered = number_by_hash(batch.select(ORDER_CONTENT), shuffled, "place")
+    return numbered.withColumn("contract_id", F.col("place") + last_id).select(ORDER_COLUMNS)
 
 
 def _fingerprint(batch: DataFrame) -> str:
     """A name for a set of distinct rows that doesn't depend on their order."""
-    halves = [F.hex(F.bit_xor(keyed_hash(half, "fingerprint", *ORDER_CONTENT))) for half in (0, 1)]
+    halves = [F.hex(F.bit_xor(keyed_hash(half, "fingerprint", *null_safe_keys(ORDER_CONTENT)))) for half in (0, 1)]
     return batch.agg(F.concat_ws("_", F.lit("batch"), F.count("*"), *halves)).first()[0]
 
 
@@ -81,6 +91,8 @@ def append_batch(book: OrderBook, batch: DataFrame, seed: int = DEFAULT_SEED) ->
     """
     distinct = materialize(batch.select(ORDER_CONTENT).distinct(), "batch")
     label = _fingerprint(distinct)
-    added = book.append(with_contract_ids(distinct, book.read(), seed), label)
-    logger.info("%s: %s", label, "appended" if added else "was appended before")
-    return book.read_write(label)
+    if book.has_applied(label):
+        logger.info("%s was appended before", label)
+    else:
+        book.append(with_contract_ids(distinct, last_contract_id(book.read()), seed), label)
+    return book.read_labelled(label)

@@ -28,7 +28,8 @@ WITH expiring AS (
     UNION ALL
     SELECT product_id, 'addon', 0.05 FROM running
     UNION ALL
-    SELECT product_id, 'recapture', recap_prob * 0.01 FROM lapsed LEFT JOIN recap_bands ON days BETWEEN min_days AND max_days
+    SELECT product_id, 'recapture', recap_prob * 0.01
+    FROM lapsed LEFT JOIN recap_bands ON days BETWEEN min_days AND max_days
 ), chances AS (
     SELECT product_id, branch, least(greatest(coalesce(percentage, 0), 0), 100) / 100 AS p FROM percentages
 )

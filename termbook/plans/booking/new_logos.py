@@ -5,11 +5,13 @@ from __future__ import annotations
 import calendar
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termbook.cluster.scratch import materialize
+from termbook.cluster.sizes import unshuffled_if_tiny
 from termbook.functions.dates import month_number, month_number_of
-from termbook.functions.draws import keyed_hash, run_draw
+from termbook.functions.draws import run_draw
 from termbook.functions.terms import has_account
 from termbook.operators.joins import look_up
 from termbook.plans.booking.purchases import NEW, fresh_purchases
@@ -19,6 +21,11 @@ from termbook.sources.inputs import Inputs
 # From this age on, a product wins new customers at a steady rate.
 SETTLED_AFTER_MONTHS = 12
 
+# How many customers per product are on its shortlist of possible buyers, on average.
+SHORTLIST_SIZE = 200
+
+_PAIR = ["customer_id", "product_id"]
+
 
 def launched(products: DataFrame, as_of: date) -> DataFrame:
     """The products on sale, with their age in calendar months, and that age capped as ``months_fix``."""
@@ -38,42 +45,69 @@ def daily_chances(products: DataFrame, launch_curve: DataFrame, as_of: date) ->
     )
 
 
-def white_space(orders: DataFrame, customers: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
-    """Every customer and launched product without any order.
+def _catalogue(on_sale: DataFrame) -> Column:
+    """The ids of the products, a short hand-kept list, as one array."""
+    return unshuffled_if_tiny(on_sale).agg(F.collect_list("product_id")).scalar()
+
+
+def white_space(orders: DataFrame, customers: DataFrame, on_sale: DataFrame) -> DataFrame:
+    """Every customer and product of ``on_sale`` without any order.
 
     Only one row per customer is shuffled, holding the products that it owns. The missing ones come
-    from a set difference with the catalogue, a short hand-kept list, after the last shuffle.
+    from a set difference with the catalogue, after the last shuffle.
     """
-    catalogue = launched(products, as_of).agg(F.collect_list("product_id")).scalar()
     owned = (
         orders.where(has_account())
         .groupBy(F.col("account_id").alias("customer_id"))
         .agg(F.collect_set("product_id").alias("owned"))
     )
-    missing = F.array_except(catalogue, F.coalesce("owned", F.array()))
+    missing = F.array_except(_catalogue(on_sale), F.coalesce("owned", F.array()))
     return customers.join(owned, "customer_id", "left").select("customer_id", F.explode(missing).alias("product_id"))
 
 
-def picks(orders: DataFrame, customers: DataFrame, products: DataFrame, settings: RunSettings) -> DataFrame:
-    """For each launched product one customer who never bought it, null if there is none left.
+def _lot(settings: RunSettings) -> Column:
+    """Of the customers who lack a product, the one with the lowest lot buys it: a uniform pick without a sort."""
+    return run_draw(settings, "new customer", *(F.col(key).cast("bigint") for key in _PAIR))
 
-    The customer with the lowest hash wins, which is a uniform pick that needs no sort.
-    """
-    lot = keyed_hash(settings.seed, f"new customer/{settings.run_date}", "customer_id", "product_id")
-    winners = (
-        white_space(orders, customers, products, settings.run_date)
+
+def _lowest_lots(entrants: DataFrame, on_sale: DataFrame, settings: RunSettings) -> DataFrame:
+    """One row per product of ``on_sale``, with its number of entrants and the winner, if any."""
+    return (
+        entrants.withColumn("lot", _lot(settings))
+        .unionByName(on_sale.select("product_id"), allowMissingColumns=True)
         .groupBy("product_id")
-        .agg(F.count("*").alias("eligible_customers"), F.min_by("customer_id", lot).alias("customer_id"))
+        .agg(F.count("lot").alias("eligible_customers"), F.min_by("customer_id", "lot").alias("customer_id"))
     )
-    on_sale = launched(products, settings.run_date).select("product_id")
-    return on_sale.join(winners, "product_id", "left").fillna(0, ["eligible_customers"])
 
 
-def flagged_picks(orders: DataFrame, inputs: Inputs, settings: RunSettings) -> DataFrame:
-    """The picks, with ``new_flag``: whether the launch curve calls for a new logo on the run date."""
+def picks(orders: DataFrame, customers: DataFrame, on_sale: DataFrame, settings: RunSettings) -> DataFrame:
+    """For each product, how many customers never bought it, and one of them; null if there is none."""
+    return _lowest_lots(white_space(orders, customers, on_sale), on_sale, settings)
+
+
+def winners(orders: DataFrame, customers: DataFrame, on_sale: DataFrame, settings: RunSettings) -> DataFrame:
+    """The same customers as ``picks``, found without shuffling the order history.
+
+    A winner has a very low lot unless nearly everyone owns the product. So at first only pairs with
+    such a lot are looked at, among customers and orders alike. A product that finds no buyer there
+    goes through the full pick.
+    """
+    is_low = _lot(settings) <= 100 * SHORTLIST_SIZE / max(customers.count(), 1)
+    shortlist = customers.select("customer_id", F.explode(_catalogue(on_sale)).alias("product_id")).where(is_low)
+    owned = orders.select(F.col("account_id").alias("customer_id"), "product_id").where(is_low).distinct()
+    found = materialize(_lowest_lots(shortlist.join(owned, _PAIR, "left_anti"), on_sale, settings), "winners")
+    unsold = found.where(F.col("customer_id").isNull()).select("product_id")
+    if not unsold.isEmpty():
+        their_orders = look_up(orders, unsold, "product_id", "left_semi")
+        found = found.dropna().unionByName(picks(their_orders, customers, unsold, settings))
+    return found.select(_PAIR)
+
+
+def with_launch_flag(picked: DataFrame, inputs: Inputs, settings: RunSettings) -> DataFrame:
+    """Add ``new_flag``: whether the product's launch curve calls for a new logo on the run date."""
     chances = daily_chances(inputs.products, inputs.new_logos_curve, settings.run_date).select("product_id", "prob")
     return (
-        look_up(picks(orders, inputs.customers, inputs.products, settings), chances, "product_id")
+        look_up(picked, chances, "product_id")
         .withColumn("flag_draw", run_draw(settings, NEW, "product_id"))
         .withColumn("new_flag", F.coalesce(F.col("flag_draw") <= F.col("prob"), F.lit(False)))
         .drop("prob")
@@ -82,8 +116,7 @@ def flagged_picks(orders: DataFrame, inputs: Inputs, settings: RunSettings) -> D
 
 def purchases(orders: DataFrame, inputs: Inputs, settings: RunSettings) -> DataFrame:
     """One first sale per launched product, or only the flagged ones if the settings are strict."""
+    buyers = winners(orders, inputs.customers, launched(inputs.products, settings.run_date), settings)
     if settings.strict_new_logos:
-        buyers = flagged_picks(orders, inputs, settings).where(F.col("new_flag") & F.col("customer_id").isNotNull())
-    else:
-        buyers = picks(orders, inputs.customers, inputs.products, settings)
+        buyers = with_launch_flag(buyers.dropna(), inputs, settings).where("new_flag")
     return fresh_purchases(buyers.withColumnRenamed("customer_id", "account_id"), NEW, settings, ["product_id"])

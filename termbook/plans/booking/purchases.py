@@ -25,6 +25,7 @@ RENEWAL_DOWN = "renewal_down"
 ADDON = "addon"
 RECAPTURE = "recapture"
 NEW = "new"
+QUANTITY_CURVES = [RENEWAL_UP, RENEWAL_DOWN, ADDON, RECAPTURE, NEW]
 
 
 def position_purchases(positions: DataFrame, curve: Column, settings: RunSettings, purpose: str) -> DataFrame:

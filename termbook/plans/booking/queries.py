@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,45 +10,50 @@ from pyspark.sql import functions as F
 
 from termbook.plans.booking import addons, batch, new_logos, recapture, renewals, run
 from termbook.plans.booking.purchases import priced_orders
-from termbook.settings import DEFAULT_RUN_DATE, DEFAULT_SETTINGS, RunSettings
+from termbook.settings import DEFAULT_RUN_DATE, DEFAULT_SEED, DEFAULT_SETTINGS, RunSettings
+from termbook.sources import schemas
 from termbook.sources.inputs import Inputs
-from termbook.sources.warehouse import Warehouse
 
 
 def daily_order_run(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Book one run date's renewals, add-ons, win-backs and new logos, and return them as stored.
-
-    A warehouse without orders starts from a copy of the input orders, or empty if there are none.
-    """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    book = warehouse.orders()
-    if inputs.has("contract_orders"):
-        book.create_if_missing(inputs.orders)
-    run.run_day(warehouse, inputs, settings)
-    return book.read_write(settings.run_date.isoformat())
+    """Book one run date's renewals, add-ons, win-backs and new logos, and return them as stored."""
+    inputs = Inputs(spark, data_dir, warehouse_dir)
+    run.run_day(inputs, settings)
+    return inputs.warehouse.orders.read_labelled(settings.run_date.isoformat())
 
 
 def order_catch_up_run(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Book every run date since the last finished one, and return the new orders as stored."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    book = warehouse.orders()
-    if inputs.has("contract_orders"):
-        book.create_if_missing(inputs.orders)
-    if inputs.has("run_marker"):
-        run.marker_table(warehouse).create_if_missing(inputs.run_marker)
-    booked_days = {status.run_date for status in run.catch_up(warehouse, inputs, settings)}
-    return book.read().where(F.col("contract_date").isin(booked_days))
+    inputs = Inputs(spark, data_dir, warehouse_dir)
+    booked_days = {status.run_date for status in run.catch_up(inputs, settings)}
+    return inputs.warehouse.orders.read().where(F.col("contract_date").isin(booked_days))
+
+
+def order_batch_preview(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Show the orders that a run with these settings would book, without numbering or storing them."""
+    inputs = Inputs(spark, data_dir)
+    return batch.order_batch(inputs.orders.where(F.col("contract_date") < settings.run_date), inputs, settings)
+
+
+def order_file_append(
+    spark: SparkSession, data_dir: str, orders_path: str, warehouse_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Number the orders in the Parquet files at ``orders_path`` and append them, exactly once."""
+    inputs = Inputs(spark, data_dir, warehouse_dir)
+    inputs.warehouse.orders.create_if_missing(inputs.read_or_empty("contract_orders"))
+    return batch.append_batch(inputs.warehouse.orders, spark.read.schema(schemas.ORDERS).parquet(orders_path), seed)
 
 
 def active_pricing_refresh(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the table that names each product's price list in force."""
-    return run.refresh_active_pricing(Warehouse(spark, warehouse_dir), Inputs(spark, data_dir).pricing, as_of)
+    inputs = Inputs(spark, data_dir, warehouse_dir)
+    return run.refresh_active_pricing(inputs.warehouse, inputs.pricing, as_of)
 
 
 def expected_daily_orders(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -112,16 +118,23 @@ def new_logo_probability(spark: SparkSession, data_dir: str, as_of: date = DEFAU
 def never_bought_pairs(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
     """List, for every customer, the launched products that it has never ordered."""
     inputs = Inputs(spark, data_dir)
-    return new_logos.white_space(inputs.orders, inputs.customers, inputs.products, as_of)
+    return new_logos.white_space(inputs.orders, inputs.customers, new_logos.launched(inputs.products, as_of))
 
 
 def new_customer_pick(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Pick each launched product's next new customer, and say whether its launch curve asks for one."""
     inputs = Inputs(spark, data_dir)
-    return new_logos.flagged_picks(inputs.orders, inputs, settings)
+    on_sale = new_logos.launched(inputs.products, settings.run_date)
+    picked = new_logos.picks(inputs.orders, inputs.customers, on_sale, settings)
+    return new_logos.with_launch_flag(picked, inputs, settings)
 
 
 def new_logo_orders(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Draw and price the run date's first sales, one per launched product."""
     inputs = Inputs(spark, data_dir)
     return priced_orders(new_logos.purchases(inputs.orders, inputs, settings), inputs, settings)
+
+
+def planned_new_logo_orders(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Draw and price only the first sales that the launch curves call for and that find a customer."""
+    return new_logo_orders(spark, data_dir, replace(settings, strict_new_logos=True))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termbook.functions.draws import run_draw
@@ -13,24 +16,47 @@ from termbook.settings import RunSettings
 
 _CANDIDATE_KEY = [*SUBSCRIPTION, "min_days"]
 
+# With more bands than this, drawing each of them for every order would cost more than it saves.
+MAX_BANDS_DRAWN_AHEAD = 32
 
-def candidates(orders: DataFrame, bands: DataFrame, settings: RunSettings) -> DataFrame:
-    """The lapsed subscriptions, once per band of days since expiry that holds them.
 
-    A subscription in no band keeps one row, without a chance.
-    """
+def _chance(weight: Column, settings: RunSettings) -> Column:
+    return weight * float(settings.base_recap_prob)
+
+
+def _returns(min_days: Column, weight: Column, settings: RunSettings) -> Column:
+    """The subscription wins its draw in the given band."""
+    return run_draw(settings, RECAPTURE, *SUBSCRIPTION, min_days.cast("bigint")) <= _chance(weight, settings)
+
+
+def _lapsed_in_bands(orders: DataFrame, bands: DataFrame, settings: RunSettings) -> DataFrame:
     lapsed = (
         orders.groupBy(SUBSCRIPTION)
         .agg(F.max("end_date").alias("last_end"))
         .where(F.col("last_end") < settings.run_date)
         .withColumn("days_since_exp", F.datediff(F.lit(settings.run_date), "last_end"))
     )
-    banded = join_ranges(lapsed, bands, F.col("days_since_exp"), F.col("min_days"), F.col("max_days"), magnitude_bin)
-    chance = F.col("recap_prob") * float(settings.base_recap_prob)
-    return banded.select(*_CANDIDATE_KEY, "last_end", "days_since_exp", chance.alias("act_recap_prob"))
+    return join_ranges(lapsed, bands, F.col("days_since_exp"), F.col("min_days"), F.col("max_days"), magnitude_bin)
+
+
+def candidates(orders: DataFrame, bands: DataFrame, settings: RunSettings) -> DataFrame:
+    """The lapsed subscriptions, once per band of days since expiry that holds them.
+
+    A subscription in no band keeps one row, without a chance.
+    """
+    chance = _chance(F.col("recap_prob"), settings).alias("act_recap_prob")
+    return _lapsed_in_bands(orders, bands, settings).select(*_CANDIDATE_KEY, "last_end", "days_since_exp", chance)
 
 
 def purchases(orders: DataFrame, bands: DataFrame, settings: RunSettings) -> DataFrame:
-    """The subscriptions won back on the run date. One that lies in two bands has two chances."""
-    returns = run_draw(settings, RECAPTURE, *_CANDIDATE_KEY) <= F.col("act_recap_prob")
-    return fresh_purchases(candidates(orders, bands, settings).where(returns), RECAPTURE, settings, _CANDIDATE_KEY)
+    """The subscriptions won back on the run date. One that lies in two bands has two chances.
+
+    Nearly all subscriptions lose the draw of every band, so it doesn't matter which band they are
+    in. Their orders are dropped right after the scan, and only the others are shuffled.
+    """
+    listed = bands.select("min_days", "recap_prob").take(MAX_BANDS_DRAWN_AHEAD + 1)
+    if len(listed) <= MAX_BANDS_DRAWN_AHEAD:
+        wins = (_returns(F.lit(min_days), F.lit(weight), settings) for min_days, weight in listed)
+        orders = orders.where(reduce(or_, wins, F.lit(False)))
+    won = _lapsed_in_bands(orders, bands, settings).where(_returns(F.col("min_days"), F.col("recap_prob"), settings))
+    return fresh_purchases(won, RECAPTURE, settings, _CANDIDATE_KEY)

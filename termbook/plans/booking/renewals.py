@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from termbook.functions.draws import run_draw
 from termbook.functions.renewal_odds import renewal_factor
-from termbook.functions.terms import POSITION, SUBSCRIPTION
+from termbook.functions.terms import POSITION, has_account
 from termbook.operators.joins import look_up
+from termbook.operators.orders import positions_with_renewals
 from termbook.plans.booking.purchases import RENEWAL_DOWN, RENEWAL_UP, position_purchases
 from termbook.settings import RENEWAL_WINDOW_DAYS, RunSettings
 
@@ -18,12 +19,11 @@ from termbook.settings import RENEWAL_WINDOW_DAYS, RunSettings
 def candidates(orders: DataFrame, day_curves: DataFrame, settings: RunSettings) -> DataFrame:
     """The positions in their renewal window that no order continues yet, with today's chance in percent."""
     window = (settings.run_date, settings.run_date + timedelta(days=RENEWAL_WINDOW_DAYS - 1))
-    expiring = orders.where(F.col("end_date").between(*window))
-    starting = orders.where(F.col("start_date").between(*window))
+    expires, starts = F.col("end_date").between(*window), F.col("start_date").between(*window)
+    # Orders without an account form positions too, but nothing shows that one continues another.
     unrenewed = (
-        expiring.groupBy(POSITION)
-        .agg(F.sum("quantity").alias("active_quantity"))
-        .join(starting.select(*SUBSCRIPTION, F.col("start_date").alias("end_date")).distinct(), POSITION, "left_anti")
+        positions_with_renewals(orders.where(expires | starts))
+        .where(expires & ~(F.col("renewed") & has_account()))
         .withColumn("days_to_expiry", F.datediff("end_date", F.lit(settings.run_date)) + 1)
     )
     curve = day_curves.where(F.col("curve") == "renewal").select(

@@ -11,14 +11,12 @@ from time import perf_counter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termbook.cluster.parallel import side_by_side
+from termbook.cluster.scratch import materialize
 from termbook.operators.price_lists import active_price_dates
-from termbook.plans.booking.batch import order_batch, with_contract_ids
+from termbook.plans.booking.batch import last_contract_id, order_batch, with_contract_ids
 from termbook.settings import RunSettings
-from termbook.sources import schemas
 from termbook.sources.inputs import Inputs
-from termbook.sources.parallel import side_by_side
-from termbook.sources.scratch import materialize
-from termbook.sources.tables import Table
 from termbook.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -45,10 +43,6 @@ def _reported(run_date: date, table: str, write: Callable[[], object]) -> Writte
     return status
 
 
-def marker_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("run_marker", schemas.RUN_MARKER)
-
-
 def marker_row(spark: SparkSession, run_date: date) -> DataFrame:
     """The record of a finished run: when it took place, and which date it booked."""
     return spark.range(0, 1, numPartitions=1).select(
@@ -63,47 +57,45 @@ def refresh_active_pricing(warehouse: Warehouse, pricing: DataFrame, as_of: date
     return warehouse.table("active_pricing").replace(active_price_dates(pricing, as_of))
 
 
-def _book_orders(warehouse: Warehouse, inputs: Inputs, settings: RunSettings) -> None:
-    book = warehouse.orders()
-    stored, booked = book.read(), F.col("contract_date")
-    batch = materialize(order_batch(stored.where(booked < settings.run_date), inputs, settings), "batch")
-    numbered = with_contract_ids(batch, stored.where(booked != settings.run_date), settings.seed)
-    book.replace_day(numbered, settings.run_date)
+def _book_orders(inputs: Inputs, settings: RunSettings) -> None:
+    book, orders, booked = inputs.warehouse.orders, inputs.read_or_empty("contract_orders"), F.col("contract_date")
+    batch, last_id, _ = side_by_side(
+        inputs.spark,
+        lambda: materialize(order_batch(orders.where(booked < settings.run_date), inputs, settings), "batch"),
+        lambda: last_contract_id(orders.where(booked != settings.run_date)),
+        lambda: book.create_if_missing(orders),
+    )
+    book.replace_day(with_contract_ids(batch, last_id, settings.seed), settings.run_date)
 
 
-def run_day(warehouse: Warehouse, inputs: Inputs, settings: RunSettings) -> list[WrittenTable]:
-    """Book one run date from the warehouse's earlier orders and the lists in ``inputs``.
+def run_day(inputs: Inputs, settings: RunSettings) -> list[WrittenTable]:
+    """Book one run date from the orders before it, and return the status of each written table.
 
+    A warehouse without orders starts from a copy of the input orders, or empty if there are none.
     Running a date again replaces its batch. The marker moves last, so it never names a date whose
     orders are missing.
     """
-    day = settings.run_date
+    day, warehouse = settings.run_date, inputs.warehouse
     written = side_by_side(
-        warehouse.spark,
+        inputs.spark,
+        lambda: _reported(day, "contract_orders", lambda: _book_orders(inputs, settings)),
         lambda: _reported(day, "active_pricing", lambda: refresh_active_pricing(warehouse, inputs.pricing, day)),
-        lambda: _reported(day, "orders", lambda: _book_orders(warehouse, inputs, settings)),
     )
-    marker = marker_row(warehouse.spark, day)
-    return [*written, _reported(day, "run_marker", lambda: marker_table(warehouse).replace(marker))]
-
-
-def run_days(warehouse: Warehouse, inputs: Inputs, first: date, settings: RunSettings) -> list[WrittenTable]:
-    """Book every date from ``first`` through the settings' run date. Each sees the batches before it."""
-    days = (first + timedelta(days=offset) for offset in range((settings.run_date - first).days + 1))
-    return [status for day in days for status in run_day(warehouse, inputs, replace(settings, run_date=day))]
+    marker = marker_row(inputs.spark, day)
+    return [*written, _reported(day, "run_marker", lambda: warehouse.table("run_marker").replace(marker))]
 
 
-def catch_up(warehouse: Warehouse, inputs: Inputs, settings: RunSettings) -> list[WrittenTable]:
-    """Book the dates between the run marker and the settings' run date; without a marker, only that date.
+def catch_up(inputs: Inputs, settings: RunSettings) -> list[WrittenTable]:
+    """Book the dates after the run marker through the settings' run date. Each sees the batches before it.
 
     Orders dated after the marker come from a run that didn't finish, and are discarded first. Draws
     are repeatable, so a catch-up that is stopped and started again ends with the same table.
     """
-    finished = marker_table(warehouse).read().agg(F.max("last_gen_date")).first()[0]
-    if finished is None:
-        return run_day(warehouse, inputs, settings)
-    if finished >= settings.run_date:
-        logger.info("nothing to book: the run marker is at %s", finished)
+    finished = inputs.read_or_empty("run_marker").agg(F.max("last_gen_date")).first()[0]
+    if finished is None or finished >= settings.run_date:
+        logger.warning("nothing to catch up on: the last finished date is %s", finished or "unknown")
         return []
-    warehouse.orders().discard_after(finished)
-    return run_days(warehouse, inputs, finished + timedelta(days=1), settings)
+    inputs.warehouse.orders.create_if_missing(inputs.read_or_empty("contract_orders"))
+    inputs.warehouse.orders.discard_after(finished)
+    days = (finished + timedelta(days=offset + 1) for offset in range((settings.run_date - finished).days))
+    return [status for day in days for status in run_day(inputs, replace(settings, run_date=day))]

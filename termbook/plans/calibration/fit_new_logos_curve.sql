@@ -1,6 +1,7 @@
 -- First-time buyers per product and observed month, by product type and age.
 WITH observed AS (
-    SELECT unnest(generate_series(date_trunc('month', min(contract_date)), DATE '2025-07-01', INTERVAL 1 MONTH)) AS month
+    SELECT unnest(generate_series(date_trunc('month', min(contract_date)), DATE '2025-07-01', INTERVAL 1 MONTH))
+        AS month
     FROM contract_orders
 ), logos AS (
     SELECT product_id, date_trunc('month', min(contract_date)) AS month

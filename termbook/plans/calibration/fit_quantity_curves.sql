@@ -15,7 +15,8 @@ WITH terms AS (
     FROM terms
     QUALIFY row_number() OVER (PARTITION BY account_id, product_id ORDER BY start_date, contract_id) = 1
     UNION ALL
-    SELECT if(renewed_seats > seats, 'renewal_up', 'renewal_down'), product_id, abs(renewed_seats - seats) FROM positions
+    SELECT if(renewed_seats > seats, 'renewal_up', 'renewal_down'), product_id, abs(renewed_seats - seats)
+    FROM positions
 ), counted AS (
     SELECT curve, ptype_id, quantity, count(*) AS observations
     FROM observed JOIN dim_products USING (product_id)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from termbook.functions.dates import month_number, month_number_of
 from termbook.functions.money import ratio, sum_or_zero
 from termbook.functions.terms import SUBSCRIPTION, is_traceable
-from termbook.operators.joins import broadcast_if_small, join_ranges, look_up, magnitude_bin
+from termbook.operators.joins import join_ranges, look_up, magnitude_bin
 from termbook.operators.orders import first_purchases, one_per_contract, positions_with_renewals
 from termbook.plans.booking.new_logos import SETTLED_AFTER_MONTHS
 from termbook.plans.booking.purchases import NEW, RENEWAL_DOWN, RENEWAL_UP
@@ -55,14 +55,13 @@ def quantity_curves(orders: DataFrame, products: DataFrame) -> DataFrame:
         F.lit(NEW).alias("curve"), first_order["quantity"].cast("bigint").alias("quantity")
     )
     change = F.col("renewed_quantity") - F.col("active_quantity")
+    direction = F.when(change > 0, RENEWAL_UP).otherwise(RENEWAL_DOWN)
     resizings = positions_with_renewals(one_per_contract(traceable)).select(
-        *SUBSCRIPTION, F.when(change > 0, RENEWAL_UP).otherwise(RENEWAL_DOWN).alias("curve"), F.abs(change).alias("quantity")
+        *SUBSCRIPTION, direction.alias("curve"), F.abs(change).alias("quantity")
     )
-    typed_products = products.select("product_id", "ptype_id").where(F.col("ptype_id").isNotNull())
+    observed = first_sales.unionByName(resizings).where(F.col("quantity") > 0)
     return (
-        first_sales.unionByName(resizings)
-        .where(F.col("quantity") > 0)
-        .join(broadcast_if_small(typed_products), "product_id")
+        look_up(observed, products.select("product_id", "ptype_id").dropna(), "product_id", "inner")
         .groupBy("curve", "ptype_id", "quantity")
         .agg(F.count("*").alias("observations"))
         .withColumns(_percentages("observations", Window.partitionBy("curve", "ptype_id").orderBy("quantity")))
@@ -72,7 +71,8 @@ def quantity_curves(orders: DataFrame, products: DataFrame) -> DataFrame:
 def recapture_bands(orders: DataFrame, bands: DataFrame, as_of: date) -> DataFrame:
     """Each band's win-backs, relative to the days that lapsed subscriptions have spent in it."""
     days, first, last = F.col("days"), F.col("min_days"), F.col("max_days")
-    by_length = lapses(orders, as_of).groupBy(days).agg(F.count("*").alias("lapses"), F.count_if("won_back").alias("won"))
+    counts = F.count("*").alias("lapses"), F.count_if("won_back").alias("won")
+    by_length = lapses(orders, as_of).groupBy(days).agg(*counts)
     reached = join_ranges(by_length, bands.where(first <= last), days, first, F.lit(_LONGEST_LAPSE_DAYS), magnitude_bin)
     days_in_band = F.greatest(F.least(days, last) - F.greatest(first, F.lit(1)) + 1, F.lit(0))
     return (

@@ -10,7 +10,6 @@ from termbook.functions.dates import last_closed_month_end
 from termbook.plans.calibration import fitting, sampling
 from termbook.settings import DEFAULT_RUN_DATE, DEFAULT_SEED
 from termbook.sources.inputs import Inputs
-from termbook.sources.warehouse import Warehouse
 
 
 def curve_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,15 +28,15 @@ def fit_renewal_curve(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Refit the timing of renewals within their window, and store the curve."""
-    curve = fitting.renewal_curve(Inputs(spark, data_dir).orders, as_of)
-    return Warehouse(spark, warehouse_dir).table("fitted_renewal_curve").replace(curve)
+    inputs = Inputs(spark, data_dir, warehouse_dir)
+    return inputs.warehouse.table("fitted_renewal_curve").replace(fitting.renewal_curve(inputs.orders, as_of))
 
 
 def fit_quantity_curves(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Refit the quantities of first sales, upsells and downsells, and store the curves."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, warehouse_dir)
     curves = fitting.quantity_curves(inputs.orders, inputs.products)
-    return Warehouse(spark, warehouse_dir).table("fitted_quantity_curves").replace(curves)
+    return inputs.warehouse.table("fitted_quantity_curves").replace(curves)
 
 
 def fit_recapture_bands(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:

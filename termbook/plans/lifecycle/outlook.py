@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termbook.cluster.sizes import unshuffled_if_tiny
 from termbook.functions.dates import month_end, month_number, month_number_of
 from termbook.functions.money import monthly, ratio, sum_or_zero, total
 from termbook.functions.renewal_odds import renewal_factor
@@ -24,20 +25,26 @@ def renewal_forecast(orders: DataFrame, day_curves: DataFrame, settings: RunSett
     """Expected renewals per product and month of expiry.
 
     A position gets one chance on each day of the renewal curve that it has left. Positions with
-    the same end date and factor share their odds, so these are worked out once per such group.
+    the same factor and as many such days share their odds, so these are worked out once per group.
     """
     as_of = settings.run_date
+    is_chance = (F.col("curve") == "renewal") & (F.col("day_count") >= 1) & F.col("prob").isNotNull()
+    curve = unshuffled_if_tiny(day_curves).where(is_chance)
     current = orders.where(has_account() & ((F.col("end_date") >= as_of) | (F.col("start_date") >= as_of)))
+    group = {
+        "expiry_month": F.trunc("end_date", "month"),
+        "days_left": F.least(F.datediff("end_date", F.lit(as_of)) + 1, curve.agg(F.max("day_count")).scalar()),
+        "factor": renewal_factor(F.zeroifnull("active_quantity"), settings),
+    }
     alike = (
         positions_with_renewals(current)
         .where(_is_open(as_of))
-        .groupBy("product_id", "end_date", renewal_factor(F.zeroifnull("active_quantity"), settings).alias("factor"))
+        .withColumns(group)
+        .groupBy("product_id", *group)
         .agg(F.count("*").alias("positions"), total("amount").alias("amount"))
     )
-    curve = day_curves.where((F.col("curve") == "renewal") & (F.col("day_count") >= 1) & F.col("prob").isNotNull())
-    days_left = F.datediff("end_date", F.lit(as_of)) + 1
     never = F.aggregate(
-        F.filter("curve", lambda day: day["day_count"] <= days_left),
+        F.filter("curve", lambda day: day["day_count"] <= F.col("days_left")),
         F.lit(1.0),
         lambda so_far, day: so_far * (1 - F.col("factor") * day["prob"] / 100),
     )
@@ -45,7 +52,7 @@ def renewal_forecast(orders: DataFrame, day_curves: DataFrame, settings: RunSett
     return (
         alike.withColumn("curve", curve.agg(F.sort_array(F.collect_list(F.struct("day_count", "prob")))).scalar())
         .withColumn("chance", 1 - never)
-        .groupBy("product_id", F.trunc("end_date", "month").alias("expiry_month"))
+        .groupBy("product_id", "expiry_month")
         .agg(
             F.sum("positions").alias("positions"),
             total("amount").alias("expiring_amount"),
@@ -72,11 +79,12 @@ def renewal_projection(orders: DataFrame, as_of: date, months: int) -> DataFrame
     )
     first = month_number_of(as_of)
     # A product's open value is down to one entry per month of expiry.
+    open_value = F.when(F.col("expiry").isNotNull(), F.struct("expiry", "value"))
     outlook = (
         by_expiry.groupBy("product_id")
         .agg(
             F.zeroifnull(ratio(F.sum("renewed"), F.sum("expired"))).alias("rate"),
-            F.sort_array(F.collect_list(F.when(F.col("expiry").isNotNull(), F.struct("expiry", "value")))).alias("open"),
+            F.sort_array(F.collect_list(open_value)).alias("open"),
         )
         .where(F.size("open") > 0)
         .withColumn("month", F.explode(F.sequence(F.lit(first), F.lit(first + months - 1))))

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termbook.plans.lifecycle import coverage, kinds, outlook, renewals
+from termbook.plans.lifecycle import chains, coverage, kinds, outlook, renewals
 from termbook.settings import DEFAULT_RUN_DATE, DEFAULT_SETTINGS, RunSettings
 from termbook.sources.inputs import Inputs
 
@@ -33,7 +33,7 @@ def renewal_rates(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_
 
 def renewal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every position back to its original sale, summing what was booked on the way."""
-    return renewals.chains(Inputs(spark, data_dir).orders)
+    return chains.trace(Inputs(spark, data_dir).orders)
 
 
 def coverage_spans(spark: SparkSession, data_dir: str) -> DataFrame:

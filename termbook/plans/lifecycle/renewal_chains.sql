@@ -9,7 +9,8 @@ WITH RECURSIVE terms AS (
     SELECT * EXCLUDE (amount), 0 AS renewals, term_start AS chain_start, amount AS chain_amount
     FROM positions AS root
     WHERE NOT EXISTS (
-        FROM positions WHERE account_id = root.account_id AND product_id = root.product_id AND end_date = root.term_start
+        FROM positions
+        WHERE account_id = root.account_id AND product_id = root.product_id AND end_date = root.term_start
     )
     UNION ALL
     SELECT child.* EXCLUDE (amount), renewals + 1, chain_start, chain_amount + amount

@@ -1,19 +1,17 @@
-"""How expired positions renewed, and the chains that renewals form."""
+"""How expired positions renewed."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termbook.functions.money import TOTAL, ratio, total
+from termbook.functions.money import ratio
 from termbook.functions.renewal_odds import size_band
-from termbook.functions.terms import POSITION, SUBSCRIPTION, is_traceable
+from termbook.functions.terms import POSITION, is_traceable
 from termbook.operators.orders import positions_with_renewals
 
-_CHAIN_LINKS = f"array<struct<end_date: date, term_start: date, renewals: int, chain_start: date, chain_amount: {TOTAL}>>"
-
 
 def outcomes(orders: DataFrame, as_of: date) -> DataFrame:
     """What became of each position that ended before ``as_of``, and how early it was renewed."""
@@ -33,11 +31,11 @@ def outcomes(orders: DataFrame, as_of: date) -> DataFrame:
 def rates(orders: DataFrame, as_of: date) -> DataFrame:
     """The outcomes of positions with seats, counted per product, quarter and size."""
     seats, outcome = F.col("active_quantity"), F.col("outcome")
-    renewed = F.count_if(outcome != "lapsed")
+    quarter, renewed = F.trunc("end_date", "quarter"), F.count_if(outcome != "lapsed")
     return (
         outcomes(orders, as_of)
         .where(seats > 0)
-        .groupBy("product_id", F.trunc("end_date", "quarter").alias("expiry_quarter"), size_band(seats).alias("size_band"))
+        .groupBy("product_id", quarter.alias("expiry_quarter"), size_band(seats).alias("size_band"))
         .agg(
             F.count("*").alias("positions"),
             renewed.alias("renewed"),
@@ -46,35 +44,3 @@ def rates(orders: DataFrame, as_of: date) -> DataFrame:
             F.count_if(outcome == "downsell").alias("downsells"),
         )
     )
-
-
-def _link_next(links: Column, position: Column) -> Column:
-    """Append one position to the links of its subscription's earlier positions."""
-    parent = F.get(links, (F.array_position("end_dates", position["term_start"]) - 1).cast("int"))
-    link = F.struct(
-        position["end_date"].alias("end_date"),
-        position["term_start"].alias("term_start"),
-        F.coalesce(parent["renewals"] + 1, F.lit(0)).alias("renewals"),
-        F.coalesce(parent["chain_start"], position["term_start"]).alias("chain_start"),
-        F.coalesce(parent["chain_amount"] + position["amount"], position["amount"]).alias("chain_amount"),
-    )
-    return F.concat(links, F.array(link))
-
-
-def chains(orders: DataFrame) -> DataFrame:
-    """Trace each position to the root of its renewals, however deep that lies.
-
-    A position's parent ends on the day on which it starts, and so ends earlier than it does. One
-    fold over a subscription's positions by end date therefore resolves every chain, with no
-    iterated joins. A subscription has at most one position per calendar day.
-    """
-    subscriptions = (
-        orders.where(is_traceable())
-        .groupBy(POSITION)
-        .agg(F.min("start_date").alias("term_start"), total("contract_amount").alias("amount"))
-        .groupBy(SUBSCRIPTION)
-        .agg(F.sort_array(F.collect_list(F.struct("end_date", "term_start", "amount"))).alias("positions"))
-        .withColumn("end_dates", F.col("positions.end_date"))
-    )
-    links = F.aggregate("positions", F.array().cast(_CHAIN_LINKS), _link_next)
-    return subscriptions.select(*SUBSCRIPTION, F.inline(links))

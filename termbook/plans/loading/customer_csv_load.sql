@@ -14,7 +14,8 @@ WITH lines AS (
 ), records AS (
     SELECT line_no, [nullif(trim(field, ' '), '') FOR field IN fields] AS fields FROM split WHERE NOT is_header
 ), typed AS (
-    SELECT *, [if(regexp_full_match(field, '-?[0-9]{1,18}'), field, NULL)::BIGINT FOR field IN fields] AS ids FROM records
+    SELECT *, [if(regexp_full_match(field, '-?[0-9]{1,18}'), field, NULL)::BIGINT FOR field IN fields] AS ids
+    FROM records
 )
 SELECT line_no, ids[1] AS customer_id, fields[2] AS customer_name, ids[3] AS country_id, ids[4] AS cust_type_id,
     CASE

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termbook.cluster.parallel import side_by_side
 from termbook.functions.csv_text import INTEGER, PRICE, SEAT_COUNT, UNSIGNED_ID, parse, parse_date, trimmed
 from termbook.functions.money import AMOUNT
 from termbook.sources.csv_folder import file_records
-from termbook.sources.parallel import side_by_side
 from termbook.sources.schemas import CUSTOMER_COLUMNS
 from termbook.sources.warehouse import Warehouse
 

@@ -10,9 +10,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termbook.cluster.parallel import side_by_side
 from termbook.functions.csv_text import INTEGER, NUMBER, has_form, null_if_empty, parse_date, trimmed
 from termbook.sources.csv_folder import CsvFile, outline_files, records
-from termbook.sources.parallel import side_by_side
+from termbook.sources.schemas import small_frame
 from termbook.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -87,7 +88,7 @@ def upload_as_text(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
     _load_all(warehouse, [file for file in files if _is_loadable(file, str.upper)], str.upper, load)
     report = [(f.name, _table_name(f, str.upper), f.name in loaded, loaded.get(f.name, 0)) for f in files]
-    return warehouse.spark.createDataFrame(report, UPLOAD_REPORT)
+    return small_frame(warehouse.spark, report, UPLOAD_REPORT)
 
 
 def _profile_columns(lines: DataFrame, files: list[CsvFile]) -> dict[tuple[str, int], tuple[str, int, int]]:
@@ -134,4 +135,4 @@ def load_typed(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         warehouse.table(_table_name(file, str.lower)).replace(records(lines, [file]).select(columns[file.name]))
 
     _load_all(warehouse, files, str.lower, load)
-    return warehouse.spark.createDataFrame(report, SCHEMA_REPORT)
+    return small_frame(warehouse.spark, report, SCHEMA_REPORT)

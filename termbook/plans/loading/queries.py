@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from termbook.plans.loading import declared, folder, synthetic
+from termbook.plans.loading import declared, folder, stacking, synthetic
 from termbook.settings import DEFAULT_SEED
 from termbook.sources import schemas
 from termbook.sources.inputs import Inputs
@@ -15,28 +17,39 @@ def csv_folder_upload(
     spark: SparkSession, data_dir: str, csv_dir: str | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load each CSV file into an all-text table, and report which files loaded and with how many rows."""
-    return folder.upload_as_text(Warehouse(spark, warehouse_dir), Inputs(spark, data_dir).lines_to_load(csv_dir))
+    inputs = Inputs(spark, data_dir, warehouse_dir)
+    return folder.upload_as_text(inputs.warehouse, inputs.lines_to_load(csv_dir))
 
 
 def typed_reference_load(
     spark: SparkSession, data_dir: str, csv_dir: str | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load each CSV file into a typed table, and report the columns, their types and their nulls."""
-    return folder.load_typed(Warehouse(spark, warehouse_dir), Inputs(spark, data_dir).lines_to_load(csv_dir))
+    inputs = Inputs(spark, data_dir, warehouse_dir)
+    return folder.load_typed(inputs.warehouse, inputs.lines_to_load(csv_dir))
+
+
+def reference_table_stack(spark: SparkSession, table: str, parts: Sequence[str], warehouse_dir: str) -> DataFrame:
+    """Replace an input table by stacking loaded ones, each given as ``<curve or list>=<loaded table>``."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    loaded = {name: warehouse.table(source).read() for name, source in (part.split("=", 1) for part in parts)}
+    return warehouse.table(table).replace(stacking.stack(table, loaded))
 
 
 def customer_csv_load(
     spark: SparkSession, data_dir: str, csv_dir: str | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Replace the customer table from its file, and return every record with its verdict."""
-    return declared.load_customers(Warehouse(spark, warehouse_dir), Inputs(spark, data_dir).lines_to_load(csv_dir))
+    inputs = Inputs(spark, data_dir, warehouse_dir)
+    return declared.load_customers(inputs.warehouse, inputs.lines_to_load(csv_dir))
 
 
 def pricing_csv_load(
     spark: SparkSession, data_dir: str, csv_dir: str | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Replace the price table from its file, with real dates and amounts in place of text."""
-    return declared.load_pricing(Warehouse(spark, warehouse_dir), Inputs(spark, data_dir).lines_to_load(csv_dir))
+    inputs = Inputs(spark, data_dir, warehouse_dir)
+    return declared.load_pricing(inputs.warehouse, inputs.lines_to_load(csv_dir))
 
 
 def synthetic_customers(
@@ -50,8 +63,8 @@ def synthetic_customers(
 
     Without ``count``, it is as long as the current list, and has at least 10,000 customers.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, warehouse_dir)
     if count is None:
-        count = max(synthetic.MIN_CUSTOMERS, inputs.customers.count())
+        count = max(synthetic.MIN_CUSTOMERS, inputs.read_or_empty("dim_customers").count())
     customers = synthetic.invent_customers(inputs.countries, inputs.names, count, seed)
-    return Warehouse(spark, warehouse_dir).csv_table("synthetic_customers", schemas.CUSTOMERS).replace(customers)
+    return inputs.warehouse.csv_table("synthetic_customers", schemas.CUSTOMERS).replace(customers)

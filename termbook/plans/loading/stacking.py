@@ -1,0 +1,37 @@
+"""Combining curves and name lists that are kept one per file into the tables that the jobs read."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from termbook.sources.schemas import INPUT_TABLES, column_types
+
+# The leading columns of a single curve. Hand-kept files name them as they like, so they go by position.
+CURVE_LAYOUTS = {
+    "quantity_curves": ["quantity", "prob", "running_total", "ptype_id"],
+    "day_curves": ["day_count", "prob", "running_total"],
+}
+
+
+def _in_stacked_layout(table: str, name: str, part: DataFrame) -> DataFrame:
+    if table in CURVE_LAYOUTS:
+        columns = {"curve": F.lit(name)} | {column: part[place] for place, column in enumerate(CURVE_LAYOUTS[table])}
+    elif table == "dim_names":
+        columns = {"list_name": F.lit(name), "entry_id": part[f"{name}_id"], "entry_name": part[f"{name}_name"]}
+    else:
+        columns = {column: part[column] for column in part.columns}
+    declared = column_types(INPUT_TABLES[table])
+    return part.select([columns[column].cast(kind).alias(column) for column, kind in declared.items()])
+
+
+def stack(table: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+    """The input table ``table``, made of ``parts`` by the name of their curve or list.
+
+    A name list has the columns ``<list>_id`` and ``<list>_name``. The parts of any other table have
+    that table's own columns.
+    """
+    return reduce(DataFrame.union, [_in_stacked_layout(table, name, part) for name, part in parts.items()])

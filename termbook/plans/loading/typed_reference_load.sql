@@ -22,7 +22,8 @@ WITH lines AS (
 ), cells AS (
     SELECT file_name, column_no::INTEGER AS column_no, names[column_no] AS column_name, records,
         if(is_header, NULL, nullif(trim(fields[column_no], ' '), '')) AS cell,
-        (file_name, names[column_no]) IN (('dim_products.csv', 'intro_date'), ('dim_pricing.csv', 'eff_date')) AS is_date
+        (file_name, names[column_no]) IN (('dim_products.csv', 'intro_date'), ('dim_pricing.csv', 'eff_date'))
+            AS is_date
     FROM loadable JOIN split USING (file_name), generate_series(1, len(names)) AS _(column_no)
 )
 SELECT file_name, column_no, column_name,

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termbook.cluster.parallel import side_by_side
+from termbook.cluster.scratch import materialize
+from termbook.cluster.sizes import broadcast_if_small
 from termbook.functions.money import TOTAL
-from termbook.operators.joins import broadcast_if_small, join_null_safe
-from termbook.sources.parallel import side_by_side
+from termbook.operators.joins import join_null_safe
 from termbook.sources.schemas import ORDER_COLUMNS, ORDER_CONTENT
-from termbook.sources.scratch import materialize
 from termbook.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -22,11 +24,11 @@ def remove_duplicates(orders: DataFrame, target: Table) -> DataFrame:
 
     Returns the contracts that lost rows. ``target`` may be the table that ``orders`` was read from.
     """
-    groups = orders.groupBy(ORDER_CONTENT).agg(F.min("contract_id").alias("kept_contract_id"), F.count("*").alias("rows"))
+    lowest_id = F.min("contract_id").alias("contract_id")
+    kept = materialize(orders.groupBy(ORDER_CONTENT).agg(lowest_id, F.count("*").alias("rows")), "kept")
+    doubled = kept.where(F.col("rows") > 1).select(*ORDER_CONTENT, F.col("contract_id").alias("kept_contract_id"))
     _, doubled = side_by_side(
-        target.spark,
-        lambda: target.replace(groups.withColumnRenamed("kept_contract_id", "contract_id").select(ORDER_COLUMNS)),
-        lambda: materialize(groups.where(F.col("rows") > 1).drop("rows"), "duplicates"),
+        target.spark, lambda: target.replace(kept.select(ORDER_COLUMNS)), partial(materialize, doubled, "doubled")
     )
     removed_rows = F.col("count") - (F.col("contract_id") == F.col("kept_contract_id")).cast("int")
     return (

@@ -7,14 +7,14 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termbook.cluster.scratch import materialize
 from termbook.functions.money import TOTAL, monthly
 from termbook.functions.terms import POSITION, SUBSCRIPTION
-from termbook.operators.joins import broadcast_if_small, join_null_safe
+from termbook.operators.joins import join_null_safe
 from termbook.plans.loading.declared import is_accepted, last_line_wins
 from termbook.plans.revenue.snapshots import monthly_amounts
 from termbook.plans.revenue.steps import subscription_steps
-from termbook.sources import schemas
-from termbook.sources.scratch import materialize
+from termbook.sources.schemas import CUSTOMER_COLUMNS
 from termbook.sources.tables import KeyedTable
 from termbook.sources.warehouse import Warehouse
 
@@ -29,10 +29,6 @@ POSITIONS = (
 )
 
 
-def customer_table(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table("dim_customers", schemas.CUSTOMERS, ["customer_id"])
-
-
 def snapshot_table(warehouse: Warehouse) -> KeyedTable:
     return warehouse.keyed_table("arr_snapshot_amounts", SNAPSHOT, SNAPSHOT_KEY)
 
@@ -46,19 +42,20 @@ def merge_customers(table: KeyedTable, records: DataFrame) -> DataFrame:
 
     Customers that the file lacks stay as they are, and are marked 'absent'.
     """
-    details = F.struct(*(name for name in schemas.CUSTOMER_COLUMNS if name != "customer_id"))
+    details = F.struct(*(name for name in CUSTOMER_COLUMNS if name != "customer_id"))
     stored = table.read().select("customer_id", details.alias("stored"))
     action = (
         F.when(F.col("stored").isNull(), "inserted")
-        .when(F.col("stored").eqNullSafe(details), "unchanged")
+        .when(F.col("incoming").isNull(), "absent")
+        .when(F.col("stored").eqNullSafe(F.col("incoming")), "unchanged")
         .otherwise("updated")
     )
-    incoming = last_line_wins(records.where(is_accepted()).select("line_no", *schemas.CUSTOMER_COLUMNS), ["customer_id"])
-    compared = incoming.join(stored, "customer_id", "left").select(*schemas.CUSTOMER_COLUMNS, action.alias("merge_action"))
-    compared = materialize(compared, "customers")
-    table.upsert(compared.where(F.col("merge_action") != "unchanged").drop("merge_action"))
-    actions = compared.select("customer_id", "merge_action")
-    return table.read().join(actions, "customer_id", "left").fillna("absent", ["merge_action"])
+    incoming = last_line_wins(records.where(is_accepted()).select("line_no", *CUSTOMER_COLUMNS), ["customer_id"])
+    both = stored.join(incoming.select("customer_id", details.alias("incoming")), "customer_id", "full")
+    merged = both.withColumn("current", F.coalesce("incoming", "stored"))
+    merged = materialize(merged.select("customer_id", "current.*", action.alias("merge_action")), "customers")
+    table.upsert(merged.where(F.col("merge_action").isin("inserted", "updated")).drop("merge_action"))
+    return merged
 
 
 def snapshot_amounts(orders: DataFrame) -> DataFrame:
@@ -71,15 +68,15 @@ def merge_into_snapshot(table: KeyedTable, increment: DataFrame, label: str) ->
 
     ``label`` names the increment. One that was applied before changes nothing and returns no rows.
     """
-    is_new = label not in table.applied()
-    added = snapshot_amounts(increment if is_new else increment.limit(0)).withColumnRenamed("amount", "added")
-    touched = join_null_safe(table.read(), broadcast_if_small(increment.select(SUBSCRIPTION).distinct()), SUBSCRIPTION, "left_semi")
-    before = touched.withColumn("was_stored", F.lit(True)).withColumnRenamed("amount", "old")
+    if table.has_applied(label):
+        logger.info("the increment %s was applied before", label)
+        increment = increment.limit(0)
+    added = materialize(snapshot_amounts(increment).withColumnRenamed("amount", "added"), "increment")
+    before = table.read_keys(added).withColumn("was_stored", F.lit(True)).withColumnRenamed("amount", "old")
     old, extra = F.col("old"), F.col("added")
-    merged = join_null_safe(added, before, SNAPSHOT_KEY, "left").withColumn("amount", F.coalesce(old + extra, old, extra))
-    merged = materialize(merged, "snapshot")
+    merged = join_null_safe(added, before, SNAPSHOT_KEY, "left")
+    merged = materialize(merged.withColumn("amount", F.coalesce(old + extra, old, extra)), "snapshot")
     table.upsert(merged.select(*SNAPSHOT_KEY, "amount"), label)
-    logger.info("snapshot increment %s: %s", label, "applied" if is_new else "was applied before")
     return merged.select(
         *SNAPSHOT_KEY,
         monthly(old).alias("old_value"),
@@ -88,7 +85,7 @@ def merge_into_snapshot(table: KeyedTable, increment: DataFrame, label: str) ->
     )
 
 
-def merge_into_positions(table: KeyedTable, delivery: DataFrame, label: str) -> bool:
+def merge_into_positions(table: KeyedTable, delivery: DataFrame, label: str) -> None:
     """Add a delivery of orders to the position table, unless ``label`` was applied before.
 
     An order is a position of one row, and positions combine by minimum, maximum and sum. So the
@@ -102,18 +99,5 @@ def merge_into_positions(table: KeyedTable, delivery: DataFrame, label: str) ->
         F.col("quantity").alias("active_quantity"),
         F.col("contract_amount").alias("total_amount"),
     )
-    touched = join_null_safe(table.read(), broadcast_if_small(arrived.select(POSITION).distinct()), POSITION, "left_semi")
-    merged = (
-        touched.unionByName(arrived)
-        .groupBy(POSITION)
-        .agg(
-            F.min("first_start").alias("first_start"),
-            F.max("last_booked").alias("last_booked"),
-            F.sum("order_rows").alias("order_rows"),
-            F.sum("active_quantity").alias("active_quantity"),
-            F.sum("total_amount").alias("total_amount"),
-        )
-    )
-    applied = table.upsert(merged, label)
-    logger.info("delivery %s: %s", label, "applied" if applied else "was applied before")
-    return applied
+    sums = dict.fromkeys(["order_rows", "active_quantity", "total_amount"], F.sum)
+    table.add_up(arrived, {"first_start": F.min, "last_booked": F.max, **sums}, label)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termbook.plans.loading.declared import customer_records
 from termbook.plans.maintenance import housekeeping, merges
+from termbook.sources import schemas
 from termbook.sources.inputs import Inputs
 from termbook.sources.warehouse import Warehouse
 
@@ -14,29 +15,36 @@ def customer_list_merge(
     spark: SparkSession, data_dir: str, csv_dir: str | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Merge the refreshed customer file into the customer table, and say what happened to each customer."""
-    inputs = Inputs(spark, data_dir)
-    table = merges.customer_table(Warehouse(spark, warehouse_dir))
-    table.create_if_missing(inputs.customers)
-    return merges.merge_customers(table, customer_records(inputs.lines_to_load(csv_dir)))
+    inputs = Inputs(spark, data_dir, warehouse_dir)
+    inputs.warehouse.customers.create_if_missing(inputs.read_or_empty("dim_customers"))
+    return merges.merge_customers(inputs.warehouse.customers, customer_records(inputs.lines_to_load(csv_dir)))
 
 
-def _current_orders(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """The warehouse's orders, or the input orders as long as it has none of its own."""
-    book = warehouse.orders()
-    return book.read() if book.exists() else inputs.orders
+def snapshot_file_merge(spark: SparkSession, orders_path: str, label: str, warehouse_dir: str) -> DataFrame:
+    """Add the orders at ``orders_path`` to the stored snapshot, once per ``label``, and list the changed rows."""
+    table = merges.snapshot_table(Warehouse(spark, warehouse_dir))
+    increment = spark.read.schema(schemas.ORDERS).parquet(orders_path)
+    return merges.merge_into_snapshot(table, increment, label)
+
+
+def position_file_merge(spark: SparkSession, orders_path: str, label: str, warehouse_dir: str) -> DataFrame:
+    """Add the orders at ``orders_path`` to the stored positions, once per ``label``, and return that table."""
+    table = merges.position_table(Warehouse(spark, warehouse_dir))
+    delivery = spark.read.schema(schemas.ORDERS).parquet(orders_path)
+    merges.merge_into_positions(table, delivery, label)
+    return table.read()
 
 
 def rerun_duplicate_cleanup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the orders without what reruns and retries doubled, and list what was removed."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    return housekeeping.remove_duplicates(_current_orders(Inputs(spark, data_dir), warehouse), warehouse.orders())
+    inputs = Inputs(spark, data_dir, warehouse_dir)
+    return housekeeping.remove_duplicates(inputs.orders, inputs.warehouse.orders)
 
 
 def publish_orders_copy(
     spark: SparkSession, data_dir: str, target: str | None = "demo_orders", warehouse_dir: str | None = None
 ) -> DataFrame:
     """Publish all orders to the table ``target``, and return the copy; no rows if there is no target."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    orders = _current_orders(Inputs(spark, data_dir), warehouse)
-    copy = housekeeping.publish(orders, warehouse.table(target) if target else None)
-    return orders.limit(0) if copy is None else copy
+    inputs = Inputs(spark, data_dir, warehouse_dir)
+    copy = housekeeping.publish(inputs.orders, inputs.warehouse.table(target) if target else None)
+    return inputs.orders.limit(0) if copy is None else copy

@@ -11,14 +11,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termbook.cluster.parallel import side_by_side
+from termbook.cluster.scratch import materialize
 from termbook.functions.money import ratio
 from termbook.functions.terms import SUBSCRIPTION
 from termbook.operators.joins import look_up
 from termbook.operators.orders import first_purchases
 from termbook.plans.models import basket_math
 from termbook.plans.models.basket_math import Scorer
-from termbook.sources.parallel import side_by_side
-from termbook.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 

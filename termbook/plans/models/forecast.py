@@ -9,11 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termbook.cluster.scratch import materialize
 from termbook.functions.dates import month_end, month_end_before, month_number_of
 from termbook.functions.money import monthly, sum_or_zero
 from termbook.operators.intervals import totals_per_period
 from termbook.operators.orders import month_intervals
-from termbook.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -37,8 +37,9 @@ def forecast(orders: DataFrame, origin: date, months: int) -> DataFrame:
     now, amount = month_number_of(origin), F.col("contract_amount")
     relevant = orders.where(F.col("end_date") > month_end_before(origin, TREND_MONTHS))
     measures = {"known": F.when(F.col("contract_date") <= origin, amount), "actual": amount}
+    terms = month_intervals(relevant, month_end_before(origin, -months))
     history = (
-        totals_per_period(month_intervals(relevant, month_end_before(origin, -months)), ["product_id"], measures, "month")
+        totals_per_period(terms, ["product_id"], measures, "month")
         .groupBy("product_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("month", F.struct(*measures)))).alias("by_month"))
     )

@@ -11,9 +11,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termbook.cluster.scratch import materialize
 from termbook.functions.terms import POSITION, SUBSCRIPTION, has_account
 from termbook.settings import RENEWAL_WINDOW_DAYS
-from termbook.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 

@@ -9,9 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termbook.cluster.scratch import materialize
 from termbook.functions.money import monthly
 from termbook.functions.terms import SUBSCRIPTION, has_account, runs_on
-from termbook.sources.scratch import materialize
 
 MAX_ITERATIONS = 50
 

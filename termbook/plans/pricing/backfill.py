@@ -11,7 +11,7 @@ from termbook.functions.money import prorated_amount, yearly_amount
 from termbook.functions.terms import has_term, is_one_year_term, term_days
 from termbook.operators.orders import one_per_contract
 from termbook.plans.pricing.list_prices import at_booking
-from termbook.sources.order_book import OrderBook
+from termbook.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -23,19 +23,17 @@ def _with_filled_amount(orders: DataFrame, pricing: DataFrame) -> DataFrame:
     return at_booking(orders, pricing).withColumn("filled_amount", amount)
 
 
-def backfill_amounts(book: OrderBook, pricing: DataFrame) -> DataFrame:
+def backfill_amounts(orders: DataFrame, pricing: DataFrame, target: Table) -> DataFrame:
     """Give orders without an amount their list amount at booking, prorated unless they run a year.
 
-    Returns each contract that lacked an amount, and what it got. The table is rewritten only if
-    something can be filled, so a second run leaves it alone.
+    ``target`` is new, or is the table that ``orders`` was read from. The latter is rewritten only
+    if something can be filled, so a second run leaves it alone. Returns each contract that lacked
+    an amount, and what it got.
     """
-    orders = book.read()
     missing = _with_filled_amount(orders.where(F.col("contract_amount").isNull()), pricing)
-    if missing.where(F.col("filled_amount").isNotNull()).isEmpty():
+    if target.exists() and missing.where(F.col("filled_amount").isNotNull()).isEmpty():
         logger.info("no missing amount can be filled")
     else:
-        filled = _with_filled_amount(orders, pricing)
-        book.replace(
-            filled.withColumn("contract_amount", F.coalesce("contract_amount", "filled_amount")).select(orders.columns)
-        )
+        filled, amount = _with_filled_amount(orders, pricing), F.coalesce("contract_amount", "filled_amount")
+        target.replace(filled.withColumn("contract_amount", amount).select(orders.columns))
     return one_per_contract(missing).select("contract_id", "unit_price", "filled_amount")

@@ -8,8 +8,10 @@ WITH priced AS (
                 SELECT max(eff_date) FROM dim_pricing WHERE prod_id = product_id AND eff_date <= contract_date
             )
     ) AS unit_price,
-        CASE WHEN end_date = start_date + INTERVAL 1 YEAR THEN 365 WHEN end_date > start_date THEN end_date - start_date END
-            AS days
+        CASE
+            WHEN end_date = start_date + INTERVAL 1 YEAR THEN 365
+            WHEN end_date > start_date THEN end_date - start_date
+        END AS days
     FROM contract_orders
     WHERE contract_amount IS NULL
 ), exact AS (

@@ -10,7 +10,6 @@ from termbook.plans.pricing import list_prices
 from termbook.plans.pricing.backfill import backfill_amounts
 from termbook.settings import DEFAULT_RUN_DATE
 from termbook.sources.inputs import Inputs
-from termbook.sources.warehouse import Warehouse
 
 
 def order_list_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +32,5 @@ def price_change_impact(spark: SparkSession, data_dir: str, as_of: date = DEFAUL
 
 def order_amount_backfill(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Fill the missing amounts of the stored orders from the price lists, and list those contracts."""
-    inputs, book = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir).orders()
-    book.create_if_missing(inputs.orders)
-    return backfill_amounts(book, inputs.pricing)
+    inputs = Inputs(spark, data_dir, warehouse_dir)
+    return backfill_amounts(inputs.orders, inputs.pricing, inputs.warehouse.orders)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termbook.functions.money import sum_or_zero
 from termbook.operators.curves import CURVE_KEY, all_outcomes, curve_order
-from termbook.operators.joins import broadcast_if_small
+from termbook.operators.joins import look_up
 from termbook.operators.price_lists import in_force_on, price_lists, quantity_ranges
 from termbook.sources.inputs import Inputs
 
@@ -61,7 +61,7 @@ def check_price_lists(pricing: DataFrame, orders: DataFrame) -> DataFrame:
         .withColumn("valid", F.greatest(*faults) == 0)
     )
     booked = (
-        orders.join(broadcast_if_small(lists.drop("tiers")), in_force_on(F.col("contract_date")))
+        look_up(orders, lists.drop("tiers"), in_force_on(F.col("contract_date")), "inner")
         .groupBy(key)
         .agg(F.count_distinct("contract_id").alias("order_count"))
     )

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termbook.cluster.parallel import side_by_side
+from termbook.cluster.scratch import materialize
 from termbook.functions.terms import has_account, has_term
 from termbook.operators.joins import look_up
 from termbook.operators.orders import one_per_contract
-from termbook.sources.parallel import side_by_side
 from termbook.sources.schemas import ORDER_COLUMNS
-from termbook.sources.scratch import materialize
 from termbook.sources.warehouse import Warehouse
 
 

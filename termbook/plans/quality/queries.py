@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from termbook.plans.quality import list_checks, order_checks
+from termbook.plans.quality import list_checks, order_checks, readiness
+from termbook.settings import DEFAULT_RUN_DATE
 from termbook.sources.inputs import Inputs
-from termbook.sources.warehouse import Warehouse
 
 
 def order_validation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Split the orders into a clean and a faulty table, and list the faulty ones with their reasons."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    faulty = order_checks.quarantine_faulty(warehouse, inputs.orders, inputs.customers, inputs.products)
+    inputs = Inputs(spark, data_dir, warehouse_dir)
+    faulty = order_checks.quarantine_faulty(inputs.warehouse, inputs.orders, inputs.customers, inputs.products)
     return faulty.select("contract_id", "reasons", "copies")
 
 
@@ -37,3 +39,8 @@ def price_tier_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each price list's tiers, and count the contracts that depend on it."""
     inputs = Inputs(spark, data_dir)
     return list_checks.check_price_lists(inputs.pricing, inputs.orders)
+
+
+def run_readiness_check(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Find the products whose next orders would lack a quantity or a price, before a run books them."""
+    return readiness.check_products(Inputs(spark, data_dir), as_of)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from termbook.functions.dates import month_end, month_number_of
 from termbook.functions.money import monthly, ratio
 from termbook.functions.terms import has_account
-from termbook.operators.intervals import accumulate, each_period, net_changes, steps, totals_per_period
+from termbook.operators.intervals import accumulate, each_period, net_changes, totals_per_period
 from termbook.operators.orders import month_intervals, paying_accounts
 from termbook.operators.ranking import running_totals
 from termbook.plans.revenue.steps import revenue_steps
@@ -23,7 +23,7 @@ RETENTION_MONTHS = 12
 
 def _account_changes(orders: DataFrame, closed: date) -> DataFrame:
     terms = month_intervals(orders.where(has_account()), closed)
-    return net_changes(terms, ["account_id"], {"amount": F.col("contract_amount")})
+    return net_changes(terms, ["account_id"], {"change": F.col("contract_amount")})
 
 
 def retention(orders: DataFrame, closed: date) -> DataFrame:
@@ -32,7 +32,7 @@ def retention(orders: DataFrame, closed: date) -> DataFrame:
     Every change of an account is replayed twelve months later into a second measure. One window
     then gives the current and the earlier amount side by side, without a self-join.
     """
-    change, replayed = F.col("amount_change"), F.col("delay") > 0
+    change, replayed = F.col("change"), F.col("delay") > 0
     both = (
         _account_changes(orders, closed)
         .repartition("account_id")
@@ -40,8 +40,8 @@ def retention(orders: DataFrame, closed: date) -> DataFrame:
         .select(
             "account_id",
             (F.col("since") + F.col("delay")).alias("since"),
-            F.when(replayed, 0).otherwise(change).alias("current_change"),
-            F.when(replayed, change).otherwise(0).alias("earlier_change"),
+            F.when(replayed, 0).otherwise(change).alias("current"),
+            F.when(replayed, change).otherwise(0).alias("earlier"),
         )
     )
     earlier, current = F.col("earlier"), F.greatest("current", F.lit(0))
@@ -75,8 +75,9 @@ def cohorts(orders: DataFrame, closed: date) -> DataFrame:
         .withColumn("cohort", F.min("since").over(Window.partitionBy("account_id")))
     )
     in_time = Window.partitionBy("cohort").orderBy("since")
+    changes = net_changes(paying, ["cohort"], {"accounts": F.lit(1), "amount": F.col("amount")})
     months = (
-        steps(paying, ["cohort"], {"accounts": F.lit(1), "amount": F.col("amount")})
+        accumulate(changes, ["cohort"], ["accounts", "amount"])
         .withColumns(
             {
                 "until": F.coalesce("until", F.lit(month_number_of(closed) + 1)),
@@ -104,7 +105,7 @@ def top_movers(orders: DataFrame, customers: DataFrame, closed: date, count: int
     Spark turns the limit on the rank into a top-k within every task, so only a few rows per month
     reach the window.
     """
-    change = F.col("amount_change")
+    change = F.col("change")
     largest_first = Window.partitionBy("since", "direction").orderBy(F.abs(change).desc(), "account_id")
     movers = (
         _account_changes(orders, closed)

@@ -5,8 +5,9 @@ WITH counting AS (
     WHERE last_day(first_day) < end_date
 ), totals AS (
     SELECT month_end, region_id, subregion_id, country.country_id,
-        ['country', 'subregion', 'region', 'total'][1 + bit_count(grouping(region_id, subregion_id, country.country_id))]
-            AS geo_level,
+        ['country', 'subregion', 'region', 'total'][
+            1 + bit_count(grouping(region_id, subregion_id, country.country_id))
+        ] AS geo_level,
         any_value(country_name) AS country_name,
         coalesce(sum(contract_amount), 0) / 12 AS monthly_arr,
         count(DISTINCT account_id) AS accounts

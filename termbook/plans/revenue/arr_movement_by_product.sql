@@ -4,7 +4,10 @@ WITH counting AS (
     FROM contract_orders, generate_series(date_trunc('month', start_date), end_date, INTERVAL 1 MONTH) AS _(first_day)
     WHERE last_day(first_day) < end_date AND account_id IS NOT NULL
 ), live AS (
-    SELECT account_id, product_id, month_end, sum(contract_amount) AS amount FROM counting GROUP BY ALL HAVING amount > 0
+    SELECT account_id, product_id, month_end, sum(contract_amount) AS amount
+    FROM counting
+    GROUP BY ALL
+    HAVING amount > 0
 ), moves AS (
     SELECT account_id, product_id, month_end, coalesce(sum(opening), 0) AS bop, coalesce(sum(closing), 0) AS eop
     FROM (
@@ -18,7 +21,8 @@ WITH counting AS (
         WHEN eop = 0 THEN 'lapse'
         WHEN bop > 0 THEN if(eop > bop, 'upsell', 'downsell')
         WHEN EXISTS (
-            FROM live WHERE account_id = moves.account_id AND product_id = moves.product_id AND month_end < moves.month_end
+            FROM live
+            WHERE account_id = moves.account_id AND product_id = moves.product_id AND month_end < moves.month_end
         ) THEN 'recapture'
         WHEN EXISTS (FROM live WHERE account_id = moves.account_id AND month_end < moves.month_end) THEN 'cross_sell'
         ELSE 'new_logo'

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termbook.cluster.parallel import side_by_side
+from termbook.cluster.scratch import materialize
 from termbook.functions import bridge
 from termbook.functions.bridge import bridge_category
 from termbook.functions.dates import month_end
 from termbook.functions.money import monthly
 from termbook.functions.terms import SUBSCRIPTION, has_account
 from termbook.operators.intervals import accumulate, each_period, net_changes, totals_per_period
-from termbook.operators.joins import look_up
+from termbook.operators.joins import join_null_safe, look_up
 from termbook.operators.orders import month_intervals
 from termbook.plans.revenue.snapshots import movement_columns, snapshot, sparse_movements
 from termbook.plans.revenue.steps import opening_amount, revenue_steps, subscription_steps
-from termbook.sources.parallel import side_by_side
-from termbook.sources.scratch import materialize
 from termbook.sources.warehouse import Warehouse
 
 
@@ -50,6 +50,19 @@ def dense_bridge(orders: DataFrame) -> DataFrame:
     return _bridge(account_months, opening_amount("amount_before"), F.col("amount"))
 
 
+def category_comparison(orders: DataFrame) -> DataFrame:
+    """How many accounts fall into each pair of a sparse and a dense category, per month.
+
+    The sparse category is null in the month after an account's last order has ended.
+    """
+    sparse, dense = (
+        rows.select("account_id", "month_end", F.col("bridge_category").alias(f"{form}_category"))
+        for form, rows in {"sparse": sparse_bridge(subscription_steps(orders)), "dense": dense_bridge(orders)}.items()
+    )
+    both = join_null_safe(dense, sparse, ["account_id", "month_end"], "left")
+    return both.groupBy("month_end", "sparse_category", "dense_category").agg(F.count("*").alias("accounts"))
+
+
 def _analysis(steps: DataFrame) -> dict[str, DataFrame]:
     return {
         "arr_monthly_snapshot": snapshot(steps),
@@ -130,16 +143,16 @@ def movements_by_product(orders: DataFrame) -> DataFrame:
     A subscription is live while its amount is positive. Its first movement is therefore the month
     in which it first turns live, and likewise for an account.
     """
-    changes = net_changes(month_intervals(orders.where(has_account())), SUBSCRIPTION, {"amount": F.col("contract_amount")})
-    # One shuffle by account serves all three windows.
-    levels = accumulate(changes.repartition("account_id"), SUBSCRIPTION, ["amount"])
+    terms = month_intervals(orders.where(has_account()))
+    changes = net_changes(terms, SUBSCRIPTION, {"amount": F.col("contract_amount")})
     month, before, after = F.col("since"), F.col("before"), F.col("after")
-    moves = levels.select(
-        *SUBSCRIPTION,
-        month,
-        F.greatest(F.col("amount") - F.col("amount_change"), F.lit(0)).alias("before"),
-        F.greatest("amount", F.lit(0)).alias("after"),
-    ).where(before != after)
+    # One shuffle by account serves all the windows. It has one row per product and month at most.
+    moves = (
+        accumulate(changes.repartition("account_id"), SUBSCRIPTION, ["amount"])
+        .withColumn("after", F.greatest("amount", F.lit(0)))
+        .withColumn("before", F.lag(after, 1, 0).over(Window.partitionBy(SUBSCRIPTION).orderBy(month)))
+        .where(before != after)
+    )
     movement = (
         F.when(after == 0, "lapse")
         .when(before > 0, F.when(after > before, "upsell").otherwise("downsell"))

@@ -3,7 +3,8 @@ WITH in_force AS (
     SELECT product_id, start_date + unnest(range(end_date - start_date))::INTEGER AS active_date, quantity, account_id
     FROM contract_orders
 ), totals AS (
-    SELECT product_id, active_date, sum(quantity) AS seats, count(*) AS order_rows, count(DISTINCT account_id) AS accounts
+    SELECT product_id, active_date, sum(quantity) AS seats, count(*) AS order_rows,
+        count(DISTINCT account_id) AS accounts
     FROM in_force
     GROUP BY ALL
 ), calendar AS (

@@ -11,12 +11,12 @@ from termbook.plans.revenue import accounts, bridges, estimates, rollups, snapsh
 from termbook.plans.revenue.steps import subscription_steps
 from termbook.settings import DEFAULT_RUN_DATE
 from termbook.sources.inputs import Inputs
-from termbook.sources.warehouse import Warehouse
 
 
 def arr_bridge_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the snapshot, movement and bridge tables, and return the stored bridge."""
-    return bridges.build_tables(Warehouse(spark, warehouse_dir), Inputs(spark, data_dir).orders)["arr_bridge"]
+    inputs = Inputs(spark, data_dir, warehouse_dir)
+    return bridges.build_tables(inputs.warehouse, inputs.orders)["arr_bridge"]
 
 
 def month_end_spine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +65,16 @@ def arr_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return bridges.continuity(Inputs(spark, data_dir).orders)
 
 
+def bridge_category_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the customers that the sparse and the dense bridge put into different categories."""
+    return bridges.category_comparison(Inputs(spark, data_dir).orders)
+
+
+def deferred_revenue_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread the contract amounts over their days, to give billed, earned and deferred revenue per month."""
+    return rollups.deferral_schedule(Inputs(spark, data_dir).orders)
+
+
 def annualized_arr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set booked amounts against their yearly rate, which differs for short and long terms."""
     return rollups.annualized(Inputs(spark, data_dir).orders)

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termbook.functions.dates import month_end, month_number
-from termbook.functions.money import DAYS_PER_YEAR, TOTAL, monthly, sum_or_zero
-from termbook.functions.terms import SUBSCRIPTION, has_account, is_one_year_term, term_days
-from termbook.operators.intervals import each_period, steps, totals_per_period, without_overlaps
-from termbook.operators.joins import broadcast_if_small, look_up
+from termbook.functions.money import DAYS_PER_YEAR, TOTAL, monthly, ratio, sum_or_zero, total
+from termbook.functions.terms import SUBSCRIPTION, has_account, has_term, is_one_year_term, term_days
+from termbook.operators.intervals import accumulate, each_period, net_changes, totals_per_period, without_overlaps
+from termbook.operators.joins import look_up
 from termbook.operators.orders import day_intervals, month_intervals
 from termbook.plans.revenue.steps import revenue_steps
 
@@ -65,13 +65,44 @@ def restatement(orders: DataFrame, closed: date) -> DataFrame:
     )
 
 
+def deferral_schedule(orders: DataFrame) -> DataFrame:
+    """Per product and month: what starting terms bill, what running terms earn, and what is still to be earned.
+
+    An amount is billed on the first day of its term and earned evenly over the term's days.
+    """
+    alike = (
+        orders.where(has_term() & F.col("contract_amount").isNotNull())
+        .groupBy("product_id", "start_date", "end_date")
+        .agg(F.sum("contract_amount").alias("amount"))
+        .withColumns({"since": month_number("start_date"), "until": month_number(F.date_sub("end_date", 1)) + 1})
+        .withColumn("per_day", ratio("amount", term_days()))
+    )
+    month = F.col("month")
+    first_day = F.greatest("start_date", F.date_add(month_end(month - 1), 1))
+    next_day = F.least("end_date", F.date_add(month_end(month), 1))
+    return (
+        alike.withColumn("month", each_period())
+        .groupBy("product_id", month_end(month).alias("month_end"))
+        .agg(
+            total(F.when(month == F.col("since"), F.col("amount"))).alias("billed"),
+            F.sum(F.col("per_day") * F.datediff(next_day, first_day)).alias("earned"),
+            F.sum(F.col("per_day") * F.datediff("end_date", next_day)).alias("deferred"),
+        )
+    )
+
+
 def daily_seats(orders: DataFrame) -> DataFrame:
     """Seats, orders and distinct accounts in force per product, on every day from its first to its last."""
     terms = day_intervals(orders)
     covered = without_overlaps(terms.where(has_account()), SUBSCRIPTION).withColumn("accounts", F.lit(1))
     both = terms.withColumn("order_rows", F.lit(1)).unionByName(covered, allowMissingColumns=True)
-    measures = {"seats": F.col("quantity").cast("bigint"), "order_rows": F.col("order_rows"), "accounts": F.col("accounts")}
-    days = steps(both, ["product_id"], measures).withColumn("day", each_period())
+    measures = {
+        "seats": F.col("quantity").cast("bigint"),
+        "order_rows": F.col("order_rows"),
+        "accounts": F.col("accounts"),
+    }
+    changes = net_changes(both, ["product_id"], measures)
+    days = accumulate(changes, ["product_id"], list(measures)).withColumn("day", each_period())
     return days.select("product_id", F.date_from_unix_date("day").alias("active_date"), *measures)
 
 
@@ -138,9 +169,8 @@ def by_geography(orders: DataFrame, customers: DataFrame, countries: DataFrame,
     homes = customers.select(F.col("customer_id").alias("account_id"), F.col("country_id").alias("home"))
     running = revenue_steps(orders, ["account_id"]).where(F.col("order_rows") > 0).join(homes, "account_id", "left")
     measures = {"amount": F.col("amount"), "accounts": has_account().cast("int")}
-    located = totals_per_period(running, ["home"], measures, "month").join(
-        broadcast_if_small(countries.select(ids)), F.col("home") == F.col("country_id"), "left"
-    )
+    by_home = totals_per_period(running, ["home"], measures, "month")
+    located = look_up(by_home, countries.select(ids), F.col("home") == F.col("country_id"))
     totals = (
         _at_each_level(located, GEO_LEVELS, "geo_level")
         .groupBy("month", "geo_level", *ids)

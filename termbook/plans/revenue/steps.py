@@ -30,7 +30,7 @@ def revenue_steps(orders: DataFrame, keys: Sequence[str], through: date | None =
         "since",
         F.when(F.col("order_rows") > 0, F.col("until")).otherwise(F.col("since") + 1).alias("until"),
         *measures,
-        (F.col("amount") - F.col("amount_change")).alias("amount_before"),
+        F.lag("amount", 1, 0).over(Window.partitionBy(*keys).orderBy("since")).alias("amount_before"),
     )
 
 

@@ -13,8 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from termbook.cluster.files import child_names
+from termbook.cluster.scratch import materialize
 from termbook.functions.csv_text import BYTE_ORDER_MARK, split_fields
-from termbook.sources.scratch import materialize
+from termbook.operators.joins import look_up
+from termbook.sources.schemas import INPUT_TABLES, small_frame
 
 # Every file becomes a table with a job of its own, so its description has to fit in one process.
 MAX_FILES = 10_000
@@ -51,7 +54,10 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))
         .select(*split, (F.zeroifnull(F.sum("lines").over(earlier)) + 1 - F.col("first_serial")).alias("offset"))
     )
-    return lines.join(offsets, split).select("file_name", (F.col("serial") + F.col("offset")).alias("line_no"), "line")
+    numbered = look_up(lines, materialize(offsets, "offsets"), split)
+    # A blank line 0 makes a file known even if it is empty. The text reader has dropped its mark.
+    blanks = small_frame(spark, [(name, 0, "") for name in child_names(spark, folder)], INPUT_TABLES["csv_lines"])
+    return blanks.union(numbered.select("file_name", F.col("serial") + F.col("offset"), "line"))
 
 
 def _is_filled(line: Column) -> Column:
@@ -64,33 +70,42 @@ def _per_file(values: dict[str, int | None]) -> Column:
     return F.map_from_arrays(names, F.lit(list(values.values())).cast("array<bigint>"))[F.col("file_name")]
 
 
-def outline_files(lines: DataFrame) -> list[CsvFile]:
-    """Describe every file, in the order of their names."""
-    openings = lines.groupBy("file_name").agg(F.min("line_no")).limit(MAX_FILES + 1).collect()
+def _filled_lines(lines: DataFrame) -> tuple[list[str], DataFrame]:
+    """The names of all files, and those of their lines that are headers or records."""
+    openings = lines.groupBy("file_name").agg(F.min("line_no")).take(MAX_FILES + 1)
     if len(openings) > MAX_FILES:
         raise ValueError(f"more than {MAX_FILES} files; load the folder in parts")
+    line = F.col("line")
+    has_mark = line.startswith(BYTE_ORDER_MARK) & (F.col("line_no") == _per_file(dict(openings)))
+    unmarked = lines.withColumn("line", F.when(has_mark, F.substr(line, F.lit(2))).otherwise(line))
+    return sorted(name for name, _ in openings), unmarked.where(_is_filled(line))
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    # Behind a generator, the split isn't copied into every filter and column that uses a field.
+    return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
 
-    line, line_no = F.col("line"), F.col("line_no")
-    has_mark = line.startswith(BYTE_ORDER_MARK) & (line_no == _per_file(dict(openings)))
-    header = F.min(F.struct(line_no, line))
-    filled = (
-        lines.withColumn("line", F.when(has_mark, F.substr(line, F.lit(2))).otherwise(line))
-        .where(_is_filled(line))
-        .groupBy("file_name")
-        .agg(header["line_no"], split_fields(header["line"]), F.count("*") - 1, F.max(F.size(split_fields(line))))
+
+def outline_files(lines: DataFrame) -> list[CsvFile]:
+    """Describe every file, in the order of their names."""
+    names, filled = _filled_lines(lines)
+    header, width = F.min(F.struct("line_no", "line")), F.size(split_fields(F.col("line")))
+    outlines = filled.groupBy("file_name").agg(
+        header["line_no"], split_fields(header["line"]), F.count("*") - 1, F.max(width)
     )
-    found = {row.file_name: CsvFile(*row) for row in filled.collect()}
-    return [found.get(name, CsvFile(name, None, [], 0, 0)) for name, _ in sorted(openings)]
+    found = {row.file_name: CsvFile(*row) for row in outlines.collect()}
+    return [found.get(name, CsvFile(name, None, [], 0, 0)) for name in names]
 
 
 def records(lines: DataFrame, files: Sequence[CsvFile]) -> DataFrame:
     """The lines of ``files`` that are records, with their ``fields``."""
     header_no = _per_file({file.name: file.header_no for file in files})
     wanted = F.col("file_name").isin([file.name for file in files])
-    is_record = (F.col("line_no") > header_no) & _is_filled(F.col("line"))
-    return lines.where(wanted & is_record).withColumn("fields", split_fields(F.col("line")))
+    return _with_fields(lines.where(wanted & (F.col("line_no") > header_no) & _is_filled(F.col("line"))))
 
 
 def file_records(lines: DataFrame, file_name: str) -> DataFrame:
-    """The records of one file; none if the folder lacks it."""
-    return records(lines, outline_files(lines.where(F.col("file_name") == file_name)))
+    """The records of one file, with their ``fields``; none if the folder lacks it."""
+    _, filled = _filled_lines(lines.where(F.col("file_name") == file_name))
+    header_no = filled.agg(F.min("line_no")).first()[0]
+    return _with_fields(filled.where(F.col("line_no") > header_no))

@@ -1,49 +1,79 @@
-"""The folder of input tables."""
+"""The input tables."""
 
 from __future__ import annotations
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from termbook.sources import files, schemas
+from termbook.cluster import files
+from termbook.cluster.scratch import scratch_path
 from termbook.sources.csv_folder import read_csv_folder
+from termbook.sources.schemas import INPUT_TABLES, column_types
+from termbook.sources.tables import Table
+from termbook.sources.warehouse import Warehouse
 
 
-def _parquet_table(name: str, schema: str) -> cached_property[DataFrame]:
-    return cached_property(lambda inputs: inputs.spark.read.schema(schema).parquet(inputs.path(name)))
+def _input_table(name: str) -> cached_property[DataFrame]:
+    return cached_property(lambda inputs: inputs.read(name))
 
 
 class Inputs:
     """The input tables, each a Parquet file or folder ``<data_dir>/<table>.parquet``.
 
+    Jobs write to ``warehouse``. Once it holds a table of the same name, that one is read instead:
+    this is how reports see booked orders, and runs see reloaded prices. ``data_dir`` may be a
+    warehouse itself, so one folder can serve as both.
+
     A table is opened when it is first used, so a job needs only the tables that it reads. Assign a
     DataFrame to an attribute to take that table from somewhere else.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    orders = _input_table("contract_orders")
+    customers = _input_table("dim_customers")
+    products = _input_table("dim_products")
+    pricing = _input_table("dim_pricing")
+    countries = _input_table("dim_country")
+    names = _input_table("dim_names")
+    quantity_curves = _input_table("quantity_curves")
+    day_curves = _input_table("day_curves")
+    recap_bands = _input_table("recap_bands")
+    new_logos_curve = _input_table("new_logos_curve")
+    run_marker = _input_table("run_marker")
+    csv_lines = _input_table("csv_lines")
+
+    def __init__(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> None:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self.warehouse_dir = warehouse_dir
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        """Where jobs write. Without ``warehouse_dir``, a new folder in shared scratch space."""
+        self.warehouse_dir = self.warehouse_dir or scratch_path(self.spark, "warehouse")
+        return Warehouse(self.spark, self.warehouse_dir)
 
     def path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
 
-    def has(self, table: str) -> bool:
-        return files.exists(self.spark, self.path(table))
+    def read(self, table: str) -> DataFrame:
+        """The table as it is now, in its declared schema."""
+        schema = INPUT_TABLES[table]
+        if stored := self._stored(table):
+            return stored.read().select([F.col(name).cast(kind) for name, kind in column_types(schema).items()])
+        return self.spark.read.schema(schema).parquet(self.path(table))
+
+    def read_or_empty(self, table: str) -> DataFrame:
+        """Like ``read``, for a table that the first run of a job may start from nothing."""
+        if self._stored(table) or files.exists(self.spark, self.path(table)):
+            return self.read(table)
+        return self.spark.read.schema(INPUT_TABLES[table]).parquet()
 
     def lines_to_load(self, csv_dir: str | None = None) -> DataFrame:
         """The lines of the CSV files in ``csv_dir``, or without one those of the ``csv_lines`` table."""
         return read_csv_folder(self.spark, csv_dir) if csv_dir else self.csv_lines
 
-    orders = _parquet_table("contract_orders", schemas.ORDERS)
-    customers = _parquet_table("dim_customers", schemas.CUSTOMERS)
-    products = _parquet_table("dim_products", schemas.PRODUCTS)
-    pricing = _parquet_table("dim_pricing", schemas.PRICING)
-    countries = _parquet_table("dim_country", schemas.COUNTRIES)
-    names = _parquet_table("dim_names", schemas.NAMES)
-    quantity_curves = _parquet_table("quantity_curves", schemas.QUANTITY_CURVES)
-    day_curves = _parquet_table("day_curves", schemas.DAY_CURVES)
-    recap_bands = _parquet_table("recap_bands", schemas.RECAP_BANDS)
-    new_logos_curve = _parquet_table("new_logos_curve", schemas.NEW_LOGOS_CURVE)
-    run_marker = _parquet_table("run_marker", schemas.RUN_MARKER)
-    csv_lines = _parquet_table("csv_lines", schemas.CSV_LINES)
+    def _stored(self, table: str) -> Table | None:
+        places = (Warehouse(self.spark, root).table(table) for root in (self.warehouse_dir, self.data_dir) if root)
+        return next(filter(Table.exists, places), None)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import date
 from functools import reduce
-from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,20 +35,21 @@ class OrderBook(Table):
         self._store(self._scan([]), CUTOFF, last_kept.isoformat())
 
     def read(self) -> DataFrame:
-        booked = F.col("contract_date")
-        parts, batches, cutoffs = [], {}, []
-        newest_first = reversed(self._live_writes())
-        for is_dated, writes in groupby(newest_first, key=lambda write: write.kind in (DAY, CUTOFF)):
-            if is_dated:
-                for write in writes:
-                    day = date.fromisoformat(write.label)
-                    if write.kind == CUTOFF:
-                        cutoffs.append(day)
-                    elif day <= min(cutoffs, default=day):
-                        batches.setdefault(day, write)
-            else:
-                kept = self._scan(list(writes)).where(~booked.isin(list(batches)))
-                parts.append(kept.where(booked <= min(cutoffs)) if cutoffs else kept)
+        # Going back in time, note which dates are already settled. Folders that lose the same
+        # dates share one scan, and so do the surviving batches of single days.
+        batches, last_kept, mixed = {}, date.max, defaultdict(list)
+        for write in reversed(self._live_writes()):
+            if write.kind == CUTOFF:
+                last_kept = min(last_kept, date.fromisoformat(write.label))
+            elif write.kind != DAY:
+                mixed[tuple(batches), last_kept].append(write)
+            elif (day := date.fromisoformat(write.label)) <= last_kept:
+                batches.setdefault(day, write)
+
+        booked, parts = F.col("contract_date"), []
+        for (replaced, cutoff), writes in mixed.items():
+            kept = self._scan(writes).where(~booked.isin(*replaced))
+            parts.append(kept if cutoff == date.max else kept.where(booked <= cutoff))
         if batches or not parts:
             parts.append(self._scan(list(batches.values())))
         return reduce(DataFrame.unionByName, parts)

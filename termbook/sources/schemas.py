@@ -1,31 +1,51 @@
 """Declared schemas of the input tables. Declaring them saves a footer scan on every read."""
 
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
 ORDERS = (
     "account_id bigint, contract_id bigint, contract_date date, contract_amount decimal(18,2), "
     "product_id bigint, quantity int, start_date date, end_date date"
 )
 CUSTOMERS = "customer_id bigint, customer_name string, country_id bigint, cust_type_id bigint"
-PRODUCTS = "product_id bigint, product_name string, pfamily_id bigint, ptype_id bigint, intro_date date"
-PRICING = "prod_id bigint, eff_date date, min_qty int, max_qty int, unit_price decimal(18,2)"
-COUNTRIES = (
-    "country_id bigint, country_name string, country_3alpha string, country_iso string, "
-    "region_id bigint, subregion_id bigint"
-)
-NAMES = "list_name string, entry_id bigint, entry_name string"
-QUANTITY_CURVES = "curve string, ptype_id bigint, quantity int, prob double, running_total double"
-DAY_CURVES = "curve string, day_count int, prob double, running_total double"
-RECAP_BANDS = "min_days int, max_days int, recap_prob int"
-NEW_LOGOS_CURVE = "ptype_id bigint, months_since_launch int, new_logos_per_month int"
 RUN_MARKER = "last_run_datetime timestamp, last_run_date date, last_gen_date date"
-CSV_LINES = "file_name string, line_no bigint, line string"
+
+INPUT_TABLES = {
+    "contract_orders": ORDERS,
+    "dim_customers": CUSTOMERS,
+    "dim_products": "product_id bigint, product_name string, pfamily_id bigint, ptype_id bigint, intro_date date",
+    "dim_pricing": "prod_id bigint, eff_date date, min_qty int, max_qty int, unit_price decimal(18,2)",
+    "dim_country": (
+        "country_id bigint, country_name string, country_3alpha string, country_iso string, "
+        "region_id bigint, subregion_id bigint"
+    ),
+    "dim_names": "list_name string, entry_id bigint, entry_name string",
+    "quantity_curves": "curve string, ptype_id bigint, quantity int, prob double, running_total double",
+    "day_curves": "curve string, day_count int, prob double, running_total double",
+    "recap_bands": "min_days int, max_days int, recap_prob int",
+    "new_logos_curve": "ptype_id bigint, months_since_launch int, new_logos_per_month int",
+    "run_marker": RUN_MARKER,
+    "csv_lines": "file_name string, line_no bigint, line string",
+}
+
+
+def column_types(schema: str) -> dict[str, str]:
+    """The type of each column of a schema like those above, by name."""
+    return dict(column.split() for column in schema.split(", "))
 
 
-def column_names(schema: str) -> list[str]:
-    return [column.split()[0] for column in schema.split(", ")]
+def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow spares the executors a Python worker."""
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(column_types(schema))}
+    return spark.createDataFrame(pa.table(columns), schema)
 
 
-ORDER_COLUMNS = column_names(ORDERS)
-CUSTOMER_COLUMNS = column_names(CUSTOMERS)
+ORDER_COLUMNS = list(column_types(ORDERS))
+CUSTOMER_COLUMNS = list(column_types(CUSTOMERS))
 
 # What an order says, as opposed to the id under which it was stored.
 ORDER_CONTENT = [name for name in ORDER_COLUMNS if name != "contract_id"]

@@ -1,11 +1,11 @@
 """Parquet tables whose writes are all or nothing.
 
 Spark's overwrite mode deletes the old rows before the new ones exist, and its append mode can't
-tell a retry from new data. So every write goes to a new numbered folder below the table's path,
-and counts only once Spark has put its ``_SUCCESS`` marker there::
+tell a retry from new data. So every write is a plain ``DataFrame.write`` to a new numbered folder
+below the table's path, and counts only once Spark has put its ``_SUCCESS`` marker there::
 
-    orders/00000001-replace-/
-    orders/00000002-append-delivery_7/
+    contract_orders/00000001-replace-/
+    contract_orders/00000002-append-delivery_7/
 
 The label in a folder's name records, in the same step as the rows, which delivery they came from.
 Nothing is ever deleted, so a DataFrame keeps seeing the state in which it was read. A table takes
@@ -15,16 +15,17 @@ one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termbook.operators.joins import broadcast_if_small, join_null_safe
-from termbook.sources import files
+from termbook.cluster import files
+from termbook.cluster.sizes import broadcast_if_small
+from termbook.operators.joins import join_null_safe, matching
 
 REPLACE = "replace"
 APPEND = "append"
@@ -34,22 +35,20 @@ _FOLDER_NAME = re.compile(r"(\d+)-([a-z]+)-(.*)")
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
-@dataclass(frozen=True, order=True)
-class Write:
+class Write(NamedTuple):
     """One folder of a table."""
 
     number: int
     kind: str
     label: str
     path: str
-    finished: bool
 
 
 class Table:
     """A table that is replaced in full or appended to."""
 
     file_format = "parquet"
-    file_options: dict[str, str] = {}
+    file_options: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None) -> None:
         self.spark = spark
@@ -57,19 +56,19 @@ class Table:
         self.schema = schema
 
     def exists(self) -> bool:
-        return bool(self._live_writes())
+        return any(map(self._is_finished, reversed(self._writes())))
 
-    def applied(self) -> list[str]:
-        """The labels of all finished writes, oldest first."""
-        return [write.label for write in self._writes() if write.finished and write.label]
+    def has_applied(self, label: str) -> bool:
+        """Whether a write with this label has finished."""
+        return bool(label and self._labelled(label))
 
     def read(self) -> DataFrame:
         """The current rows. A table with a declared schema that was never written is empty."""
         return self._scan(self._live_writes())
 
-    def read_write(self, label: str) -> DataFrame:
-        """The rows that were stored under ``label``, whatever became of them since."""
-        return self._scan([write for write in self._writes() if write.finished and write.label == label][-1:])
+    def read_labelled(self, label: str) -> DataFrame:
+        """The rows that were last stored under ``label``, whatever became of them since."""
+        return self._scan(self._labelled(label)[-1:])
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -80,9 +79,10 @@ class Table:
         if not self.exists():
             self.replace(rows)
 
-    def append(self, rows: DataFrame, label: str) -> bool:
-        """Add ``rows`` unless ``label`` has been applied before. Returns whether they were added."""
-        return self._store_once(rows, APPEND, label)
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        """Add ``rows``, unless they come with a ``label`` that has been applied before."""
+        if not self.has_applied(label):
+            self._store(rows, APPEND, label)
 
     def compact(self) -> None:
         """Rewrite the current rows as one folder."""
@@ -93,24 +93,28 @@ class Table:
 
         Their ``_SUCCESS`` markers must stay as long as their labels could be delivered again.
         """
-        live = set(self._live_writes())
-        return [write.path for write in self._writes() if write not in live]
+        live = self._live_writes()
+        return [write.path for write in self._writes() if live and write < live[-1] and write not in live]
 
     def _writes(self) -> list[Write]:
-        writes = []
-        for name in files.child_names(self.spark, self.path):
-            if match := _FOLDER_NAME.fullmatch(name):
-                number, kind, label = match.groups()
-                path = f"{self.path}/{name}"
-                finished = files.exists(self.spark, f"{path}/_SUCCESS")
-                writes.append(Write(int(number), kind, unquote(label), path, finished))
-        return sorted(writes)
+        """All folders, oldest first, finished or not."""
+        names = filter(None, map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.path)))
+        return sorted(Write(int(name[1]), name[2], unquote(name[3]), f"{self.path}/{name[0]}") for name in names)
+
+    def _is_finished(self, write: Write) -> bool:
+        return files.exists(self.spark, f"{write.path}/_SUCCESS")
+
+    def _labelled(self, label: str) -> list[Write]:
+        return [write for write in self._writes() if write.label == label and self._is_finished(write)]
 
     def _live_writes(self) -> list[Write]:
         """The finished writes from the latest full replacement on."""
-        finished = [write for write in self._writes() if write.finished]
-        start = max((index for index, write in enumerate(finished) if write.kind == REPLACE), default=0)
-        return finished[start:]
+        live = []
+        for write in filter(self._is_finished, reversed(self._writes())):
+            live.append(write)
+            if write.kind == REPLACE:
+                break
+        return live[::-1]
 
     def _scan(self, writes: Sequence[Write]) -> DataFrame:
         if not writes and self.schema is None:
@@ -124,14 +128,6 @@ class Table:
         rows.write.option(_MARK_SUCCESS, "true").save(path, self.file_format, **self.file_options)
         return self.spark.read.load(path, self.file_format, rows.schema, **self.file_options)
 
-    def _store_once(self, rows: DataFrame, kind: str, label: str) -> bool:
-        if not label:
-            raise ValueError("a write that must not be repeated needs a label")
-        if label in self.applied():
-            return False
-        self._store(rows, kind, label)
-        return True
-
 
 class CsvTable(Table):
     """A table kept as UTF-8 CSV files with a header line."""
@@ -148,7 +144,7 @@ class KeyedTable(Table):
 
     max_pending_upserts = 32
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None, key: Sequence[str]) -> None:
         super().__init__(spark, path, schema)
         self.key = list(key)
 
@@ -159,24 +155,37 @@ class KeyedTable(Table):
             return base
         changes = self._scan(writes[1:])
         untouched = join_null_safe(base, broadcast_if_small(changes.select(self.key)), self.key, "left_anti")
-        return untouched.unionByName(changes if len(writes) == 2 else self._newest_per_key(changes))
-
-    def upsert(self, rows: DataFrame, label: str | None = None) -> bool:
-        """Insert or replace ``rows``, one per key. A ``label`` that was applied before is skipped."""
-        if label is None:
-            self._store(rows, UPSERT)
-        elif not self._store_once(rows, UPSERT, label):
-            return False
+        return untouched.unionByName(self._newest_per_key(writes[1:]), allowMissingColumns=True)
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose keys occur in ``wanted``."""
+        writes = self._live_writes()
+        return self._newest_per_key(writes, wanted) if writes else self._scan(writes)
+
+    def upsert(self, rows: DataFrame, label: str = "") -> None:
+        """Insert or replace ``rows``, one per key, unless their ``label`` has been applied before."""
+        if not self.has_applied(label):
+            self._store(rows, UPSERT, label)
         if len(self._live_writes()) > self.max_pending_upserts + 1:
             self.compact()
-        return True
 
-    def _newest_per_key(self, changes: DataFrame) -> DataFrame:
+    def add_up(self, rows: DataFrame, aggregates: Mapping[str, Callable[[str], Column]], label: str) -> None:
+        """Fold ``rows``, any number per key, into the stored ones, each column by its aggregate.
+
+        Unlike an upsert this must not happen twice, so it needs a label.
+        """
+        if not label:
+            raise ValueError("rows that are added up need a label")
+        if not self.has_applied(label):
+            both = self.read_keys(rows).unionByName(rows).groupBy(self.key)
+            self.upsert(both.agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items())), label)
+
+    def _newest_per_key(self, writes: Sequence[Write], wanted: DataFrame | None = None) -> DataFrame:
         # Folder numbers are padded with zeros, so file paths sort in the order of writing.
-        newest_first = Window.partitionBy(self.key).orderBy(F.desc("_file"))
-        return (
-            changes.withColumn("_file", F.col("_metadata.file_path"))
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where(F.col("_age") == 1)
-            .drop("_file", "_age")
-        )
+        versions = self._scan(writes).withColumn("_file", F.col("_metadata.file_path"))
+        if wanted is not None:
+            versions = matching(versions, wanted, self.key)
+        if len(writes) > 1:
+            age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_file")))
+            versions = versions.withColumn("_age", age).where(F.col("_age") == 1)
+        return versions.drop("_file", "_age")

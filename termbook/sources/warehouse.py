@@ -9,29 +9,28 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from termbook.sources.order_book import OrderBook
-from termbook.sources.scratch import scratch_path
 from termbook.sources.tables import CsvTable, KeyedTable, Table
 
 
 class Warehouse:
-    """Named tables below one folder. Without a folder, a new one in shared scratch space is used."""
+    """Named tables below one folder."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else scratch_path(spark, "warehouse")
+        self.root = str(root).rstrip("/")
+        self.orders = OrderBook(spark, self.path("contract_orders"))
+        self.customers = self.keyed_table("dim_customers", None, ["customer_id"])
 
     def path(self, name: str) -> str:
         """The folder of a table. Names can come from file names, so they never leave the root."""
         return f"{self.root}/{quote(name, safe='').replace('.', '%2E') or '%'}"
 
     def table(self, name: str, schema: StructType | str | None = None) -> Table:
-        return Table(self.spark, self.path(name), schema)
+        known = {"contract_orders": self.orders, "dim_customers": self.customers}
+        return known.get(name) or Table(self.spark, self.path(name), schema)
 
-    def keyed_table(self, name: str, schema: StructType | str, key: Sequence[str]) -> KeyedTable:
+    def keyed_table(self, name: str, schema: StructType | str | None, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), schema, key)
 
     def csv_table(self, name: str, schema: StructType | str) -> CsvTable:
         return CsvTable(self.spark, self.path(name), schema)
-
-    def orders(self) -> OrderBook:
-        return OrderBook(self.spark, self.path("orders"))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from termbook.cluster.parallel import side_by_side
 from termbook.functions.terms import has_account, has_term
 from termbook.operators.joins import look_up
+from termbook.operators.orders import one_per_contract
 from termbook.sources import schemas
 from termbook.sources.tables import Table
 from termbook.sources.warehouse import Warehouse
@@ -33,20 +35,21 @@ def start_ingest(
     orders: DataFrame, products: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Append each contract of the stream to the orders table or, if it is unusable, to the quarantine."""
-    book, quarantine = warehouse.orders(), quarantine_table(warehouse)
+    book, quarantine = warehouse.orders, quarantine_table(warehouse)
 
-    def write(contracts: DataFrame, label: str) -> None:
+    # A repeated batch needs no label: whatever its first attempt stored is dropped from it.
+    def write(batch: DataFrame, _label: str) -> None:
+        judged = with_reject_reason(runtime.drop_stored(batch, book, quarantine), products)
         is_usable = F.col("reject_reason").isNull()
-        judged = with_reject_reason(contracts, products).persist()
-        try:
-            book.append(judged.where(is_usable).drop("reject_reason"), label)
-            quarantine.append(judged.where(~is_usable), label)
-        finally:
-            judged.unpersist()
+        side_by_side(
+            batch.sparkSession,
+            lambda: book.append(one_per_contract(judged.where(is_usable).drop("reject_reason"))),
+            lambda: quarantine.append(judged.where(~is_usable).distinct()),
+        )
 
-    return runtime.start(runtime.first_arrivals(orders), book, write, every)
+    return runtime.start(orders, book, write, every)
 
 
 def ingested(warehouse: Warehouse) -> DataFrame:
     """The accepted and the rejected orders together, as stored."""
-    return warehouse.orders().read().unionByName(quarantine_table(warehouse).read(), allowMissingColumns=True)
+    return warehouse.orders.read().unionByName(quarantine_table(warehouse).read(), allowMissingColumns=True)

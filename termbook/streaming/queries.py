@@ -14,16 +14,15 @@ from termbook.functions.dates import last_closed_month_end
 from termbook.functions.terms import SUBSCRIPTION
 from termbook.settings import DEFAULT_RUN_DATE
 from termbook.sources.inputs import Inputs
-from termbook.sources.warehouse import Warehouse
-from termbook.streaming import aggregates, ingest, renewal_matches, runtime
+from termbook.streaming import aggregates, bookings, ingest, renewal_matches, runtime
 
 
-def _arrivals(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    return runtime.arriving_orders(spark, Inputs(spark, data_dir).path("contract_orders"), files_per_batch)
+def _arrivals(inputs: Inputs, files_per_batch: int | None) -> DataFrame:
+    return runtime.arriving_orders(inputs.spark, inputs.path("contract_orders"), files_per_batch)
 
 
-def _refreshed(stream: DataFrame, warehouse_dir: str | None, name: str, key: list[str]) -> DataFrame:
-    table = Warehouse(stream.sparkSession, warehouse_dir).keyed_table(name, stream.schema, key)
+def _refreshed(stream: DataFrame, inputs: Inputs, name: str, key: list[str]) -> DataFrame:
+    table = inputs.warehouse.keyed_table(name, stream.schema, key)
     runtime.keep_upserted(stream, table).awaitTermination()
     return table.read()
 
@@ -32,26 +31,27 @@ def stream_order_ingest(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store each arriving contract once, in the orders table or in quarantine."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    orders = _arrivals(spark, data_dir, files_per_batch)
-    ingest.start_ingest(orders, Inputs(spark, data_dir).products, warehouse).awaitTermination()
-    return ingest.ingested(warehouse)
+    inputs = Inputs(spark, data_dir, warehouse_dir)
+    ingest.start_ingest(_arrivals(inputs, files_per_batch), inputs.products, inputs.warehouse).awaitTermination()
+    return ingest.ingested(inputs.warehouse)
 
 
 def stream_daily_bookings(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep the bookings of every day and product current, also when orders come late or twice."""
-    stream = aggregates.daily_bookings(_arrivals(spark, data_dir, files_per_batch))
-    return _refreshed(stream, warehouse_dir, "daily_bookings", ["contract_date", "product_id"])
+    inputs = Inputs(spark, data_dir, warehouse_dir)
+    bookings.start_bookings(_arrivals(inputs, files_per_batch), inputs.warehouse).awaitTermination()
+    return bookings.bookings_table(inputs.warehouse).read()
 
 
 def stream_arr_by_product(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep every product's month-end revenue current."""
-    stream = aggregates.revenue_by_product(_arrivals(spark, data_dir, files_per_batch))
-    return _refreshed(stream, warehouse_dir, "arr_by_product", ["product_id", "month_end"])
+    inputs = Inputs(spark, data_dir, warehouse_dir)
+    stream = aggregates.revenue_by_product(_arrivals(inputs, files_per_batch))
+    return _refreshed(stream, inputs, "arr_by_product", ["product_id", "month_end"])
 
 
 def stream_closing_bridge(
@@ -63,8 +63,9 @@ def stream_closing_bridge(
 ) -> DataFrame:
     """Keep the customer bridge of the month being closed current. Each month has its own table."""
     closing_day = last_closed_month_end(as_of)
-    stream = aggregates.closing_bridge(_arrivals(spark, data_dir, files_per_batch), closing_day)
-    return _refreshed(stream, warehouse_dir, f"closing_bridge_{closing_day:%Y_%m}", ["account_id"])
+    inputs = Inputs(spark, data_dir, warehouse_dir)
+    stream = aggregates.closing_bridge(_arrivals(inputs, files_per_batch), closing_day)
+    return _refreshed(stream, inputs, f"closing_bridge_{closing_day:%Y_%m}", ["account_id"])
 
 
 def stream_subscription_state(
@@ -75,14 +76,15 @@ def stream_subscription_state(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Keep each subscription's state on one day current. Each such day has its own table."""
-    stream = aggregates.subscription_state(_arrivals(spark, data_dir, files_per_batch), as_of)
-    return _refreshed(stream, warehouse_dir, f"subscription_state_{as_of:%Y_%m_%d}", SUBSCRIPTION)
+    inputs = Inputs(spark, data_dir, warehouse_dir)
+    stream = aggregates.subscription_state(_arrivals(inputs, files_per_batch), as_of)
+    return _refreshed(stream, inputs, f"subscription_state_{as_of:%Y_%m_%d}", SUBSCRIPTION)
 
 
 def stream_renewal_matches(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep each renewal matched to the position before it, with its change in seats."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    renewal_matches.start_matching(_arrivals(spark, data_dir, files_per_batch), warehouse).awaitTermination()
-    return renewal_matches.match_table(warehouse).read()
+    inputs = Inputs(spark, data_dir, warehouse_dir)
+    renewal_matches.start_matching(_arrivals(inputs, files_per_batch), inputs.warehouse).awaitTermination()
+    return renewal_matches.match_table(inputs.warehouse).read()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termbook.functions.terms import SUBSCRIPTION, is_traceable
-from termbook.operators.joins import broadcast_if_small
+from termbook.operators.joins import join_null_safe, matching
 from termbook.sources.tables import KeyedTable
 from termbook.sources.warehouse import Warehouse
 from termbook.streaming import runtime
@@ -29,31 +29,24 @@ def match_table(warehouse: Warehouse) -> KeyedTable:
     return warehouse.keyed_table("renewal_matches", MATCHES, ["contract_id"])
 
 
-def affected_matches(arrived: DataFrame, terms: DataFrame) -> DataFrame:
-    """The current matches on each day on which one of the ``arrived`` terms starts or ends.
+def current_matches(terms: DataFrame, arrived: DataFrame | None = None) -> DataFrame:
+    """The renewals among ``terms``, which holds every contract so far, with their predecessors summed up.
 
-    ``terms`` holds every contract so far, the arrived ones included.
+    With ``arrived``, only those on a day on which one of these terms starts or ends.
     """
-    touched = arrived.select(*SUBSCRIPTION, F.explode(F.array("start_date", "end_date")).alias("day")).distinct()
-    positions = (
-        terms.groupBy(*SUBSCRIPTION, F.col("end_date").alias("day"))
-        .agg(
-            F.min("contract_id").alias("previous_contract_id"),
-            F.count("*").alias("previous_orders"),
-            F.sum("quantity").alias("previous_quantity"),
-        )
-        .join(touched, _HANDOVER, "left_semi")
+    ending, starting = (terms.withColumnRenamed(edge, "day") for edge in ("end_date", "start_date"))
+    if arrived is not None:
+        touched = arrived.select(*SUBSCRIPTION, F.explode(F.array("start_date", "end_date")).alias("day"))
+        ending, starting = matching(ending, touched, _HANDOVER), matching(starting, touched, _HANDOVER)
+    positions = ending.groupBy(_HANDOVER).agg(
+        F.min("contract_id").alias("previous_contract_id"),
+        F.count("*").alias("previous_orders"),
+        F.sum("quantity").alias("previous_quantity"),
     )
-    return (
-        terms.withColumnRenamed("start_date", "day")
-        .join(positions, _HANDOVER)
-        .select(
-            "contract_id",
-            "previous_contract_id",
-            "previous_orders",
-            "previous_quantity",
-            (F.col("quantity") - F.col("previous_quantity")).alias("quantity_change"),
-        )
+    # Null-safe keys give this join shuffles of its own, which lets Spark split a crowded day.
+    change = F.col("quantity") - F.col("previous_quantity")
+    return join_null_safe(starting, positions, _HANDOVER).select(
+        "contract_id", "previous_contract_id", "previous_orders", "previous_quantity", change.alias("quantity_change")
     )
 
 
@@ -62,8 +55,8 @@ def start_matching(orders: DataFrame, warehouse: Warehouse, every: str | None =
     arriving = orders.where(is_traceable()).select("contract_id", *SUBSCRIPTION, "quantity", "start_date", "end_date")
     terms, matches = warehouse.table("renewal_match_terms", arriving.schema), match_table(warehouse)
 
-    def write(contracts: DataFrame, label: str) -> None:
-        terms.append(contracts, label)
-        matches.upsert(affected_matches(terms.read_write(label), terms.read()), label)
+    def write(batch: DataFrame, label: str) -> None:
+        arrived = runtime.record_first_arrivals(batch, terms, label)
+        matches.upsert(current_matches(terms.read(), arrived if matches.exists() else None), label)
 
-    return runtime.start(runtime.first_arrivals(arriving), matches, write, every)
+    return runtime.start(arriving, matches, write, every)

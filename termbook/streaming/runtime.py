@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from termbook.cluster.scratch import materialize
+from termbook.operators.joins import look_up, matching
+from termbook.operators.orders import one_per_contract
 from termbook.sources import schemas
 from termbook.sources.tables import KeyedTable, Table
 
@@ -32,9 +36,24 @@ def arriving_orders(spark: SparkSession, path: str, files_per_batch: int | None
     return reader.parquet(f"{folder}/{{{name}}}")
 
 
-def first_arrivals(orders: DataFrame) -> DataFrame:
-    """Each contract of a stream once, however far apart its copies arrive."""
-    return orders.dropDuplicates(["contract_id"])
+def drop_stored(batch: DataFrame, *tables: Table) -> DataFrame:
+    """The rows of a micro-batch whose contracts are in none of ``tables`` yet.
+
+    Copies of a contract can arrive years apart, so a streaming ``dropDuplicates`` would hold every
+    id in executor state for ever. The tables already hold them, and since ids rise with time, a
+    batch's range of ids rules out most of their files.
+    """
+    stored = [table.read().select("contract_id") for table in tables if table.exists()]
+    if not stored:
+        return batch
+    repeats = matching(reduce(DataFrame.union, stored), batch, ["contract_id"]).distinct()
+    return look_up(batch, materialize(repeats, "repeats"), "contract_id", "left_anti").select(batch.columns)
+
+
+def record_first_arrivals(batch: DataFrame, ledger: Table, label: str) -> DataFrame:
+    """Add the batch's new contracts to ``ledger`` and return them. A repeated batch gets the same answer."""
+    ledger.append(one_per_contract(drop_stored(batch, ledger)), label)
+    return ledger.read_labelled(label)
 
 
 @contextmanager
@@ -73,5 +92,9 @@ def start(
 
 
 def keep_upserted(stream: DataFrame, table: KeyedTable, every: str | None = None) -> StreamingQuery:
-    """Upsert the changed rows of a streaming aggregation into ``table``."""
-    return start(stream, table, table.upsert, every)
+    """Upsert the changed rows of a streaming aggregation into ``table``.
+
+    A repeated batch isn't skipped here. It upserts the same totals again, and Spark only commits
+    the state of a batch that was read to its end.
+    """
+    return start(stream, table, lambda rows, _label: table.upsert(rows), every)
