@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from termbook import Warehouse
-from termbook.session import build_session
+from termbook.cluster.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.data import sample_folder, write_tables
 
@@ -19,6 +19,20 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def settings_of_session(spark):
+    """A function that changes session settings until the end of the test."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(dict(before))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -80,7 +80,7 @@ FILES = {
         "3,1/1/2024,1,9",
     ],
     "dim_products.csv": ["product_id,Intro_Date", "1,7/31/2024", "2,31/7/2024", "3,", "4,4/31/2024", "5, 1/2/2020 "],
-    "types.csv": ["whole,wide,fraction,point,none,eff_date", "1,1234567890123456789,1,1.,,1/1/2024", " -2 ,1,-0.5,2, ,"],
+    "types.csv": ["whole,wide,part,point,none,eff_date", "1,1234567890123456789,1,1.,,1/1/2024", " -2 ,1,-0.5,2, ,"],
     "odd name+50%.csv": ['a.b,c d,`e`,"f,g",stra\N{LATIN SMALL LETTER SHARP S}e,line,fields', "1,2,3,4,5,6,7"],
     "Types.csv": ["only", "x", "x"],
     "_hidden.csv": ["a", "1"],
@@ -144,7 +144,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             for number, launch in enumerate(launches, 1)
         ],
         "dim_pricing": _pricing(random),
-        "dim_country": [(1, "Ayland", "AYL", "AY", 1, 1), (2, None, None, None, 2, 1), (3, "Cee", "CEE", "CE", None, 9)],
+        "dim_country": [(1, "Aye", "AYE", "AY", 1, 1), (2, None, None, None, 2, 1), (3, "Cee", "CEE", "CE", None, 9)],
         "dim_names": [
             (name, number, random.choice([None, "Same", f"{name} {number}"]))
             for name in ("region", "subregion", "cust_type", "ptype", "pfamily", "channel")

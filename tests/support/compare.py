@@ -9,13 +9,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tests.support.data import SCHEMAS
+from termbook.sources.schemas import INPUT_TABLES
 
 
 def duck(data_dir: str, **results: DataFrame) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the input tables, and any Spark results, as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in INPUT_TABLES:
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     for name, rows in results.items():
         connection.register(name, rows.toArrow())

@@ -15,21 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termbook.sources import schemas
 
-SCHEMAS = {
-    "contract_orders": schemas.ORDERS,
-    "dim_customers": schemas.CUSTOMERS,
-    "dim_products": schemas.PRODUCTS,
-    "dim_pricing": schemas.PRICING,
-    "dim_country": schemas.COUNTRIES,
-    "dim_names": schemas.NAMES,
-    "quantity_curves": schemas.QUANTITY_CURVES,
-    "day_curves": schemas.DAY_CURVES,
-    "recap_bands": schemas.RECAP_BANDS,
-    "new_logos_curve": schemas.NEW_LOGOS_CURVE,
-    "run_marker": schemas.RUN_MARKER,
-    "csv_lines": schemas.CSV_LINES,
-}
-
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -73,7 +58,7 @@ def csv_lines(files: dict[str, list[str]]) -> list[tuple[str, int, str]]:
 
 
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
-    fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(", "))])
+    fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in schemas.column_types(schema).items()])
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
 
 
@@ -88,8 +73,15 @@ def order_frame(spark: SparkSession, orders: Iterable[Order]) -> DataFrame:
 def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     """Write a folder of input tables. Those that aren't given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in SCHEMAS | tables:
-        pq.write_table(arrow_table(tables.get(name, []), SCHEMAS[name]), folder / f"{name}.parquet")
+    for name in schemas.INPUT_TABLES | tables:
+        pq.write_table(arrow_table(tables.get(name, []), schemas.INPUT_TABLES[name]), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write_files(folder: Path, texts: dict[str, str]) -> str:
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
     return str(folder)
 
 
