@@ -29,11 +29,11 @@ QUERIES: dict[str, Query] = {
 }
 
 
-def plain_sql(query: Query) -> str | None:
+def plain_sql(query: Query, name: str | None = None) -> str | None:
     """DuckDB SQL for the result of ``query`` with its default arguments, over views of the input tables.
 
     The file lies beside the query's code and has its name. Results that depend on draws, sketches
-    or fitted models have none.
+    or fitted models have none; ``name`` picks a neighbouring file that states their exact part.
     """
-    path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    return path.read_text(encoding="utf-8") if path.exists() else None
+    path = Path(inspect.getfile(query)).with_name(f"{name or query.__name__}.sql")
+    return path.read_text(encoding="utf-8") if name or path.exists() else None

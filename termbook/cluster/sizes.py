@@ -1,12 +1,13 @@
-"""Shortcuts for small tables. Each checks the size first, and leaves a large table to the usual plan."""
+"""Shortcuts for small tables. Each of them checks the size first."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 ONE_TASK_LIMIT_BYTES = 512 * 1024
+SHORT_LIST_LIMIT_ROWS = 100_000
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -27,3 +28,13 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 def unshuffled_if_tiny(rows: DataFrame) -> DataFrame:
     """Keep a tiny table in one partition, where grouping and sorting it need no further stages."""
     return rows.coalesce(1) if source_bytes(rows) <= ONE_TASK_LIMIT_BYTES else rows
+
+
+def short_list(rows: DataFrame, value: Column | str) -> Column:
+    """The values of a hand-kept list as one sorted array that every task can see.
+
+    A list that turns out not to be short fails the query; it is never cut.
+    """
+    too_long = F.raise_error(f"expected a list of at most {SHORT_LIST_LIMIT_ROWS} entries")
+    values = F.when(F.count("*") <= SHORT_LIST_LIMIT_ROWS, F.sort_array(F.collect_list(value))).otherwise(too_long)
+    return unshuffled_if_tiny(rows).limit(SHORT_LIST_LIMIT_ROWS + 1).agg(values).scalar()

@@ -18,13 +18,12 @@ def _sum_alike(intervals: DataFrame, keys: Sequence[str], measures: Mapping[str,
     return intervals.groupBy(*keys, "since", "until").agg(*(F.sum(v).alias(name) for name, v in measures.items()))
 
 
-def _edges(intervals: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Each interval twice: its measures are added where it begins, and taken away where it ends."""
+def edges(intervals: DataFrame, keep: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Each interval twice: its measures are added where it ``begins``, and taken away where it ends."""
     begins = F.col("edge") == 0
-    changes = [F.when(begins, F.col(name)).otherwise(-F.col(name)) for name in measures]
-    return intervals.select(*keys, *measures, F.posexplode(F.array("since", "until")).alias("edge", "since")).select(
-        *keys, "since", *(F.coalesce(change, F.lit(0)).alias(name) for name, change in zip(measures, changes))
-    )
+    changes = (F.zeroifnull(F.when(begins, F.col(name)).otherwise(-F.col(name))).alias(name) for name in measures)
+    both = intervals.select(*keep, *measures, F.posexplode(F.array("since", "until")).alias("edge", "since"))
+    return both.select(*keep, "since", begins.alias("begins"), *changes)
 
 
 def net_changes(intervals: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
@@ -32,8 +31,8 @@ def net_changes(intervals: DataFrame, keys: Sequence[str], measures: Mapping[str
 
     A null measure adds nothing.
     """
-    edges = _edges(intervals.withColumns(dict(measures)), keys, list(measures))
-    return edges.groupBy(*keys, "since").agg(*(F.sum(name).alias(name) for name in measures))
+    changes = edges(intervals.withColumns(dict(measures)), keys, list(measures))
+    return changes.groupBy(*keys, "since").agg(*(F.sum(name).alias(name) for name in measures))
 
 
 def accumulate(changes: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -43,8 +42,8 @@ def accumulate(changes: DataFrame, keys: Sequence[str], measures: Sequence[str])
     """
     in_time = Window.partitionBy(*keys).orderBy("since")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    levels = (F.sum(name).over(so_far).alias(name) for name in measures)
-    running = changes.select(*keys, "since", F.lead("since").over(in_time).alias("until"), *levels)
+    levels = {name: F.sum(name).over(so_far) for name in measures}
+    running = changes.withColumns({"until": F.lead("since").over(in_time), **levels})
     return running.where(~F.col("since").eqNullSafe(F.col("until")))
 
 
@@ -55,7 +54,7 @@ def steps(intervals: DataFrame, keys: Sequence[str], measures: Mapping[str, Colu
     moves half as many rows as shuffling their edges. For days, accumulate ``net_changes`` instead.
     """
     alike = _sum_alike(intervals, keys, measures).repartition(*keys)
-    return accumulate(_edges(alike, keys, list(measures)), keys, list(measures))
+    return accumulate(edges(alike, keys, list(measures)), keys, list(measures))
 
 
 def each_period(until: Column | None = None) -> Column:
@@ -75,19 +74,22 @@ def totals_per_period(
     return spread.groupBy(*keys, period).agg(*(F.sum(name).alias(name) for name in measures))
 
 
-def _with_reach(intervals: DataFrame, keys: Sequence[str], *counts: Column) -> DataFrame:
-    """The longest interval per key and beginning, and ``reach``: the latest end of earlier ones."""
-    earlier = Window.partitionBy(*keys).orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
-    longest = intervals.groupBy(*keys, "since").agg(F.max("until").alias("until"), *counts)
-    return longest.withColumn("reach", F.max("until").over(earlier))
+def longest_per_beginning(intervals: DataFrame, keys: Sequence[str], *counts: Column) -> DataFrame:
+    """At most one interval per key and period, covering the same periods."""
+    return intervals.groupBy(*keys, "since").agg(F.max("until").alias("until"), *counts)
+
+
+def _reach(keys: Sequence[str]) -> Column:
+    """The latest end of the key's earlier intervals."""
+    return F.max("until").over(Window.partitionBy(*keys).orderBy("since").rowsBetween(Window.unboundedPreceding, -1))
 
 
-def without_overlaps(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Intervals that cover the same periods, but each of them once per key.
+def without_overlaps(longest: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Trim the result of ``longest_per_beginning``, so that it covers each period once per key.
 
-    Counting these gives exact distinct counts of keys per period.
+    Counting these intervals gives exact distinct counts of keys per period.
     """
-    trimmed = _with_reach(intervals, keys).select(*keys, F.greatest("since", "reach").alias("since"), "until")
+    trimmed = longest.select(*keys, F.greatest("since", _reach(keys)).alias("since"), "until")
     return trimmed.where(F.col("since") < F.col("until"))
 
 
@@ -102,7 +104,8 @@ def merge_touching(
     so_far = Window.partitionBy(*keys).orderBy("since").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     opens_span = F.col("reach").isNull() | (F.col("reach") < F.col("since"))
     return (
-        _with_reach(intervals, keys, *(value.alias(name) for name, value in counts.items()))
+        longest_per_beginning(intervals, keys, *(value.alias(name) for name, value in counts.items()))
+        .withColumn("reach", _reach(keys))
         .withColumn("span_no", F.count_if(opens_span).over(so_far).cast("int"))
         .groupBy(*keys, "span_no")
         .agg(F.min("since").alias("since"), F.max("until").alias("until"), *(F.sum(n).alias(n) for n in counts))

@@ -1,4 +1,4 @@
-"""Join helpers: lookups, null-safe keys, and ranges as equi-joins."""
+"""Join helpers: lookups, null-safe and hot keys, and ranges as equi-joins."""
 
 from __future__ import annotations
 
@@ -12,6 +12,10 @@ from termbook.cluster.sizes import broadcast_if_small
 # Keys are a few ids and dates, so this many make a hash table of some tens of megabytes.
 MAX_BROADCAST_KEYS = 500_000
 
+# A key counts as hot from this share of all rows on. Adaptive execution deals with lesser skew.
+HOT_KEY_SHARE = 0.01
+SALTS_PER_PARTITION = 8
+
 
 def look_up(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
     """Add the columns of ``lookup`` to ``rows``, without shuffling ``rows`` if ``lookup`` is small."""
@@ -25,6 +29,26 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A test that all hot keys of ``rows`` pass, and at most ``1 / HOT_KEY_SHARE`` keys altogether."""
+    key = F.xxhash64(*keys)
+    return key.isin(rows.select(key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0])
+
+
+def join_salted(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], is_hot: Column, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that spreads the rows of each hot key over all partitions.
+
+    Only the ``facts`` of those keys are repeated. ``spread_by`` is a column that tells rows apart.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(is_hot, partitions * SALTS_PER_PARTITION).otherwise(1)
+    spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    repeated = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large table whose keys occur in an increment. ``wanted`` is read twice.
 

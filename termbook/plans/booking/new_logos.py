@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termbook.cluster.scratch import materialize
-from termbook.cluster.sizes import unshuffled_if_tiny
+from termbook.cluster.sizes import short_list
 from termbook.functions.dates import month_number, month_number_of
 from termbook.functions.draws import run_draw
 from termbook.functions.terms import has_account
@@ -21,8 +21,8 @@ from termbook.sources.inputs import Inputs
 # From this age on, a product wins new customers at a steady rate.
 SETTLED_AFTER_MONTHS = 12
 
-# How many customers per product are on its shortlist of possible buyers, on average.
-SHORTLIST_SIZE = 200
+# How many customers per product, on average, have a lot that counts as low.
+LOW_LOTS = 200
 
 _PAIR = ["customer_id", "product_id"]
 
@@ -45,11 +45,6 @@ def daily_chances(products: DataFrame, launch_curve: DataFrame, as_of: date) ->
     )
 
 
-def _catalogue(on_sale: DataFrame) -> Column:
-    """The ids of the products, a short hand-kept list, as one array."""
-    return unshuffled_if_tiny(on_sale).agg(F.collect_list("product_id")).scalar()
-
-
 def white_space(orders: DataFrame, customers: DataFrame, on_sale: DataFrame) -> DataFrame:
     """Every customer and product of ``on_sale`` without any order.
 
@@ -61,7 +56,7 @@ def white_space(orders: DataFrame, customers: DataFrame, on_sale: DataFrame) ->
         .groupBy(F.col("account_id").alias("customer_id"))
         .agg(F.collect_set("product_id").alias("owned"))
     )
-    missing = F.array_except(_catalogue(on_sale), F.coalesce("owned", F.array()))
+    missing = F.array_except(short_list(on_sale, "product_id"), F.coalesce("owned", F.array()))
     return customers.join(owned, "customer_id", "left").select("customer_id", F.explode(missing).alias("product_id"))
 
 
@@ -92,10 +87,11 @@ def winners(orders: DataFrame, customers: DataFrame, on_sale: DataFrame, setting
     such a lot are looked at, among customers and orders alike. A product that finds no buyer there
     goes through the full pick.
     """
-    is_low = _lot(settings) <= 100 * SHORTLIST_SIZE / max(customers.count(), 1)
-    shortlist = customers.select("customer_id", F.explode(_catalogue(on_sale)).alias("product_id")).where(is_low)
+    is_low = _lot(settings) <= 100 * LOW_LOTS / max(customers.count(), 1)
+    each_product = F.explode(short_list(on_sale, "product_id")).alias("product_id")
+    entrants = customers.select("customer_id", each_product).where(is_low)
     owned = orders.select(F.col("account_id").alias("customer_id"), "product_id").where(is_low).distinct()
-    found = materialize(_lowest_lots(shortlist.join(owned, _PAIR, "left_anti"), on_sale, settings), "winners")
+    found = materialize(_lowest_lots(entrants.join(owned, _PAIR, "left_anti"), on_sale, settings), "winners")
     unsold = found.where(F.col("customer_id").isNull()).select("product_id")
     if not unsold.isEmpty():
         their_orders = look_up(orders, unsold, "product_id", "left_semi")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from termbook.functions.money import TOTAL, sum_or_zero, total
 from termbook.functions.terms import POSITION, SUBSCRIPTION, is_traceable
+from termbook.operators.joins import is_hot_key, join_salted
 from termbook.operators.orders import one_per_contract
 
 _TERM = [*SUBSCRIPTION, "start_date", "end_date"]
@@ -47,7 +48,9 @@ def term_kinds(orders: DataFrame) -> DataFrame:
 
 def with_order_kind(orders: DataFrame) -> DataFrame:
     """Each contract once, with its ``order_kind``; 'unclassified' without an account or a term."""
-    return one_per_contract(orders).join(term_kinds(orders), _TERM, "left").fillna("unclassified", ["order_kind"])
+    is_hot = is_hot_key(orders, _TERM)
+    joined = join_salted(one_per_contract(orders), term_kinds(orders), _TERM, is_hot, "contract_id", "left")
+    return joined.fillna("unclassified", ["order_kind"])
 
 
 def bookings_by_kind(orders: DataFrame) -> DataFrame:

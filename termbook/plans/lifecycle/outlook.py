@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termbook.cluster.sizes import unshuffled_if_tiny
+from termbook.cluster.sizes import short_list
 from termbook.functions.dates import month_end, month_number, month_number_of
 from termbook.functions.money import monthly, ratio, sum_or_zero, total
 from termbook.functions.renewal_odds import renewal_factor
@@ -29,11 +29,12 @@ def renewal_forecast(orders: DataFrame, day_curves: DataFrame, settings: RunSett
     """
     as_of = settings.run_date
     is_chance = (F.col("curve") == "renewal") & (F.col("day_count") >= 1) & F.col("prob").isNotNull()
-    curve = unshuffled_if_tiny(day_curves).where(is_chance)
+    curve = short_list(day_curves.where(is_chance), F.struct("day_count", "prob"))
+    last_day = F.try_element_at(curve, F.lit(-1))["day_count"]
     current = orders.where(has_account() & ((F.col("end_date") >= as_of) | (F.col("start_date") >= as_of)))
     group = {
         "expiry_month": F.trunc("end_date", "month"),
-        "days_left": F.least(F.datediff("end_date", F.lit(as_of)) + 1, curve.agg(F.max("day_count")).scalar()),
+        "days_left": F.least(F.datediff("end_date", F.lit(as_of)) + 1, last_day),
         "factor": renewal_factor(F.zeroifnull("active_quantity"), settings),
     }
     alike = (
@@ -50,7 +51,7 @@ def renewal_forecast(orders: DataFrame, day_curves: DataFrame, settings: RunSett
     )
     chance = F.col("chance")
     return (
-        alike.withColumn("curve", curve.agg(F.sort_array(F.collect_list(F.struct("day_count", "prob")))).scalar())
+        alike.withColumn("curve", curve)
         .withColumn("chance", 1 - never)
         .groupBy("product_id", "expiry_month")
         .agg(

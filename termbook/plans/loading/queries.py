@@ -29,7 +29,7 @@ def typed_reference_load(
     return folder.load_typed(inputs.warehouse, inputs.lines_to_load(csv_dir))
 
 
-def reference_table_stack(spark: SparkSession, table: str, parts: Sequence[str], warehouse_dir: str) -> DataFrame:
+def loaded_list_stack(spark: SparkSession, table: str, parts: Sequence[str], warehouse_dir: str) -> DataFrame:
     """Replace an input table by stacking loaded ones, each given as ``<curve or list>=<loaded table>``."""
     warehouse = Warehouse(spark, warehouse_dir)
     loaded = {name: warehouse.table(source).read() for name, source in (part.split("=", 1) for part in parts)}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termbook.cluster.sizes import short_list
 from termbook.functions.draws import uniform_choice
 
 MIN_CUSTOMERS = 10_000
@@ -18,11 +19,6 @@ NAME_PARTS = {
 }
 
 
-def _ids(rows: DataFrame, column: str) -> Column:
-    """The ids of a short list as one array, sorted so that picks don't depend on row order."""
-    return rows.agg(F.sort_array(F.collect_set(column))).scalar()
-
-
 def invent_customers(countries: DataFrame, names: DataFrame, count: int, seed: int) -> DataFrame:
     """Customers 1 to ``count``, each with a name, a country and a type drawn uniformly."""
 
@@ -37,7 +33,7 @@ def invent_customers(countries: DataFrame, names: DataFrame, count: int, seed: i
         .select(
             "customer_id",
             F.concat_ws(" ", F.concat(*name_parts[:2]), *name_parts[2:]).alias("customer_name"),
-            choice(_ids(countries, "country_id"), "country").alias("country_id"),
-            choice(_ids(customer_types, "entry_id"), "type").alias("cust_type_id"),
+            choice(short_list(countries, "country_id"), "country").alias("country_id"),
+            choice(short_list(customer_types, "entry_id"), "type").alias("cust_type_id"),
         )
     )

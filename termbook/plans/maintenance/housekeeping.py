@@ -27,9 +27,9 @@ def remove_duplicates(orders: DataFrame, target: Table) -> DataFrame:
     lowest_id = F.min("contract_id").alias("contract_id")
     kept = materialize(orders.groupBy(ORDER_CONTENT).agg(lowest_id, F.count("*").alias("rows")), "kept")
     doubled = kept.where(F.col("rows") > 1).select(*ORDER_CONTENT, F.col("contract_id").alias("kept_contract_id"))
-    _, doubled = side_by_side(
-        target.spark, lambda: target.replace(kept.select(ORDER_COLUMNS)), partial(materialize, doubled, "doubled")
-    )
+    # In the order of their ids, the files again let readers skip whole ranges of ids and dates.
+    cleaned = kept.select(ORDER_COLUMNS).sortWithinPartitions("contract_id")
+    _, doubled = side_by_side(target.spark, partial(target.replace, cleaned), partial(materialize, doubled, "doubled"))
     removed_rows = F.col("count") - (F.col("contract_id") == F.col("kept_contract_id")).cast("int")
     return (
         join_null_safe(orders, broadcast_if_small(doubled), ORDER_CONTENT)

@@ -13,7 +13,7 @@ from termbook.functions.terms import POSITION, SUBSCRIPTION
 from termbook.operators.joins import join_null_safe
 from termbook.plans.loading.declared import is_accepted, last_line_wins
 from termbook.plans.revenue.snapshots import monthly_amounts
-from termbook.plans.revenue.steps import subscription_steps
+from termbook.plans.revenue.steps import sparse_steps
 from termbook.sources.schemas import CUSTOMER_COLUMNS
 from termbook.sources.tables import KeyedTable
 from termbook.sources.warehouse import Warehouse
@@ -60,7 +60,7 @@ def merge_customers(table: KeyedTable, records: DataFrame) -> DataFrame:
 
 def snapshot_amounts(orders: DataFrame) -> DataFrame:
     """The rows that ``orders`` contribute to the stored snapshot."""
-    return monthly_amounts(subscription_steps(orders).withColumn("amount", F.col("amount").cast(TOTAL)))
+    return monthly_amounts(sparse_steps(orders).withColumn("amount", F.col("amount").cast(TOTAL)))
 
 
 def merge_into_snapshot(table: KeyedTable, increment: DataFrame, label: str) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Matrix arithmetic on batches of baskets, run inside Spark tasks.
+"""Array arithmetic on batches of baskets, run inside Spark tasks.
 
 A basket is one account with its ``purchases``: each product and the day it was first bought. A
-batch becomes an account-by-product matrix, so no pairs of products are ever listed per account.
+whole batch is counted or scored at once, so no pairs of products are ever listed per account.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAIR_COUNTS = "product_id bigint, other_product_id bigint, accounts bigint, bought_later bigint, baskets bigint"
-PICKS = "account_id bigint, pick_rank int, product_id bigint, score double"
+PICKS = "account_id bigint, pick_rank int, product_id bigint, score double, later array<bigint>"
 
 
 class Scorer(NamedTuple):
@@ -48,28 +48,28 @@ def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for baskets in batches:
         owners, product_ids, days = _purchases(baskets)
         products, columns = np.unique(product_ids, return_inverse=True)
-        bought_on = np.full((len(baskets), len(products)), np.nan)
-        bought_on[owners, columns] = days
-        together, later = np.zeros((2, len(products), len(products)), np.int64)
-        for column in range(len(products)):
-            of_owners = bought_on[owners[columns == column]]
-            together[column] = np.isfinite(of_owners).sum(axis=0)
-            later[column] = (of_owners > of_owners[:, [column]]).sum(axis=0)
-        first, other = np.nonzero(together)
-        size = np.where(np.arange(len(first)) == 0, len(baskets), 0)
-        yield pa.record_batch(
-            {
-                "product_id": products[first],
-                "other_product_id": products[other],
-                "accounts": together[first, other],
-                "bought_later": later[first, other],
-                "baskets": size,
+        for column, product in enumerate(products):
+            bought_on = np.full(len(baskets), np.nan)
+            bought_on[owners[columns == column]] = days[columns == column]
+            days_later = days - bought_on[owners]
+            together = np.bincount(columns, weights=np.isfinite(days_later))
+            later = np.bincount(columns, weights=days_later > 0)
+            others = np.flatnonzero(together)
+            counts = {
+                "product_id": np.full(len(others), product),
+                "other_product_id": products[others],
+                "accounts": together[others],
+                "bought_later": later[others],
+                "baskets": np.where(others + column == 0, len(baskets), 0),
             }
-        )
+            yield pa.record_batch({name: values.astype(np.int64) for name, values in counts.items()})
 
 
 def best_picks(batches: Iterator[pa.RecordBatch], scorer: Scorer, count: int) -> Iterator[pa.RecordBatch]:
-    """Each basket's ``count`` best products among those it lacks. Ties go to the lower id."""
+    """Each basket's ``count`` best products among those it lacks. Ties go to the lower id.
+
+    The basket's ``later`` purchases are passed through, so that the picks can be judged without a join.
+    """
     for baskets in batches:
         owners, product_ids, _ = _purchases(baskets)
         scored = np.isin(product_ids, scorer.products)
@@ -85,5 +85,6 @@ def best_picks(batches: Iterator[pa.RecordBatch], scorer: Scorer, count: int) ->
                 "pick_rank": (ranks + 1).astype(np.int32),
                 "product_id": scorer.products[columns],
                 "score": scores[rows, columns],
+                "later": baskets.column("later").take(rows),
             }
         )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 import numpy as np
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from termbook.cluster.parallel import side_by_side
 from termbook.cluster.scratch import materialize
 from termbook.functions.money import ratio
-from termbook.functions.terms import SUBSCRIPTION
 from termbook.operators.joins import look_up
 from termbook.operators.orders import first_purchases
 from termbook.plans.models import basket_math
@@ -37,27 +36,37 @@ _SCORE_STEP = 2.0**-20
 
 @dataclass(frozen=True)
 class Hits:
-    """How many first purchases after the cut-off had been recommended, and by mere popularity."""
+    """The known accounts' first purchases after the cut-off, and how many the model and popularity foresaw."""
 
     later_purchases: int
     model: int
     popularity: int
 
 
-def _baskets(purchases: DataFrame) -> DataFrame:
+def _baskets(orders: DataFrame, cutoff: date | None = None) -> DataFrame:
+    """Each account's first ``purchases``, one per product. Those from ``cutoff`` on are set apart as ``later``."""
+    is_known = F.col("bought_on") < cutoff if cutoff else F.lit(True)
     purchase = F.struct("product_id", F.unix_date("bought_on").alias("day"))
-    return purchases.groupBy("account_id").agg(F.collect_list(purchase).alias("purchases"))
+    return (
+        first_purchases(orders)
+        .groupBy("account_id")
+        .agg(
+            F.collect_list(F.when(is_known, purchase)).alias("purchases"),
+            F.collect_list(F.when(~is_known, F.col("product_id"))).alias("later"),
+        )
+        .where(F.size("purchases") > 0)
+    )
 
 
-def _pair_counts(purchases: DataFrame) -> DataFrame:
-    partial_counts = _baskets(purchases).mapInArrow(basket_math.count_pairs, basket_math.PAIR_COUNTS)
+def _pair_counts(baskets: DataFrame) -> DataFrame:
+    partial_counts = baskets.select("purchases").mapInArrow(basket_math.count_pairs, basket_math.PAIR_COUNTS)
     sums = (F.sum(name).alias(name) for name in ("accounts", "bought_later", "baskets"))
     return partial_counts.groupBy("product_id", "other_product_id").agg(*sums)
 
 
 def affinity(orders: DataFrame) -> DataFrame:
     """Common owners, confidence and lift of every ordered pair of products that share an owner."""
-    pairs = materialize(_pair_counts(first_purchases(orders)), "pairs")
+    pairs = materialize(_pair_counts(_baskets(orders)), "pairs")
     same = F.col("product_id") == F.col("other_product_id")
     owners = pairs.where(same).select("product_id", "accounts")
     counted = look_up(pairs.where(~same), owners.toDF("product_id", "owners"), "product_id")
@@ -76,8 +85,8 @@ def _log_lifts(together: np.ndarray) -> np.ndarray:
     return np.log((seen + LIFT_SMOOTHING) / (expected + LIFT_SMOOTHING))
 
 
-def fit(known: DataFrame, products: DataFrame, cutoff: date) -> tuple[Scorer, Scorer]:
-    """Fit the recommender, and the popularity baseline, to the first purchases before ``cutoff``.
+def fit(baskets: DataFrame, products: DataFrame, cutoff: date) -> tuple[Scorer, Scorer]:
+    """Fit the recommender, and the popularity baseline, to the baskets as of ``cutoff``.
 
     The recommender is naive Bayes: the log of the rate at which non-owners have lately taken a
     product up, plus its log lift with each product that the account owns. Spark does the counting;
@@ -87,9 +96,14 @@ def fit(known: DataFrame, products: DataFrame, cutoff: date) -> tuple[Scorer, Sc
     if len(on_sale) > MAX_PRODUCTS:
         raise ValueError(f"the recommender handles at most {MAX_PRODUCTS} products")
     index = {product.product_id: place for place, product in enumerate(on_sale)}
-    listed = known.where(F.col("product_id").isin(list(index)))
-    recent = listed.where(F.col("bought_on") >= cutoff - timedelta(days=RECENT_DAYS)).groupBy("product_id").count()
-    pairs, recent_buyers = side_by_side(known.sparkSession, _pair_counts(listed).collect, recent.collect)
+    is_listed = F.col("product_id").isin(list(index))
+    is_recent = F.col("day") >= F.unix_date(F.lit(cutoff)) - RECENT_DAYS
+    accounts, pairs, recent_buyers = side_by_side(
+        baskets.sparkSession,
+        baskets.count,
+        _pair_counts(baskets).where(is_listed & F.col("other_product_id").isin(list(index))).collect,
+        baskets.select(F.inline("purchases")).where(is_listed & is_recent).groupBy("product_id").count().collect,
+    )
 
     together, buyers = np.zeros((len(index), len(index))), np.zeros(len(index))
     for pair in pairs:
@@ -98,24 +112,23 @@ def fit(known: DataFrame, products: DataFrame, cutoff: date) -> tuple[Scorer, Sc
         buyers[index[product_id]] = count
     owners = np.diag(together)
     days_on_sale = np.array([min((cutoff - product.intro_date).days, RECENT_DAYS) for product in on_sale])
-    take_up = (buyers + 1) / days_on_sale / (sum(pair.baskets for pair in pairs) - owners + 1)
+    take_up = (buyers + 1) / days_on_sale / (accounts - owners + 1)
 
     ids = np.array(list(index), np.int64)
     base, weights = (np.rint(part / _SCORE_STEP) * _SCORE_STEP for part in (np.log(take_up), _log_lifts(together)))
     return Scorer(ids, base, weights), Scorer(ids, owners, np.zeros_like(together))
 
 
-def recommend(known: DataFrame, scorer: Scorer, count: int) -> DataFrame:
+def recommend(baskets: DataFrame, scorer: Scorer, count: int) -> DataFrame:
     """The ``count`` best-scoring products that each account hasn't bought."""
-    return _baskets(known).mapInArrow(partial(basket_math.best_picks, scorer=scorer, count=count), basket_math.PICKS)
+    return baskets.mapInArrow(partial(basket_math.best_picks, scorer=scorer, count=count), basket_math.PICKS)
 
 
 def backtest(orders: DataFrame, products: DataFrame, cutoff: date, count: int) -> tuple[DataFrame, Hits]:
     """Recommend from what was known before ``cutoff``, and count the picks that were bought since."""
-    purchases = materialize(first_purchases(orders), "purchases")
-    known, later = purchases.where(F.col("bought_on") < cutoff), purchases.where(F.col("bought_on") >= cutoff)
-    picks, popular = (recommend(known, scorer, count) for scorer in fit(known, products, cutoff))
-    bought = (later.join(offered, SUBSCRIPTION).count for offered in (picks, popular))
-    hits = Hits(*side_by_side(orders.sparkSession, later.count, *bought))
+    baskets = materialize(_baskets(orders, cutoff), "baskets")
+    picks, popular = (recommend(baskets, scorer, count) for scorer in fit(baskets, products, cutoff))
+    bought = (offered.where(F.array_contains("later", F.col("product_id"))).count for offered in (picks, popular))
+    hits = Hits(*side_by_side(orders.sparkSession, baskets.select(F.explode("later")).count, *bought))
     logger.info("of %d later purchases, %d were recommended; popularity finds %d", *vars(hits).values())
-    return picks, hits
+    return picks.drop("later"), hits

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from termbook.cluster.scratch import materialize
 from termbook.functions.terms import POSITION, SUBSCRIPTION, has_account
+from termbook.operators.joins import look_up
 from termbook.settings import RENEWAL_WINDOW_DAYS
 
 logger = logging.getLogger(__name__)
@@ -26,6 +27,9 @@ CATEGORY_FEATURES = ["product_id", "cust_type_id"]
 CATEGORY_SMOOTHING = 20
 REGULARISATION = 1e-4
 
+# Fitting ends once the gradient of the loss is this small.
+TOLERANCE = 1e-4
+
 # Coefficients are cut to this many digits, which hides the noise of summing doubles in task order.
 _STABLE_DIGITS = 5
 _MAX_LOG_ODDS = 15.0
@@ -106,15 +110,16 @@ def _with_features(rows: DataFrame, training: DataFrame, overall_rate: float) ->
     features = [F.log1p(F.greatest(name, F.lit(0))) for name in COUNT_FEATURES]
     rate = (F.count_if("renewed") + CATEGORY_SMOOTHING * overall_rate) / (F.count("*") + CATEGORY_SMOOTHING)
     for category in CATEGORY_FEATURES:
-        rows = rows.join(training.groupBy(category).agg(rate.alias(f"{category}_rate")), category, "left")
+        rates = materialize(training.groupBy(category).agg(rate.alias(f"{category}_rate")), "rates")
+        rows = look_up(rows, rates, category)
         features.append(_log_odds(F.coalesce(f"{category}_rate", F.lit(overall_rate))))
     return rows.withColumn("features", F.array(features))
 
 
 def _fit_log_odds(training: DataFrame) -> Column:
     """Fit a logistic regression, and return it as an expression over ``features``."""
-    labelled = training.select(F.col("renewed").cast("double").alias("label"), array_to_vector(F.col("features")).alias("features"))
-    model = LogisticRegression(regParam=REGULARISATION).fit(labelled)
+    labelled = training.select(F.col("renewed").cast("double"), array_to_vector(F.col("features")))
+    model = LogisticRegression(regParam=REGULARISATION, tol=TOLERANCE).fit(labelled.toDF("label", "features"))
     weights = model.coefficients.toArray().round(_STABLE_DIGITS).tolist()
     terms = (F.col("features")[index] * weight for index, weight in enumerate(weights))
     return sum(terms, F.lit(round(model.intercept, _STABLE_DIGITS)))
@@ -144,17 +149,13 @@ def measure(scored: DataFrame, baseline_rate: float) -> Quality:
 def backtest(orders: DataFrame, customers: DataFrame, cutoff: date, as_of: date) -> tuple[DataFrame, Quality]:
     """Train on the cases that ended before ``cutoff``, and score those that ended since."""
     known = materialize(cases(orders, customers, as_of), "cases")
-    training, held_out = known.where(F.col("end_date") < cutoff), known.where(F.col("end_date") >= cutoff)
-    count, renewals = training.agg(F.count("*"), F.count_if("renewed")).first()
+    is_training = F.col("end_date") < cutoff
+    count, renewals = known.where(is_training).agg(F.count("*"), F.count_if("renewed")).first()
     overall_rate = (renewals + 0.5) / (count + 1)
-    if 0 < renewals < count:
-        log_odds = _fit_log_odds(_with_features(training, training, overall_rate))
-    else:
-        log_odds = _log_odds(F.lit(overall_rate))
+    described = _with_features(known, known.where(is_training), overall_rate)
+    log_odds = _fit_log_odds(described.where(is_training)) if 0 < renewals < count else _log_odds(F.lit(overall_rate))
     bounded = F.least(F.greatest(log_odds, F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS))
-    scored = _with_features(held_out, training, overall_rate).select(
-        *POSITION, "renewed", (1 / (1 + F.exp(-bounded))).alias("score")
-    )
+    scored = described.where(~is_training).select(*POSITION, "renewed", (1 / (1 + F.exp(-bounded))).alias("score"))
     quality = measure(scored, overall_rate)
     logger.info("renewal propensity, trained on %d cases: %s", count, quality)
     return scored, quality

@@ -34,6 +34,6 @@ def backfill_amounts(orders: DataFrame, pricing: DataFrame, target: Table) -> Da
     if target.exists() and missing.where(F.col("filled_amount").isNotNull()).isEmpty():
         logger.info("no missing amount can be filled")
     else:
-        filled, amount = _with_filled_amount(orders, pricing), F.coalesce("contract_amount", "filled_amount")
-        target.replace(filled.withColumn("contract_amount", amount).select(orders.columns))
+        filled = missing.withColumn("contract_amount", F.col("filled_amount")).select(orders.columns)
+        target.replace(orders.where(F.col("contract_amount").isNotNull()).union(filled))
     return one_per_contract(missing).select("contract_id", "unit_price", "filled_amount")

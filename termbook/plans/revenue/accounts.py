@@ -16,7 +16,7 @@ from termbook.functions.terms import has_account
 from termbook.operators.intervals import accumulate, each_period, net_changes, totals_per_period
 from termbook.operators.orders import month_intervals, paying_accounts
 from termbook.operators.ranking import running_totals
-from termbook.plans.revenue.steps import revenue_steps
+from termbook.plans.revenue.steps import dense_steps
 
 RETENTION_MONTHS = 12
 
@@ -70,7 +70,7 @@ def retention(orders: DataFrame, closed: date) -> DataFrame:
 def cohorts(orders: DataFrame, closed: date) -> DataFrame:
     """Follow the accounts that first paid in the same month through every month since."""
     paying = (
-        revenue_steps(orders.where(has_account()), ["account_id"], closed)
+        dense_steps(orders.where(has_account()), ["account_id"], closed)
         .where(F.col("amount") > 0)
         .withColumn("cohort", F.min("since").over(Window.partitionBy("account_id")))
     )

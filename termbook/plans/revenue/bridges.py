@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,124 +12,117 @@ from termbook.cluster.scratch import materialize
 from termbook.functions import bridge
 from termbook.functions.bridge import bridge_category
 from termbook.functions.dates import month_end
-from termbook.functions.money import monthly
+from termbook.functions.money import monthly, sum_or_zero
 from termbook.functions.terms import SUBSCRIPTION, has_account
 from termbook.operators.intervals import accumulate, each_period, net_changes, totals_per_period
-from termbook.operators.joins import join_null_safe, look_up
+from termbook.operators.joins import look_up
 from termbook.operators.orders import month_intervals
-from termbook.plans.revenue.snapshots import movement_columns, snapshot, sparse_movements
-from termbook.plans.revenue.steps import opening_amount, revenue_steps, subscription_steps
+from termbook.plans.revenue.snapshots import movement, movements, snapshot
+from termbook.plans.revenue.steps import dense_steps, each_month, first_month_apart, sparse_steps, sum_per_account
 from termbook.sources.warehouse import Warehouse
 
+WATERFALL_CHANGES = {
+    "new_arr": bridge.NEW,
+    "upsell_arr": bridge.UPSELL,
+    "downsell_arr": bridge.DOWNSELL,
+    "lost_arr": bridge.LOST,
+    "other_arr": bridge.UNDEFINED,
+}
 
-def _bridge(account_months: DataFrame, opening: Column, closing: Column) -> DataFrame:
-    return account_months.select(
-        "account_id",
-        month_end("month").alias("month_end"),
-        *movement_columns("cust_local", opening, closing),
-        bridge_category(opening, closing).alias("bridge_category"),
-    )
 
+def _bridge_columns(opening: Column, closing: Column) -> dict[str, Column]:
+    return movement("cust_local", opening, closing) | {"bridge_category": bridge_category(opening, closing)}
 
-def sparse_bridge(steps: DataFrame) -> DataFrame:
-    """Each account's sparse movements summed over its running products, from ``subscription_steps``.
 
-    The steps are shuffled, and not the far more numerous months: an account has at most one step
-    per product and month.
-    """
-    account_months = (
-        steps.repartition("account_id")
-        .withColumn("month", each_period())
-        .groupBy("account_id", "month")
-        .agg(F.sum(opening_amount("last_amount")).alias("opening"), F.sum("amount").alias("closing"))
-    )
-    return _bridge(account_months, F.col("opening"), F.col("closing"))
+def sparse_bridge(steps: DataFrame) -> DataFrame:
+    """Each account's sparse movements summed over its running products, from ``sparse_steps``."""
+    return each_month(sum_per_account(steps), ["account_id"], _bridge_columns)
 
 
 def dense_bridge(orders: DataFrame) -> DataFrame:
     """Each account's month against the previous calendar month, which makes lost customers appear."""
-    account_months = revenue_steps(orders, ["account_id"]).withColumn("month", each_period())
-    return _bridge(account_months, opening_amount("amount_before"), F.col("amount"))
+    return each_month(dense_steps(orders, ["account_id"]), ["account_id"], _bridge_columns)
 
 
 def category_comparison(orders: DataFrame) -> DataFrame:
     """How many accounts fall into each pair of a sparse and a dense category, per month.
 
-    The sparse category is null in the month after an account's last order has ended.
+    Both bridges close a month alike, so the dense one follows from the steps next to each sparse
+    one. The sparse category is null in the month after an account's last order has ended.
     """
-    sparse, dense = (
-        rows.select("account_id", "month_end", F.col("bridge_category").alias(f"{form}_category"))
-        for form, rows in {"sparse": sparse_bridge(subscription_steps(orders)), "dense": dense_bridge(orders)}.items()
+    in_time = Window.partitionBy("account_id").orderBy("since")
+    since, until, amount, closing = F.col("since"), F.col("until"), F.col("amount"), F.zeroifnull("amount")
+    steps = sum_per_account(sparse_steps(orders)).withColumns(
+        {
+            "month_before": F.when(F.lag(until).over(in_time) == since, F.lag(closing).over(in_time)).otherwise(0),
+            "next_since": F.lead(since).over(in_time),
+        }
     )
-    both = join_null_safe(dense, sparse, ["account_id", "month_end"], "left")
-    return both.groupBy("month_end", "sparse_category", "dense_category").agg(F.count("*").alias("accounts"))
+    pieces = [
+        (since, since + 1, bridge_category(F.col("opening"), amount), bridge_category(F.col("month_before"), closing)),
+        (since + 1, until, bridge_category(amount, amount), F.lit(bridge.NO_CHANGE)),
+        (until, F.least(until + 1, "next_since"), F.lit(None), bridge_category(closing, F.lit(0))),
+    ]
+    pair = ["sparse_category", "dense_category"]
+    cut = steps.select(F.stack(F.lit(len(pieces)), *chain(*pieces)).alias("since", "until", *pair)).where(since < until)
+    counted = totals_per_period(cut, pair, {"accounts": F.lit(1)}, "month")
+    return counted.select(month_end("month").alias("month_end"), *pair, "accounts")
 
 
 def _analysis(steps: DataFrame) -> dict[str, DataFrame]:
     return {
         "arr_monthly_snapshot": snapshot(steps),
-        "arr_bop_eop": sparse_movements(steps),
+        "arr_bop_eop": movements(steps),
         "arr_bridge": sparse_bridge(steps),
     }
 
 
 def build_tables(warehouse: Warehouse, orders: DataFrame) -> dict[str, DataFrame]:
     """Replace the snapshot, movement and bridge tables from one pass over the orders."""
-    results = _analysis(materialize(subscription_steps(orders), "steps"))
+    results = _analysis(materialize(sparse_steps(orders), "steps"))
     writes = [lambda name=name: warehouse.table(name).replace(results[name]) for name in results]
     return dict(zip(results, side_by_side(warehouse.spark, *writes)))
 
 
 def register_views(orders: DataFrame) -> None:
     """Offer the same three results to Spark SQL as views, which store nothing."""
-    for name, rows in _analysis(subscription_steps(orders)).items():
+    for name, rows in _analysis(sparse_steps(orders)).items():
         rows.createOrReplaceTempView(name)
 
 
-def _first_month_apart(steps: DataFrame, before_step: str) -> DataFrame:
-    """Cut each step into its first month and the rest, so that ``opening`` is constant within a piece."""
-    since, until = F.col("since"), F.col("until")
-    first = F.struct(since, (since + 1).alias("until"), F.col(before_step).alias("opening"))
-    rest = F.struct((since + 1).alias("since"), until, F.col("amount").alias("opening"))
-    others = [name for name in steps.columns if name not in ("since", "until")]
-    return steps.select(*others, F.inline(F.array(first, rest))).where(since < until)
-
-
 def waterfall(orders: DataFrame) -> DataFrame:
     """The dense bridge summed per month: opening plus the five kinds of change gives closing."""
-    opening, closing = F.col("opening"), F.col("amount")
-    category, change = bridge_category(opening, closing), closing - opening
-    amounts = {
-        "opening": opening,
-        "new_arr": F.when(category == bridge.NEW, change),
-        "upsell_arr": F.when(category == bridge.UPSELL, change),
-        "downsell_arr": F.when(category == bridge.DOWNSELL, change),
-        "lost_arr": F.when(category == bridge.LOST, change),
-        "other_arr": F.when(category == bridge.UNDEFINED, change),
-        "closing": closing,
-    }
-    counts = {
-        "new_accounts": (category == bridge.NEW).cast("int"),
-        "lost_accounts": (category == bridge.LOST).cast("int"),
-    }
-    pieces = _first_month_apart(revenue_steps(orders, ["account_id"]), "amount_before")
-    return totals_per_period(pieces, [], amounts | counts, "month").select(
-        month_end("month").alias("month_end"),
-        *(monthly(F.zeroifnull(name)).alias(name) for name in amounts),
-        *counts,
+    opening, closing, category = F.col("opening"), F.col("amount"), F.col("category")
+    pieces = first_month_apart(dense_steps(orders, ["account_id"]))
+    categorised = pieces.withColumn("category", bridge_category(opening, closing))
+    measures = {"opening": opening, "amount": closing, "accounts": F.lit(1)}
+
+    def sum_of(value: Column, wanted: str) -> Column:
+        return sum_or_zero(F.when(category == wanted, value))
+
+    return (
+        totals_per_period(categorised, ["category"], measures, "month")
+        .groupBy(month_end("month").alias("month_end"))
+        .agg(
+            monthly(F.sum(opening)).alias("opening"),
+            *(monthly(sum_of(closing - opening, wanted)).alias(name) for name, wanted in WATERFALL_CHANGES.items()),
+            monthly(F.sum(closing)).alias("closing"),
+            sum_of(F.col("accounts"), bridge.NEW).alias("new_accounts"),
+            sum_of(F.col("accounts"), bridge.LOST).alias("lost_accounts"),
+        )
     )
 
 
 def bridge_by_segment(orders: DataFrame, customers: DataFrame, countries: DataFrame) -> DataFrame:
     """The dense bridge of paying accounts, summed by customer type and region."""
     # The steps are already partitioned by account, and are few per account.
-    described = revenue_steps(orders.where(has_account()), ["account_id"]).join(
+    described = dense_steps(orders.where(has_account()), ["account_id"]).join(
         customers.select(F.col("customer_id").alias("account_id"), "country_id", "cust_type_id"), "account_id", "left"
     )
     located = look_up(described, countries.select("country_id", "region_id"), "country_id")
     opening, closing = F.col("opening"), F.col("amount")
     pieces = (
-        _first_month_apart(located, "amount_before")
+        first_month_apart(located)
         .where((opening > 0) | (closing > 0))
         .withColumn("bridge_category", bridge_category(opening, closing))
     )
@@ -175,7 +170,7 @@ def continuity(orders: DataFrame) -> DataFrame:
     in_time = Window.partitionBy(SUBSCRIPTION).orderBy("since")
     since, until, month, amount = F.col("since"), F.col("until"), F.col("month"), F.col("amount")
     alike = (
-        subscription_steps(orders)
+        sparse_steps(orders)
         .withColumns(
             {
                 "returns": ~since.eqNullSafe(F.lag(until).over(in_time)),
@@ -183,13 +178,13 @@ def continuity(orders: DataFrame) -> DataFrame:
             }
         )
         .groupBy(since, until, "returns", "lapses")
-        .agg(F.sum(amount).alias("amount"), F.sum("last_amount").alias("last_amount"))
+        .agg(F.sum(amount).alias("amount"), F.sum("opening").alias("opening"))
     )
     amounts = {
-        "bop_total": F.when(month < until, opening_amount("last_amount")),
+        "bop_total": F.when(month == since, F.col("opening")).when(month < until, amount),
         "previous_eop_total": F.when(month > since, amount),
         "dropped_value": F.when(F.col("lapses") & (month == until), amount),
-        "stale_value": F.when(F.col("returns") & (month == since), F.col("last_amount")),
+        "stale_value": F.when(F.col("returns") & (month == since), F.col("opening")),
     }
     return (
         alike.withColumn("month", each_period(until + 1))

@@ -10,7 +10,7 @@ from termbook.functions.money import monthly
 from termbook.functions.terms import has_account
 from termbook.operators.intervals import each_period
 from termbook.operators.orders import month_intervals
-from termbook.plans.revenue.steps import revenue_steps
+from termbook.plans.revenue.steps import dense_steps
 
 # 2**14 registers give a standard error of 0.8%, so an error of 5% is six deviations away.
 SKETCH_BITS = 14
@@ -65,7 +65,7 @@ def order_value_quantiles(orders: DataFrame) -> DataFrame:
 
 def account_revenue_quantiles(orders: DataFrame) -> DataFrame:
     """How revenue is spread over the paying accounts at each month end."""
-    paying = revenue_steps(orders.where(has_account()), ["account_id"]).where(F.col("amount") > 0)
+    paying = dense_steps(orders.where(has_account()), ["account_id"]).where(F.col("amount") > 0)
     return (
         paying.withColumn("value", monthly("amount"))
         .withColumn("month", each_period())

@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from termbook.functions.dates import last_closed_month_end
+from termbook.functions.terms import SUBSCRIPTION
 from termbook.plans.revenue import accounts, bridges, estimates, rollups, snapshots
-from termbook.plans.revenue.steps import subscription_steps
+from termbook.plans.revenue.steps import dense_steps, sparse_steps
 from termbook.settings import DEFAULT_RUN_DATE
 from termbook.sources.inputs import Inputs
 
@@ -26,17 +27,17 @@ def month_end_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arr_monthly_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each subscription's recurring revenue at every month end at which it runs."""
-    return snapshots.snapshot(subscription_steps(Inputs(spark, data_dir).orders))
+    return snapshots.snapshot(sparse_steps(Inputs(spark, data_dir).orders))
 
 
 def arr_bop_eop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each subscription's movement against the last month in which it ran."""
-    return snapshots.sparse_movements(subscription_steps(Inputs(spark, data_dir).orders))
+    return snapshots.movements(sparse_steps(Inputs(spark, data_dir).orders))
 
 
 def arr_bop_eop_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each subscription's movement against the previous calendar month."""
-    return snapshots.dense_movements(Inputs(spark, data_dir).orders)
+    return snapshots.movements(dense_steps(Inputs(spark, data_dir).orders, SUBSCRIPTION))
 
 
 def arr_bridge_dense(spark: SparkSession, data_dir: str) -> DataFrame:

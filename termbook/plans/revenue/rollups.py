@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from termbook.functions.dates import month_end, month_number
 from termbook.functions.money import DAYS_PER_YEAR, TOTAL, monthly, ratio, sum_or_zero, total
 from termbook.functions.terms import SUBSCRIPTION, has_account, has_term, is_one_year_term, term_days
-from termbook.operators.intervals import accumulate, each_period, net_changes, totals_per_period, without_overlaps
+from termbook.operators import intervals
+from termbook.operators.intervals import each_period, totals_per_period
 from termbook.operators.joins import look_up
 from termbook.operators.orders import day_intervals, month_intervals
-from termbook.plans.revenue.steps import revenue_steps
+from termbook.plans.revenue.steps import dense_steps
 
 # The levels of each hierarchy, with the ids that they keep.
 PRODUCT_LEVELS = {
@@ -94,28 +96,31 @@ def deferral_schedule(orders: DataFrame) -> DataFrame:
 def daily_seats(orders: DataFrame) -> DataFrame:
     """Seats, orders and distinct accounts in force per product, on every day from its first to its last."""
     terms = day_intervals(orders)
-    covered = without_overlaps(terms.where(has_account()), SUBSCRIPTION).withColumn("accounts", F.lit(1))
+    longest = intervals.longest_per_beginning(terms.where(has_account()), SUBSCRIPTION)
+    covered = intervals.without_overlaps(longest, SUBSCRIPTION).withColumn("accounts", F.lit(1))
     both = terms.withColumn("order_rows", F.lit(1)).unionByName(covered, allowMissingColumns=True)
     measures = {
         "seats": F.col("quantity").cast("bigint"),
         "order_rows": F.col("order_rows"),
         "accounts": F.col("accounts"),
     }
-    changes = net_changes(both, ["product_id"], measures)
-    days = accumulate(changes, ["product_id"], list(measures)).withColumn("day", each_period())
+    changes = intervals.net_changes(both, ["product_id"], measures)
+    days = intervals.accumulate(changes, ["product_id"], list(measures)).withColumn("day", each_period())
     return days.select("product_id", F.date_from_unix_date("day").alias("active_date"), *measures)
 
 
-def _at_each_level(rows: DataFrame, levels: dict[str, list[str]], name: str) -> DataFrame:
-    """Repeat every row once per level, with nulls for the ids that the level doesn't keep."""
-    ids = max(levels.values(), key=len)
+def _at_each_level(rows: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
+    """Repeat every row once per ``level``, counted from 0, with nulls for the ids that it doesn't keep.
+
+    Unlike grouping sets, this keeps the partitioning of ``rows``.
+    """
+    keeping = {id_: [no for no, ids in enumerate(levels.values()) if id_ in ids] for id_ in chain(*levels.values())}
+    repeated = rows.withColumn("level", F.explode(F.lit(list(range(len(levels))))))
+    return repeated.withColumns({id_: F.when(F.col("level").isin(at), F.col(id_)) for id_, at in keeping.items()})
 
-    def group(level: str) -> Column:
-        kept = [F.col(id_) if id_ in levels[level] else F.lit(None).cast("bigint").alias(id_) for id_ in ids]
-        return F.struct(F.lit(level).alias(name), *kept)
 
-    others = [column for column in rows.columns if column not in ids]
-    return rows.select(*others, F.inline(F.array(*map(group, levels))))
+def _level_name(levels: dict[str, list[str]]) -> Column:
+    return F.get(F.lit(list(levels)), "level")
 
 
 def _with_names(rows: DataFrame, names: DataFrame, *lists: str) -> DataFrame:
@@ -133,25 +138,20 @@ def by_product_hierarchy(orders: DataFrame, products: DataFrame, names: DataFram
     overlaps within each group and then counted.
     """
     ids = PRODUCT_LEVELS["family_type"]
-    group = ["product_level", *ids]
+    group = ["level", *ids]
     terms = look_up(month_intervals(orders), products.select("product_id", *ids), "product_id")
     sums = terms.groupBy(*ids, "since", "until").agg(
         F.sum("contract_amount").alias("amount"), F.sum("quantity").alias("seats")
     )
-    account_terms = (
-        terms.where(has_account())
-        .groupBy("account_id", *ids, "since")
-        .agg(F.max("until").alias("until"))
-        .repartition("account_id")
-    )
-    covered = without_overlaps(_at_each_level(account_terms, PRODUCT_LEVELS, "product_level"), ["account_id", *group])
-    both = _at_each_level(sums, PRODUCT_LEVELS, "product_level").unionByName(
-        covered.withColumn("accounts", F.lit(1)), allowMissingColumns=True
-    )
+    longest = intervals.longest_per_beginning(terms.where(has_account()), ["account_id", *ids])
+    levelled = _at_each_level(longest.repartition("account_id"), PRODUCT_LEVELS)
+    covered = intervals.without_overlaps(levelled, ["account_id", *group]).withColumn("accounts", F.lit(1))
+    both = _at_each_level(sums, PRODUCT_LEVELS).unionByName(covered, allowMissingColumns=True)
     totals = totals_per_period(both, group, {name: F.col(name) for name in ("amount", "seats", "accounts")}, "month")
     return _with_names(totals, names, "pfamily", "ptype").select(
         month_end("month").alias("month_end"),
-        *group,
+        _level_name(PRODUCT_LEVELS).alias("product_level"),
+        *ids,
         "pfamily_name",
         "ptype_name",
         monthly(F.zeroifnull("amount")).alias("monthly_arr"),
@@ -167,13 +167,13 @@ def by_geography(orders: DataFrame, customers: DataFrame, countries: DataFrame,
     """
     ids = GEO_LEVELS["country"]
     homes = customers.select(F.col("customer_id").alias("account_id"), F.col("country_id").alias("home"))
-    running = revenue_steps(orders, ["account_id"]).where(F.col("order_rows") > 0).join(homes, "account_id", "left")
+    running = dense_steps(orders, ["account_id"]).where(F.col("order_rows") > 0).join(homes, "account_id", "left")
     measures = {"amount": F.col("amount"), "accounts": has_account().cast("int")}
     by_home = totals_per_period(running, ["home"], measures, "month")
     located = look_up(by_home, countries.select(ids), F.col("home") == F.col("country_id"))
     totals = (
-        _at_each_level(located, GEO_LEVELS, "geo_level")
-        .groupBy("month", "geo_level", *ids)
+        _at_each_level(located, GEO_LEVELS)
+        .groupBy("month", _level_name(GEO_LEVELS).alias("geo_level"), *ids)
         .agg(monthly(F.sum("amount")).alias("monthly_arr"), F.sum("accounts").alias("accounts"))
     )
     named = look_up(

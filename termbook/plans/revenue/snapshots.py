@@ -7,6 +7,8 @@ the previous calendar month, so lapses show and returns start from zero.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from termbook.functions.dates import month_end, month_number
 from termbook.functions.money import monthly
 from termbook.functions.terms import SUBSCRIPTION
 from termbook.operators.intervals import each_period
-from termbook.plans.revenue.steps import opening_amount, revenue_steps
+from termbook.plans.revenue.steps import each_month
 
 
 def month_ends(orders: DataFrame) -> DataFrame:
@@ -26,39 +28,23 @@ def month_ends(orders: DataFrame) -> DataFrame:
 
 
 def monthly_amounts(steps: DataFrame) -> DataFrame:
-    """The exact ``amount`` of each subscription and ``month_end``, from ``subscription_steps``."""
+    """The exact ``amount`` of each subscription and ``month_end``, from ``sparse_steps``."""
     months = steps.withColumn("month", each_period())
     return months.select(*SUBSCRIPTION, month_end("month").alias("month_end"), "amount")
 
 
 def snapshot(steps: DataFrame) -> DataFrame:
-    """The recurring revenue of each subscription and month end, from ``subscription_steps``."""
+    """The recurring revenue of each subscription and month end, from ``sparse_steps``."""
     valued = steps.withColumn("amount", monthly("amount"))
     return monthly_amounts(valued).withColumnRenamed("amount", "monthly_arr_local")
 
 
-def movement_columns(prefix: str, opening: Column, closing: Column) -> list[Column]:
+def movement(prefix: str, opening: Column, closing: Column) -> dict[str, Column]:
     """End of period, begin of period and their exact difference, as monthly revenue."""
-    return [
-        monthly(closing).alias(f"{prefix}_eop"),
-        monthly(opening).alias(f"{prefix}_bop"),
-        monthly(closing - opening).alias(f"{prefix}_chg"),
-    ]
-
-
-def _movements(steps: DataFrame, before_step: str) -> DataFrame:
-    return steps.withColumn("month", each_period()).select(
-        *SUBSCRIPTION,
-        month_end("month").alias("month_end"),
-        *movement_columns("arr_local", opening_amount(before_step), F.col("amount")),
-    )
-
-
-def sparse_movements(steps: DataFrame) -> DataFrame:
-    """Begin and end of period over the months in which each subscription runs, from ``subscription_steps``."""
-    return _movements(steps, "last_amount")
+    amounts = {"eop": closing, "bop": opening, "chg": closing - opening}
+    return {f"{prefix}_{name}": monthly(amount) for name, amount in amounts.items()}
 
 
-def dense_movements(orders: DataFrame) -> DataFrame:
-    """Begin and end of period against the previous calendar month. Missing amounts count as 0."""
-    return _movements(revenue_steps(orders, SUBSCRIPTION), "amount_before")
+def movements(steps: DataFrame) -> DataFrame:
+    """Each subscription's begin and end of period, from its sparse or its dense steps."""
+    return each_month(steps, SUBSCRIPTION, partial(movement, "arr_local"))

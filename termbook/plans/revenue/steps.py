@@ -1,52 +1,117 @@
-"""Revenue over time as steps, the form that the other modules start from."""
+"""Revenue over time as steps, the form that the other modules start from.
+
+A step lasts from the month ``since`` up to the month ``until``, and has the exact ``amount`` all
+along. Its first month opens with ``opening``, and every later one with the step's own amount.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termbook.functions.dates import month_end
 from termbook.functions.terms import SUBSCRIPTION
-from termbook.operators.intervals import steps
+from termbook.operators.intervals import accumulate, each_period, edges, steps
 from termbook.operators.orders import month_intervals
 
 
-def revenue_steps(orders: DataFrame, keys: Sequence[str], through: date | None = None) -> DataFrame:
-    """Each key's months, cut wherever one of its terms begins or ends.
+def _previous_amount(keys: Sequence[str]) -> Column:
+    return F.lag("amount", 1, 0).over(Window.partitionBy(*keys).orderBy("since"))
+
+
+def _is_known(amount: str) -> Column:
+    return F.isnotnull(amount).cast("int")
+
+
+def dense_steps(orders: DataFrame, keys: Sequence[str], through: date | None = None) -> DataFrame:
+    """Each key's months, cut wherever one of its terms begins or ends, opening with the month before.
 
-    From ``since`` to ``until`` the key has ``order_rows`` counting orders, ``priced_rows`` of them
-    with an amount, which add up to ``amount``. ``amount_before`` is that sum in the month before
-    ``since``. A step without orders follows a lapse, and is cut to the one month that shows it.
+    A step has ``order_rows`` counting orders, ``priced_rows`` of them with an amount; the others add
+    nothing. A step without orders follows a lapse, and is cut to the one month that shows it.
     """
-    measures = {
-        "amount": F.col("contract_amount"),
-        "order_rows": F.lit(1),
-        "priced_rows": F.col("contract_amount").isNotNull().cast("int"),
-    }
+    measures = {"amount": F.col("contract_amount"), "order_rows": F.lit(1), "priced_rows": _is_known("contract_amount")}
     return steps(month_intervals(orders, through), keys, measures).select(
         *keys,
         "since",
         F.when(F.col("order_rows") > 0, F.col("until")).otherwise(F.col("since") + 1).alias("until"),
         *measures,
-        F.lag("amount", 1, 0).over(Window.partitionBy(*keys).orderBy("since")).alias("amount_before"),
+        _previous_amount(keys).alias("opening"),
     )
 
 
-def subscription_steps(orders: DataFrame) -> DataFrame:
+def sparse_steps(orders: DataFrame) -> DataFrame:
     """The steps in which a subscription has orders. ``amount`` is null if none of them has one.
 
-    ``last_amount`` is the amount of the subscription's previous such step, however long ago, and 0
-    in its first.
+    Each opens with the subscription's previous such step, however long ago, and the first with 0.
+    """
+    running = dense_steps(orders, SUBSCRIPTION).where(F.col("order_rows") > 0)
+    amount = F.when(F.col("priced_rows") > 0, F.col("amount")).alias("amount")
+    return running.select(*SUBSCRIPTION, "since", "until", amount).withColumn("opening", _previous_amount(SUBSCRIPTION))
+
+
+def sum_per_account(sparse: DataFrame) -> DataFrame:
+    """Add up the ``sparse_steps`` of each account. A sum skips nulls, and is null if nothing remains.
+
+    An account opens a month with its amount, except for the jumps of the steps that begin then. It
+    has at most one step per product and month, so all of them can meet in one task.
     """
-    running = revenue_steps(orders, SUBSCRIPTION).where(F.col("order_rows") > 0)
-    amount = F.when(F.col("priced_rows") > 0, F.col("amount"))
-    return running.select(*SUBSCRIPTION, "since", "until", amount.alias("amount")).withColumn(
-        "last_amount", F.lag("amount", 1, 0).over(Window.partitionBy(SUBSCRIPTION).orderBy("since"))
+    levels = {"amount": F.col("amount"), "known": _is_known("amount"), "running": F.lit(1)}
+    jumps = {
+        "amount_jump": F.zeroifnull("amount") - F.zeroifnull("opening"),
+        "known_jump": _is_known("amount") - _is_known("opening"),
+    }
+    changes = (
+        edges(sparse.repartition("account_id").withColumns(levels | jumps), ["account_id", *jumps], list(levels))
+        .groupBy("account_id", "since")
+        .agg(
+            *(F.sum(name).alias(name) for name in levels),
+            *(F.sum(F.when(F.col("begins"), F.col(name)).otherwise(0)).alias(name) for name in jumps),
+        )
+    )
+    amount, known = F.col("amount"), F.col("known")
+    return (
+        accumulate(changes, ["account_id"], list(levels))
+        .where(F.col("running") > 0)
+        .select(
+            "account_id",
+            "since",
+            "until",
+            F.when(known > 0, amount).alias("amount"),
+            F.when(known > F.col("known_jump"), amount - F.col("amount_jump")).alias("opening"),
+        )
+    )
+
+
+def first_month_apart(steps: DataFrame) -> DataFrame:
+    """Cut each step into its first month and the rest, so that ``opening`` holds for a whole piece."""
+    since, until = F.col("since"), F.col("until")
+    is_first = F.col("piece") == 0
+    pieces = steps.withColumn("piece", F.explode(F.lit([0, 1]))).withColumns(
+        {
+            "since": since + F.col("piece"),
+            "until": F.when(is_first, since + 1).otherwise(until),
+            "opening": F.when(is_first, F.col("opening")).otherwise(F.col("amount")),
+        }
     )
+    return pieces.where(since < until)
 
 
-def opening_amount(before_step: str) -> Column:
-    """A step's opening amount in ``month``: ``before_step`` in its first month, later its own."""
-    return F.when(F.col("month") == F.col("since"), F.col(before_step)).otherwise(F.col("amount"))
+def each_month(
+    steps: DataFrame, keys: Sequence[str], report: Callable[[Column, Column], dict[str, Column]]
+) -> DataFrame:
+    """One row per ``month_end`` of every step, with what ``report`` makes of its opening and closing.
+
+    Only a step's first month needs exact arithmetic, and that is done before the months are listed.
+    """
+    unchanged = F.col("amount").cast("double")
+    first, later = report(F.col("opening"), F.col("amount")), report(unchanged, unchanged)
+    valued = steps.withColumns(later | {f"first_{name}": value for name, value in first.items()})
+    is_first = F.col("month") == F.col("since")
+    return valued.withColumn("month", each_period()).select(
+        *keys,
+        month_end("month").alias("month_end"),
+        *(F.when(is_first, F.col(f"first_{name}")).otherwise(F.col(name)).alias(name) for name in later),
+    )

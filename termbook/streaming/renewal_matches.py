@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from termbook.cluster.scratch import materialize
 from termbook.functions.terms import SUBSCRIPTION, is_traceable
-from termbook.operators.joins import join_null_safe, matching
+from termbook.operators.joins import is_hot_key, join_salted, matching
 from termbook.sources.tables import KeyedTable
 from termbook.sources.warehouse import Warehouse
 from termbook.streaming import runtime
@@ -37,15 +38,15 @@ def current_matches(terms: DataFrame, arrived: DataFrame | None = None) -> DataF
     ending, starting = (terms.withColumnRenamed(edge, "day") for edge in ("end_date", "start_date"))
     if arrived is not None:
         touched = arrived.select(*SUBSCRIPTION, F.explode(F.array("start_date", "end_date")).alias("day"))
-        ending, starting = matching(ending, touched, _HANDOVER), matching(starting, touched, _HANDOVER)
+        ending = matching(ending, touched, _HANDOVER)
+        starting = materialize(matching(starting, touched, _HANDOVER), "renewals")
     positions = ending.groupBy(_HANDOVER).agg(
         F.min("contract_id").alias("previous_contract_id"),
         F.count("*").alias("previous_orders"),
         F.sum("quantity").alias("previous_quantity"),
     )
-    # Null-safe keys give this join shuffles of its own, which lets Spark split a crowded day.
     change = F.col("quantity") - F.col("previous_quantity")
-    return join_null_safe(starting, positions, _HANDOVER).select(
+    return join_salted(starting, positions, _HANDOVER, is_hot_key(starting, _HANDOVER), "contract_id").select(
         "contract_id", "previous_contract_id", "previous_orders", "previous_quantity", change.alias("quantity_change")
     )
 

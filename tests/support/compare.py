@@ -12,13 +12,11 @@ from pyspark.sql import DataFrame
 from termbook.sources.schemas import INPUT_TABLES
 
 
-def duck(data_dir: str, **results: DataFrame) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the input tables, and any Spark results, as views."""
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with the input tables as views."""
     connection = duckdb.connect()
     for name in INPUT_TABLES:
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-    for name, rows in results.items():
-        connection.register(name, rows.toArrow())
     return connection
 
 
@@ -32,6 +30,10 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return in_order((rows.select(*columns) if columns else rows).collect())
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    return in_order(duck(data_dir).sql(sql).fetchall())
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])

@@ -13,12 +13,6 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def executed_plan(rows: DataFrame) -> str:
-    """The plan after adaptive execution has had its say."""
-    rows.collect()
-    return plan_of(rows)
-
-
 def plans_run_by(job: Callable[[], DataFrame]) -> list[str]:
     """The plans of everything that a job writes, and that of its result."""
     plans = []

@@ -25,10 +25,10 @@ def test_lists_are_loaded_orders_booked_and_revenue_reported(spark, tmp_path):
     folder, lists = tmp_path / "warehouse", write_files(tmp_path / "csv", LISTS)
     for command in [
         f"typed_reference_load --data-dir {folder} --csv-dir {lists}",
-        "reference_table_stack --table quantity_curves --parts new=first_sizes recapture=first_sizes",
-        "reference_table_stack --table day_curves --parts start=delays",
-        "reference_table_stack --table recap_bands --parts all=bands",
-        "reference_table_stack --table dim_names --parts region=regions",
+        "loaded_list_stack --table quantity_curves --parts new=first_sizes recapture=first_sizes",
+        "loaded_list_stack --table day_curves --parts start=delays",
+        "loaded_list_stack --table recap_bands --parts all=bands",
+        "loaded_list_stack --table dim_names --parts region=regions",
         f"daily_order_run --data-dir {folder} --run-date 2025-01-10 --seed 7",
         f"order_catch_up_run --data-dir {folder} --run-date 2025-01-11 --seed 7",
         f"arr_bridge_build --data-dir {folder} --output {tmp_path / 'bridge'}",

@@ -4,7 +4,7 @@ import math
 
 from termbook.catalog import plain_sql
 from termbook.plans.revenue import queries
-from tests.support.compare import duck, in_order, rows_of
+from tests.support.compare import rows_of, sql_rows
 
 
 def assert_quantiles(estimated, groups, shares, rank_error):
@@ -19,34 +19,20 @@ def assert_quantiles(estimated, groups, shares, rank_error):
 
 
 def test_order_value_quantiles(spark, data_dir):
-    groups = duck(data_dir).sql("""
-        SELECT product_id, year(contract_date), list_sort(list(contract_amount))
-        FROM contract_orders WHERE contract_amount IS NOT NULL GROUP BY ALL ORDER BY 1, 2
-    """)
-    estimated = rows_of(queries.approx_order_value_quantiles(spark, data_dir))
-    assert_quantiles(estimated, groups.fetchall(), [0.5, 0.9, 0.99], 0.005)
+    query = queries.approx_order_value_quantiles
+    groups = sql_rows(plain_sql(query, "sorted_order_values"), data_dir)
+    assert_quantiles(rows_of(query(spark, data_dir)), groups, [0.5, 0.9, 0.99], 0.005)
 
 
 def test_account_revenue_quantiles(spark, data_dir):
-    groups = duck(data_dir).sql(f"""
-        SELECT month_end, list_sort(list(cust_local_eop))
-        FROM ({plain_sql(queries.arr_bridge_dense)})
-        WHERE account_id IS NOT NULL AND cust_local_eop > 0 GROUP BY ALL ORDER BY 1
-    """)
-    estimated = rows_of(queries.approx_account_arr_quantiles(spark, data_dir))
-    assert_quantiles(estimated, groups.fetchall(), [0.1, 0.5, 0.9], 0.01)
+    query = queries.approx_account_arr_quantiles
+    groups = sql_rows(plain_sql(query, "sorted_account_revenue"), data_dir)
+    assert_quantiles(rows_of(query(spark, data_dir)), groups, [0.1, 0.5, 0.9], 0.01)
 
 
 def test_active_accounts(spark, data_dir):
-    counted = duck(data_dir).sql(f"""
-        SELECT product_id, last_day(month_end + to_months(age::INTEGER)) AS reported,
-            count(DISTINCT account_id) FILTER (age = 0) AS active, count(DISTINCT account_id)
-        FROM ({plain_sql(queries.arr_monthly_snapshot)}), range(12) AS _(age)
-        WHERE account_id IS NOT NULL
-        GROUP BY reported, ROLLUP (product_id)
-        HAVING active > 0
-    """)
-    exact, estimated = in_order(counted.fetchall()), rows_of(queries.approx_active_accounts(spark, data_dir))
+    query = queries.approx_active_accounts
+    exact, estimated = sql_rows(plain_sql(query, "exact_active_accounts"), data_dir), rows_of(query(spark, data_dir))
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
     for estimates, counts in zip(estimated, exact):
         for estimate, count in zip(estimates[2:], counts[2:]):

@@ -5,8 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from termbook import Inputs
+from termbook import Inputs, RunSettings
+from termbook.catalog import plain_sql
 from termbook.functions.money import monthly
+from termbook.plans.booking import recapture
+from termbook.plans.booking.queries import recapture_candidates
 from termbook.plans.maintenance import merges, queries
 from termbook.plans.pricing.queries import order_amount_backfill
 from termbook.plans.quality.queries import order_validation
@@ -38,7 +41,7 @@ def test_validation_stores_every_contract_once_and_unchanged(spark, awkward, war
 def test_cleanup_keeps_the_lowest_id_and_has_nothing_to_do_the_second_time(spark, awkward, warehouse):
     queries.rerun_duplicate_cleanup(spark, awkward, warehouse.root)
     assert queries.rerun_duplicate_cleanup(spark, awkward, warehouse.root).isEmpty()
-    kept = "SELECT * REPLACE (min(contract_id) AS contract_id) FROM contract_orders GROUP BY ALL"
+    kept = plain_sql(queries.rerun_duplicate_cleanup, "orders_without_duplicates")
     assert_matches_sql(warehouse.orders.read(), kept, awkward)
 
 
@@ -94,9 +97,7 @@ def test_merged_increments_give_the_snapshot_of_all_orders(spark, awkward, wareh
 
 def test_merged_deliveries_give_the_positions_of_all_orders(spark, awkward, warehouse, deliveries):
     apply_with_a_stop(queries.position_file_merge, spark, deliveries, warehouse, "positions")
-    positions = """
-        SELECT account_id, product_id, end_date, min(start_date) AS first_start, max(contract_date) AS last_booked,
-            count(*) AS order_rows, sum(quantity)::BIGINT AS active_quantity, sum(contract_amount) AS total_amount
-        FROM contract_orders WHERE end_date IS NOT NULL GROUP BY ALL
-    """
-    assert_matches_sql(merges.position_table(warehouse).read(), positions, awkward)
+    positions = merges.position_table(warehouse).read()
+    assert_matches_sql(positions, plain_sql(queries.position_file_merge, "positions_of_all_orders"), awkward)
+    from_positions = recapture.candidates(positions, Inputs(spark, awkward).recap_bands, RunSettings())
+    assert rows_of(from_positions) == rows_of(recapture_candidates(spark, awkward))

@@ -1,46 +1,26 @@
 """The models beat their baselines on held-out data, are repeatable, and don't look into the future."""
 
 from datetime import date
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from termbook import Inputs
+from termbook.catalog import plain_sql
 from termbook.plans.models import cross_sell, forecast, propensity, queries, segments
-from tests.support.compare import duck, in_order, rows_of
+from tests.support.compare import assert_matches_sql, rows_of, sql_rows
 from tests.support.data import sample_folder
 
 CUTOFF, AS_OF, ORIGIN, CLOSED = date(2024, 8, 8), date(2025, 8, 8), date(2025, 1, 31), date(2025, 7, 31)
 
-CANDIDATES = """
-    WITH known AS (
-        SELECT DISTINCT account_id, product_id FROM contract_orders
-        WHERE account_id IS NOT NULL AND contract_date < DATE '2024-08-08'
-    ), candidates AS (
-        SELECT account_id, dim_products.product_id FROM known, dim_products WHERE intro_date < DATE '2024-08-08'
-        EXCEPT FROM known
-    ), popular AS (
-        FROM candidates LEFT JOIN (SELECT product_id, count(*) AS buyers FROM known GROUP BY 1) USING (product_id)
-        SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY buyers DESC, product_id) AS pick_rank
-        QUALIFY pick_rank <= 3
-    )
-"""
-
 
 def test_every_held_out_case_gets_a_score(spark, data_dir):
-    cases = duck(data_dir).sql("""
-        SELECT DISTINCT account_id, product_id, end_date, EXISTS (
-            FROM contract_orders
-            WHERE account_id = term.account_id AND product_id = term.product_id AND start_date = term.end_date
-        )
-        FROM contract_orders AS term
-        WHERE account_id IS NOT NULL AND end_date - contract_date >= 60
-            AND end_date BETWEEN DATE '2024-08-08' AND DATE '2025-08-07'
-    """)
-    scored = rows_of(queries.renewal_propensity_model(spark, data_dir))
-    assert [row[:4] for row in scored] == in_order(cases.fetchall())
-    assert all(0 < row[4] < 1 for row in scored)
+    query = queries.renewal_propensity_model
+    scored = query(spark, data_dir)
+    assert_matches_sql(scored.drop("score"), plain_sql(query, "held_out_renewal_cases"), data_dir)
+    assert all(0 < score < 1 for (score,) in rows_of(scored, "score"))
 
 
 def test_propensity_beats_the_overall_rate_and_is_repeatable(spark, sample):
@@ -68,39 +48,36 @@ def test_features_use_only_what_was_booked_60_days_ahead(spark, awkward, end_dat
     assert from_known_orders and from_known_orders == features(inputs.orders)
 
 
-def test_recommendations_are_ranked_candidates(spark, data_dir):
-    tables = duck(data_dir, picks=queries.cross_sell_recommendations(spark, data_dir))
+def candidates_of(data_dir):
+    """The popularity rank of every account and product that it lacked, and whether it was bought later."""
+    rows = sql_rows(plain_sql(queries.cross_sell_recommendations, "cross_sell_candidates"), data_dir)
+    return {row[:2]: row[2:] for row in rows}
 
-    def rows(sql):
-        return in_order(tables.sql(CANDIDATES + sql).fetchall())
 
-    assert rows("SELECT account_id, pick_rank FROM picks") == rows("SELECT account_id, pick_rank FROM popular")
-    picked = "SELECT account_id, product_id FROM picks"
-    assert rows(picked) == rows(f"{picked} INTERSECT FROM candidates")
-    assert not rows("FROM picks QUALIFY score > lag(score) OVER (PARTITION BY account_id ORDER BY pick_rank)")
+def test_recommendations_are_ranked_candidates(spark, data_dir):
+    picks, candidates = rows_of(queries.cross_sell_recommendations(spark, data_dir)), candidates_of(data_dir)
+    places = sorted((account, rank) for (account, _), (rank, _) in candidates.items() if rank <= 3)
+    assert [pick[:2] for pick in picks] == places
+    assert len({(account, product) for account, _, product, _ in picks} & candidates.keys()) == len(picks)
+    assert all(pick[3] >= following[3] for pick, following in pairwise(picks) if pick[0] == following[0])
 
 
 def test_recommendations_beat_popularity_and_ignore_later_orders(spark, sample):
     inputs = Inputs(spark, sample)
     picks, hits = cross_sell.backtest(inputs.orders, inputs.products, CUTOFF, 3)
-    bought = "SELECT count(*) FROM {} SEMI JOIN contract_orders USING (account_id, product_id)"
-    counts = f"{CANDIDATES} SELECT ({bought.format('picks')}), ({bought.format('popular')})"
-    assert [(hits.model, hits.popularity)] == duck(sample, picks=picks).sql(counts).fetchall()
+    bought = {pair: rank for pair, (rank, was_bought) in candidates_of(sample).items() if was_bought}
+    assert hits.model == len(bought.keys() & rows_of(picks, "account_id", "product_id"))
+    assert hits.popularity == sum(rank <= 3 for rank in bought.values())
     assert hits.model >= 1.25 * hits.popularity
     known = inputs.orders.where(F.col("contract_date") < CUTOFF).repartition(5)
     assert rows_of(cross_sell.backtest(known, inputs.products, CUTOFF, 3)[0]) == rows_of(picks)
 
 
 def test_every_paying_account_gets_a_segment(spark, data_dir):
-    profiles = duck(data_dir).sql("""
-        SELECT account_id, sum(contract_amount) FILTER (runs) / 12 AS revenue,
-            count(DISTINCT product_id) FILTER (runs), DATE '2025-07-31' - min(start_date)
-        FROM (SELECT *, DATE '2025-07-31' BETWEEN start_date AND end_date - 1 AS runs FROM contract_orders)
-        WHERE account_id IS NOT NULL GROUP BY 1 HAVING revenue > 0
-    """)
-    segmented = rows_of(queries.account_segments(spark, data_dir))
-    assert [row[:4] for row in segmented] == in_order(profiles.fetchall())
-    assert {row[4] for row in segmented} <= {1, 2, 3, 4, 5}
+    query = queries.account_segments
+    segmented = query(spark, data_dir)
+    assert_matches_sql(segmented.drop("segment"), plain_sql(query, "account_profiles"), data_dir)
+    assert all(1 <= segment <= 5 for (segment,) in rows_of(segmented, "segment"))
 
 
 def test_segments_are_tight_and_repeatable(spark, sample):
@@ -120,19 +97,10 @@ def test_segments_are_tight_and_repeatable(spark, sample):
 
 
 def test_forecasts_stand_beside_the_actual_values(spark, data_dir):
-    actual = duck(data_dir).sql("""
-        SELECT product_id, last_day(DATE '2025-01-31' + to_months(ahead::INTEGER)) AS month_end,
-            sum(contract_amount) FILTER (
-                contract_date <= DATE '2025-01-31' AND DATE '2025-01-31' BETWEEN start_date AND end_date - 1
-            ) / 12 AS baseline,
-            coalesce(sum(contract_amount) FILTER (
-                last_day(DATE '2025-01-31' + to_months(ahead::INTEGER)) BETWEEN start_date AND end_date - 1
-            ), 0) / 12
-        FROM contract_orders, generate_series(1, 6) AS _(ahead) GROUP BY 1, 2 HAVING baseline > 0
-    """)
-    forecasts = rows_of(queries.arr_forecast_backtest(spark, data_dir))
-    assert [row[:4] for row in forecasts] == in_order(actual.fetchall())
-    assert all(0 <= row[4] < float("inf") for row in forecasts)
+    query = queries.arr_forecast_backtest
+    forecasts = query(spark, data_dir)
+    assert_matches_sql(forecasts.drop("forecast_arr"), plain_sql(query, "baseline_and_actual_revenue"), data_dir)
+    assert all(0 <= value < float("inf") for (value,) in rows_of(forecasts, "forecast_arr"))
 
 
 def test_the_forecast_beats_standing_still_and_ignores_later_orders(spark):

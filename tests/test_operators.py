@@ -45,7 +45,7 @@ def test_totals_per_period(spans):
 
 
 def test_without_overlaps_covers_each_period_once(spans):
-    trimmed = intervals.without_overlaps(spans, ["key"])
+    trimmed = intervals.without_overlaps(intervals.longest_per_beginning(spans, ["key"]), ["key"])
     assert rows_of(trimmed.select("key", intervals.each_period())) == in_order(COVERED)
 
 
@@ -97,3 +97,21 @@ def test_shortcuts_leave_large_tables_alone(spark):
     small, large = spark.range(10), spark.range(10**9).where("id < 10")
     assert sizes.broadcast_if_small(large) is large and sizes.unshuffled_if_tiny(large) is large
     assert sizes.broadcast_if_small(small) is not small and sizes.unshuffled_if_tiny(small) is not small
+
+
+def test_a_list_that_is_not_short_fails_and_is_never_cut(spark, monkeypatch):
+    monkeypatch.setattr(sizes, "SHORT_LIST_LIMIT_ROWS", 3)
+    assert spark.range(1).select(sizes.short_list(spark.range(3), -F.col("id"))).first()[0] == [-2, -1, 0]
+    with pytest.raises(Exception, match="at most 3 entries"):
+        spark.range(1).select(sizes.short_list(spark.range(4), "id")).first()
+
+
+def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, settings_of_session):
+    settings_of_session({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    number = F.col("id")
+    rows = spark.range(9000).withColumn("key", F.when(number % 3 == 0, 0).when(number % 100 > 0, number))
+    facts = spark.range(0, 9000, 2).select(number.alias("key"), (-number).alias("fact"))
+    salted = joins.join_salted(rows, facts, ["key"], joins.is_hot_key(rows, ["key"]), "id", "left")
+    placed = rows_of(salted.withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in placed] == rows_of(rows.join(facts, "key", "left"))
+    assert max(Counter(row[-1] for row in placed).values()) < 9000 / 5

@@ -13,7 +13,7 @@ from termbook.catalog import plain_sql
 from termbook.plans.booking import addons, batch, new_logos, queries, recapture, renewals
 from termbook.plans.calibration.queries import weighted_curve_sampling
 from termbook.sources.schemas import INPUT_TABLES
-from tests.support.compare import assert_plausible, duck, in_order, rows_of
+from tests.support.compare import assert_plausible, in_order, rows_of, sql_rows
 from tests.support.data import frame, order, order_frame
 from tests.support.rules import Rules, a_year_after
 
@@ -120,7 +120,7 @@ def test_drawing_bands_ahead_changes_no_win_back(spark, sample, monkeypatch):
 
 
 def test_picks_are_among_the_eligible_customers(spark, data_dir):
-    white_space = duck(data_dir).sql(plain_sql(queries.never_bought_pairs)).fetchall()
+    white_space = sql_rows(plain_sql(queries.never_bought_pairs), data_dir)
     chances = dict(rows_of(queries.new_logo_probability(spark, data_dir), "product_id", "prob"))
     picks = queries.new_customer_pick(spark, data_dir).collect()
     assert sorted(pick.product_id for pick in picks) == sorted(chances)
@@ -141,7 +141,7 @@ def test_every_eligible_customer_is_equally_likely(spark):
         assert_plausible(count, [0.25] * 2000)
 
 
-def test_the_shortlist_finds_the_same_buyers_also_for_saturated_products(spark):
+def test_looking_at_low_lots_first_finds_the_same_buyers_also_for_saturated_products(spark):
     customers, on_sale = spark.range(5000).toDF("customer_id"), spark.range(1, 6).toDF("product_id")
     owners = {1: 5000, 2: 4999, 3: 4990, 4: 2500}
     orders = [order("2025-01-01", None, account=n, product=id_) for id_, count in owners.items() for n in range(count)]
@@ -162,19 +162,10 @@ def test_a_batch_depends_on_the_seed_but_not_on_row_order(spark, awkward):
 
 
 def test_curve_samples_follow_from_their_draws(spark, data_dir):
-    tables = duck(data_dir, sampled=weighted_curve_sampling(spark, data_dir))
-    expected = """
-        SELECT contract_id, product_id, quantity_draw, start_draw,
-            (
-                SELECT min(quantity) FROM quantity_curves JOIN dim_products USING (ptype_id)
-                WHERE curve = 'new' AND product_id = contracts.product_id AND running_total >= quantity_draw
-            ),
-            (SELECT max(day_count) FROM day_curves WHERE curve = 'start' AND running_total >= start_draw)
-        FROM (SELECT DISTINCT contract_id, product_id FROM contract_orders) AS contracts
-        LEFT JOIN sampled USING (contract_id, product_id)
-    """
-    rows = in_order(tables.sql("FROM sampled").fetchall())
-    assert rows == in_order(tables.sql(expected).fetchall())
+    rows, rules = rows_of(weighted_curve_sampling(spark, data_dir)), Rules(data_dir)
+    assert [row[:2] for row in rows] == rows_of(Inputs(spark, data_dir).orders.distinct(), "contract_id", "product_id")
+    for _, product, quantity_draw, start_draw, *picked in rows:
+        assert picked == [rules.quantity("new", product, quantity_draw), rules.start_delay(start_draw)]
     cells = Counter((row[2] // 10, row[3] // 10) for row in rows)
     for cell in range(100):
         assert_plausible(cells[divmod(cell, 10)], [0.01] * len(rows))

@@ -1,21 +1,17 @@
 """The shapes of the physical plans that let the jobs scale."""
 
 import re
-from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from termbook import Inputs, RunSettings
 from termbook.catalog import QUERIES
 from termbook.plans.booking import addons, recapture
-from termbook.plans.lifecycle import kinds
-from termbook.streaming.renewal_matches import current_matches
 from tests.support.data import sample_folder
-from tests.support.plans import executed_plan, plan_of, plans_run_by
+from tests.support.plans import plan_of, plans_run_by
 
 ON_A_DATA_FOLDER = sorted(
-    QUERIES.keys() - {"order_file_append", "position_file_merge", "reference_table_stack", "snapshot_file_merge"}
+    QUERIES.keys() - {"order_file_append", "position_file_merge", "loaded_list_stack", "snapshot_file_merge"}
 )
 
 
@@ -60,26 +56,3 @@ def test_draws_thin_out_the_orders_before_any_shuffle(spark, sample):
     drawn = addons.purchases(inputs.orders, settings), recapture.purchases(inputs.orders, inputs.recap_bands, settings)
     for purchases in drawn:
         assert re.search(r"Filter .*xxhash64.*\n.*FileScan parquet \[account_id", plan_of(purchases))
-
-
-@pytest.mark.parametrize("job", [kinds.with_order_kind, current_matches])
-def test_a_term_that_holds_a_third_of_all_orders_is_split_between_tasks(spark, settings_of_session, job):
-    settings_of_session(
-        {
-            "spark.sql.shuffle.partitions": "64",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
-    number = F.col("id")
-    start = F.date_add(F.lit(date(2025, 1, 1)), (number > 0).cast("int"))
-    orders = spark.range(150_000).select(
-        F.when(number % 3 == 0, 0).otherwise(number).alias("account_id"),
-        number.alias("contract_id"),
-        (number % 3).alias("product_id"),
-        F.lit(1).alias("quantity"),
-        start.alias("start_date"),
-        F.date_add(start, 1).alias("end_date"),
-    )
-    assert "skew=true" in executed_plan(job(orders))

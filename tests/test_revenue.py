@@ -7,7 +7,7 @@ import pytest
 from termbook import Inputs
 from termbook.plans.lifecycle import chains
 from termbook.plans.revenue import bridges, queries, rollups, snapshots
-from termbook.plans.revenue.steps import subscription_steps
+from termbook.plans.revenue.steps import sparse_steps
 from tests.support.compare import rows_of
 from tests.support.data import order, order_frame
 
@@ -19,7 +19,7 @@ def categories(bridge):
 
 
 def sparse(spark, orders):
-    return categories(bridges.sparse_bridge(subscription_steps(order_frame(spark, orders))))
+    return categories(bridges.sparse_bridge(sparse_steps(order_frame(spark, orders))))
 
 
 def dense(spark, orders):
@@ -60,7 +60,7 @@ def test_a_cent_shows_beside_amounts_that_exceed_a_long(spark):
     [("2025-01-05", "2025-01-20", []), ("2025-01-31", "2025-03-31", [1, 2]), ("2025-03-01", "2025-01-01", [])],
 )
 def test_a_term_counts_at_the_month_ends_before_its_end(spark, start, end, months):
-    snapshot = snapshots.snapshot(subscription_steps(order_frame(spark, [order(start, end)])))
+    snapshot = snapshots.snapshot(sparse_steps(order_frame(spark, [order(start, end)])))
     assert [(day.month, value) for *_, day, value in rows_of(snapshot)] == [(month, 100) for month in months]
 
 
