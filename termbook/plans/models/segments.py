@@ -47,18 +47,18 @@ def account_profiles(orders: DataFrame, day: date) -> DataFrame:
 
 
 def _standardised(profiles: DataFrame) -> tuple[int, list[Column]]:
-    """The number of accounts, and their three coordinates scaled to mean 0 and variance 1."""
+    """The number of accounts, and their coordinates scaled to mean 0 and variance 1, less constant ones."""
     raw = [F.log1p("monthly_arr"), F.col("products"), F.col("tenure_days")]
     moments = (F.array(F.round(F.avg(x), _STABLE_DIGITS), F.round(F.stddev_pop(x), _STABLE_DIGITS)) for x in raw)
     accounts, *fitted = profiles.agg(F.count("*"), *moments).first()
-    return accounts, [(x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(raw, fitted)]
+    return accounts, [(x - mean) / spread for x, (mean, spread) in zip(raw, fitted) if spread]
 
 
 def segment_accounts(orders: DataFrame, day: date, segments: int, seed: int) -> DataFrame:
     """The profiles with a k-means ``segment``, numbered from 1 by rising revenue."""
     profiles = materialize(account_profiles(orders, day), "profiles")
     accounts, point = _standardised(profiles)
-    if not accounts:
+    if not point:
         return profiles.withColumn("segment", F.lit(1))
 
     # K-means seeds itself per partition, so the points get a layout that depends only on their ids.

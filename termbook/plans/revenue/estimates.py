@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termbook.functions.dates import month_end
-from termbook.functions.money import monthly
+from termbook.functions.money import AMOUNT, TOTAL, monthly
 from termbook.functions.terms import has_account
 from termbook.operators.intervals import each_period
 from termbook.operators.orders import month_intervals
@@ -48,28 +48,35 @@ def active_accounts(orders: DataFrame) -> DataFrame:
     )
 
 
-def _quantiles(value: str, **shares: float) -> list[Column]:
-    """Named quantiles. Spark computes the shared sketch once."""
+def _quantiles(value: Column, **shares: float) -> dict[str, Column]:
+    """Quantiles by name. Spark computes the shared sketch once."""
     sketch = F.percentile_approx(value, list(shares.values()), QUANTILE_ACCURACY)
-    return [sketch[index].alias(name) for index, name in enumerate(shares)]
+    return {name: sketch[index] for index, name in enumerate(shares)}
 
 
 def order_value_quantiles(orders: DataFrame) -> DataFrame:
     """The median and upper quantiles of known order amounts per product and booking year."""
+    amount = F.col("contract_amount")
+    # The sketch holds doubles, whose rounding must not carry an estimate beyond the real amounts.
+    estimates = [
+        F.least(F.greatest(estimate.cast(TOTAL), F.min(amount)), F.max(amount)).cast(AMOUNT).alias(name)
+        for name, estimate in _quantiles(amount.cast("double"), p50=0.5, p90=0.9, p99=0.99).items()
+    ]
     return (
-        orders.where(F.col("contract_amount").isNotNull())
+        orders.where(amount.isNotNull())
         .groupBy("product_id", F.year("contract_date").alias("booking_year"))
-        .agg(F.count("*").alias("order_rows"), *_quantiles("contract_amount", p50=0.5, p90=0.9, p99=0.99))
+        .agg(F.count("*").alias("order_rows"), *estimates)
     )
 
 
 def account_revenue_quantiles(orders: DataFrame) -> DataFrame:
     """How revenue is spread over the paying accounts at each month end."""
     paying = dense_steps(orders.where(has_account()), ["account_id"]).where(F.col("amount") > 0)
+    estimates = _quantiles(F.col("value"), p10=0.1, p50=0.5, p90=0.9)
     return (
         paying.withColumn("value", monthly("amount"))
         .withColumn("month", each_period())
         .groupBy("month")
-        .agg(F.count("*").alias("accounts"), *_quantiles("value", p10=0.1, p50=0.5, p90=0.9))
-        .select(month_end("month").alias("month_end"), "accounts", "p10", "p50", "p90")
+        .agg(F.count("*").alias("accounts"), *(estimate.alias(name) for name, estimate in estimates.items()))
+        .select(month_end("month").alias("month_end"), "accounts", *estimates)
     )

@@ -3,7 +3,8 @@
 import math
 
 from termbook.catalog import plain_sql
-from termbook.plans.revenue import queries
+from termbook.plans.revenue import estimates, queries
+from tests.support.data import order, order_frame
 from tests.support.compare import rows_of, sql_rows
 
 
@@ -24,6 +25,11 @@ def test_order_value_quantiles(spark, data_dir):
     assert_quantiles(rows_of(query(spark, data_dir)), groups, [0.5, 0.9, 0.99], 0.005)
 
 
+def test_the_largest_possible_amount_is_its_own_median(spark):
+    largest = order("2025-01-01", None, amount="9999999999999999.99")
+    assert estimates.order_value_quantiles(order_frame(spark, [largest])).first().p50 == largest.contract_amount
+
+
 def test_account_revenue_quantiles(spark, data_dir):
     query = queries.approx_account_arr_quantiles
     groups = sql_rows(plain_sql(query, "sorted_account_revenue"), data_dir)

@@ -11,7 +11,7 @@ from termbook import Inputs
 from termbook.catalog import plain_sql
 from termbook.plans.models import cross_sell, forecast, propensity, queries, segments
 from tests.support.compare import assert_matches_sql, rows_of, sql_rows
-from tests.support.data import sample_folder
+from tests.support.data import order, order_frame, sample_folder
 
 CUTOFF, AS_OF, ORIGIN, CLOSED = date(2024, 8, 8), date(2025, 8, 8), date(2025, 1, 31), date(2025, 7, 31)
 
@@ -80,6 +80,13 @@ def test_every_paying_account_gets_a_segment(spark, data_dir):
     assert all(1 <= segment <= 5 for (segment,) in rows_of(segmented, "segment"))
 
 
+@pytest.mark.parametrize("amounts, expected", [(["5"], [1]), (["5", "5"], [1, 1]), (["5", "900", "5"], [1, 2, 1])])
+def test_there_are_no_more_segments_than_distinct_accounts(spark, amounts, expected):
+    orders = [order("2025-01-01", "2026-01-01", account=n, amount=amount) for n, amount in enumerate(amounts)]
+    segmented = segments.segment_accounts(order_frame(spark, orders), CLOSED, 5, 42)
+    assert [row[-1] for row in rows_of(segmented)] == expected
+
+
 def test_segments_are_tight_and_repeatable(spark, sample):
     segmented = rows_of(queries.account_segments(spark, sample))
     _, revenue, products, tenure, segment = np.array(segmented).T
