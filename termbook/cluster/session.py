@@ -14,6 +14,8 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run date compiles more classes than the default cache holds, and the next date needs most again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

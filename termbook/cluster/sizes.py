@@ -16,13 +16,17 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    return source_bytes(rows) <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark ``lookup`` for broadcast if the files behind it are small, else leave it to be shuffled.
 
     Spark's own estimate multiplies sizes at every join, and so gives up on lookups that are made
     from several tiny tables. Only pass frames that grow in proportion to their sources.
     """
-    return F.broadcast(lookup) if source_bytes(lookup) <= BROADCAST_LIMIT_BYTES else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def unshuffled_if_tiny(rows: DataFrame) -> DataFrame:

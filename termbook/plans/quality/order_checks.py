@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from termbook.cluster.parallel import side_by_side
 from termbook.cluster.scratch import materialize
+from termbook.cluster.sizes import is_small
 from termbook.functions.terms import has_account, has_term
-from termbook.operators.joins import look_up
+from termbook.operators.joins import is_hot_key, join_salted, look_up
 from termbook.operators.orders import one_per_contract
 from termbook.sources.schemas import ORDER_COLUMNS
 from termbook.sources.warehouse import Warehouse
@@ -18,11 +19,15 @@ def with_reasons(orders: DataFrame, customers: DataFrame, products: DataFrame) -
     """Add ``reasons``: the rules that an order breaks, separated by commas; empty if it is sound.
 
     The orders are matched against the unknown accounts and not against all customers. Those are
-    usually few enough to broadcast, and a large known account then never lands in one task.
+    usually few enough to broadcast, so that the orders aren't shuffled for it.
     """
-    known = customers.select(F.col("customer_id").alias("account_id"))
-    strangers = orders.select("account_id").where(has_account()).distinct().join(known, "account_id", "left_anti")
-    marked = look_up(orders, materialize(strangers, "accounts").withColumn("is_stranger", F.lit(True)), "account_id")
+    key, known = ["account_id"], customers.select(F.col("customer_id").alias("account_id"))
+    unknown = orders.select(key).where(has_account()).distinct().join(known, key, "left_anti")
+    strangers = materialize(unknown, "accounts").withColumn("is_stranger", F.lit(True))
+    if is_small(strangers):
+        marked = look_up(orders, strangers, key)
+    else:
+        marked = join_salted(orders, strangers, key, is_hot_key(orders, key), "contract_id", "left")
     marked = look_up(marked, products.select("product_id", "intro_date", F.lit(True).alias("is_listed")), "product_id")
     rules = {
         "no_account": ~has_account(),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
@@ -77,10 +78,14 @@ def _analysis(steps: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def build_tables(warehouse: Warehouse, orders: DataFrame) -> dict[str, DataFrame]:
-    """Replace the snapshot, movement and bridge tables from one pass over the orders."""
+def build_tables(warehouse: Warehouse, orders: DataFrame, by_month: bool = False) -> dict[str, DataFrame]:
+    """Replace the snapshot, movement and bridge tables from one pass over the orders.
+
+    ``by_month`` partitions them by month end, which pays off once a month fills whole files.
+    """
     results = _analysis(materialize(sparse_steps(orders), "steps"))
-    writes = [lambda name=name: warehouse.table(name).replace(results[name]) for name in results]
+    partition_by = "month_end" if by_month else None
+    writes = [partial(warehouse.table(name).replace, rows, partition_by) for name, rows in results.items()]
     return dict(zip(results, side_by_side(warehouse.spark, *writes)))
 
 

@@ -14,10 +14,12 @@ from termbook.settings import DEFAULT_RUN_DATE
 from termbook.sources.inputs import Inputs
 
 
-def arr_bridge_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def arr_bridge_build(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, partition_by_month: bool = False
+) -> DataFrame:
     """Rebuild the snapshot, movement and bridge tables, and return the stored bridge."""
     inputs = Inputs(spark, data_dir, warehouse_dir)
-    return bridges.build_tables(inputs.warehouse, inputs.orders)["arr_bridge"]
+    return bridges.build_tables(inputs.warehouse, inputs.orders, partition_by_month)["arr_bridge"]
 
 
 def month_end_spine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +27,12 @@ def month_end_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.month_ends(Inputs(spark, data_dir).orders)
 
 
-def arr_monthly_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each subscription's recurring revenue at every month end at which it runs."""
-    return snapshots.snapshot(sparse_steps(Inputs(spark, data_dir).orders))
+def arr_monthly_snapshot(spark: SparkSession, data_dir: str, through: date | None = None) -> DataFrame:
+    """Give each subscription's recurring revenue at every month end at which it runs.
+
+    Future months are included, unless ``through`` names a day of the last month wanted.
+    """
+    return snapshots.snapshot(sparse_steps(Inputs(spark, data_dir).orders, through))
 
 
 def arr_bop_eop(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,12 +42,12 @@ def dense_steps(orders: DataFrame, keys: Sequence[str], through: date | None = N
     )
 
 
-def sparse_steps(orders: DataFrame) -> DataFrame:
+def sparse_steps(orders: DataFrame, through: date | None = None) -> DataFrame:
     """The steps in which a subscription has orders. ``amount`` is null if none of them has one.
 
     Each opens with the subscription's previous such step, however long ago, and the first with 0.
     """
-    running = dense_steps(orders, SUBSCRIPTION).where(F.col("order_rows") > 0)
+    running = dense_steps(orders, SUBSCRIPTION, through).where(F.col("order_rows") > 0)
     amount = F.when(F.col("priced_rows") > 0, F.col("amount")).alias("amount")
     return running.select(*SUBSCRIPTION, "since", "until", amount).withColumn("opening", _previous_amount(SUBSCRIPTION))
 

@@ -70,9 +70,12 @@ class Table:
         """The rows that were last stored under ``label``, whatever became of them since."""
         return self._scan(self._labelled(label)[-1:])
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        return self._store(rows, REPLACE)
+    def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored.
+
+        Only a table that is never appended to may be partitioned.
+        """
+        return self._store(rows, REPLACE, partition_by=partition_by)
 
     def create_if_missing(self, rows: DataFrame) -> None:
         """Start the table as a copy of ``rows``, unless it has been written before."""
@@ -122,11 +125,13 @@ class Table:
         paths = [write.path for write in writes]
         return self.spark.read.load(paths, self.file_format, self.schema, **self.file_options)
 
-    def _store(self, rows: DataFrame, kind: str, label: str = "") -> DataFrame:
+    def _store(self, rows: DataFrame, kind: str, label: str = "", partition_by: str | None = None) -> DataFrame:
         number = max((write.number for write in self._writes()), default=0) + 1
         path = f"{self.path}/{number:08d}-{kind}-{quote(label, safe='')}"
-        rows.write.option(_MARK_SUCCESS, "true").save(path, self.file_format, **self.file_options)
-        return self.spark.read.load(path, self.file_format, rows.schema, **self.file_options)
+        writer = rows.write.option(_MARK_SUCCESS, "true")
+        writer.save(path, self.file_format, partitionBy=partition_by, **self.file_options)
+        stored = self.spark.read.load(path, self.file_format, rows.schema, **self.file_options)
+        return stored.select(rows.columns) if partition_by else stored
 
 
 class CsvTable(Table):

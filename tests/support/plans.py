@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from unittest.mock import patch
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -13,8 +13,9 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def plans_run_by(job: Callable[[], DataFrame]) -> list[str]:
-    """The plans of everything that a job writes, and that of its result."""
+@contextmanager
+def recorded_writes() -> Iterator[list[str]]:
+    """Collect the plan of everything that the block writes."""
     plans = []
 
     def recording(write: Callable[..., None]) -> Callable[..., None]:
@@ -27,5 +28,4 @@ def plans_run_by(job: Callable[[], DataFrame]) -> list[str]:
     with ExitStack() as patches:
         for method in ("save", "parquet"):
             patches.enter_context(patch.object(DataFrameWriter, method, recording(getattr(DataFrameWriter, method))))
-        result = job()
-    return [*plans, plan_of(result)]
+        yield plans

@@ -8,7 +8,8 @@ from tests.support.compare import assert_matches_sql
 WITH_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
 
 
+@pytest.mark.parametrize("data_dir", ["sample", "awkward", "empty"], indirect=True)
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
+def test_query_matches_its_sql(spark, name, data_dir):
     query = QUERIES[name]
     assert_matches_sql(query(spark, data_dir), plain_sql(query), data_dir)

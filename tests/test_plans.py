@@ -3,12 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from termbook import Inputs, RunSettings
-from termbook.catalog import QUERIES
+from termbook.catalog import QUERIES, plain_sql
+from termbook.cluster import sizes
+from termbook.operators import joins
 from termbook.plans.booking import addons, recapture
-from tests.support.data import sample_folder
-from tests.support.plans import plan_of, plans_run_by
+from termbook.plans.maintenance.housekeeping import remove_duplicates
+from tests.support.compare import assert_matches_sql
+from tests.support.data import order, order_frame
+from tests.support.plans import plan_of, recorded_writes
 
 ON_A_DATA_FOLDER = sorted(
     QUERIES.keys() - {"order_file_append", "position_file_merge", "loaded_list_stack", "snapshot_file_merge"}
@@ -21,10 +26,37 @@ def no_automatic_broadcasts(settings_of_session):
     settings_of_session({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def nothing_is_small(monkeypatch):
+    """Make every size check fail, so that the jobs take the way that they have for large tables."""
+    monkeypatch.setattr(sizes, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(sizes, "ONE_TASK_LIMIT_BYTES", -1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", -1)
+
+
 @pytest.mark.parametrize("name", ON_A_DATA_FOLDER)
-def test_no_job_joins_by_nested_loops_or_calls_python_per_row(spark, name):
-    for plan in plans_run_by(lambda: QUERIES[name](spark, sample_folder("sf0.001"))):
+def test_plans_for_large_tables_are_right_and_free_of_nested_loops(spark, awkward, nothing_is_small, name):
+    with recorded_writes() as plans:
+        result = QUERIES[name](spark, awkward)
+    for plan in [*plans, plan_of(result)]:
         assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    if sql := plain_sql(QUERIES[name]):
+        assert_matches_sql(result, sql, awkward)
+
+
+def test_copies_that_make_up_a_third_of_all_rows_are_split(spark, warehouse, settings_of_session, nothing_is_small):
+    settings_of_session(
+        {
+            "spark.sql.shuffle.partitions": "64",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    number = F.explode(F.sequence(F.lit(0), F.lit(149_999)))
+    copies = order_frame(spark, [order("2025-01-01", None)]).withColumn("contract_id", number).repartition(8)
+    orders = copies.withColumn("account_id", F.when(F.col("contract_id") % 3 > 0, F.col("contract_id")))
+    removed = remove_duplicates(orders, warehouse.orders)
+    assert removed.toArrow().num_rows == 49_999 and "skew=true" in plan_of(removed)
 
 
 @pytest.mark.parametrize(

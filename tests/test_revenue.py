@@ -81,6 +81,17 @@ def test_a_rebuild_replaces_all_three_tables_and_views_agree_with_them(spark, aw
         assert rows_of(warehouse.table(name).read()) == rows_of(rows) == rows_of(spark.table(name))
 
 
+def test_tables_partitioned_by_month_hold_the_same_rows(spark, awkward):
+    bridge = queries.arr_bridge_build(spark, awkward, partition_by_month=True)
+    assert all("/month_end=" in path for path in bridge.inputFiles())
+    assert rows_of(bridge) == rows_of(queries.arr_bridge_build(spark, awkward))
+
+
+def test_the_snapshot_can_stop_at_a_month(spark, awkward):
+    until_february = queries.arr_monthly_snapshot(spark, awkward).where("month_end <= '2025-02-28'")
+    assert rows_of(queries.arr_monthly_snapshot(spark, awkward, date(2025, 2, 10))) == rows_of(until_february)
+
+
 def test_chains_of_any_depth_reach_their_root(spark):
     first_day, depths = date(1990, 1, 1), [1, 2, 3, 4, 5, 8, 9, 4097]
     orders = [
