@@ -7,7 +7,9 @@ numbers again, and Catalyst may push a filter on a draw down towards the scan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,6 +43,11 @@ def run_draw(settings: RunSettings, purpose: str, *keys: Column | str) -> Column
     return percent_draw(settings.seed, f"{purpose}/{settings.run_date}", *keys)
 
 
+def in_any_run(runs: Sequence[RunSettings], test: Callable[[RunSettings], Column]) -> Column:
+    """``test`` holds in at least one of ``runs``."""
+    return reduce(or_, map(test, runs))
+
+
 def uniform_choice(options: Column, seed: int, purpose: str, *keys: Column | str) -> Column:
     """One element of the array ``options``, each equally likely; null if it is empty."""
     bits = F.shiftrightunsigned(keyed_hash(seed, purpose, *keys), 1)

@@ -44,33 +44,43 @@ def _percent_bin(percent: Column) -> Column:
     return F.ceil(F.least(F.greatest(percent, F.lit(0.0)), F.lit(100.0)))
 
 
-def _pick(rows: DataFrame, outcomes: DataFrame, keys: list[str], draw: str, name: str) -> DataFrame:
+def _draw_ranges(outcomes: DataFrame) -> DataFrame:
     # Each range starts at the highest total before it. So the ranges of a hand-kept curve never
     # overlap, even if it skips an outcome or its totals are missing or out of order.
     earlier = curve_order().rowsBetween(Window.unboundedPreceding, -1)
-    ranges = unshuffled_if_tiny(outcomes).select(
-        *keys,
-        F.col("outcome").alias(name),
-        F.coalesce(F.max("running_total").over(earlier), F.lit(0.0)).alias("_above"),
-        F.col("running_total").alias("_up_to"),
+    return unshuffled_if_tiny(outcomes).select(
+        *CURVE_KEY,
+        "outcome",
+        F.coalesce(F.max("running_total").over(earlier), F.lit(0.0)).alias("above"),
+        F.col("running_total").alias("up_to"),
     )
-    picked = join_ranges(
-        rows, ranges, F.col(draw), F.col("_above"), F.col("_up_to"), _percent_bin, keys, low_included=False
-    )
-    return picked.drop("_above", "_up_to")
 
 
-def with_drawn_quantity(rows: DataFrame, products: DataFrame, quantity_curves: DataFrame) -> DataFrame:
+def quantity_draw_ranges(quantity_curves: DataFrame) -> DataFrame:
+    """The draws that pick each quantity, per curve and product type."""
+    return _draw_ranges(_quantity_outcomes(quantity_curves))
+
+
+def start_draw_ranges(day_curves: DataFrame) -> DataFrame:
+    """The draws that pick each number of days from booking to start."""
+    return _draw_ranges(_day_outcomes(day_curves.where(F.col("curve") == "start"))).drop(*CURVE_KEY)
+
+
+def _with_pick(rows: DataFrame, ranges: DataFrame, keys: list[str], draw: str, name: str) -> DataFrame:
+    bounds = F.col("above"), F.col("up_to")
+    picked = join_ranges(rows, ranges, F.col(draw), *bounds, _percent_bin, keys, low_included=False)
+    return picked.drop("above", "up_to").withColumnRenamed("outcome", name)
+
+
+def with_drawn_quantity(rows: DataFrame, products: DataFrame, ranges: DataFrame) -> DataFrame:
     """Add ``drawn_quantity``: what ``quantity_draw`` picks from ``curve`` for the product's type.
 
     It is null if the product, its type or the curve is unknown, or the curve stops short.
     """
     typed = look_up(rows, products.select("product_id", "ptype_id"), "product_id")
-    picked = _pick(typed, _quantity_outcomes(quantity_curves), CURVE_KEY, "quantity_draw", "drawn_quantity")
-    return picked.drop("ptype_id")
+    return _with_pick(typed, ranges, CURVE_KEY, "quantity_draw", "drawn_quantity").drop("ptype_id")
 
 
-def with_start_delay(rows: DataFrame, day_curves: DataFrame) -> DataFrame:
+def with_start_delay(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     """Add ``days_to_start``: what ``start_draw`` picks from the start curve, else null."""
-    start_curve = _day_outcomes(day_curves.where(F.col("curve") == "start"))
-    return _pick(rows, start_curve, [], "start_draw", "days_to_start")
+    return _with_pick(rows, ranges, [], "start_draw", "days_to_start")

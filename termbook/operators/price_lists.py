@@ -60,13 +60,10 @@ def in_force_on(day: Column) -> Column:
     return (F.col("product_id") == F.col("prod_id")) & (F.col("eff_date") <= day) & not_replaced
 
 
-def with_tier_price(rows: DataFrame, pricing: DataFrame, day: Column, quantity: Column) -> DataFrame:
-    """Add the ``price_date`` of the list in force on ``day``, and its tier's ``min_qty`` and ``unit_price``.
-
-    An older list never stands in for a gap in the current one.
-    """
+def price_ranges(pricing: DataFrame) -> DataFrame:
+    """The tier that sets the price, if any, for each range of days and quantities of each product."""
     tier = F.array_max("covering")
-    ranges = quantity_ranges(price_lists(pricing)).select(
+    return quantity_ranges(price_lists(pricing)).select(
         "prod_id",
         "eff_date",
         "valid_until",
@@ -75,6 +72,13 @@ def with_tier_price(rows: DataFrame, pricing: DataFrame, day: Column, quantity:
         tier["min_qty"].alias("min_qty"),
         tier["unit_price"].alias("unit_price"),
     )
+
+
+def with_tier_price(rows: DataFrame, ranges: DataFrame, day: Column, quantity: Column) -> DataFrame:
+    """Add the ``price_date`` of the list in force on ``day``, and its tier's ``min_qty`` and ``unit_price``.
+
+    ``ranges`` come from ``price_ranges``. An older list never stands in for a gap in the current one.
+    """
     in_range = F.coalesce(quantity, F.lit(_BELOW_ALL_TIERS)).between(F.col("from_qty"), F.col("to_qty"))
     return look_up(rows, ranges, in_force_on(day) & in_range).select(
         *rows.columns, F.col("eff_date").alias("price_date"), "min_qty", "unit_price"

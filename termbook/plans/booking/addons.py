@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termbook.functions.draws import run_draw
+from termbook.functions.draws import in_any_run, run_draw
 from termbook.functions.money import prorated_amount
 from termbook.functions.terms import POSITION, SUBSCRIPTION, has_account
 from termbook.operators.joins import look_up
-from termbook.operators.price_lists import with_tier_price
+from termbook.operators.price_lists import price_ranges, with_tier_price
 from termbook.plans.booking.purchases import ADDON, position_purchases
 from termbook.settings import RunSettings
 from termbook.sources.inputs import Inputs
@@ -26,14 +27,23 @@ def candidates(orders: DataFrame, as_of: date) -> DataFrame:
     return positions.join(pending, SUBSCRIPTION, "left_anti")
 
 
+def _buys(settings: RunSettings) -> Column:
+    return run_draw(settings, ADDON, *POSITION) <= settings.addon_daily_prob
+
+
+def is_relevant(runs: Sequence[RunSettings]) -> Column:
+    """The order belongs to a position that wins its draw, or could hold such a position back."""
+    return in_any_run(runs, _buys) | (F.col("start_date") >= min(settings.run_date for settings in runs))
+
+
 def purchases(orders: DataFrame, settings: RunSettings) -> DataFrame:
     """The positions that buy an add-on on the run date.
 
     The draw depends on the position's key alone, so Spark applies it right after the scan and
     shuffles only the orders of the few positions that buy.
     """
-    buys = run_draw(settings, ADDON, *POSITION) <= settings.addon_daily_prob
-    return position_purchases(candidates(orders, settings.run_date).where(buys), F.lit(ADDON), settings, ADDON)
+    buyers = candidates(orders, settings.run_date).where(_buys(settings))
+    return position_purchases(buyers, F.lit(ADDON), settings, ADDON)
 
 
 def quotes(orders: DataFrame, inputs: Inputs, as_of: date) -> DataFrame:
@@ -43,6 +53,6 @@ def quotes(orders: DataFrame, inputs: Inputs, as_of: date) -> DataFrame:
     sized = look_up(typed, curve.select("ptype_id", F.col("quantity").alias("addon_quantity")), "ptype_id", "inner")
     offers = sized.withColumn("pricing_quantity", F.col("active_quantity") + F.col("addon_quantity"))
     amount = prorated_amount(F.col("unit_price"), F.col("addon_quantity"), F.datediff("end_date", F.lit(as_of)))
-    return with_tier_price(offers, inputs.pricing, F.lit(as_of), F.col("pricing_quantity")).select(
+    return with_tier_price(offers, price_ranges(inputs.pricing), F.lit(as_of), F.col("pricing_quantity")).select(
         *POSITION, "addon_quantity", "pricing_quantity", "unit_price", amount.alias("quote_amount")
     )

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termbook.cluster.parallel import side_by_side
 from termbook.cluster.scratch import materialize
+from termbook.cluster.sizes import unshuffled_if_tiny
 from termbook.functions.draws import keyed_hash, null_safe_keys
 from termbook.operators.ranking import number_by_hash
 from termbook.plans.booking import addons, new_logos, recapture, renewals
-from termbook.plans.booking.purchases import priced_orders
+from termbook.plans.booking.history import History
+from termbook.plans.booking.purchases import Tariff, with_order_columns
 from termbook.settings import DEFAULT_SEED, RunSettings
 from termbook.sources.inputs import Inputs
 from termbook.sources.order_book import OrderBook
@@ -24,27 +26,31 @@ logger = logging.getLogger(__name__)
 FIRST_CONTRACT_ID = 10002
 
 
-def order_batch(history: DataFrame, inputs: Inputs, settings: RunSettings) -> DataFrame:
-    """The run date's orders from all four branches, without ids. Identical rows appear once.
+def order_batch(history: History, inputs: Inputs, tariff: Tariff, settings: RunSettings) -> DataFrame:
+    """The run date's orders from all four branches, without ids. Identical rows appear once."""
+    relevant, on_sale = unshuffled_if_tiny(history.relevant), new_logos.launched(inputs.products, settings.run_date)
 
-    Each branch narrows the history at the scan, by its dates or its draws, so none shuffles all of it.
-    """
-    branches = side_by_side(
-        inputs.spark,
-        lambda: new_logos.purchases(history, inputs, settings),
-        lambda: recapture.purchases(history, inputs.recap_bands, settings),
-        lambda: renewals.purchases(history, inputs.day_curves, settings),
-        lambda: addons.purchases(history, settings),
-    )
-    return priced_orders(reduce(DataFrame.unionByName, branches), inputs, settings).distinct()
+    def price_purchases() -> DataFrame:
+        branches = [
+            renewals.purchases(relevant, inputs.day_curves, settings),
+            addons.purchases(relevant, settings),
+            recapture.purchases(relevant, inputs.recap_bands, settings),
+            new_logos.purchases(inputs, settings),
+        ]
+        orders = with_order_columns(reduce(DataFrame.unionByName, branches), tariff, settings)
+        return materialize(orders.select("curve", *ORDER_CONTENT), "batch")
+
+    pick_buyers = partial(new_logos.winners, history.orders, relevant, inputs.customers, on_sale, settings)
+    priced, buyers = side_by_side(inputs.spark, price_purchases, pick_buyers)
+    return new_logos.with_buyers(unshuffled_if_tiny(priced), buyers, settings).select(ORDER_CONTENT).distinct()
 
 
-def expected_orders(history: DataFrame, inputs: Inputs, settings: RunSettings) -> DataFrame:
+def expected_orders(orders: DataFrame, inputs: Inputs, settings: RunSettings) -> DataFrame:
     """Mean and standard deviation of the number of orders per product and chance-driven branch."""
     branches = {
-        "renewal": (renewals.candidates(history, inputs.day_curves, settings), F.col("act_renewal_prob")),
-        "addon": (addons.candidates(history, settings.run_date), F.lit(float(settings.addon_daily_prob))),
-        "recapture": (recapture.candidates(history, inputs.recap_bands, settings), F.col("act_recap_prob")),
+        "renewal": (renewals.candidates(orders, inputs.day_curves, settings), F.col("act_renewal_prob")),
+        "addon": (addons.candidates(orders, settings.run_date), F.lit(float(settings.addon_daily_prob))),
+        "recapture": (recapture.candidates(orders, inputs.recap_bands, settings), F.col("act_recap_prob")),
     }
     candidates = [
         rows.select("product_id", F.lit(branch).alias("branch"), percent.alias("percent"))

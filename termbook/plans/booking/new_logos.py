@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 from termbook.cluster.scratch import materialize
 from termbook.cluster.sizes import short_list
 from termbook.functions.dates import month_number, month_number_of
-from termbook.functions.draws import run_draw
+from termbook.functions.draws import in_any_run, run_draw
 from termbook.functions.terms import has_account
 from termbook.operators.joins import look_up
-from termbook.plans.booking.purchases import NEW, fresh_purchases
+from termbook.plans.booking.purchases import NEW, Tariff, fresh_purchases, with_order_columns
 from termbook.settings import RunSettings
 from termbook.sources.inputs import Inputs
+from termbook.sources.schemas import ORDER_CONTENT
 
 # From this age on, a product wins new customers at a steady rate.
 SETTLED_AFTER_MONTHS = 12
@@ -60,9 +62,19 @@ def white_space(orders: DataFrame, customers: DataFrame, on_sale: DataFrame) ->
     return customers.join(owned, "customer_id", "left").select("customer_id", F.explode(missing).alias("product_id"))
 
 
-def _lot(settings: RunSettings) -> Column:
+def _lot(settings: RunSettings, customer: str = "customer_id") -> Column:
     """Of the customers who lack a product, the one with the lowest lot buys it: a uniform pick without a sort."""
-    return run_draw(settings, "new customer", *(F.col(key).cast("bigint") for key in _PAIR))
+    return run_draw(settings, "new customer", *(F.col(key).cast("bigint") for key in (customer, "product_id")))
+
+
+def _low_lot_limit(customers: DataFrame) -> float:
+    return 100 * LOW_LOTS / max(customers.count(), 1)
+
+
+def is_relevant(customers: DataFrame, runs: Sequence[RunSettings]) -> Column:
+    """The order rules out a pair of customer and product that has a low lot."""
+    limit = _low_lot_limit(customers)
+    return in_any_run(runs, lambda settings: _lot(settings, "account_id") <= limit)
 
 
 def _lowest_lots(entrants: DataFrame, on_sale: DataFrame, settings: RunSettings) -> DataFrame:
@@ -80,22 +92,24 @@ def picks(orders: DataFrame, customers: DataFrame, on_sale: DataFrame, settings:
     return _lowest_lots(white_space(orders, customers, on_sale), on_sale, settings)
 
 
-def winners(orders: DataFrame, customers: DataFrame, on_sale: DataFrame, settings: RunSettings) -> DataFrame:
+def winners(
+    orders: DataFrame, relevant: DataFrame, customers: DataFrame, on_sale: DataFrame, settings: RunSettings
+) -> DataFrame:
     """The same customers as ``picks``, found without shuffling the order history.
 
     A winner has a very low lot unless nearly everyone owns the product. So at first only pairs with
-    such a lot are looked at, among customers and orders alike. A product that finds no buyer there
-    goes through the full pick.
+    such a lot are looked at, which takes only the ``relevant`` orders. A product that finds no
+    buyer there goes through the full pick, on all ``orders``.
     """
-    is_low = _lot(settings) <= 100 * LOW_LOTS / max(customers.count(), 1)
+    is_low = _lot(settings) <= _low_lot_limit(customers)
     each_product = F.explode(short_list(on_sale, "product_id")).alias("product_id")
     entrants = customers.select("customer_id", each_product).where(is_low)
-    owned = orders.select(F.col("account_id").alias("customer_id"), "product_id").where(is_low).distinct()
+    owned = relevant.select(F.col("account_id").alias("customer_id"), "product_id").where(is_low).distinct()
     found = materialize(_lowest_lots(entrants.join(owned, _PAIR, "left_anti"), on_sale, settings), "winners")
     unsold = found.where(F.col("customer_id").isNull()).select("product_id")
     if not unsold.isEmpty():
         their_orders = look_up(orders, unsold, "product_id", "left_semi")
-        found = found.dropna().unionByName(picks(their_orders, customers, unsold, settings))
+        found = found.dropna().unionByName(materialize(picks(their_orders, customers, unsold, settings), "winners"))
     return found.select(_PAIR)
 
 
@@ -110,9 +124,27 @@ def with_launch_flag(picked: DataFrame, inputs: Inputs, settings: RunSettings) -
     )
 
 
-def purchases(orders: DataFrame, inputs: Inputs, settings: RunSettings) -> DataFrame:
-    """One first sale per launched product, or only the flagged ones if the settings are strict."""
-    buyers = winners(orders, inputs.customers, launched(inputs.products, settings.run_date), settings)
+def purchases(inputs: Inputs, settings: RunSettings) -> DataFrame:
+    """One first sale per launched product, or only the flagged ones if the settings are strict.
+
+    Seats, start and price don't depend on the buyer, who is filled in afterwards by ``with_buyers``.
+    """
+    sales = launched(inputs.products, settings.run_date).withColumn("account_id", F.lit(None).cast("bigint"))
     if settings.strict_new_logos:
-        buyers = with_launch_flag(buyers.dropna(), inputs, settings).where("new_flag")
-    return fresh_purchases(buyers.withColumnRenamed("customer_id", "account_id"), NEW, settings, ["product_id"])
+        sales = with_launch_flag(sales, inputs, settings).where("new_flag")
+    return fresh_purchases(sales, NEW, settings, ["product_id"])
+
+
+def with_buyers(priced: DataFrame, buyers: DataFrame, settings: RunSettings) -> DataFrame:
+    """Give the first sales among ``priced`` their ``winners``. Strict settings drop those that have none."""
+    is_new = F.col("curve").eqNullSafe(NEW)
+    account = F.when(is_new, F.col("customer_id")).otherwise(F.col("account_id"))
+    sold = look_up(priced, buyers, "product_id").withColumn("account_id", account)
+    return sold.where(~is_new | has_account()) if settings.strict_new_logos else sold
+
+
+def first_sales(orders: DataFrame, inputs: Inputs, settings: RunSettings) -> DataFrame:
+    """The orders, without ids, of this branch on its own."""
+    buyers = winners(orders, orders, inputs.customers, launched(inputs.products, settings.run_date), settings)
+    priced = with_order_columns(purchases(inputs, settings), Tariff.of(inputs), settings)
+    return with_buyers(priced, buyers, settings).select(ORDER_CONTENT)

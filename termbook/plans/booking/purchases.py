@@ -6,15 +6,20 @@ and price lists are joined once for a whole batch and not once per branch.
 
 from __future__ import annotations
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termbook.cluster.parallel import side_by_side
+from termbook.cluster.scratch import materialize
 from termbook.functions.dates import one_year_after
 from termbook.functions.draws import run_draw
 from termbook.functions.money import prorated_amount, yearly_amount
 from termbook.functions.terms import POSITION, SUBSCRIPTION, term_days
-from termbook.operators.curves import with_drawn_quantity, with_start_delay
-from termbook.operators.price_lists import with_tier_price
+from termbook.operators.curves import quantity_draw_ranges, start_draw_ranges, with_drawn_quantity, with_start_delay
+from termbook.operators.price_lists import price_ranges, with_tier_price
 from termbook.settings import RunSettings
 from termbook.sources.inputs import Inputs
 from termbook.sources.schemas import ORDER_CONTENT
@@ -28,6 +33,25 @@ NEW = "new"
 QUANTITY_CURVES = [RENEWAL_UP, RENEWAL_DOWN, ADDON, RECAPTURE, NEW]
 
 
+class Tariff(NamedTuple):
+    """The lookups that size and price purchases. They hold for every run date."""
+
+    products: DataFrame
+    quantities: DataFrame
+    delays: DataFrame
+    prices: DataFrame
+
+    @classmethod
+    def of(cls, inputs: Inputs) -> Tariff:
+        curves = quantity_draw_ranges(inputs.quantity_curves), start_draw_ranges(inputs.day_curves)
+        return cls(inputs.products, *curves, price_ranges(inputs.pricing))
+
+    def materialized(self) -> Tariff:
+        """The same lookups, worked out once instead of for every batch."""
+        stores = (partial(materialize, ranges, "tariff") for ranges in (self.quantities, self.delays, self.prices))
+        return Tariff(self.products, *side_by_side(self.products.sparkSession, *stores))
+
+
 def position_purchases(positions: DataFrame, curve: Column, settings: RunSettings, purpose: str) -> DataFrame:
     """Purchases that build on a position's seats and end date."""
     return positions.select(
@@ -52,7 +76,7 @@ def fresh_purchases(buyers: DataFrame, curve: str, settings: RunSettings, draw_k
     )
 
 
-def priced_orders(purchases: DataFrame, inputs: Inputs, settings: RunSettings) -> DataFrame:
+def with_order_columns(purchases: DataFrame, tariff: Tariff, settings: RunSettings) -> DataFrame:
     """Give each purchase its seats, term and amount.
 
     An add-on runs from the run date to the end of its position. It is priced at the tier of the
@@ -71,14 +95,17 @@ def priced_orders(purchases: DataFrame, inputs: Inputs, settings: RunSettings) -
     start = F.when(is_addon, run_date).otherwise(F.coalesce("position_end", F.date_add(run_date, "days_to_start")))
     end = F.when(is_addon, F.col("position_end")).otherwise(one_year_after(start))
 
-    with_draws = with_start_delay(
-        with_drawn_quantity(purchases, inputs.products, inputs.quantity_curves), inputs.day_curves
-    )
-    terms = with_draws.withColumns(
+    sized = with_drawn_quantity(purchases, tariff.products, tariff.quantities)
+    terms = with_start_delay(sized, tariff.delays).withColumns(
         {"contract_date": run_date, "quantity": seats.try_cast("int"), "start_date": start, "end_date": end}
     )
 
     quantity, price = F.col("quantity"), F.col("unit_price")
-    priced = with_tier_price(terms, inputs.pricing, run_date, F.when(is_addon, held + quantity).otherwise(quantity))
+    priced = with_tier_price(terms, tariff.prices, run_date, F.when(is_addon, held + quantity).otherwise(quantity))
     amount = F.when(is_addon, prorated_amount(price, quantity, term_days())).otherwise(yearly_amount(price, quantity))
-    return priced.withColumn("contract_amount", amount).select(ORDER_CONTENT)
+    return priced.withColumn("contract_amount", amount)
+
+
+def priced_orders(purchases: DataFrame, inputs: Inputs, settings: RunSettings) -> DataFrame:
+    """The orders, without ids, that the purchases of a single branch lead to."""
+    return with_order_columns(purchases, Tariff.of(inputs), settings).select(ORDER_CONTENT)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termbook.plans.booking import addons, batch, new_logos, recapture, renewals, run
-from termbook.plans.booking.purchases import priced_orders
+from termbook.plans.booking.history import scan_history
+from termbook.plans.booking.purchases import Tariff, priced_orders
 from termbook.settings import DEFAULT_RUN_DATE, DEFAULT_SEED, DEFAULT_SETTINGS, RunSettings
 from termbook.sources import schemas
 from termbook.sources.inputs import Inputs
@@ -21,7 +22,7 @@ def daily_order_run(
     """Book one run date's renewals, add-ons, win-backs and new logos, and return them as stored."""
     inputs = Inputs(spark, data_dir, warehouse_dir)
     run.run_day(inputs, settings)
-    return inputs.warehouse.orders.read_labelled(settings.run_date.isoformat())
+    return inputs.warehouse.orders.read_batches([settings.run_date])
 
 
 def order_catch_up_run(
@@ -29,14 +30,14 @@ def order_catch_up_run(
 ) -> DataFrame:
     """Book every run date since the last finished one, and return the new orders as stored."""
     inputs = Inputs(spark, data_dir, warehouse_dir)
-    booked_days = {status.run_date for status in run.catch_up(inputs, settings)}
-    return inputs.warehouse.orders.read().where(F.col("contract_date").isin(booked_days))
+    return inputs.warehouse.orders.read_batches({status.run_date for status in run.catch_up(inputs, settings)})
 
 
 def order_batch_preview(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Show the orders that a run with these settings would book, without numbering or storing them."""
     inputs = Inputs(spark, data_dir)
-    return batch.order_batch(inputs.orders.where(F.col("contract_date") < settings.run_date), inputs, settings)
+    history = scan_history(inputs.orders.where(F.col("contract_date") < settings.run_date), inputs, [settings])
+    return batch.order_batch(history, inputs, Tariff.of(inputs), settings)
 
 
 def order_file_append(
@@ -106,7 +107,8 @@ def recapture_candidates(spark: SparkSession, data_dir: str, settings: RunSettin
 def recapture_orders(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Draw and price the run date's win-backs."""
     inputs = Inputs(spark, data_dir)
-    return priced_orders(recapture.purchases(inputs.orders, inputs.recap_bands, settings), inputs, settings)
+    relevant = inputs.orders.where(recapture.is_relevant(inputs.recap_bands, [settings]))
+    return priced_orders(recapture.purchases(relevant, inputs.recap_bands, settings), inputs, settings)
 
 
 def new_logo_probability(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -132,7 +134,7 @@ def new_customer_pick(spark: SparkSession, data_dir: str, settings: RunSettings
 def new_logo_orders(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Draw and price the run date's first sales, one per launched product."""
     inputs = Inputs(spark, data_dir)
-    return priced_orders(new_logos.purchases(inputs.orders, inputs, settings), inputs, settings)
+    return new_logos.first_sales(inputs.orders, inputs, settings)
 
 
 def planned_new_logo_orders(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termbook.functions.draws import run_draw
+from termbook.functions.draws import in_any_run, run_draw
 from termbook.functions.terms import SUBSCRIPTION
 from termbook.operators.joins import join_ranges, magnitude_bin
 from termbook.plans.booking.purchases import RECAPTURE, fresh_purchases
@@ -48,15 +49,16 @@ def candidates(orders: DataFrame, bands: DataFrame, settings: RunSettings) -> Da
     return _lapsed_in_bands(orders, bands, settings).select(*_CANDIDATE_KEY, "last_end", "days_since_exp", chance)
 
 
-def purchases(orders: DataFrame, bands: DataFrame, settings: RunSettings) -> DataFrame:
-    """The subscriptions won back on the run date. One that lies in two bands has two chances.
-
-    Nearly all subscriptions lose the draw of every band, so it doesn't matter which band they are
-    in. Their orders are dropped right after the scan, and only the others are shuffled.
-    """
+def is_relevant(bands: DataFrame, runs: Sequence[RunSettings]) -> Column:
+    """The order's subscription wins the draw of some band. For all others it doesn't matter which band holds them."""
     listed = bands.select("min_days", "recap_prob").take(MAX_BANDS_DRAWN_AHEAD + 1)
-    if len(listed) <= MAX_BANDS_DRAWN_AHEAD:
-        wins = (_returns(F.lit(min_days), F.lit(weight), settings) for min_days, weight in listed)
-        orders = orders.where(reduce(or_, wins, F.lit(False)))
+    if len(listed) > MAX_BANDS_DRAWN_AHEAD:
+        return F.lit(True)
+    wins = (in_any_run(runs, partial(_returns, F.lit(min_days), F.lit(weight))) for min_days, weight in listed)
+    return reduce(or_, wins, F.lit(False))
+
+
+def purchases(orders: DataFrame, bands: DataFrame, settings: RunSettings) -> DataFrame:
+    """The subscriptions won back on the run date. One that lies in two bands has two chances."""
     won = _lapsed_in_bands(orders, bands, settings).where(_returns(F.col("min_days"), F.col("recap_prob"), settings))
     return fresh_purchases(won, RECAPTURE, settings, _CANDIDATE_KEY)

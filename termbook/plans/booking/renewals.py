@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termbook.functions.draws import run_draw
@@ -16,14 +17,22 @@ from termbook.plans.booking.purchases import RENEWAL_DOWN, RENEWAL_UP, position_
 from termbook.settings import RENEWAL_WINDOW_DAYS, RunSettings
 
 
+def _in_window(day: str, runs: Sequence[RunSettings]) -> Column:
+    run_dates = [settings.run_date for settings in runs]
+    return F.col(day).between(min(run_dates), max(run_dates) + timedelta(days=RENEWAL_WINDOW_DAYS - 1))
+
+
+def is_relevant(runs: Sequence[RunSettings]) -> Column:
+    """The order ends in a renewal window, or could continue one that does."""
+    return _in_window("end_date", runs) | _in_window("start_date", runs)
+
+
 def candidates(orders: DataFrame, day_curves: DataFrame, settings: RunSettings) -> DataFrame:
     """The positions in their renewal window that no order continues yet, with today's chance in percent."""
-    window = (settings.run_date, settings.run_date + timedelta(days=RENEWAL_WINDOW_DAYS - 1))
-    expires, starts = F.col("end_date").between(*window), F.col("start_date").between(*window)
     # Orders without an account form positions too, but nothing shows that one continues another.
     unrenewed = (
-        positions_with_renewals(orders.where(expires | starts))
-        .where(expires & ~(F.col("renewed") & has_account()))
+        positions_with_renewals(orders.where(is_relevant([settings])))
+        .where(_in_window("end_date", [settings]) & ~(F.col("renewed") & has_account()))
         .withColumn("days_to_expiry", F.datediff("end_date", F.lit(settings.run_date)) + 1)
     )
     curve = day_curves.where(F.col("curve") == "renewal").select(

@@ -1,26 +1,31 @@
-"""Order runs against a warehouse: one date, a range of dates, or whatever is missing."""
+"""Order runs against a warehouse: one date, or all dates that are missing."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
+from itertools import pairwise
 from time import perf_counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termbook.cluster.parallel import side_by_side
-from termbook.cluster.scratch import materialize
 from termbook.operators.price_lists import active_price_dates
 from termbook.plans.booking.batch import last_contract_id, order_batch, with_contract_ids
+from termbook.plans.booking.history import History, scan_history
+from termbook.plans.booking.purchases import Tariff
 from termbook.settings import RunSettings
 from termbook.sources.inputs import Inputs
 from termbook.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# One scan of the history serves this many run dates. More would make its filter too long to compile well.
+DATES_PER_SCAN = 3
+
 
 @dataclass(frozen=True)
 class WrittenTable:
@@ -57,32 +62,50 @@ def refresh_active_pricing(warehouse: Warehouse, pricing: DataFrame, as_of: date
     return warehouse.table("active_pricing").replace(active_price_dates(pricing, as_of))
 
 
-def _book_orders(inputs: Inputs, settings: RunSettings) -> None:
-    book, orders, booked = inputs.warehouse.orders, inputs.read_or_empty("contract_orders"), F.col("contract_date")
-    batch, last_id, _ = side_by_side(
+def _book_day(
+    inputs: Inputs, history: History, tariff: Tariff, last_id: int, settings: RunSettings
+) -> list[WrittenTable]:
+    day, warehouse = settings.run_date, inputs.warehouse
+
+    def write_orders() -> None:
+        batch = order_batch(history, inputs, tariff, settings)
+        warehouse.orders.replace_day(with_contract_ids(batch, last_id, settings.seed), day)
+
+    written = side_by_side(
         inputs.spark,
-        lambda: materialize(order_batch(orders.where(booked < settings.run_date), inputs, settings), "batch"),
-        lambda: last_contract_id(orders.where(booked != settings.run_date)),
+        lambda: _reported(day, "contract_orders", write_orders),
+        lambda: _reported(day, "active_pricing", lambda: refresh_active_pricing(warehouse, inputs.pricing, day)),
+    )
+    # The marker moves last, so it never names a date whose orders are missing.
+    marker = marker_row(inputs.spark, day)
+    return [*written, _reported(day, "run_marker", lambda: warehouse.table("run_marker").replace(marker))]
+
+
+def _book_days(inputs: Inputs, orders: DataFrame, runs: Sequence[RunSettings]) -> list[WrittenTable]:
+    """Book consecutive dates from one scan of the current ``orders``. Only the first may have some already."""
+    book, booked, first_day = inputs.warehouse.orders, F.col("contract_date"), runs[0].run_date
+    history, tariff, last_id, _ = side_by_side(
+        inputs.spark,
+        lambda: scan_history(orders.where(booked < first_day), inputs, runs),
+        lambda: Tariff.of(inputs).materialized(),
+        lambda: last_contract_id(orders.where(booked != first_day)),
         lambda: book.create_if_missing(orders),
     )
-    book.replace_day(with_contract_ids(batch, last_id, settings.seed), settings.run_date)
+    written = _book_day(inputs, history, tariff, last_id, runs[0])
+    for previous, settings in pairwise(runs):
+        batch = book.read_batches([previous.run_date])
+        history, last_id = history.extended_by(batch), last_id + batch.count()
+        written += _book_day(inputs, history, tariff, last_id, settings)
+    return written
 
 
 def run_day(inputs: Inputs, settings: RunSettings) -> list[WrittenTable]:
     """Book one run date from the orders before it, and return the status of each written table.
 
     A warehouse without orders starts from a copy of the input orders, or empty if there are none.
-    Running a date again replaces its batch. The marker moves last, so it never names a date whose
-    orders are missing.
+    Running a date again replaces its batch.
     """
-    day, warehouse = settings.run_date, inputs.warehouse
-    written = side_by_side(
-        inputs.spark,
-        lambda: _reported(day, "contract_orders", lambda: _book_orders(inputs, settings)),
-        lambda: _reported(day, "active_pricing", lambda: refresh_active_pricing(warehouse, inputs.pricing, day)),
-    )
-    marker = marker_row(inputs.spark, day)
-    return [*written, _reported(day, "run_marker", lambda: warehouse.table("run_marker").replace(marker))]
+    return _book_days(inputs, inputs.read_or_empty("contract_orders"), [settings])
 
 
 def catch_up(inputs: Inputs, settings: RunSettings) -> list[WrittenTable]:
@@ -95,7 +118,13 @@ def catch_up(inputs: Inputs, settings: RunSettings) -> list[WrittenTable]:
     if finished is None or finished >= settings.run_date:
         logger.warning("nothing to catch up on: the last finished date is %s", finished or "unknown")
         return []
-    inputs.warehouse.orders.create_if_missing(inputs.read_or_empty("contract_orders"))
-    inputs.warehouse.orders.discard_after(finished)
-    days = (finished + timedelta(days=offset + 1) for offset in range((settings.run_date - finished).days))
-    return [status for day in days for status in run_day(inputs, replace(settings, run_date=day))]
+    if inputs.warehouse.orders.exists():
+        inputs.warehouse.orders.discard_after(finished)
+    written = []
+    while finished < settings.run_date:
+        ahead = min((settings.run_date - finished).days, DATES_PER_SCAN)
+        runs = [replace(settings, run_date=finished + timedelta(days=offset + 1)) for offset in range(ahead)]
+        kept = inputs.read_or_empty("contract_orders").where(F.col("contract_date") <= finished)
+        written += _book_days(inputs, kept, runs)
+        finished = runs[-1].run_date
+    return written

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termbook.functions.draws import percent_draw
-from termbook.operators.curves import CURVE_KEY, all_outcomes, curve_order, with_drawn_quantity, with_start_delay
+from termbook.operators import curves
+from termbook.operators.curves import CURVE_KEY, all_outcomes, curve_order
 from termbook.operators.orders import one_per_contract
 from termbook.plans.booking.purchases import NEW
 from termbook.sources.inputs import Inputs
@@ -32,5 +33,7 @@ def sample_per_contract(orders: DataFrame, inputs: Inputs, seed: int) -> DataFra
         percent_draw(seed, "sample quantity", "contract_id").alias("quantity_draw"),
         percent_draw(seed, "sample start", "contract_id").alias("start_draw"),
     )
-    sized = with_drawn_quantity(drawn.withColumn("curve", F.lit(NEW)), inputs.products, inputs.quantity_curves)
-    return with_start_delay(sized, inputs.day_curves).select(*drawn.columns, "drawn_quantity", "days_to_start")
+    quantities = curves.quantity_draw_ranges(inputs.quantity_curves)
+    delays = curves.start_draw_ranges(inputs.day_curves)
+    sized = curves.with_drawn_quantity(drawn.withColumn("curve", F.lit(NEW)), inputs.products, quantities)
+    return curves.with_start_delay(sized, delays).select(*drawn.columns, "drawn_quantity", "days_to_start")

@@ -11,12 +11,12 @@ from termbook.functions.money import TOTAL, ratio, total
 from termbook.functions.terms import SUBSCRIPTION, has_account, is_one_year_term, runs_on
 from termbook.operators.joins import look_up
 from termbook.operators.orders import one_per_contract
-from termbook.operators.price_lists import with_tier_price
+from termbook.operators.price_lists import price_ranges, with_tier_price
 
 
 def at_booking(orders: DataFrame, pricing: DataFrame) -> DataFrame:
     """Add each order's tier on its contract date, and its ``list_amount`` for one year."""
-    priced = with_tier_price(orders, pricing, F.col("contract_date"), F.col("quantity"))
+    priced = with_tier_price(orders, price_ranges(pricing), F.col("contract_date"), F.col("quantity"))
     return priced.withColumn("list_amount", (F.col("unit_price") * F.col("quantity")).cast(TOTAL))
 
 
@@ -56,7 +56,7 @@ def realization(orders: DataFrame, pricing: DataFrame) -> DataFrame:
 
 def change_impact(orders: DataFrame, pricing: DataFrame, as_of: date, later: date) -> DataFrame:
     """Value each product's running seats twice: by the lists of ``as_of`` and by those of ``later``."""
-    seats = F.col("seats")
+    seats, ranges = F.col("seats"), price_ranges(pricing)
     valued = (
         orders.where(has_account() & runs_on(as_of))
         .groupBy(SUBSCRIPTION)
@@ -64,7 +64,7 @@ def change_impact(orders: DataFrame, pricing: DataFrame, as_of: date, later: dat
         .where(seats > 0)
     )
     for name, day in {"now": as_of, "next": later}.items():
-        priced = with_tier_price(valued, pricing, F.lit(day), seats)
+        priced = with_tier_price(valued, ranges, F.lit(day), seats)
         valued = priced.select(*valued.columns, (F.col("unit_price") * seats).alias(name))
     now, then = F.col("now"), F.col("next")
     has_both = now.isNotNull() & then.isNotNull()

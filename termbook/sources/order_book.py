@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable
 from datetime import date
 from functools import reduce
 
@@ -30,6 +31,10 @@ class OrderBook(Table):
         """Make ``batch``, whose rows are all dated ``run_date``, the only orders of that date."""
         return self._store(batch.select(schemas.ORDER_COLUMNS), DAY, run_date.isoformat())
 
+    def read_batches(self, run_dates: Iterable[date]) -> DataFrame:
+        """The batches that were last stored for these dates, without touching the other folders."""
+        return self._scan([write for day in run_dates for write in self._labelled(day.isoformat())[-1:]])
+
     def discard_after(self, last_kept: date) -> None:
         """Take every order with a later contract date out of the table."""
         self._store(self._scan([]), CUTOFF, last_kept.isoformat())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import date
 from decimal import Decimal
 
@@ -19,14 +20,15 @@ class Rules:
         self.delays = tables.sql(
             "SELECT day_count, running_total FROM day_curves WHERE curve = 'start' AND running_total IS NOT NULL"
         ).fetchall()
-        self.quantities = tables.sql(
+        self.quantities = defaultdict(list)
+        for curve, product, seats, total in tables.sql(
             "SELECT curve, product_id, quantity, running_total "
             "FROM quantity_curves JOIN dim_products USING (ptype_id) WHERE running_total IS NOT NULL"
-        ).fetchall()
+        ).fetchall():
+            self.quantities[curve, product].append((seats, total))
 
     def quantity(self, curve: str, product: int, draw: float) -> int | None:
-        reached = [seats for *key, seats, total in self.quantities if key == [curve, product] and total >= draw]
-        return min(reached, default=None)
+        return min((seats for seats, total in self.quantities[curve, product] if total >= draw), default=None)
 
     def start_delay(self, draw: float) -> int | None:
         return max((days for days, total in self.delays if total >= draw), default=None)

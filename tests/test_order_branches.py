@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from termbook import Inputs, RunSettings
 from termbook.catalog import plain_sql
 from termbook.plans.booking import addons, batch, new_logos, queries, recapture, renewals
+from termbook.plans.booking.history import History, scan_history
+from termbook.plans.booking.purchases import Tariff
 from termbook.plans.calibration.queries import weighted_curve_sampling
 from termbook.sources.schemas import INPUT_TABLES
 from tests.support.compare import assert_plausible, in_order, rows_of, sql_rows
@@ -22,11 +24,21 @@ RUN_DATE = date(2025, 8, 8)
 # Chances at which even a small history yields many orders of every kind.
 BUSY = RunSettings(renewal_upsell_prob=35, renewal_downsell_prob=35, addon_daily_prob=30, base_recap_prob=5)
 
+
+def picks_of(inputs):
+    return new_logos.picks(inputs.orders, inputs.customers, new_logos.launched(inputs.products, RUN_DATE), BUSY)
+
+
+def batch_from_all(orders, inputs, settings):
+    """The batch of a run that doesn't narrow the history first."""
+    return batch.order_batch(History(orders, orders), inputs, Tariff.of(inputs), settings)
+
+
 BRANCHES = {
     "renewal_orders": lambda inputs: renewals.purchases(inputs.orders, inputs.day_curves, BUSY),
     "addon_orders": lambda inputs: addons.purchases(inputs.orders, BUSY),
     "recapture_orders": lambda inputs: recapture.purchases(inputs.orders, inputs.recap_bands, BUSY),
-    "new_logo_orders": lambda inputs: new_logos.purchases(inputs.orders, inputs, BUSY),
+    "new_logo_orders": lambda inputs: new_logos.with_buyers(new_logos.purchases(inputs, BUSY), picks_of(inputs), BUSY),
 }
 
 
@@ -84,7 +96,7 @@ def test_a_downsell_keeps_one_seat_and_a_leap_day_term_ends_on_the_28th(spark, a
     inputs.quantity_curves = frame(spark, [("renewal_down", 1, 5, 100.0, 100.0)], INPUT_TABLES["quantity_curves"])
     history = order_frame(spark, [order("2023-03-01", "2024-02-29", account=n, seats=n) for n in (1, 3, 8)])
     settings = RunSettings(date(2024, 2, 1), renewal_upsell_prob=0, renewal_downsell_prob=100, addon_daily_prob=0)
-    renewed = rows_of(batch.order_batch(history, inputs, settings), "account_id", "quantity", "start_date", "end_date")
+    renewed = rows_of(batch_from_all(history, inputs, settings), "account_id", "quantity", "start_date", "end_date")
     assert renewed == [(*sized, date(2024, 2, 29), date(2025, 2, 28)) for sized in [(1, 1), (3, 1), (8, 3)]]
 
 
@@ -146,19 +158,32 @@ def test_looking_at_low_lots_first_finds_the_same_buyers_also_for_saturated_prod
     owners = {1: 5000, 2: 4999, 3: 4990, 4: 2500}
     orders = [order("2025-01-01", None, account=n, product=id_) for id_, count in owners.items() for n in range(count)]
     history = order_frame(spark, orders)
-    winners = rows_of(new_logos.winners(history, customers, on_sale, BUSY), "product_id", "customer_id")
+    relevant = history.where(new_logos.is_relevant(customers, [BUSY]))
+    winners = rows_of(new_logos.winners(history, relevant, customers, on_sale, BUSY), "product_id", "customer_id")
     assert winners == rows_of(new_logos.picks(history, customers, on_sale, BUSY), "product_id", "customer_id")
     assert winners[:2] == [(1, None), (2, 4999)]
 
 
+@pytest.mark.parametrize("settings", [RunSettings(), BUSY], ids=["default", "busy"])
+def test_the_relevant_orders_give_the_same_batch_as_all_of_them(spark, sample, settings):
+    inputs = Inputs(spark, sample)
+    from_all = batch_from_all(inputs.orders, inputs, settings)
+    assert rows_of(queries.order_batch_preview(spark, sample, settings)) == rows_of(from_all)
+
+
+def test_most_of_the_history_is_irrelevant_to_a_run(spark, sample):
+    inputs = Inputs(spark, sample)
+    assert scan_history(inputs.orders, inputs, [RunSettings()]).relevant.count() < 0.15 * inputs.orders.count()
+
+
 def test_a_batch_depends_on_the_seed_but_not_on_row_order(spark, awkward):
     inputs, shuffled = Inputs(spark, awkward), Inputs(spark, awkward)
     for table in ("orders", "customers", "products", "pricing", "quantity_curves", "day_curves", "recap_bands"):
         rows = getattr(inputs, table)
         setattr(shuffled, table, rows.repartition(3, F.hash(*rows.columns)))
-    drawn = rows_of(batch.order_batch(inputs.orders, inputs, BUSY))
-    assert drawn == rows_of(batch.order_batch(shuffled.orders, shuffled, BUSY))
-    assert drawn != rows_of(batch.order_batch(inputs.orders, inputs, replace(BUSY, seed=7)))
+    drawn = rows_of(batch_from_all(inputs.orders, inputs, BUSY))
+    assert drawn == rows_of(batch_from_all(shuffled.orders, shuffled, BUSY))
+    assert drawn != rows_of(batch_from_all(inputs.orders, inputs, replace(BUSY, seed=7)))
 
 
 def test_curve_samples_follow_from_their_draws(spark, data_dir):

@@ -74,7 +74,7 @@ def test_a_catch_up_discards_leftovers_and_books_each_missed_date(spark, awkward
 
 
 @pytest.mark.parametrize(
-    "table, number, after", [("contract_orders", 3, False), ("contract_orders", 4, True), ("run_marker", 1, True)]
+    "table, number, after", [("contract_orders", 2, False), ("contract_orders", 3, True), ("run_marker", 1, True)]
 )
 def test_a_stopped_catch_up_ends_with_the_same_table(spark, awkward, warehouse, caught_up, table, number, after):
     with stop_at_write(table, number, after):
@@ -84,6 +84,14 @@ def test_a_stopped_catch_up_ends_with_the_same_table(spark, awkward, warehouse,
     assert queries.order_catch_up_run(spark, awkward, SETTINGS, warehouse.root).isEmpty()
 
 
+def test_a_long_catch_up_equals_one_run_per_date(spark, awkward, warehouse):
+    days = [date(2025, 8, day) for day in range(7, 11)]
+    in_one_go = rows_of(queries.order_catch_up_run(spark, awkward, replace(SETTINGS, run_date=days[-1])))
+    warehouse.orders.replace(Inputs(spark, awkward).orders.where(F.col("contract_date") <= MARKER_DATE))
+    batches = [queries.daily_order_run(spark, awkward, replace(SETTINGS, run_date=day), warehouse.root) for day in days]
+    assert in_one_go == in_order(row for batch in batches for row in batch.collect())
+
+
 def test_each_date_of_a_catch_up_sees_the_batches_before_it(spark, tmp_path):
     tables = awkward_tables(seed=1) | {
         "contract_orders": [order("2024-09-01", "2025-09-01", account=9, product=7, contract=1)],
@@ -97,6 +105,13 @@ def test_each_date_of_a_catch_up_sees_the_batches_before_it(spark, tmp_path):
     assert rows_of(booked, "contract_date", "account_id", "product_id") == expected
 
 
+def test_leftovers_in_an_existing_table_are_discarded_too(spark, awkward, warehouse, caught_up):
+    leftover = order_frame(spark, [order("2025-12-24", None, contract=99999)])
+    warehouse.orders.replace(Inputs(spark, awkward).orders.union(leftover))
+    queries.order_catch_up_run(spark, awkward, SETTINGS, warehouse.root)
+    assert rows_of(warehouse.orders.read()) == caught_up[1]
+
+
 def test_without_a_marker_there_is_nothing_to_catch_up_on(spark, empty, warehouse):
     assert queries.order_catch_up_run(spark, empty, SETTINGS, warehouse.root).isEmpty()
     assert not warehouse.orders.exists()

@@ -5,11 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from termbook import Inputs, RunSettings
 from termbook.catalog import QUERIES, plain_sql
 from termbook.cluster import sizes
 from termbook.operators import joins
-from termbook.plans.booking import addons, recapture
 from termbook.plans.maintenance.housekeeping import remove_duplicates
 from tests.support.compare import assert_matches_sql
 from tests.support.data import order, order_frame
@@ -21,9 +19,9 @@ ON_A_DATA_FOLDER = sorted(
 
 
 @pytest.fixture(autouse=True)
-def no_automatic_broadcasts(settings_of_session):
-    """Plan as if every table were large, unless a job has checked that it is small."""
-    settings_of_session({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def plan_settings(settings_of_session):
+    """Broadcast only what a job has checked to be small, and print paths and filters in full."""
+    settings_of_session({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
 
 
 @pytest.fixture
@@ -77,14 +75,18 @@ def test_the_orders_are_scanned_once_and_shuffled_sparingly(spark, sample, name,
     assert (plan.count("contract_orders.parquet"), len(re.findall(r"\bExchange ", plan))) == (1, shuffles)
 
 
-def test_dates_and_columns_are_narrowed_in_the_scan(spark, sample, settings_of_session):
-    settings_of_session({"spark.sql.maxMetadataStringLength": "1000"})
+def test_dates_and_columns_are_narrowed_in_the_scan(spark, sample):
     plan = plan_of(QUERIES["renewal_candidates"](spark, sample))
     assert "GreaterThanOrEqual(end_date,2025-08-08)" in plan and "contract_amount" not in plan
 
 
-def test_draws_thin_out_the_orders_before_any_shuffle(spark, sample):
-    inputs, settings = Inputs(spark, sample), RunSettings()
-    drawn = addons.purchases(inputs.orders, settings), recapture.purchases(inputs.orders, inputs.recap_bands, settings)
-    for purchases in drawn:
-        assert re.search(r"Filter .*xxhash64.*\n.*FileScan parquet \[account_id", plan_of(purchases))
+@pytest.mark.parametrize("name", ["addon_orders", "recapture_orders"])
+def test_draws_thin_out_the_orders_before_any_shuffle(spark, sample, name):
+    assert re.search(r"Filter .*xxhash64.*\n.*FileScan parquet \[account_id", plan_of(QUERIES[name](spark, sample)))
+
+
+def test_three_missed_dates_copy_the_history_once_and_narrow_it_once(spark, sample):
+    with recorded_writes() as plans:
+        QUERIES["order_catch_up_run"](spark, sample)
+    on_history = [plan for plan in plans if "contract_orders.parquet" in plan]
+    assert len(on_history) == 2 and not any("Exchange" in plan for plan in on_history)
