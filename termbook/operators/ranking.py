@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Context, localcontext
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,37 +14,41 @@ from termbook.cluster.scratch import materialize
 from termbook.cluster.sizes import unshuffled_if_tiny
 
 _SLICES_PER_SHUFFLE_PARTITION = 8
+_DECIMAL_DIGITS = 38
+
+
+def _slice_offsets(rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+    """For each ``_slice``, the totals of the slices before it and those of all slices.
+
+    The number of slices follows the shuffle partitions, not the data, so their sums can be collected.
+    """
+    per_slice = rows.groupBy("_slice").agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+    sums = per_slice.toArrow().sort_by("_slice")
+    offsets = {"_slice": sums["_slice"]}
+    for name in totals:
+        with localcontext(Context(prec=_DECIMAL_DIGITS)):
+            *before, overall = accumulate(sums[name].to_pylist(), initial=0)
+        offsets[f"_before_{name}"] = pa.array(before, sums[name].type)
+        offsets[f"{name}_overall"] = pa.array([overall] * len(before), sums[name].type)
+    return rows.sparkSession.createDataFrame(pa.table(offsets))
 
 
 def _totals_across_slices(rows: DataFrame, order: Sequence[Column | str], totals: Mapping[str, Column]) -> DataFrame:
     """Running totals of rows whose ``_slice`` column cuts ``order`` into consecutive pieces.
 
-    Each slice is summed on its own and then offset by the slices before it. The offsets are one
-    row per slice, and the number of slices follows the shuffle partitions, not the data.
+    Each slice is summed on its own and then offset by the slices before it.
     """
-    slices = Window.orderBy("_slice")
-    earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
-    all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        rows.groupBy("_slice")
-        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-        .select(
-            "_slice",
-            *(F.zeroifnull(F.sum(name).over(earlier_slices)).alias(f"_before_{name}") for name in totals),
-            *(F.sum(name).over(all_slices).alias(f"{name}_overall") for name in totals),
-        )
-    )
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         rows.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
-        .join(F.broadcast(offsets), "_slice")
+        .join(F.broadcast(_slice_offsets(rows, totals)), "_slice")
         .withColumns({name: F.col(name) + F.col(f"_before_{name}") for name in totals})
         .drop("_slice", *(f"_before_{name}" for name in totals))
     )
 
 
 def running_totals(rows: DataFrame, order: Sequence[Column], totals: Mapping[str, Column]) -> DataFrame:
-    """Add running sums along ``order``, which must have no ties. A running sum of 1 is a rank.
+    """Add running sums of values without nulls, along an ``order`` without ties. A running sum of 1 is a rank.
 
     Each sum's final value is added as well, as ``<name>_overall``.
 

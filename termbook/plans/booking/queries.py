@@ -19,7 +19,12 @@ from termbook.sources.inputs import Inputs
 def daily_order_run(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Book one run date's renewals, add-ons, win-backs and new logos, and return them as stored."""
+    """Book one run date's renewals, add-ons, win-backs and new logos, and return them as stored.
+
+    The batch is drawn from the orders of earlier dates, and numbered in random order above the ids
+    of all other dates. Writes ``contract_orders``, ``active_pricing`` and ``run_marker``, and logs
+    each one's status. A second run of the date replaces its batch.
+    """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     run.run_day(inputs, settings)
     return inputs.warehouse.orders.read_batches([settings.run_date])
@@ -28,13 +33,20 @@ def daily_order_run(
 def order_catch_up_run(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Book every run date since the last finished one, and return the new orders as stored."""
+    """Book every run date since the last finished one, and return the new orders as stored.
+
+    This is the job to schedule, and to start again after a failure. It drops what an unfinished run
+    left behind, and moves the run marker after each date.
+    """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     return inputs.warehouse.orders.read_batches({status.run_date for status in run.catch_up(inputs, settings)})
 
 
 def order_batch_preview(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Show the orders that a run with these settings would book, without numbering or storing them."""
+    """Show the orders that a run with these settings would book, without numbering or storing them.
+
+    Use it to see the effect of other probabilities or curves before they go live.
+    """
     inputs = Inputs(spark, data_dir)
     history = scan_history(inputs.orders.where(F.col("contract_date") < settings.run_date), inputs, [settings])
     return batch.order_batch(history, inputs, Tariff.of(inputs), settings)
@@ -43,7 +55,11 @@ def order_batch_preview(spark: SparkSession, data_dir: str, settings: RunSetting
 def order_file_append(
     spark: SparkSession, data_dir: str, orders_path: str, warehouse_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Number the orders in the Parquet files at ``orders_path`` and append them, exactly once."""
+    """Number the orders in the Parquet files at ``orders_path`` and append them, exactly once.
+
+    Identical rows become one order, and ids in the files are ignored. The batch is recognised by
+    its content, so delivering it again adds nothing.
+    """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     inputs.warehouse.orders.create_if_missing(inputs.read_or_empty("contract_orders"))
     return batch.append_batch(inputs.warehouse.orders, spark.read.schema(schemas.ORDERS).parquet(orders_path), seed)
@@ -52,79 +68,129 @@ def order_file_append(
 def active_pricing_refresh(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the table that names each product's price list in force."""
+    """Rebuild the table that names each product's price list in force.
+
+    ``price_date`` is the newest effective date up to and including ``as_of``. A product whose lists
+    all lie ahead has no row.
+    """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     return run.refresh_active_pricing(inputs.warehouse, inputs.pricing, as_of)
 
 
 def expected_daily_orders(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Size a batch without drawing it: expected renewals, add-ons and win-backs per product."""
+    """Size a batch without drawing it: expected renewals, add-ons and win-backs per product.
+
+    Each row has a branch's number of candidates, and the mean and standard deviation of their
+    orders. A real batch far outside that range points to a broken curve.
+    """
     inputs = Inputs(spark, data_dir)
     return batch.expected_orders(inputs.orders, inputs, settings)
 
 
 def renewal_candidates(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """List the unrenewed positions in their last 60 days, with their chance of renewing today."""
+    """List the unrenewed positions in their last 60 days, with their chance of renewing today.
+
+    The end date is day 1 of ``days_to_expiry``. ``act_renewal_prob`` is in percent: the renewal
+    curve's value for that day, times a factor that grows with the position's seats.
+    """
     inputs = Inputs(spark, data_dir)
     return renewals.candidates(inputs.orders, inputs.day_curves, settings)
 
 
 def renewal_decisions(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Show each renewal candidate's draws and their outcome, so that a run can be audited."""
+    """Show each renewal candidate's draws and their outcome, so that a run can be audited.
+
+    A position has ``renewed`` if its first draw doesn't exceed its chance. The second draw then
+    makes the ``movement`` an upsell, a downsell or flat.
+    """
     inputs = Inputs(spark, data_dir)
     return renewals.decisions(inputs.orders, inputs.day_curves, settings)
 
 
 def renewal_orders(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Draw and price the run date's renewals, each for a year from the old end date."""
+    """Draw and price the run date's renewals, each for a year from the old end date.
+
+    Upsells and downsells change the seats by a pick from the product type's curve; at least one
+    seat stays. The amount is the new seats at the run date's tier price.
+    """
     inputs = Inputs(spark, data_dir)
     return priced_orders(renewals.purchases(inputs.orders, inputs.day_curves, settings), inputs, settings)
 
 
 def addon_candidates(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """List the running positions that are free to buy more seats."""
+    """List the running positions that are free to buy more seats.
+
+    Any order of the subscription that starts on or after ``as_of``, such as a booked renewal, holds
+    all its positions back.
+    """
     return addons.candidates(Inputs(spark, data_dir).orders, as_of)
 
 
 def addon_orders(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Draw and price the run date's add-ons, prorated to the end of the running term."""
+    """Draw and price the run date's add-ons, prorated to the end of the running term.
+
+    The old and the new seats together decide the price tier, but only the new ones are charged.
+    """
     inputs = Inputs(spark, data_dir)
     return priced_orders(addons.purchases(inputs.orders, settings), inputs, settings)
 
 
 def addon_price_quotes(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Quote every add-on size to each position that could buy one."""
+    """Quote every add-on size to each position that could buy one.
+
+    There is a row for each size on the product type's add-on curve, priced as ``addon_orders``
+    would price it. ``pricing_quantity`` is the size of the position afterwards.
+    """
     inputs = Inputs(spark, data_dir)
     return addons.quotes(inputs.orders, inputs, as_of)
 
 
 def recapture_candidates(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """List the lapsed subscriptions with their chance of coming back today."""
+    """List the lapsed subscriptions with their chance of coming back today.
+
+    The chance, in percent, comes from the band of days since the last term ended. Where bands
+    overlap, a subscription has a row for each; outside all bands it has one row without a chance.
+    """
     inputs = Inputs(spark, data_dir)
     return recapture.candidates(inputs.orders, inputs.recap_bands, settings)
 
 
 def recapture_orders(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Draw and price the run date's win-backs."""
+    """Draw and price the run date's win-backs.
+
+    Seats and the delay until the start are picked from their curves. The term lasts a year.
+    """
     inputs = Inputs(spark, data_dir)
     relevant = inputs.orders.where(recapture.is_relevant(inputs.recap_bands, [settings]))
     return priced_orders(recapture.purchases(relevant, inputs.recap_bands, settings), inputs, settings)
 
 
 def new_logo_probability(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Give each launched product's age and its daily chance of a new customer."""
+    """Give each launched product's age and its daily chance of a new customer.
+
+    Age counts the month boundaries since the launch. ``prob`` spreads the launch curve's monthly
+    figure over the days of the month, in percent, and can exceed 100.
+    """
     inputs = Inputs(spark, data_dir)
     return new_logos.daily_chances(inputs.products, inputs.new_logos_curve, as_of)
 
 
 def never_bought_pairs(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """List, for every customer, the launched products that it has never ordered."""
+    """List, for every customer, the launched products that it has never ordered.
+
+    This is the white space for cross-selling. Even a faulty or long expired order counts as a
+    purchase.
+    """
     inputs = Inputs(spark, data_dir)
     return new_logos.white_space(inputs.orders, inputs.customers, new_logos.launched(inputs.products, as_of))
 
 
 def new_customer_pick(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Pick each launched product's next new customer, and say whether its launch curve asks for one."""
+    """Pick each launched product's next new customer, and say whether its launch curve asks for one.
+
+    Everyone who never bought the product is equally likely. ``customer_id`` is null once there is
+    no such customer.
+    """
     inputs = Inputs(spark, data_dir)
     on_sale = new_logos.launched(inputs.products, settings.run_date)
     picked = new_logos.picks(inputs.orders, inputs.customers, on_sale, settings)
@@ -132,11 +198,18 @@ def new_customer_pick(spark: SparkSession, data_dir: str, settings: RunSettings
 
 
 def new_logo_orders(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Draw and price the run date's first sales, one per launched product."""
+    """Draw and price the run date's first sales, one per launched product.
+
+    The buyers are those of ``new_customer_pick``. A product that every customer owns gets an order
+    without an account.
+    """
     inputs = Inputs(spark, data_dir)
     return new_logos.first_sales(inputs.orders, inputs, settings)
 
 
 def planned_new_logo_orders(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Draw and price only the first sales that the launch curves call for and that find a customer."""
+    """Draw and price only the first sales that the launch curves call for and that find a customer.
+
+    This is the branch as a run books it with ``strict_new_logos``.
+    """
     return new_logo_orders(spark, data_dir, replace(settings, strict_new_logos=True))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termbook.functions.dates import month_number, month_number_of
@@ -24,27 +24,30 @@ BAND_WEIGHT_DAYS = 10_000
 _LONGEST_LAPSE_DAYS = 2**31 - 1
 
 
-def _percentages(count: str, curve: WindowSpec) -> dict[str, Column]:
+def _percentages(count: Column, so_far: Column, overall: Column) -> dict[str, Column]:
     """``prob`` and ``running_total``. Both come from whole counts, so the total ends at exactly 100."""
-    overall = F.sum(count).over(curve.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return {"prob": ratio(F.col(count) * 100, overall), "running_total": ratio(F.sum(count).over(curve) * 100, overall)}
+    return {"prob": ratio(count * 100, overall), "running_total": ratio(so_far * 100, overall)}
 
 
 def renewal_curve(orders: DataFrame, as_of: date) -> DataFrame:
     """On which day of the renewal window the expired positions were renewed."""
-    renewal_days = (
+    day = F.col("day_count")
+
+    def renewals_between(first: Column | int, last: Column | int) -> Column:
+        within = F.filter("histogram", lambda entry: entry["days_to_expiry"].between(first, last))
+        return F.aggregate(within, F.lit(0).cast("bigint"), lambda so_far, entry: so_far + entry["count"])
+
+    counts = [renewals_between(*days) for days in [(day, day), (day, RENEWAL_WINDOW_DAYS), (1, RENEWAL_WINDOW_DAYS)]]
+    return (
         outcomes(orders, as_of)
         .where(F.col("days_to_expiry").between(1, RENEWAL_WINDOW_DAYS))
-        .select(F.col("days_to_expiry").alias("day_count"), F.lit(1).alias("renewals"))
-    )
-    every_day = orders.sparkSession.range(1, RENEWAL_WINDOW_DAYS + 1, numPartitions=1)
-    counted = (
-        renewal_days.union(every_day.select(F.col("id").cast("int"), F.lit(0)))
-        .groupBy("day_count")
-        .agg(F.sum("renewals").alias("renewals"))
+        .groupBy("days_to_expiry")
+        .count()
+        .agg(F.collect_list(F.struct("days_to_expiry", "count")).alias("histogram"))
+        .withColumn("day_count", F.explode(F.sequence(F.lit(1), F.lit(RENEWAL_WINDOW_DAYS))))
+        .withColumns({"renewals": counts[0], **_percentages(*counts)})
+        .drop("histogram")
     )
-    # The window spans one row per day of the renewal window.
-    return counted.withColumns(_percentages("renewals", Window.orderBy(F.desc("day_count"))))
 
 
 def quantity_curves(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -60,11 +63,12 @@ def quantity_curves(orders: DataFrame, products: DataFrame) -> DataFrame:
         *SUBSCRIPTION, direction.alias("curve"), F.abs(change).alias("quantity")
     )
     observed = first_sales.unionByName(resizings).where(F.col("quantity") > 0)
+    count, curve = F.col("observations"), Window.partitionBy("curve", "ptype_id")
     return (
         look_up(observed, products.select("product_id", "ptype_id").dropna(), "product_id", "inner")
         .groupBy("curve", "ptype_id", "quantity")
         .agg(F.count("*").alias("observations"))
-        .withColumns(_percentages("observations", Window.partitionBy("curve", "ptype_id").orderBy("quantity")))
+        .withColumns(_percentages(count, F.sum(count).over(curve.orderBy("quantity")), F.sum(count).over(curve)))
     )
 
 

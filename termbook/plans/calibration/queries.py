@@ -13,13 +13,21 @@ from termbook.sources.inputs import Inputs
 
 
 def curve_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the range of draws that each outcome of each curve claims."""
+    """Show the range of draws that each outcome of each curve claims.
+
+    A range runs from just above ``lower_prob`` to ``upper_prob``. Stored totals are shown as they
+    are, so a faulty curve has gaps or overlaps.
+    """
     inputs = Inputs(spark, data_dir)
     return sampling.buckets(inputs.quantity_curves, inputs.day_curves)
 
 
 def weighted_curve_sampling(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Draw a quantity and a start delay for every contract, in a way that can be audited."""
+    """Draw a quantity and a start delay for every contract, in a way that can be audited.
+
+    Both draws stand next to what they picked from the first-sale and start curves. They depend only
+    on the seed and the contract id.
+    """
     inputs = Inputs(spark, data_dir)
     return sampling.sample_per_contract(inputs.orders, inputs, seed)
 
@@ -27,25 +35,39 @@ def weighted_curve_sampling(spark: SparkSession, data_dir: str, seed: int = DEFA
 def fit_renewal_curve(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Refit the timing of renewals within their window, and store the curve."""
+    """Refit the timing of renewals within their window, and store the curve.
+
+    ``fitted_renewal_curve`` has a row for each of the 60 days, with its share of the past renewals.
+    """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     return inputs.warehouse.table("fitted_renewal_curve").replace(fitting.renewal_curve(inputs.orders, as_of))
 
 
 def fit_quantity_curves(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Refit the quantities of first sales, upsells and downsells, and store the curves."""
+    """Refit the quantities of first sales, upsells and downsells, and store the curves.
+
+    ``fitted_quantity_curves`` has a row for each curve, product type and quantity that occurred.
+    """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     curves = fitting.quantity_curves(inputs.orders, inputs.products)
     return inputs.warehouse.table("fitted_quantity_curves").replace(curves)
 
 
 def fit_recapture_bands(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Refit the weight of each win-back band from the observed lapses and returns."""
+    """Refit the weight of each win-back band from the observed lapses and returns.
+
+    The fitted weight is the number of win-backs per 10,000 days that lapsed subscriptions spent in
+    the band.
+    """
     inputs = Inputs(spark, data_dir)
     return fitting.recapture_bands(inputs.orders, inputs.recap_bands, as_of)
 
 
 def fit_new_logos_curve(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Compare the planned launch curve with the first-time buyers that products really won."""
+    """Compare the planned launch curve with the first-time buyers that products really won.
+
+    There is a row per product type and age in months, up to 12. Months without a sale count towards
+    the average.
+    """
     inputs = Inputs(spark, data_dir)
     return fitting.launch_curve(inputs.orders, inputs.products, inputs.new_logos_curve, last_closed_month_end(as_of))

@@ -12,42 +12,75 @@ from termbook.sources.inputs import Inputs
 
 
 def order_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell from the terms around it what kind of order each contract was."""
+    """Tell from the terms around it what kind of order each contract was.
+
+    An order that starts on the day on which an earlier term ends is a renewal, and one that shares
+    an earlier term's end an add-on. Any other later term is a recapture after a gap, or else an
+    overlap. A subscription's first term is a cross-sell if the account started another product
+    before, or else a new logo.
+    """
     return kinds.with_order_kind(Inputs(spark, data_dir).orders).select("contract_id", "order_kind")
 
 
 def bookings_by_order_kind(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report monthly and year-to-date bookings per product and kind of order."""
+    """Report monthly and year-to-date bookings per product and kind of order.
+
+    The kinds are those of ``order_kinds``. Months go by contract date, and a repeated row counts
+    once.
+    """
     return kinds.bookings_by_kind(Inputs(spark, data_dir).orders)
 
 
 def renewal_outcomes(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Say of every expired position whether it lapsed, grew, shrank or stayed flat."""
+    """Say of every expired position whether it lapsed, grew, shrank or stayed flat.
+
+    Its renewals are the orders that start on its end date. ``days_to_expiry`` is the day of the
+    renewal window on which the first was booked, and is 0 or less if that was late.
+    """
     return renewals.outcomes(Inputs(spark, data_dir).orders, as_of)
 
 
 def renewal_rates(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Measure the renewal, upsell and downsell rates that the run's settings should reflect."""
+    """Measure the renewal, upsell and downsell rates that the run's settings should reflect.
+
+    There is a row per product, quarter of expiry and size: up to 10 seats, up to 25, or more.
+    """
     return renewals.rates(Inputs(spark, data_dir).orders, as_of)
 
 
 def renewal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every position back to its original sale, summing what was booked on the way."""
+    """Trace every position back to its original sale, summing what was booked on the way.
+
+    ``renewals`` counts the steps back to a position that continues no other. ``chain_amount``
+    covers the position and all those before it.
+    """
     return chains.trace(Inputs(spark, data_dir).orders)
 
 
 def coverage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each subscription's terms into unbroken spans, and measure the gaps between them."""
+    """Merge each subscription's terms into unbroken spans, and measure the gaps between them.
+
+    A term that starts on the day on which another ends continues its span. Like a term, a span
+    excludes its end.
+    """
     return coverage.spans_with_gaps(Inputs(spark, data_dir).orders)
 
 
 def subscription_survival(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Estimate which share of a product's subscriptions is still running after each length of time."""
+    """Estimate which share of a product's subscriptions is still running after each length of time.
+
+    There is a row for each length, in days, at which a span of coverage lapsed. Spans that still
+    run count as at risk up to their present length.
+    """
     return coverage.survival(Inputs(spark, data_dir).orders, as_of)
 
 
 def renewal_forecast(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Forecast how many open positions, and how much of their value, will renew in time."""
+    """Forecast how many open positions, and how much of their value, will renew in time.
+
+    There is a row per product and month of expiry. The odds are those that the daily runs would
+    apply on the days that are left.
+    """
     inputs = Inputs(spark, data_dir)
     return outlook.renewal_forecast(inputs.orders, inputs.day_curves, settings)
 
@@ -55,5 +88,9 @@ def renewal_forecast(spark: SparkSession, data_dir: str, settings: RunSettings =
 def arr_renewal_projection(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE, months: int = 36
 ) -> DataFrame:
-    """Project each product's recurring revenue from its contracts and its past renewal rate."""
+    """Project each product's recurring revenue from its contracts and its past renewal rate.
+
+    ``contracted_arr`` is certain. ``renewal_arr`` is what the unrenewed positions add after their
+    end, shrinking by the renewal rate every year.
+    """
     return outlook.renewal_projection(Inputs(spark, data_dir).orders, as_of, months)

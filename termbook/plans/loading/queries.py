@@ -16,7 +16,11 @@ from termbook.sources.warehouse import Warehouse
 def csv_folder_upload(
     spark: SparkSession, data_dir: str, csv_dir: str | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load each CSV file into an all-text table, and report which files loaded and with how many rows."""
+    """Load each CSV file into an all-text table, and report which files loaded and with how many rows.
+
+    Tables and columns are named in upper case. A file without a header, with an empty or repeated
+    column name, or with a record wider than its header is skipped, and the reason is logged.
+    """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     return folder.upload_as_text(inputs.warehouse, inputs.lines_to_load(csv_dir))
 
@@ -24,13 +28,21 @@ def csv_folder_upload(
 def typed_reference_load(
     spark: SparkSession, data_dir: str, csv_dir: str | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load each CSV file into a typed table, and report the columns, their types and their nulls."""
+    """Load each CSV file into a typed table, and report the columns, their types and their nulls.
+
+    A column is ``bigint`` or ``double`` if all its values are written that way, and otherwise text.
+    Launch and effective dates are read as month/day/year. Names are in lower case, and malformed
+    files are skipped.
+    """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     return folder.load_typed(inputs.warehouse, inputs.lines_to_load(csv_dir))
 
 
 def loaded_list_stack(spark: SparkSession, table: str, parts: Sequence[str], warehouse_dir: str) -> DataFrame:
-    """Replace an input table by stacking loaded ones, each given as ``<curve or list>=<loaded table>``."""
+    """Replace an input table by stacking loaded ones, each given as ``<curve or list>=<loaded table>``.
+
+    Use it after ``typed_reference_load`` if each curve or name list is kept in a file of its own.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     loaded = {name: warehouse.table(source).read() for name, source in (part.split("=", 1) for part in parts)}
     return warehouse.table(table).replace(stacking.stack(table, loaded))
@@ -39,7 +51,11 @@ def loaded_list_stack(spark: SparkSession, table: str, parts: Sequence[str], war
 def customer_csv_load(
     spark: SparkSession, data_dir: str, csv_dir: str | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replace the customer table from its file, and return every record with its verdict."""
+    """Replace the customer table from its file, and return every record with its verdict.
+
+    Records with sound ids go to ``dim_customers_v2``, repeats included. The others go to
+    ``dim_customers_v2_rejected``, with their text and ``reject_reason``.
+    """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     return declared.load_customers(inputs.warehouse, inputs.lines_to_load(csv_dir))
 
@@ -47,7 +63,11 @@ def customer_csv_load(
 def pricing_csv_load(
     spark: SparkSession, data_dir: str, csv_dir: str | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replace the price table from its file, with real dates and amounts in place of text."""
+    """Replace the price table from its file, with real dates and amounts in place of text.
+
+    If the file gives a tier twice, its last line wins. Lines with a wrong field count or an invalid
+    value go to ``dim_pricing_rejected``.
+    """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     return declared.load_pricing(inputs.warehouse, inputs.lines_to_load(csv_dir))
 

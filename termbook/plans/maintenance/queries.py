@@ -14,21 +14,32 @@ from termbook.sources.warehouse import Warehouse
 def customer_list_merge(
     spark: SparkSession, data_dir: str, csv_dir: str | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Merge the refreshed customer file into the customer table, and say what happened to each customer."""
+    """Merge the refreshed customer file into the customer table, and say what happened to each customer.
+
+    A customer's last sound record replaces its stored row, nulls included. ``merge_action`` is
+    'inserted', 'updated' or 'unchanged', or 'absent' for a customer that the file lacks and the
+    table keeps.
+    """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     inputs.warehouse.customers.create_if_missing(inputs.read_or_empty("dim_customers"))
     return merges.merge_customers(inputs.warehouse.customers, customer_records(inputs.lines_to_load(csv_dir)))
 
 
 def snapshot_file_merge(spark: SparkSession, orders_path: str, label: str, warehouse_dir: str) -> DataFrame:
-    """Add the orders at ``orders_path`` to the stored snapshot, once per ``label``, and list the changed rows."""
+    """Add the orders at ``orders_path`` to the stored snapshot, once per ``label``, and list the changed rows.
+
+    Only the months that these orders count in are written. Start by merging the whole history.
+    """
     table = merges.snapshot_table(Warehouse(spark, warehouse_dir))
     increment = spark.read.schema(schemas.ORDERS).parquet(orders_path)
     return merges.merge_into_snapshot(table, increment, label)
 
 
 def position_file_merge(spark: SparkSession, orders_path: str, label: str, warehouse_dir: str) -> DataFrame:
-    """Add the orders at ``orders_path`` to the stored positions, once per ``label``, and return that table."""
+    """Add the orders at ``orders_path`` to the stored positions, once per ``label``, and return that table.
+
+    The table can stand in for the order history when finding win-backs and new logos.
+    """
     table = merges.position_table(Warehouse(spark, warehouse_dir))
     delivery = spark.read.schema(schemas.ORDERS).parquet(orders_path)
     merges.merge_into_positions(table, delivery, label)
@@ -36,7 +47,11 @@ def position_file_merge(spark: SparkSession, orders_path: str, label: str, wareh
 
 
 def rerun_duplicate_cleanup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store the orders without what reruns and retries doubled, and list what was removed."""
+    """Store the orders without what reruns and retries doubled, and list what was removed.
+
+    Orders that differ at most in their ids are duplicates, and the lowest id stays. Each contract
+    that lost rows is listed with the id that was kept for it.
+    """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     return housekeeping.remove_duplicates(inputs.orders, inputs.warehouse.orders)
 
@@ -44,7 +59,11 @@ def rerun_duplicate_cleanup(spark: SparkSession, data_dir: str, warehouse_dir: s
 def publish_orders_copy(
     spark: SparkSession, data_dir: str, target: str | None = "demo_orders", warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Publish all orders to the table ``target``, and return the copy; no rows if there is no target."""
+    """Publish all orders to the table ``target``, and return the copy; no rows if there is no target.
+
+    The copy is exact, with repeated and faulty rows. Readers see the earlier copy until the new one
+    is complete.
+    """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     copy = housekeeping.publish(inputs.orders, inputs.warehouse.table(target) if target else None)
     return inputs.orders.limit(0) if copy is None else copy

@@ -126,7 +126,7 @@ def _fit_log_odds(training: DataFrame) -> Column:
 
 
 def measure(scored: DataFrame, baseline_rate: float) -> Quality:
-    """Judge scores against outcomes. The area under the curve comes from a histogram of the scores."""
+    """Compare scores with outcomes. The area under the curve comes from a histogram of the scores."""
 
     def loss(score: Column) -> Column:
         return F.sum(-F.log(F.when(F.col("renewed"), score).otherwise(1 - score)))

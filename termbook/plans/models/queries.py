@@ -13,21 +13,33 @@ from termbook.sources.inputs import Inputs
 
 
 def cross_sell_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the products that share customers, and which of two is usually bought first."""
+    """Find the products that share customers, and which of two is usually bought first.
+
+    ``confidence`` is the share of a product's owners who own the other one too. ``lift`` sets it
+    against that share among all accounts.
+    """
     return cross_sell.affinity(Inputs(spark, data_dir).orders)
 
 
 def cross_sell_recommendations(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE, count: int = 3
 ) -> DataFrame:
-    """Recommend each account its next products as of a year ago, and log how many it then bought."""
+    """Recommend each account its next products as of a year ago, and log how many it then bought.
+
+    Each account gets up to ``count`` launched products that it lacked, best first. The log compares
+    the hits with those of offering the best sellers.
+    """
     inputs = Inputs(spark, data_dir)
     picks, _ = cross_sell.backtest(inputs.orders, inputs.products, one_year_before(as_of), count)
     return picks
 
 
 def renewal_propensity_model(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Score last year's expiries with a model of the earlier ones, and log how well it did."""
+    """Score last year's expiries with a model of the earlier ones, and log how well it did.
+
+    ``score`` is a logistic regression's chance of renewal, from what was known 60 days ahead: size,
+    product, customer type and earlier renewals and lapses. ``renewed`` is what happened.
+    """
     inputs = Inputs(spark, data_dir)
     scored, _ = propensity.backtest(inputs.orders, inputs.customers, one_year_before(as_of), as_of)
     return scored
@@ -36,14 +48,21 @@ def renewal_propensity_model(spark: SparkSession, data_dir: str, as_of: date = D
 def account_segments(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE, count: int = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Group the paying accounts of the last closed month by revenue, products and tenure."""
+    """Group the paying accounts of the last closed month by revenue, products and tenure.
+
+    The segments come from k-means, and are numbered from 1 by rising revenue.
+    """
     return segments.segment_accounts(Inputs(spark, data_dir).orders, last_closed_month_end(as_of), count, seed)
 
 
 def arr_forecast_backtest(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE, months: int = 6
 ) -> DataFrame:
-    """Forecast the latest closed months from what was known before them, and log the error."""
+    """Forecast the latest closed months from what was known before them, and log the error.
+
+    Each product and month has the forecast, the actual value, and as a baseline the last value
+    known before.
+    """
     origin = month_end_before(last_closed_month_end(as_of), months)
     result, _ = forecast.backtest(Inputs(spark, data_dir).orders, origin, months)
     return result

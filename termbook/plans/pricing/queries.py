@@ -13,24 +13,40 @@ from termbook.sources.inputs import Inputs
 
 
 def order_list_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each contract's price list and tier, or the reason why it has no price."""
+    """Find each contract's price list and tier, or the reason why it has no price.
+
+    The list is the one in force on the contract date. ``list_amount`` is for one year, whatever the
+    term.
+    """
     inputs = Inputs(spark, data_dir)
     return list_prices.explained(inputs.orders, inputs.pricing)
 
 
 def price_realization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare booked amounts with list prices, to bring out discounts and mistyped amounts."""
+    """Compare booked amounts with list prices, to bring out discounts and mistyped amounts.
+
+    There is a row per product and quarter. Only one-year contracts with an amount and a positive
+    list amount are compared; a ``realization`` of 1 means that they were booked at list price.
+    """
     inputs = Inputs(spark, data_dir)
     return list_prices.realization(inputs.orders, inputs.pricing)
 
 
 def price_change_impact(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Show what next January's price lists would do to the value of today's seats."""
+    """Show what next January's price lists would do to the value of today's seats.
+
+    Each subscription's running seats are priced together, and summed per product. Those that lack
+    one of the two prices are only counted, as ``unpriced``.
+    """
     inputs = Inputs(spark, data_dir)
     return list_prices.change_impact(inputs.orders, inputs.pricing, as_of, date(as_of.year + 1, 1, 1))
 
 
 def order_amount_backfill(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Fill the missing amounts of the stored orders from the price lists, and list those contracts."""
+    """Fill the missing amounts of the stored orders from the price lists, and list those contracts.
+
+    Known amounts and the number of rows don't change. ``filled_amount`` stays null without a price
+    or a valid term.
+    """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     return backfill_amounts(inputs.orders, inputs.pricing, inputs.warehouse.orders)

@@ -12,35 +12,60 @@ from termbook.sources.inputs import Inputs
 
 
 def order_validation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Split the orders into a clean and a faulty table, and list the faulty ones with their reasons."""
+    """Split the orders into a clean and a faulty table, and list the faulty ones with their reasons.
+
+    An order needs a known account and product, an amount, at least one seat and a valid term, and
+    must not precede its product's launch. Each contract is stored once, in ``orders_clean`` or
+    ``orders_faulty``.
+    """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     faulty = order_checks.quarantine_faulty(inputs.warehouse, inputs.orders, inputs.customers, inputs.products)
     return faulty.select("contract_id", "reasons", "copies")
 
 
 def order_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find missed run dates, repeated inserts, late and unpriced orders, and unconfirmed batches."""
+    """Find missed run dates, repeated inserts, late and unpriced orders, and unconfirmed batches.
+
+    Every day of the history has a row. An order is late if it was appended after one of a later
+    date, and a batch is unconfirmed if it lies beyond the run marker.
+    """
     inputs = Inputs(spark, data_dir)
     return order_checks.audit_batches(inputs.orders, inputs.run_marker)
 
 
 def reference_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the ids that are null or point to nothing, for each column that links two tables."""
+    """Count the ids that are null or point to nothing, for each column that links two tables.
+
+    ``orphan_rows`` counts the rows whose id the target table lacks, and ``orphan_ids`` the
+    different ids among them.
+    """
     return list_checks.check_pointers(Inputs(spark, data_dir))
 
 
 def curve_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the probability curves before a run draws from them."""
+    """Check the probability curves before a run draws from them.
+
+    A curve is ``valid`` if its percentages are all there, none is negative, they total 100, no
+    outcome is skipped, and the stored running totals agree with them.
+    """
     inputs = Inputs(spark, data_dir)
     return list_checks.check_curves(inputs.quantity_curves, inputs.day_curves)
 
 
 def price_tier_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each price list's tiers, and count the contracts that depend on it."""
+    """Check each price list's tiers, and count the contracts that depend on it.
+
+    A list is ``valid`` if every tier has a price and each quantity from 1 to 9999 lies in exactly
+    one tier.
+    """
     inputs = Inputs(spark, data_dir)
     return list_checks.check_price_lists(inputs.pricing, inputs.orders)
 
 
 def run_readiness_check(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Find the products whose next orders would lack a quantity or a price, before a run books them."""
+    """Find the products whose next orders would lack a quantity or a price, before a run books them.
+
+    A product is ``ready`` if it has a price list in force and all five quantity curves of its type
+    reach 100.
+    """
     return readiness.check_products(Inputs(spark, data_dir), as_of)

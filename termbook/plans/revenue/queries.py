@@ -17,13 +17,21 @@ from termbook.sources.inputs import Inputs
 def arr_bridge_build(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, partition_by_month: bool = False
 ) -> DataFrame:
-    """Rebuild the snapshot, movement and bridge tables, and return the stored bridge."""
+    """Rebuild the snapshot, movement and bridge tables, and return the stored bridge.
+
+    The bridge has a row for each account and month end at which it has a running order, with
+    opening, closing, change and category. It is the sparse form, in which lapses don't show. Writes
+    ``arr_monthly_snapshot``, ``arr_bop_eop`` and ``arr_bridge``.
+    """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     return bridges.build_tables(inputs.warehouse, inputs.orders, partition_by_month)["arr_bridge"]
 
 
 def month_end_spine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the month ends that span all contract terms."""
+    """List the month ends that span all contract terms.
+
+    The calendar has no gaps, so reports can be joined to it to show empty months.
+    """
     return snapshots.month_ends(Inputs(spark, data_dir).orders)
 
 
@@ -36,109 +44,191 @@ def arr_monthly_snapshot(spark: SparkSession, data_dir: str, through: date | Non
 
 
 def arr_bop_eop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each subscription's movement against the last month in which it ran."""
+    """Give each subscription's movement against the last month in which it ran.
+
+    Months without a running order have no row, so a returning subscription opens with its old
+    value. Values are null where no order has an amount.
+    """
     return snapshots.movements(sparse_steps(Inputs(spark, data_dir).orders))
 
 
 def arr_bop_eop_dense(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each subscription's movement against the previous calendar month."""
+    """Give each subscription's movement against the previous calendar month.
+
+    A lapse gets one more row, which closes at 0, so a subscription's changes add up to 0. Missing
+    amounts count as 0.
+    """
     return snapshots.movements(dense_steps(Inputs(spark, data_dir).orders, SUBSCRIPTION))
 
 
 def arr_bridge_dense(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Categorise each customer's month against the previous calendar month."""
+    """Categorise each customer's month against the previous calendar month.
+
+    Unlike the sparse bridge, this shows lost customers, and each month opens with what the last one
+    closed. Orders without an account count as one customer.
+    """
     return bridges.dense_bridge(Inputs(spark, data_dir).orders)
 
 
 def arr_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Walk the company's revenue from opening to closing in every month."""
+    """Walk the company's revenue from opening to closing in every month.
+
+    The five kinds of change follow the categories of the dense bridge, with losses negative.
+    Changes between two amounts that aren't positive, such as credits, are ``other_arr``.
+    """
     return bridges.waterfall(Inputs(spark, data_dir).orders)
 
 
 def arr_bridge_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in which customer types and regions revenue is won and lost."""
+    """Show in which customer types and regions revenue is won and lost.
+
+    Rows count the accounts, and sum their change, per month, segment and category of the dense
+    bridge. Customers without a known type or region form segments of their own.
+    """
     inputs = Inputs(spark, data_dir)
     return bridges.bridge_by_segment(inputs.orders, inputs.customers, inputs.countries)
 
 
 def arr_movement_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each product's monthly change by new logos, cross-sell, win-backs, resizing and lapses."""
+    """Explain each product's monthly change by new logos, cross-sell, win-backs, resizing and lapses.
+
+    Rows count the subscriptions, and sum their change, per month, product and ``movement``. Only
+    revenue above 0 makes a subscription live.
+    """
     return bridges.movements_by_product(Inputs(spark, data_dir).orders)
 
 
 def arr_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile each month's opening in the sparse bridge with the closing before it."""
+    """Reconcile each month's opening in the sparse bridge with the closing before it.
+
+    The two differ by ``dropped_value``, from subscriptions that lapsed, and ``stale_value``, from
+    those that came back with their old value.
+    """
     return bridges.continuity(Inputs(spark, data_dir).orders)
 
 
 def bridge_category_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the customers that the sparse and the dense bridge put into different categories."""
+    """Count the customers that the sparse and the dense bridge put into different categories.
+
+    There is a row per month and pair of categories. It shows how much churn the sparse form hides.
+    """
     return bridges.category_comparison(Inputs(spark, data_dir).orders)
 
 
 def deferred_revenue_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread the contract amounts over their days, to give billed, earned and deferred revenue per month."""
+    """Spread the contract amounts over their days, to give billed, earned and deferred revenue per month.
+
+    There is a row per product and month in which a priced term runs. ``deferred`` is the balance at
+    the month's end.
+    """
     return rollups.deferral_schedule(Inputs(spark, data_dir).orders)
 
 
 def annualized_arr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set booked amounts against their yearly rate, which differs for short and long terms."""
+    """Set booked amounts against their yearly rate, which differs for short and long terms.
+
+    There is a row per product and month end. Both figures are yearly, not twelfths, and orders
+    without an amount are left out.
+    """
     return rollups.annualized(Inputs(spark, data_dir).orders)
 
 
 def arr_restatement(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Show how backdated orders have moved the revenue of closed months."""
+    """Show how backdated orders have moved the revenue of closed months.
+
+    Per product and month end, ``reported_arr`` uses the orders booked by then and ``restated_arr``
+    all of them.
+    """
     return rollups.restatement(Inputs(spark, data_dir).orders, last_closed_month_end(as_of))
 
 
 def daily_active_seats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the seats and accounts in force per product and day."""
+    """Count the seats and accounts in force per product and day.
+
+    A product has a row for every day from its first start to its last day in force, with zeros in
+    gaps. An account with overlapping terms counts once.
+    """
     return rollups.daily_seats(Inputs(spark, data_dir).orders)
 
 
 def arr_by_product_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll revenue, seats and accounts up by product family and type."""
+    """Roll revenue, seats and accounts up by product family and type.
+
+    ``product_level`` tells a rolled-up id from an unknown one, as both are null. An account counts
+    once in each group, however many products it holds there.
+    """
     inputs = Inputs(spark, data_dir)
     return rollups.by_product_hierarchy(inputs.orders, inputs.products, inputs.names)
 
 
 def arr_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll revenue and accounts up from countries to the whole company."""
+    """Roll revenue and accounts up from countries to the whole company.
+
+    ``geo_level`` tells a rolled-up id from an unknown one, as both are null. Orders of unknown
+    customers stay in, so every level has the same total.
+    """
     inputs = Inputs(spark, data_dir)
     return rollups.by_geography(inputs.orders, inputs.customers, inputs.countries, inputs.names)
 
 
 def revenue_retention(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Give twelve-month net, gross and logo retention for every closed month."""
+    """Give twelve-month net, gross and logo retention for every closed month.
+
+    All three look at the accounts that paid a year earlier. Net retention is what they pay now over
+    what they paid then, gross retention ignores their growth, and logo retention is the share still
+    paying.
+    """
     return accounts.retention(Inputs(spark, data_dir).orders, last_closed_month_end(as_of))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Follow each month's new customers: how many still pay, and how much."""
+    """Follow each month's new customers: how many still pay, and how much.
+
+    There is a row for each cohort and closed month since. An account that pauses and returns stays
+    in its first cohort.
+    """
     return accounts.cohorts(Inputs(spark, data_dir).orders, last_closed_month_end(as_of))
 
 
 def top_bridge_movers(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE, count: int = 10) -> DataFrame:
-    """Name the customers with the largest gains and losses of each closed month."""
+    """Name the customers with the largest gains and losses of each closed month.
+
+    Each month has up to ``count`` rows per ``direction``. Of two equal changes, the lower account
+    id ranks first.
+    """
     inputs = Inputs(spark, data_dir)
     return accounts.top_movers(inputs.orders, inputs.customers, last_closed_month_end(as_of), count)
 
 
 def arr_concentration(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Rank the paying customers of the last closed month, to show how much rests on a few."""
+    """Rank the paying customers of the last closed month, to show how much rests on a few.
+
+    Every account with positive revenue has a row, with its own share and that of all accounts down
+    to it.
+    """
     return accounts.concentration(Inputs(spark, data_dir).orders, last_closed_month_end(as_of))
 
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct accounts served at each month end and over the trailing year."""
+    """Estimate the distinct accounts served at each month end and over the trailing year.
+
+    There is a row per product and month end, and one with a null product for all together. The
+    standard error is below 1%.
+    """
     return estimates.active_accounts(Inputs(spark, data_dir).orders)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate typical and large order values per product and year."""
+    """Estimate typical and large order values per product and year.
+
+    The row count is exact. Each quantile's rank is off by at most a thousandth of the rows.
+    """
     return estimates.order_value_quantiles(Inputs(spark, data_dir).orders)
 
 
 def approx_account_arr_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of revenue per paying customer at each month end."""
+    """Estimate the spread of revenue per paying customer at each month end.
+
+    The number of accounts is exact. Each quantile's rank is off by at most a thousandth of them.
+    """
     return estimates.account_revenue_quantiles(Inputs(spark, data_dir).orders)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from termbook.cluster import files
 from termbook.cluster.scratch import scratch_path
 from termbook.sources.csv_folder import read_csv_folder
-from termbook.sources.schemas import INPUT_TABLES, column_types
+from termbook.sources.schemas import INPUT_TABLES, column_types, empty_frame
 from termbook.sources.tables import Table
 from termbook.sources.warehouse import Warehouse
 
@@ -68,7 +68,7 @@ class Inputs:
         """Like ``read``, for a table that the first run of a job may start from nothing."""
         if self._stored(table) or files.exists(self.spark, self.path(table)):
             return self.read(table)
-        return self.spark.read.schema(INPUT_TABLES[table]).parquet()
+        return empty_frame(self.spark, INPUT_TABLES[table])
 
     def lines_to_load(self, csv_dir: str | None = None) -> DataFrame:
         """The lines of the CSV files in ``csv_dir``, or without one those of the ``csv_lines`` table."""

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ORDERS = (
     "account_id bigint, contract_id bigint, contract_date date, contract_amount decimal(18,2), "
@@ -38,6 +40,11 @@ def column_types(schema: str) -> dict[str, str]:
     return dict(column.split() for column in schema.split(", "))
 
 
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows as a DataFrame. Going through Arrow spares the executors a Python worker."""
     columns = {name: [row[place] for row in rows] for place, name in enumerate(column_types(schema))}

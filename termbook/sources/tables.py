@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from termbook.cluster import files
 from termbook.cluster.sizes import broadcast_if_small
 from termbook.operators.joins import join_null_safe, matching
+from termbook.sources.schemas import empty_frame
 
 REPLACE = "replace"
 APPEND = "append"
@@ -120,10 +121,12 @@ class Table:
         return live[::-1]
 
     def _scan(self, writes: Sequence[Write]) -> DataFrame:
-        if not writes and self.schema is None:
+        if writes:
+            paths = [write.path for write in writes]
+            return self.spark.read.load(paths, self.file_format, self.schema, **self.file_options)
+        if self.schema is None:
             raise FileNotFoundError(f"nothing is stored at {self.path}")
-        paths = [write.path for write in writes]
-        return self.spark.read.load(paths, self.file_format, self.schema, **self.file_options)
+        return empty_frame(self.spark, self.schema)
 
     def _store(self, rows: DataFrame, kind: str, label: str = "", partition_by: str | None = None) -> DataFrame:
         number = max((write.number for write in self._writes()), default=0) + 1

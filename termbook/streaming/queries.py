@@ -30,7 +30,11 @@ def _refreshed(stream: DataFrame, inputs: Inputs, name: str, key: list[str]) ->
 def stream_order_ingest(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store each arriving contract once, in the orders table or in quarantine."""
+    """Store each arriving contract once, in the orders table or in quarantine.
+
+    An order without an account, a known product or a valid term goes to ``orders_rejected``. Both
+    tables are returned together, told apart by ``reject_reason``.
+    """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     ingest.start_ingest(_arrivals(inputs, files_per_batch), inputs.products, inputs.warehouse).awaitTermination()
     return ingest.ingested(inputs.warehouse)
@@ -39,7 +43,10 @@ def stream_order_ingest(
 def stream_daily_bookings(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Keep the bookings of every day and product current, also when orders come late or twice."""
+    """Keep the bookings of every day and product current, also when orders come late or twice.
+
+    ``daily_bookings`` counts each contract once, under its contract date.
+    """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     bookings.start_bookings(_arrivals(inputs, files_per_batch), inputs.warehouse).awaitTermination()
     return bookings.bookings_table(inputs.warehouse).read()
@@ -48,7 +55,10 @@ def stream_daily_bookings(
 def stream_arr_by_product(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Keep every product's month-end revenue current."""
+    """Keep every product's month-end revenue current.
+
+    ``arr_by_product`` equals the monthly snapshot summed over accounts, future months included.
+    """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     stream = aggregates.revenue_by_product(_arrivals(inputs, files_per_batch))
     return _refreshed(stream, inputs, "arr_by_product", ["product_id", "month_end"])
@@ -61,7 +71,11 @@ def stream_closing_bridge(
     files_per_batch: int | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Keep the customer bridge of the month being closed current. Each month has its own table."""
+    """Keep the customer bridge of the month being closed current. Each month has its own table.
+
+    A renewal or credit that arrives late moves its customer to the right category of the dense
+    bridge.
+    """
     closing_day = last_closed_month_end(as_of)
     inputs = Inputs(spark, data_dir, warehouse_dir)
     stream = aggregates.closing_bridge(_arrivals(inputs, files_per_batch), closing_day)
@@ -75,7 +89,11 @@ def stream_subscription_state(
     files_per_batch: int | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Keep each subscription's state on one day current. Each such day has its own table."""
+    """Keep each subscription's state on one day current. Each such day has its own table.
+
+    ``status`` is 'lapsed', 'expiring' within the renewal window, 'covered' beyond it, or 'unknown'
+    without any end date.
+    """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     stream = aggregates.subscription_state(_arrivals(inputs, files_per_batch), as_of)
     return _refreshed(stream, inputs, f"subscription_state_{as_of:%Y_%m_%d}", SUBSCRIPTION)
@@ -84,7 +102,11 @@ def stream_subscription_state(
 def stream_renewal_matches(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Keep each renewal matched to the position before it, with its change in seats."""
+    """Keep each renewal matched to the position before it, with its change in seats.
+
+    ``renewal_matches`` has a row per renewing contract, and is corrected when an order of the
+    earlier position arrives afterwards.
+    """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     renewal_matches.start_matching(_arrivals(inputs, files_per_batch), inputs.warehouse).awaitTermination()
     return renewal_matches.match_table(inputs.warehouse).read()
