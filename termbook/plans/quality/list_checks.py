@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -94,22 +95,22 @@ def check_pointers(inputs: Inputs) -> DataFrame:
     """
     stacked, checked = [], []
     for table, rows, targets in _pointers(inputs):
-        labels = {column: F.lit(f"{table}.{column}") for column in targets}
-        used = F.create_map(*(part for column, label in labels.items() for part in (label, F.col(column))))
-        stacked.append(rows.select(F.explode(used), F.lit(1)))
-        stacked += [allowed.select(labels[column], "*", F.lit(0)) for column, allowed in targets.items()]
-        checked += labels.values()
+        numbers = {column: F.lit(number) for number, column in enumerate(targets, len(checked))}
+        used = chain(*((number, column) for column, number in numbers.items()))
+        stacked.append(rows.select(F.stack(F.lit(len(numbers)), *used), F.lit(1)))
+        stacked += [allowed.select(numbers[column], "*", F.lit(0)) for column, allowed in targets.items()]
+        checked += [f"{table}.{column}" for column in targets]
     # A column is reported even if its table and its target are both empty.
-    stacked.append(inputs.spark.range(0, 1, numPartitions=1).select(F.explode(F.array(checked)), F.lit(None), F.lit(0)))
+    stacked.append(inputs.spark.range(0, len(checked), numPartitions=1).select("id", F.lit(None), F.lit(0)))
 
     uses, is_null = F.col("uses"), F.col("id").isNull()
     is_orphan = ~is_null & ~F.col("is_allowed")
     return (
         reduce(DataFrame.union, stacked)
-        .toDF("source_column", "id", "uses")
-        .groupBy("source_column", "id")
+        .toDF("number", "id", "uses")
+        .groupBy("number", "id")
         .agg(F.bool_or(uses == 0).alias("is_allowed"), F.sum(uses).alias("uses"))
-        .groupBy("source_column")
+        .groupBy(F.get(F.lit(checked), F.col("number").cast("int")).alias("source_column"))
         .agg(
             F.sum(uses).alias("total_rows"),
             sum_or_zero(F.when(is_null, uses)).alias("null_rows"),

@@ -26,13 +26,18 @@ def _is_known(amount: str) -> Column:
     return F.isnotnull(amount).cast("int")
 
 
+def order_measures() -> dict[str, Column]:
+    """What an order adds while it counts. ``priced_rows`` tells a sum of 0 from one without any amount."""
+    return {"amount": F.col("contract_amount"), "order_rows": F.lit(1), "priced_rows": _is_known("contract_amount")}
+
+
 def dense_steps(orders: DataFrame, keys: Sequence[str], through: date | None = None) -> DataFrame:
     """Each key's months, cut wherever one of its terms begins or ends, opening with the month before.
 
     A step has ``order_rows`` counting orders, ``priced_rows`` of them with an amount; the others add
     nothing. A step without orders follows a lapse, and is cut to the one month that shows it.
     """
-    measures = {"amount": F.col("contract_amount"), "order_rows": F.lit(1), "priced_rows": _is_known("contract_amount")}
+    measures = order_measures()
     return steps(month_intervals(orders, through), keys, measures).select(
         *keys,
         "since",

@@ -12,25 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termbook.functions.bridge import bridge_category
-from termbook.functions.dates import month_end, month_end_before
+from termbook.functions.dates import month_end_before
 from termbook.functions.money import monthly, sum_or_zero
 from termbook.functions.terms import SUBSCRIPTION, has_account, runs_on
-from termbook.operators.intervals import each_period
-from termbook.operators.orders import month_intervals
 from termbook.settings import RENEWAL_WINDOW_DAYS
 
 
-def revenue_by_product(orders: DataFrame) -> DataFrame:
-    """Each product's recurring revenue at every month end, past and future."""
-    return (
-        month_intervals(orders)
-        .withColumn("month", each_period())
-        .groupBy("product_id", "month")
-        .agg(F.count("*").alias("order_rows"), monthly(F.sum("contract_amount")).alias("monthly_arr"))
-        .select("product_id", month_end("month").alias("month_end"), "order_rows", "monthly_arr")
-    )
-
-
 def closing_bridge(orders: DataFrame, closing_day: date) -> DataFrame:
     """Each account's move from the previous month end to ``closing_day``."""
     at_opening, at_closing = runs_on(month_end_before(closing_day, 1)), runs_on(closing_day)

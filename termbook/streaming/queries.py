@@ -14,7 +14,7 @@ from termbook.functions.dates import last_closed_month_end
 from termbook.functions.terms import SUBSCRIPTION
 from termbook.settings import DEFAULT_RUN_DATE
 from termbook.sources.inputs import Inputs
-from termbook.streaming import aggregates, bookings, ingest, renewal_matches, runtime
+from termbook.streaming import aggregates, bookings, ingest, product_revenue, renewal_matches, runtime
 
 
 def _arrivals(inputs: Inputs, files_per_batch: int | None) -> DataFrame:
@@ -60,8 +60,8 @@ def stream_arr_by_product(
     ``arr_by_product`` equals the monthly snapshot summed over accounts, future months included.
     """
     inputs = Inputs(spark, data_dir, warehouse_dir)
-    stream = aggregates.revenue_by_product(_arrivals(inputs, files_per_batch))
-    return _refreshed(stream, inputs, "arr_by_product", ["product_id", "month_end"])
+    product_revenue.start_revenue(_arrivals(inputs, files_per_batch), inputs.warehouse).awaitTermination()
+    return product_revenue.revenue_table(inputs.warehouse).read()
 
 
 def stream_closing_bridge(

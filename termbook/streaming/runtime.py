@@ -70,9 +70,13 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
 
 
 def start(
-    stream: DataFrame, table: Table, write: Callable[[DataFrame, str], object], every: str | None = None
+    stream: DataFrame,
+    table: Table,
+    write: Callable[[DataFrame, str], object],
+    every: str | None = None,
+    output_mode: str = "update",
 ) -> StreamingQuery:
-    """Hand the new or changed rows of each micro-batch to ``write``, with a label for the batch.
+    """Hand the output of each micro-batch to ``write``, with a label for the batch.
 
     The checkpoint lies in the folder of ``table``, so that the two are kept or lost together. After
     a stop Spark repeats the last batch under the same label, and labelled writes skip it.
@@ -82,7 +86,7 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
-        stream.writeStream.outputMode("update")
+        stream.writeStream.outputMode(output_mode)
         .foreachBatch(lambda rows, batch_id: write(rows, f"stream_{batch_id}"))
         .option("checkpointLocation", f"{table.path}/_checkpoint")
         .trigger(**trigger)

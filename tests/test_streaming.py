@@ -7,7 +7,7 @@ import pytest
 
 from termbook.catalog import QUERIES, plain_sql
 from termbook.sources import schemas
-from termbook.streaming import aggregates, runtime
+from termbook.streaming import product_revenue, runtime
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql
 from tests.support.data import arrow_table
@@ -57,10 +57,10 @@ def test_a_stopped_stream_resumes_without_losing_or_doubling(spark, awkward, lan
 
 
 def test_a_running_stream_picks_up_new_files(spark, awkward, landing, warehouse):
-    stream = aggregates.revenue_by_product(runtime.arriving_orders(spark, str(landing / "contract_orders.parquet")))
-    table = warehouse.keyed_table("revenue", stream.schema, ["product_id", "month_end"])
+    orders = runtime.arriving_orders(spark, str(landing / "contract_orders.parquet"))
+    table = product_revenue.revenue_table(warehouse)
     deliver(landing, [0, 1])
-    query = runtime.keep_upserted(stream, table, every="1 second")
+    query = product_revenue.start_revenue(orders, warehouse, every="1 second")
     try:
         query.processAllAvailable()
         deliver(landing, [2, 3])
