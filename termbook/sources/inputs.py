@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from termbook.sources.schemas import INPUT_TABLES, column_types, empty_frame
 from termbook.sources.tables import Table
 from termbook.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def _input_table(name: str) -> cached_property[DataFrame]:
     return cached_property(lambda inputs: inputs.read(name))
@@ -26,8 +29,8 @@ class Inputs:
     this is how reports see booked orders, and runs see reloaded prices. ``data_dir`` may be a
     warehouse itself, so one folder can serve as both.
 
-    A table is opened when it is first used, so a job needs only the tables that it reads. Assign a
-    DataFrame to an attribute to take that table from somewhere else.
+    A table is opened when it is first used, so a job needs only the tables that it reads.
+    DataFrames in ``sources``, by table name, take the place of Parquet files.
     """
 
     orders = _input_table("contract_orders")
@@ -43,15 +46,22 @@ class Inputs:
     run_marker = _input_table("run_marker")
     csv_lines = _input_table("csv_lines")
 
-    def __init__(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, **sources: DataFrame
+    ) -> None:
+        if unknown := sources.keys() - INPUT_TABLES.keys():
+            raise ValueError(f"no such input tables: {sorted(unknown)}")
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.warehouse_dir = warehouse_dir
+        self.sources = sources
 
     @cached_property
     def warehouse(self) -> Warehouse:
         """Where jobs write. Without ``warehouse_dir``, a new folder in shared scratch space."""
-        self.warehouse_dir = self.warehouse_dir or scratch_path(self.spark, "warehouse")
+        if not self.warehouse_dir:
+            self.warehouse_dir = scratch_path(self.spark, "warehouse")
+            logger.info("no warehouse was named, so tables are written below %s", self.warehouse_dir)
         return Warehouse(self.spark, self.warehouse_dir)
 
     def path(self, table: str) -> str:
@@ -59,14 +69,15 @@ class Inputs:
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now, in its declared schema."""
-        schema = INPUT_TABLES[table]
-        if stored := self._stored(table):
-            return stored.read().select([F.col(name).cast(kind) for name, kind in column_types(schema).items()])
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        schema, stored = INPUT_TABLES[table], self._stored(table)
+        rows = stored.read() if stored else self.sources.get(table)
+        if rows is None:
+            return self.spark.read.schema(schema).parquet(self.path(table))
+        return rows.select([F.col(name).cast(kind) for name, kind in column_types(schema).items()])
 
     def read_or_empty(self, table: str) -> DataFrame:
         """Like ``read``, for a table that the first run of a job may start from nothing."""
-        if self._stored(table) or files.exists(self.spark, self.path(table)):
+        if table in self.sources or self._stored(table) or files.exists(self.spark, self.path(table)):
             return self.read(table)
         return empty_frame(self.spark, INPUT_TABLES[table])
 

@@ -25,10 +25,13 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default Spark skips a file that is a week older than the newest one it has seen.
+MAX_FILE_AGE = "36500d"
+
 
 def arriving_orders(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files at ``path``, a folder or a single file, as a stream of orders."""
-    reader = spark.readStream.schema(schemas.ORDERS)
+    reader = spark.readStream.schema(schemas.ORDERS).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark insists that a plain path is a folder, but lets a pattern match a file as well.

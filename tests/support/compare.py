@@ -50,11 +50,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = _sorted(result.toArrow()), _sorted(duck(data_dir).sql(sql).to_arrow_table())
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows, data_dir
     for name in actual.column_names:
         if not actual[name].equals(expected[name]):
             for index, values in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-                assert _agree(*values), (name, actual.slice(index, 1).to_pylist(), expected.slice(index, 1).to_pylist())
+                assert _agree(*values), (data_dir, name, values, expected.slice(index, 1).to_pylist())
 
 
 def assert_plausible(count: float, chances: Iterable[float]) -> None:

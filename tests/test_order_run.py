@@ -57,6 +57,15 @@ def test_the_first_run_starts_without_an_orders_table(spark, awkward, tmp_path):
     assert_numbered_after(batch, [])
 
 
+def test_a_run_can_take_its_history_from_any_data_frame(spark, awkward):
+    history = order_frame(spark, [order("2025-01-01", "2026-01-01", contract=77)])
+    inputs = Inputs(spark, awkward, contract_orders=history)
+    run.run_day(inputs, SETTINGS)
+    assert_numbered_after(rows_of(inputs.warehouse.orders.read_batches([RUN_DATE])), rows_of(history))
+    with pytest.raises(ValueError, match="orders"):
+        Inputs(spark, awkward, orders=history)
+
+
 @pytest.fixture(scope="module")
 def caught_up(spark, awkward, tmp_path_factory):
     """The new orders, and the whole table, of a catch-up that nothing interrupts."""

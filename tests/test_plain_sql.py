@@ -1,15 +1,20 @@
 """Every query that has a SQL file returns what that SQL returns in DuckDB."""
 
+from functools import partial
+
 import pytest
 
 from termbook.catalog import QUERIES, plain_sql
+from termbook.cluster.parallel import side_by_side
 from tests.support.compare import assert_matches_sql
 
 WITH_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
 
 
-@pytest.mark.parametrize("data_dir", ["sample", "awkward", "empty"], indirect=True)
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, name, data_dir):
-    query = QUERIES[name]
+def check(spark, query, data_dir):
     assert_matches_sql(query(spark, data_dir), plain_sql(query), data_dir)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_sql_on_sample_awkward_and_empty_tables(spark, sample, awkward, empty, name):
+    side_by_side(spark, *(partial(check, spark, QUERIES[name], folder) for folder in (sample, awkward, empty)))

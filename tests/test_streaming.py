@@ -1,5 +1,7 @@
 """The streams end in the same tables however the orders arrive, and wherever they are stopped."""
 
+import os
+from datetime import datetime
 from random import Random
 
 import pyarrow.parquet as pq
@@ -56,6 +58,16 @@ def test_a_stopped_stream_resumes_without_losing_or_doubling(spark, awkward, lan
     assert_matches_sql(take_arrivals(), plain_sql(QUERIES[name]), awkward)
 
 
+def test_a_file_that_was_written_long_ago_is_not_too_late(spark, awkward, landing, warehouse):
+    query = QUERIES["stream_closing_bridge"]
+    deliver(landing, [0, 1, 2])
+    query(spark, str(landing), warehouse_dir=warehouse.root)
+    deliver(landing, [3])
+    years_ago = datetime(2001, 1, 1).timestamp()
+    os.utime(landing / "contract_orders.parquet" / "3.parquet", (years_ago, years_ago))
+    assert_matches_sql(query(spark, str(landing), warehouse_dir=warehouse.root), plain_sql(query), awkward)
+
+
 def test_a_running_stream_picks_up_new_files(spark, awkward, landing, warehouse):
     orders = runtime.arriving_orders(spark, str(landing / "contract_orders.parquet"))
     table = product_revenue.revenue_table(warehouse)
