@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -32,3 +34,15 @@ def make_transient_folder(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+
+@contextmanager
+def folder_for_block(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Make a new folder that goes away as soon as the block ends. An existing one is refused."""
+    make_transient_folder(spark, folder)
+    try:
+        yield
+    finally:
+        file_system, location = _open(spark, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,10 +16,10 @@ MAX_CONCURRENT_ACTIONS = 8
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run the actions at once, in the caller's job group, so that small ones don't idle the cluster.
+    """Run the actions at once, in the caller's job group and context, so that small ones don't idle the cluster.
 
     Returns their results in order. If one fails, the others still finish before the error is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in pending]

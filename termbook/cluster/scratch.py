@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from termbook.cluster import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -27,13 +32,28 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/termbook-{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep what the block materializes only until the block ends, so that a loop doesn't pile it up."""
+    folder = scratch_path(spark, "scope")
+    with files.folder_for_block(spark, folder):
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once and read them back from the shared folder, until the application ends.
+    """Compute ``rows`` once and read them back from the shared folder.
 
-    This cuts the lineage, and tells the planner the true size of the result.
+    This cuts the lineage, and tells the planner the true size of the result. The files last until
+    the enclosing ``scratch_scope`` ends, or else the application.
     """
-    spark = rows.sparkSession
-    folder = scratch_path(spark, purpose)
-    files.make_transient_folder(spark, folder)
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    spark, folder = rows.sparkSession, _scope_folder.get()
+    if folder is None:
+        folder = scratch_path(spark, purpose)
+        files.make_transient_folder(spark, folder)
+    path = f"{folder}/{purpose}-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

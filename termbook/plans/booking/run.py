@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termbook.cluster.parallel import side_by_side
+from termbook.cluster.scratch import scratch_scope
 from termbook.operators.price_lists import active_price_dates
 from termbook.plans.booking.batch import last_contract_id, order_batch, with_contract_ids
 from termbook.plans.booking.history import History, scan_history
@@ -105,7 +106,8 @@ def run_day(inputs: Inputs, settings: RunSettings) -> list[WrittenTable]:
     A warehouse without orders starts from a copy of the input orders, or empty if there are none.
     Running a date again replaces its batch.
     """
-    return _book_days(inputs, inputs.read_or_empty("contract_orders"), [settings])
+    with scratch_scope(inputs.spark):
+        return _book_days(inputs, inputs.read_or_empty("contract_orders"), [settings])
 
 
 def catch_up(inputs: Inputs, settings: RunSettings) -> list[WrittenTable]:
@@ -125,6 +127,7 @@ def catch_up(inputs: Inputs, settings: RunSettings) -> list[WrittenTable]:
         ahead = min((settings.run_date - finished).days, DATES_PER_SCAN)
         runs = [replace(settings, run_date=finished + timedelta(days=offset + 1)) for offset in range(ahead)]
         kept = inputs.read_or_empty("contract_orders").where(F.col("contract_date") <= finished)
-        written += _book_days(inputs, kept, runs)
+        with scratch_scope(inputs.spark):
+            written += _book_days(inputs, kept, runs)
         finished = runs[-1].run_date
     return written

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from termbook.cluster.scratch import materialize
+from termbook.cluster.scratch import materialize, scratch_scope
 from termbook.operators.joins import look_up, matching
 from termbook.operators.orders import one_per_contract
 from termbook.sources import schemas
@@ -87,10 +87,15 @@ def start(
     With ``every``, such as '1 minute', the query keeps running. Without, it takes what has arrived
     so far and ends.
     """
+
+    def write_batch(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            write(rows, f"stream_{batch_id}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda rows, batch_id: write(rows, f"stream_{batch_id}"))
+        .foreachBatch(write_batch)
         .option("checkpointLocation", f"{table.path}/_checkpoint")
         .trigger(**trigger)
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from termbook import Inputs
 from termbook.cluster import files, scratch
+from termbook.cluster.parallel import side_by_side
 from termbook.sources.tables import KeyedTable
 from tests.support.compare import rows_of
 from tests.support.data import frame, order, order_frame
@@ -117,6 +118,19 @@ def test_scratch_space_on_a_cluster_must_be_shared():
         scratch.scratch_path(cluster_session({}), "steps")
 
 
-def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
+def test_a_scope_removes_what_was_materialized_in_it_and_nothing_else(spark):
+    before = scratch.materialize(spark.range(3), "test")
+    with scratch.scratch_scope(spark):
+        [within] = side_by_side(spark, lambda: scratch.materialize(spark.range(3), "test"))
+        paths = within.inputFiles()
+    after = scratch.materialize(spark.range(3), "test")
+    assert paths and not any(files.exists(spark, path) for path in paths)
+    assert before.count() == after.count() == 3
+
+
+def test_an_existing_folder_is_never_removed(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.make_transient_folder(spark, str(tmp_path))
+    with pytest.raises(FileExistsError), files.folder_for_block(spark, str(tmp_path)):
+        pass
+    assert tmp_path.exists()
