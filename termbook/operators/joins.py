@@ -59,7 +59,8 @@ def matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataF
     count, *ranges = wanted.agg(F.count("*"), *(F.array(F.min(key), F.max(key)) for key in keys)).first()
     for key, (lowest, highest) in zip(keys, ranges):
         stored = stored.where(F.col(key).isNull() | F.col(key).between(lowest, highest))
-    wanted = F.broadcast(wanted) if count <= MAX_BROADCAST_KEYS else wanted.distinct()
+    # Keys compress so well that Spark, going by file sizes, would broadcast far more of them.
+    wanted = F.broadcast(wanted) if count <= MAX_BROADCAST_KEYS else wanted.distinct().hint("merge")
     return join_null_safe(stored, wanted, keys, "left_semi")
 
 
