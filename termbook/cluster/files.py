@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -27,6 +27,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file. An existing one is refused."""
+    file_system, location = _open(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def make_transient_folder(spark: SparkSession, folder: str) -> None:
     """Make a new folder that goes away when the application ends. An existing one is refused."""
     file_system, location = _open(spark, folder)
