@@ -5,7 +5,10 @@ Everything here is a Spark SQL expression of one row, so there is no shuffle and
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,9 +78,12 @@ def line_fault(line: Column, rules: QualityRules) -> Column:
     def is_dense_in(pattern: str, spacing: int) -> Column:
         return F.regexp_count(line, F.lit(pattern)) >= F.greatest(length / spacing, F.lit(2))
 
+    def has_phrase(lowered: Column) -> Column:
+        return reduce(or_, map(lowered.contains, BOILERPLATE_PHRASES))
+
     is_short = length <= rules.fragment_length
     is_label = is_short & line.rlike(rf"(?i)\A[^\p{{L}}]*+(?:{'|'.join(MENU_LABELS)})[^\p{{L}}]*+\z")
-    is_notice = (length <= rules.notice_length) & line.rlike(rf"(?i)\b(?:{'|'.join(BOILERPLATE_PHRASES)})\b")
+    is_notice = (length <= rules.notice_length) & let(F.lower(line), has_phrase)
     lacks_sentence = ~(~is_short & line.rlike(_SENTENCE_MARK)) & ~line.rlike(_SENTENCE_END)
     return (
         F.when(is_label | is_dense_in(_MENU_SEPARATOR, rules.menu_entry_length), "navigation")
@@ -129,25 +135,35 @@ def _line_measures(lines: Column, rules: QualityRules) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting the windows puts equal ones side by side."""
-    count = F.size(words) - (REPEAT_WINDOW - 1)
-    windows = F.transform(
-        F.sequence(F.lit(0), count - 1),
-        lambda start: F.struct(
-            F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW))).alias("words"),
-            start.alias("start"),
-        ),
-    )
+    """How many words lie in a window that occurs twice.
+
+    Sorting puts equal windows side by side. Numbers sort much faster than strings, so all windows are
+    sorted by hash, and only those that share their hash by their words.
+    """
+    steps = range(REPEAT_WINDOW)
+
+    def hash_and_start(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*(words[start + step] for step in steps)), 32).bitwiseOR(start)
+
+    def words_and_start(hashed: Column) -> Column:
+        start = hashed.bitwiseAND(2**31 - 1).cast("int")
+        window = F.concat_ws(" ", *(words[start + step] for step in steps))
+        return F.struct(window.alias("words"), start.alias("start"))
+
+    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), hash_and_start)
+    suspects = F.transform(_twins(hashes, lambda hashed: F.shiftright(hashed, 32)), words_and_start)
+    starts = _twins(suspects, lambda window: window["words"])["start"]
+    covered = F.flatten(F.transform(starts, lambda start: F.array(*(start + step for step in steps))))
+    return F.when(F.size(words) > REPEAT_WINDOW, _size(F.array_distinct(covered))).otherwise(0)
+
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return window["words"].isin(F.get(ordered, at - 1)["words"], F.get(ordered, at + 1)["words"])
+def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their ``key``, the leading part of their sort order, with another."""
 
-        return F.filter(ordered, has_twin)["start"]
+    def beside_an_equal(ordered: Column) -> Column:
+        return F.filter(ordered, lambda value, at: key(value).isin(*(key(F.get(ordered, at + by)) for by in (-1, 1))))
 
-    starts = let(F.sort_array(windows), repeated_starts)
-    covered = F.flatten(F.transform(starts, lambda start: F.array(*(start + step for step in range(REPEAT_WINDOW)))))
-    return F.when(count > 1, _size(F.array_distinct(covered))).otherwise(0)
+    return let(F.sort_array(values), beside_an_equal)
 
 
 def _size(values: Column) -> Column:
