@@ -80,17 +80,18 @@ def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], Da
         yield partial(outside.run, store)
 
 
-def join_spread(rows: DataFrame, facts: DataFrame, key: str, spread_by: Column | str, how: str = "inner") -> DataFrame:
+def join_spread(
+    rows: DataFrame, facts: DataFrame, key: str, spread_by: str, how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
     """An inner or left join to ``facts``, one per key, in which each busy key is salted by its row count.
 
     At most ``MAX_BUSY_KEYS`` keys are broadcast; any other holds less than that fraction of the rows.
-    ``spread_by`` tells the rows of a key apart. The keys of ``rows`` are read twice.
+    ``spread_by`` tells the rows of a key apart. ``counts`` has the ``count`` of each key, if that is at hand.
     """
+    counts = rows.groupBy(key).count() if counts is None else counts
     most_salts = F.lit(SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     busy = F.broadcast(
-        rows.groupBy(key)
-        .count()
-        .where(F.col("count") > ROWS_PER_SALT)
+        counts.where(F.col("count") > ROWS_PER_SALT)
         .orderBy(F.desc("count"), key)
         .limit(MAX_BUSY_KEYS)
         .select(key, F.least(F.ceil(F.col("count") / ROWS_PER_SALT), most_salts).alias("_salts"))
