@@ -2,17 +2,33 @@
 
 from __future__ import annotations
 
+import os
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termbook.cluster import files
+from termbook.cluster.scratch import scratch_path
+from termbook.llm.dedup.near_duplicates import near_duplicate_classes
+from termbook.llm.dedup.repeated_spans import remove_repeated_spans
 from termbook.llm.filtering.language import LanguageProfiles, identify_language, learn_profiles
 from termbook.llm.filtering.line_quality import clean_lines
 from termbook.llm.mixing import plan_mix, source_targets
 from termbook.llm.scanning.secrets import PATTERNS, scan_secrets
+from termbook.llm.search.neighbours import build_index, search_index
+from termbook.llm.support.executors import arrow_function
+from termbook.llm.tokens.bpe import Tokenizer, decode_ids, encode_texts, frequent_words
+from termbook.llm.tokens.shards import pack_ids
+from termbook.llm.tokens.training_order import write_training_order
+from termbook.llm.tokens.vocabulary import Vocabulary
 
 # Dealt out to the sources in order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
 LANGUAGE_FOLDS = 5
+QUERY_EVERY = 50
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_OF_TEXT = b"<|endoftext|>"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +76,68 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its class of exact and near copies, the size of that, and whether it is the one to keep."""
+    classes = near_duplicate_classes(read_documents(spark, data_dir))
+    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it repeats 50-byte strings of earlier documents, and a digest of the rest."""
+    return remove_repeated_spans(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Per document, its number of tokens, a digest of their ids, and one of the text that they decode to."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    tokenizer = corpus_tokenizer(docs, tokenizer_path)
+    as_bytes = arrow_function(spark, partial(pack_ids, token_bytes=4), "binary")
+    return decode_ids(encode_texts(docs, tokenizer), tokenizer).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(as_bytes("token_ids"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def training_shards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, key: str = "0", tokenizer_path: str | None = None
+) -> DataFrame:
+    """Tokenize the corpus, write it to shards in the order that ``key`` gives, and return the index of its sequences.
+
+    Without ``output_dir`` this is a trial run, whose shards last as long as the application.
+    """
+    if output_dir is None:
+        files.make_transient_folder(spark, output_dir := scratch_path(spark, "shards"))
+    vocabulary = read_vocabulary(tokenizer_path)
+    encoded = encode_texts(read_documents(spark, data_dir), Tokenizer.compile(spark, vocabulary))
+    token_bytes = 2 if len(vocabulary.tokens) <= 1 << 16 else 4
+    return write_training_order(encoded, output_dir, vocabulary.special_tokens[END_OF_TEXT], key, token_bytes)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is a multiple of 50, the five nearest others by cosine."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return search_index(build_index(embeddings), embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def read_vocabulary(tokenizer_path: str | None = None) -> Vocabulary:
+    """By default, the 50k byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return Vocabulary.from_file(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
+def corpus_tokenizer(docs: DataFrame, tokenizer_path: str | None = None) -> Tokenizer:
+    """A tokenizer whose lexicon holds the most frequent words of these documents."""
+    vocabulary = read_vocabulary(tokenizer_path)
+    return Tokenizer.compile(docs.sparkSession, vocabulary, frequent_words(docs, vocabulary))
+
+
 def corpus_profiles(docs: DataFrame) -> LanguageProfiles:
     """The language profiles of the documents that have an id and aren't held out."""
     return learn_profiles(docs.where(_fold() != 0))
