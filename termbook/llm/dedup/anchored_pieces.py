@@ -92,7 +92,8 @@ class Windows:
             whole = mix(whole ^ words[places[is_single] + offset])
         routes[is_single] = whole.view(np.int64)
         counts = np.where(is_single, 1, pieces.count[piece])
-        return Pieces(pieces.row[piece], pieces.start[piece] + step, counts, pieces.anchor[piece] - step, routes), places
+        starts, anchors = pieces.start[piece] + step, pieces.anchor[piece] - step
+        return Pieces(pieces.row[piece], starts, counts, anchors, routes), places
 
     def contents(self, pieces: Pieces, stretch: np.ndarray, places: np.ndarray) -> pa.Array:
         """The bytes that each piece's windows cover."""

@@ -30,7 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.col("parent").alias("root"),
         )
         jumped = join_spread(hooked, parents.withColumnRenamed("node", "root"), "root", "node", "left")
-        links = store(_contracted(jumped.select("node", F.coalesce("parent", "root").alias("root")).distinct()), "links")
+        shortened = jumped.select("node", F.coalesce("parent", "root").alias("root")).distinct()
+        links = store(_contracted(shortened), "links")
     return links
 
 

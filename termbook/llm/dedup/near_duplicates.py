@@ -48,7 +48,8 @@ class Similarity:
 
     def sketches(self, texts: pa.Array) -> pa.Array:
         """Per text, the ``size`` of its bag and its ``buckets``, one per band."""
-        parts = [[bags.value_lengths(), band_keys(bags, self.bands, self.band_rows)] for bags in self._bag_portions(texts)]
+        banding = self.bands, self.band_rows
+        parts = ([bags.value_lengths(), band_keys(bags, *banding)] for bags in self._bag_portions(texts))
         return pa.concat_arrays([pa.StructArray.from_arrays(part, ["size", "buckets"]) for part in parts])
 
     def similar_pairs(self, batches: Batches) -> Batches:
@@ -136,7 +137,8 @@ def _shared_buckets(sketched: DataFrame) -> DataFrame:
 
 def _hub_links(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
     pairs = members.where(F.col("node") != F.col("hub")).select("node", "hub").distinct()
-    paired = join_spread(pairs.join(bags, "node"), bags.toDF("hub", "hub_bag"), "hub", "node", counts=pairs.groupBy("hub").count())
+    spokes = pairs.groupBy("hub").count()
+    paired = join_spread(pairs.join(bags, "node"), bags.toDF("hub", "hub_bag"), "hub", "node", counts=spokes)
     return map_batches(paired, similarity.similar_pairs, LINKS)
 
 

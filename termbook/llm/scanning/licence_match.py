@@ -16,6 +16,7 @@ _CUE = re.compile(CUE)
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
 _PARAGRAPH_BREAK = re.compile(r"\n[^\w\n]*\n")
 _SENTENCE_BREAK = re.compile(r"(?<=[.!?])\s[^\w.!?]*(?=[^\W\da-z_])")
+_CLAUSE_BREAK = re.compile(r" [-–—] |[;(]|\. |,? see ")
 # Sentences with a cue form one block if at most so many others lie between them.
 _BLOCK_GAP = 1
 _LONGEST_RUN = 4
@@ -28,8 +29,10 @@ def terms(text: str) -> Counter[str]:
 
 
 def passages(text: str) -> Iterator[str]:
-    """The lines and sentences with a cue, short runs of such sentences, and their whole blocks, wherever they stand."""
-    yield from filter(_CUE.search, text.split("\n"))
+    """The lines, clauses and sentences with a cue, short runs of such sentences, and their whole blocks."""
+    for line in filter(_CUE.search, text.split("\n")):
+        yield line
+        yield from filter(_CUE.search, _CLAUSE_BREAK.split(line))
     sentences = [part for paragraph in _PARAGRAPH_BREAK.split(text) for part in _SENTENCE_BREAK.split(paragraph)]
     cued = np.array([place for place, sentence in enumerate(sentences) if _CUE.search(sentence)], int)
     for block in filter(len, np.split(cued, np.flatnonzero(np.diff(cued) > _BLOCK_GAP + 1) + 1)):

@@ -26,7 +26,7 @@ NAMES = {
     "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License"],
     "Unlicense": ["Unlicense"],
 }
-WORDINGS = ("{name}", "Licensed under the {name}", "This work is licensed under the {name}", "Released under the {name}")
+WORDINGS = ("{}", "Licensed under the {}", "This work is licensed under the {}", "Released under the {}")
 
 _GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
 {kind} Public License as published by the Free Software Foundation, either version {version} of the License, or (at your
@@ -67,5 +67,5 @@ NOTICES = {
 TEMPLATES: list[tuple[str, str]] = [
     *NOTICES.items(),
     *((licence, f"SPDX-License-Identifier: {licence}") for licence in NAMES),
-    *((licence, wording.format(name=name)) for licence in NAMES for name in NAMES[licence] for wording in WORDINGS),
+    *((licence, wording.format(name)) for licence in NAMES for name in NAMES[licence] for wording in WORDINGS),
 ]

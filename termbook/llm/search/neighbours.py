@@ -70,7 +70,8 @@ def search_index(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search_shard(shard, block, k, max(beam_width, k + 1))
 
-    hits = nodes.groupBy(*keys).cogroup(visits.groupBy(*keys)).applyInArrow(search, "query_id long, vec_id long, score double")
+    meetings = nodes.groupBy(*keys).cogroup(visits.groupBy(*keys))
+    hits = meetings.applyInArrow(search, "query_id long, vec_id long, score double")
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         hits.repartition("query_id")

@@ -21,7 +21,7 @@ from tests.support.compare import in_order, rows_of
 
 TRICKY_PARTS = [
     "'", "s", "t", "re", "v", "e", "ll", "a", "aa", "é", "中", "😀", "1", "²", "!", "\0", "<|", "<|endoftext|>",
-    " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", " ",
+    " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003",
 ]
 
 
@@ -85,7 +85,8 @@ def test_any_ids_decode_as_in_the_library(spark, library, vocabulary):
     rng = random.Random(5)
     lists = [rng.choices([*range(300), 50256, 60000], k=rng.randrange(9)) for _ in range(500)]
     rows = spark.createDataFrame([(ids,) for ids in [*lists, None, [None, 64, -1]]], "token_ids array<int>")
-    decoded = [row.decoded for row in decode_ids(rows, Tokenizer.compile(spark, vocabulary, pa.array([b"a"]))).collect()]
+    tokenizer = Tokenizer.compile(spark, vocabulary, pa.array([b"a"]))
+    decoded = [row.decoded for row in decode_ids(rows, tokenizer).collect()]
     assert decoded == [*(library.decode(ids, skip_special_tokens=False) for ids in lists), "", "a"]
 
 

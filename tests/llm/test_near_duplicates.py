@@ -79,7 +79,7 @@ def test_a_signature_does_not_depend_on_its_batch():
 
 
 def test_overlaps_count_repeated_shingles():
-    contents = ["a b c d e " * 9, "a b c d e " * 7 + "x", "A  b\nc d e", "averyveryverylongword", "averyveryverylongwore"]
+    contents = ["a b c d e " * 9, "a b c d e " * 7 + "x", "A  b\nc d e", "averyverylongword", "averyverylongwore"]
     expected = np.array([[similarity(bag(one), bag(other)) for other in contents] for one in contents])
     bags = shingle_bags(pa.array(contents), 5)
     assert np.array_equal(similarity_matrix(bags, 4), expected[:4])

@@ -51,7 +51,8 @@ def test_suffixes_are_sorted_with_their_common_prefixes(alphabet):
 
 def test_only_later_documents_lose_a_passage_and_only_from_fifty_bytes_on(spark):
     passage = prose(30, "shared")[:50]
-    rows = removed(texts(spark, [f"1{passage}2{passage}", f"34{passage}5", f"6{passage[:49]}7", passage[:25], passage[25:]]))
+    contents = [f"1{passage}2{passage}", f"34{passage}5", f"6{passage[:49]}7", passage[:25], passage[25:]]
+    rows = removed(texts(spark, contents))
     assert [spans for _, _, spans, _ in rows] == [[], [(2, 52)], [], [], []]
     assert rows[1][3] == b"345"
 
@@ -68,7 +69,7 @@ def test_copies_periodic_texts_and_odd_rows_match_brute_force(spark, length, buc
         prose(70, "no id"),
     ]
     rng.shuffle(contents)
-    rows = [*(document(1000 + place * 7 % len(contents), text) for place, text in enumerate(contents)), *odd_documents()]
+    rows = [document(1000 + place * 7 % len(contents), text) for place, text in enumerate(contents)] + odd_documents()
     docs = with_clashes(documents(spark, rows), "rank", "variant", "content", "kept").repartition(5)
     assert removed(docs, length=length, bucket_pieces=bucket_pieces) == brute_force(rows, length)
 

@@ -14,7 +14,6 @@ from termbook.llm.tokens.feistel import Permutation
 from termbook.llm.tokens.shards import ShardLayout, read_sequences, whole_file
 from termbook.llm.tokens.training_order import write_training_order
 from tests.llm.support import with_clashes
-from tests.support.compare import rows_of
 
 TOKENIZED = "doc_id long, token_ids array<int>"
 SMALL = {"separator": 0, "sequence_length": 16, "sequences_per_shard": 300}
@@ -94,7 +93,7 @@ def test_only_the_key_changes_the_order(spark, rows, written, tmp_path, settings
     docs = spark.createDataFrame(rows[::-1], TOKENIZED).repartition(7)
     for key in ("first", "second"):
         write_training_order(docs, str(tmp_path / key), key=key, **SMALL)
-    assert rows_of(spark.read.parquet(f"{tmp_path}/first/index"), "slot", "doc_ids") == [(row.slot, row.doc_ids) for row in written[1]]
+    assert spark.read.parquet(f"{tmp_path}/first/index").orderBy("slot").collect() == written[1]
     assert shard_bytes(written[0]) == shard_bytes(tmp_path / "first") != shard_bytes(tmp_path / "second")
     assert documents_in(tmp_path / "second") == documents_in(written[0])
 
