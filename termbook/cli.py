@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import asdict, fields
 from datetime import date
 from typing import get_args, get_origin, get_type_hints
 
@@ -30,6 +30,7 @@ def _add_options(command: argparse.ArgumentParser, target: Callable[..., object]
         option = f"--{name.replace('_', '-')}"
         if hints[name] is RunSettings:
             _add_options(command, RunSettings)
+            command.set_defaults(**asdict(parameter.default))
         elif parameter.default is not parameter.empty:
             shown = "optional" if parameter.default is None else "default: %(default)s"
             command.add_argument(option, default=parameter.default, help=shown, **_how_to_parse(hints[name]))

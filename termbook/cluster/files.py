@@ -34,6 +34,27 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _open(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that doesn't exist yet."""
+    (file_system, location), (_, new_location) = _open(spark, path), _open(spark, new_path)
+    file_system.mkdirs(new_location.getParent())
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise OSError(f"{path} could not become {new_path}")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made itself."""
+    file_system, location = _open(spark, folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
 def make_transient_folder(spark: SparkSession, folder: str) -> None:
     """Make a new folder that goes away when the application ends. An existing one is refused."""
     file_system, location = _open(spark, folder)
@@ -50,6 +71,4 @@ def folder_for_block(spark: SparkSession, folder: str) -> Iterator[None]:
     try:
         yield
     finally:
-        file_system, location = _open(spark, folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        remove(spark, folder)

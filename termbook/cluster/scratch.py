@@ -44,7 +44,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(outer)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back from the shared folder.
 
     This cuts the lineage, and tells the planner the true size of the result. The files last until
@@ -55,5 +55,5 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
         folder = scratch_path(spark, purpose)
         files.make_transient_folder(spark, folder)
     path = f"{folder}/{purpose}-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)

@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One run date compiles more classes than the default cache holds, and the next date needs most again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A table has a folder per month. Listing that many takes less time than a job to list them would.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
 }
 
 

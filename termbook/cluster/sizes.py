@@ -1,13 +1,14 @@
-"""Shortcuts for small tables. Each of them checks the size first."""
+"""Broadcasts, each behind a check of the size."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
-ONE_TASK_LIMIT_BYTES = 512 * 1024
-SHORT_LIST_LIMIT_ROWS = 100_000
+
+# This many rows of a few ids and dates make a hash table of some tens of megabytes.
+BROADCAST_LIMIT_ROWS = 500_000
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -16,29 +17,22 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    return source_bytes(rows) <= BROADCAST_LIMIT_BYTES
-
-
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark ``lookup`` for broadcast if the files behind it are small, else leave it to be shuffled.
 
     Spark's own estimate multiplies sizes at every join, and so gives up on lookups that are made
-    from several tiny tables. Only pass frames that grow in proportion to their sources.
+    from several tiny tables. This is for hand-kept lists; what grows with the orders needs ``broadcast_if_few``.
     """
-    return F.broadcast(lookup) if is_small(lookup) else lookup
+    return F.broadcast(lookup) if source_bytes(lookup) <= BROADCAST_LIMIT_BYTES else lookup
 
 
-def unshuffled_if_tiny(rows: DataFrame) -> DataFrame:
-    """Keep a tiny table in one partition, where grouping and sorting it need no further stages."""
-    return rows.coalesce(1) if source_bytes(rows) <= ONE_TASK_LIMIT_BYTES else rows
+def are_few(count: int) -> bool:
+    return count <= BROADCAST_LIMIT_ROWS
 
 
-def short_list(rows: DataFrame, value: Column | str) -> Column:
-    """The values of a hand-kept list as one sorted array that every task can see.
+def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark narrow ``rows`` for broadcast if they are few, and else for a shuffle. Without ``count`` they are counted.
 
-    A list that turns out not to be short fails the query; it is never cut.
+    Keys compress so well that file sizes, by which Spark decides too, would let millions of them through.
     """
-    too_long = F.raise_error(f"expected a list of at most {SHORT_LIST_LIMIT_ROWS} entries")
-    values = F.when(F.count("*") <= SHORT_LIST_LIMIT_ROWS, F.sort_array(F.collect_list(value))).otherwise(too_long)
-    return unshuffled_if_tiny(rows).limit(SHORT_LIST_LIMIT_ROWS + 1).agg(values).scalar()
+    return F.broadcast(rows) if are_few(rows.count() if count is None else count) else rows.hint("merge")

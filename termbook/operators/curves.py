@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from termbook.cluster.sizes import unshuffled_if_tiny
 from termbook.operators.joins import join_ranges, look_up
 
 CURVE_KEY = ["curve", "ptype_id"]
@@ -32,7 +31,7 @@ def _day_outcomes(day_curves: DataFrame) -> DataFrame:
 
 def all_outcomes(quantity_curves: DataFrame, day_curves: DataFrame) -> DataFrame:
     """Both kinds of curves in one layout, in which ``place`` rises in curve order."""
-    return unshuffled_if_tiny(_quantity_outcomes(quantity_curves).unionByName(_day_outcomes(day_curves)))
+    return _quantity_outcomes(quantity_curves).unionByName(_day_outcomes(day_curves))
 
 
 def curve_order() -> WindowSpec:
@@ -48,7 +47,7 @@ def _draw_ranges(outcomes: DataFrame) -> DataFrame:
     # Each range starts at the highest total before it. So the ranges of a hand-kept curve never
     # overlap, even if it skips an outcome or its totals are missing or out of order.
     earlier = curve_order().rowsBetween(Window.unboundedPreceding, -1)
-    return unshuffled_if_tiny(outcomes).select(
+    return outcomes.select(
         *CURVE_KEY,
         "outcome",
         F.coalesce(F.max("running_total").over(earlier), F.lit(0.0)).alias("above"),

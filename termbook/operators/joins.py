@@ -7,10 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termbook.cluster.sizes import broadcast_if_small
+from termbook.cluster.sizes import broadcast_if_few, broadcast_if_small
 
-# Keys are a few ids and dates, so this many make a hash table of some tens of megabytes.
-MAX_BROADCAST_KEYS = 500_000
+LIST_CHUNK_ROWS = 10_000
 
 # A key counts as hot from this share of all rows on. Adaptive execution deals with lesser skew.
 HOT_KEY_SHARE = 0.01
@@ -22,6 +21,18 @@ def look_up(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, ho
     return rows.join(broadcast_if_small(lookup), on, how)
 
 
+def with_list_chunks(rows: DataFrame, entries: DataFrame, value: Column | str, name: str) -> DataFrame:
+    """Pair every row with every entry of a list of any length: once per chunk, whose values are the array ``name``.
+
+    The pairs themselves are neither listed nor shuffled. An empty list gives no rows.
+    """
+    chunks = entries.count() // LIST_CHUNK_ROWS + 1
+    chunk_of_entry = F.pmod(F.hash(value), F.lit(chunks)).alias("_chunk")
+    listed = entries.groupBy(chunk_of_entry).agg(F.sort_array(F.collect_list(value)).alias(name))
+    repeated = rows.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+    return look_up(repeated, listed, "_chunk", "inner").drop("_chunk")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which null keys match each other. The keys are kept once."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -59,9 +70,7 @@ def matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataF
     count, *ranges = wanted.agg(F.count("*"), *(F.array(F.min(key), F.max(key)) for key in keys)).first()
     for key, (lowest, highest) in zip(keys, ranges):
         stored = stored.where(F.col(key).isNull() | F.col(key).between(lowest, highest))
-    # Keys compress so well that Spark, going by file sizes, would broadcast far more of them.
-    wanted = F.broadcast(wanted) if count <= MAX_BROADCAST_KEYS else wanted.distinct().hint("merge")
-    return join_null_safe(stored, wanted, keys, "left_semi")
+    return join_null_safe(stored, broadcast_if_few(wanted.distinct(), count), keys, "left_semi")
 
 
 def join_ranges(

@@ -13,7 +13,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termbook.cluster.sizes import unshuffled_if_tiny
 from termbook.operators.joins import look_up
 
 # Tier bounds are 32-bit integers, so no tier reaches either of these.
@@ -23,14 +22,14 @@ _ABOVE_ALL_TIERS = 2**63 - 1
 
 def active_price_dates(pricing: DataFrame, as_of: date) -> DataFrame:
     """The effective date of each product's list in force. Products without one have no row."""
-    started = unshuffled_if_tiny(pricing).where(F.col("eff_date") <= as_of)
+    started = pricing.where(F.col("eff_date") <= as_of)
     return started.groupBy(F.col("prod_id").alias("product_id")).agg(F.max("eff_date").alias("price_date"))
 
 
 def price_lists(pricing: DataFrame) -> DataFrame:
     """One row per list, with its ``tiers`` and ``valid_until``, which is null for the last list."""
     tiers = F.collect_list(F.struct("min_qty", "max_qty", "unit_price"))
-    lists = unshuffled_if_tiny(pricing).groupBy("prod_id", "eff_date").agg(tiers.alias("tiers"))
+    lists = pricing.groupBy("prod_id", "eff_date").agg(tiers.alias("tiers"))
     return lists.withColumn("valid_until", F.lead("eff_date").over(Window.partitionBy("prod_id").orderBy("eff_date")))
 
 

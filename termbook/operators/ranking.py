@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termbook.cluster.scratch import materialize
-from termbook.cluster.sizes import unshuffled_if_tiny
 
 _SLICES_PER_SHUFFLE_PARTITION = 8
 _DECIMAL_DIGITS = 38
@@ -67,6 +66,6 @@ def number_by_hash(rows: DataFrame, row_hash: Column, name: str) -> DataFrame:
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slice_bits = (partitions * _SLICES_PER_SHUFFLE_PARTITION).bit_length()
-    hashed = unshuffled_if_tiny(rows).withColumn("_hash", row_hash)
+    hashed = rows.withColumn("_hash", row_hash)
     sliced = hashed.withColumn("_slice", F.shiftright("_hash", 64 - slice_bits))
     return _totals_across_slices(sliced, ["_hash", *rows.columns], {name: F.lit(1)}).select(*rows.columns, name)

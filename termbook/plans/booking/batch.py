@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 
 from termbook.cluster.parallel import side_by_side
 from termbook.cluster.scratch import materialize
-from termbook.cluster.sizes import unshuffled_if_tiny
 from termbook.functions.draws import keyed_hash, null_safe_keys
 from termbook.operators.ranking import number_by_hash
 from termbook.plans.booking import addons, new_logos, recapture, renewals
@@ -21,14 +19,12 @@ from termbook.sources.inputs import Inputs
 from termbook.sources.order_book import OrderBook
 from termbook.sources.schemas import ORDER_COLUMNS, ORDER_CONTENT
 
-logger = logging.getLogger(__name__)
-
 FIRST_CONTRACT_ID = 10002
 
 
 def order_batch(history: History, inputs: Inputs, tariff: Tariff, settings: RunSettings) -> DataFrame:
     """The run date's orders from all four branches, without ids. Identical rows appear once."""
-    relevant, on_sale = unshuffled_if_tiny(history.relevant), new_logos.launched(inputs.products, settings.run_date)
+    relevant, on_sale = history.relevant, new_logos.launched(inputs.products, settings.run_date)
 
     def price_purchases() -> DataFrame:
         branches = [
@@ -40,9 +36,9 @@ def order_batch(history: History, inputs: Inputs, tariff: Tariff, settings: RunS
         orders = with_order_columns(reduce(DataFrame.unionByName, branches), tariff, settings)
         return materialize(orders.select("curve", *ORDER_CONTENT), "batch")
 
-    pick_buyers = partial(new_logos.winners, history.orders, relevant, inputs.customers, on_sale, settings)
+    pick_buyers = partial(new_logos.winners, history.orders, relevant, inputs, on_sale, settings)
     priced, buyers = side_by_side(inputs.spark, price_purchases, pick_buyers)
-    return new_logos.with_buyers(unshuffled_if_tiny(priced), buyers, settings).select(ORDER_CONTENT).distinct()
+    return new_logos.with_buyers(priced, buyers, settings).select(ORDER_CONTENT).distinct()
 
 
 def expected_orders(orders: DataFrame, inputs: Inputs, settings: RunSettings) -> DataFrame:
@@ -68,9 +64,10 @@ def expected_orders(orders: DataFrame, inputs: Inputs, settings: RunSettings) ->
     )
 
 
-def last_contract_id(orders: DataFrame) -> int:
-    """The id after which the next batch is numbered."""
-    return orders.agg(F.coalesce(F.max("contract_id"), F.lit(FIRST_CONTRACT_ID - 1))).first()[0]
+def last_contract_id(orders: DataFrame, elsewhere: int | None = None) -> int:
+    """The id after which the next batch is numbered. ``elsewhere`` is the greatest one outside ``orders``."""
+    greatest = F.greatest(F.max("contract_id"), F.lit(elsewhere))
+    return orders.agg(F.coalesce(greatest, F.lit(FIRST_CONTRACT_ID - 1))).first()[0]
 
 
 def with_contract_ids(batch: DataFrame, last_id: int, seed: int) -> DataFrame:
@@ -83,22 +80,42 @@ def with_contract_ids(batch: DataFrame, last_id: int, seed: int) -> DataFrame:
     return numbered.withColumn("contract_id", F.col("place") + last_id).select(ORDER_COLUMNS)
 
 
-def _fingerprint(batch: DataFrame) -> str:
-    """A name for a set of distinct rows that doesn't depend on their order."""
-    halves = [F.hex(F.bit_xor(keyed_hash(half, "fingerprint", *null_safe_keys(ORDER_CONTENT)))) for half in (0, 1)]
-    return batch.agg(F.concat_ws("_", F.lit("batch"), F.count("*"), *halves)).first()[0]
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether both hold the same rows equally often."""
+    signed = one.withColumn("_sign", F.lit(1)).unionByName(other.withColumn("_sign", F.lit(-1)))
+    return signed.groupBy(one.columns).agg(F.sum("_sign").alias("_sign")).where(F.col("_sign") != 0).isEmpty()
+
+
+def store_day(book: OrderBook, batch: DataFrame, last_id: int, settings: RunSettings) -> None:
+    """Make ``batch`` the orders of the run date. If they are just that already, they keep their ids."""
+    stored = book.read_batches([settings.run_date]).select(ORDER_CONTENT)
+    number = partial(with_contract_ids, batch, last_id, settings.seed)
+    numbered, is_new = side_by_side(book.spark, number, stored.isEmpty)
+    if is_new:
+        book.append(numbered)
+    elif not same_rows(stored, batch):
+        book.replace_day(numbered, settings.run_date)
 
 
 def append_batch(book: OrderBook, batch: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Number and store a batch of any size, and return it as stored.
 
-    Identical rows are merged. The batch is recognised by its content, so appending it again adds
-    nothing and returns the rows of the first time.
+    Identical rows are merged. A row that the table holds already keeps its id, so delivering a batch
+    again adds only what has been discarded since. Only the months of the batch are read for this.
     """
-    distinct = materialize(batch.select(ORDER_CONTENT).distinct(), "batch")
-    label = _fingerprint(distinct)
-    if book.has_applied(label):
-        logger.info("%s was appended before", label)
-    else:
-        book.append(with_contract_ids(distinct, last_contract_id(book.read()), seed), label)
-    return book.read_labelled(label)
+    is_delivered = F.col("contract_id").isNull()
+    known = materialize(
+        book.read(book.partitions_of(batch))
+        .unionByName(batch.select(ORDER_CONTENT), allowMissingColumns=True)
+        .groupBy(ORDER_CONTENT)
+        .agg(F.bool_or(is_delivered).alias("is_delivered"), F.min("contract_id").alias("contract_id"))
+        .where("is_delivered")
+        .select(ORDER_COLUMNS),
+        "batch",
+    )
+    absent = known.where(F.col("contract_id").isNull())
+    if absent.isEmpty():
+        return known
+    before = set(book.folders())
+    book.append(with_contract_ids(absent, last_contract_id(book.read_folders(before)), seed))
+    return known.dropna(subset="contract_id").union(book.read_folders(set(book.folders()) - before))

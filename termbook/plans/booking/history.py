@@ -40,7 +40,7 @@ def scan_history(orders: DataFrame, inputs: Inputs, runs: Sequence[RunSettings])
         partial(renewals.is_relevant, runs),
         partial(addons.is_relevant, runs),
         partial(recapture.is_relevant, inputs.recap_bands, runs),
-        partial(new_logos.is_relevant, inputs.customers, runs),
+        partial(new_logos.is_relevant, inputs, runs),
     )
     content = orders.select(ORDER_CONTENT)
     return History(content, materialize(content.where(reduce(or_, tests)), "history"))

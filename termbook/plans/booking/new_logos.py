@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termbook.cluster.scratch import materialize
-from termbook.cluster.sizes import short_list
 from termbook.functions.dates import month_number, month_number_of
 from termbook.functions.draws import in_any_run, run_draw
 from termbook.functions.terms import has_account
-from termbook.operators.joins import look_up
+from termbook.operators.joins import look_up, with_list_chunks
 from termbook.plans.booking.purchases import NEW, Tariff, fresh_purchases, with_order_columns
 from termbook.settings import RunSettings
 from termbook.sources.inputs import Inputs
@@ -58,8 +57,9 @@ def white_space(orders: DataFrame, customers: DataFrame, on_sale: DataFrame) ->
         .groupBy(F.col("account_id").alias("customer_id"))
         .agg(F.collect_set("product_id").alias("owned"))
     )
-    missing = F.array_except(short_list(on_sale, "product_id"), F.coalesce("owned", F.array()))
-    return customers.join(owned, "customer_id", "left").select("customer_id", F.explode(missing).alias("product_id"))
+    offered = with_list_chunks(customers.join(owned, "customer_id", "left"), on_sale, "product_id", "products")
+    missing = F.array_except("products", F.coalesce("owned", F.array()))
+    return offered.select("customer_id", F.explode(missing).alias("product_id"))
 
 
 def _lot(settings: RunSettings, customer: str = "customer_id") -> Column:
@@ -67,13 +67,13 @@ def _lot(settings: RunSettings, customer: str = "customer_id") -> Column:
     return run_draw(settings, "new customer", *(F.col(key).cast("bigint") for key in (customer, "product_id")))
 
 
-def _low_lot_limit(customers: DataFrame) -> float:
-    return 100 * LOW_LOTS / max(customers.count(), 1)
+def _low_lot_limit(inputs: Inputs) -> float:
+    return 100 * LOW_LOTS / max(inputs.customer_count, 1)
 
 
-def is_relevant(customers: DataFrame, runs: Sequence[RunSettings]) -> Column:
+def is_relevant(inputs: Inputs, runs: Sequence[RunSettings]) -> Column:
     """The order rules out a pair of customer and product that has a low lot."""
-    limit = _low_lot_limit(customers)
+    limit = _low_lot_limit(inputs)
     return in_any_run(runs, lambda settings: _lot(settings, "account_id") <= limit)
 
 
@@ -93,7 +93,7 @@ def picks(orders: DataFrame, customers: DataFrame, on_sale: DataFrame, settings:
 
 
 def winners(
-    orders: DataFrame, relevant: DataFrame, customers: DataFrame, on_sale: DataFrame, settings: RunSettings
+    orders: DataFrame, relevant: DataFrame, inputs: Inputs, on_sale: DataFrame, settings: RunSettings
 ) -> DataFrame:
     """The same customers as ``picks``, found without shuffling the order history.
 
@@ -101,9 +101,10 @@ def winners(
     such a lot are looked at, which takes only the ``relevant`` orders. A product that finds no
     buyer there goes through the full pick, on all ``orders``.
     """
-    is_low = _lot(settings) <= _low_lot_limit(customers)
-    each_product = F.explode(short_list(on_sale, "product_id")).alias("product_id")
-    entrants = customers.select("customer_id", each_product).where(is_low)
+    is_low = _lot(settings) <= _low_lot_limit(inputs)
+    customers = inputs.customers.select("customer_id")
+    offered = with_list_chunks(customers, on_sale, "product_id", "products")
+    entrants = offered.select("customer_id", F.explode("products").alias("product_id")).where(is_low)
     owned = relevant.select(F.col("account_id").alias("customer_id"), "product_id").where(is_low).distinct()
     found = materialize(_lowest_lots(entrants.join(owned, _PAIR, "left_anti"), on_sale, settings), "winners")
     unsold = found.where(F.col("customer_id").isNull()).select("product_id")
@@ -145,6 +146,6 @@ def with_buyers(priced: DataFrame, buyers: DataFrame, settings: RunSettings) ->
 
 def first_sales(orders: DataFrame, inputs: Inputs, settings: RunSettings) -> DataFrame:
     """The orders, without ids, of this branch on its own."""
-    buyers = winners(orders, orders, inputs.customers, launched(inputs.products, settings.run_date), settings)
+    buyers = winners(orders, orders, inputs, launched(inputs.products, settings.run_date), settings)
     priced = with_order_columns(purchases(inputs, settings), Tariff.of(inputs), settings)
     return with_buyers(priced, buyers, settings).select(ORDER_CONTENT)

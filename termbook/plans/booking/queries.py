@@ -8,13 +8,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termbook.plans.booking import addons, batch, new_logos, recapture, renewals, run
+from termbook.plans.booking import addons, batch, new_logos, recapture, renewals, rerun, run
 from termbook.plans.booking.history import scan_history
 from termbook.plans.booking.purchases import Tariff, priced_orders
 from termbook.settings import DEFAULT_RUN_DATE, DEFAULT_SEED, DEFAULT_SETTINGS, RunSettings
 from termbook.sources import schemas
 from termbook.sources.inputs import Inputs
 
+DEFAULT_RERUN = RunSettings(date(2024, 1, 31))
+
 
 def daily_order_run(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS, warehouse_dir: str | None = None
@@ -23,7 +25,8 @@ def daily_order_run(
 
     The batch is drawn from the orders of earlier dates, and numbered in random order above the ids
     of all other dates. Writes ``contract_orders``, ``active_pricing`` and ``run_marker``, and logs
-    each one's status. A second run of the date replaces its batch.
+    each one's status. A second run of the date replaces its batch if it draws other orders, and else
+    changes no order or id.
     """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     run.run_day(inputs, settings)
@@ -42,6 +45,18 @@ def order_catch_up_run(
     return inputs.warehouse.orders.read_batches({status.run_date for status in run.catch_up(inputs, settings)})
 
 
+def order_backdated_rerun(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_RERUN, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Book a past date again under fresh ids, and list the orders that this removed, booked or orphaned.
+
+    The new batch takes the later orders into account, and these keep their rows and ids. One of them
+    is 'orphaned' if it continued, or added to, a term that only removed orders had. The run marker
+    and the active prices stay as they are.
+    """
+    return rerun.rebook(Inputs(spark, data_dir, warehouse_dir), settings)
+
+
 def order_batch_preview(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Show the orders that a run with these settings would book, without numbering or storing them.
 
@@ -57,8 +72,8 @@ def order_file_append(
 ) -> DataFrame:
     """Number the orders in the Parquet files at ``orders_path`` and append them, exactly once.
 
-    Identical rows become one order, and ids in the files are ignored. The batch is recognised by
-    its content, so delivering it again adds nothing.
+    Identical rows become one order, and ids in the files are ignored. Orders are recognised by
+    their content, so delivering them again adds only those that the table no longer holds.
     """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     inputs.warehouse.orders.create_if_missing(inputs.read_or_empty("contract_orders"))

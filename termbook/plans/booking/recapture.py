@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +16,6 @@ from termbook.settings import RunSettings
 
 _CANDIDATE_KEY = [*SUBSCRIPTION, "min_days"]
 
-# With more bands than this, drawing each of them for every order would cost more than it saves.
-MAX_BANDS_DRAWN_AHEAD = 32
-
 
 def _chance(weight: Column, settings: RunSettings) -> Column:
     return weight * float(settings.base_recap_prob)
@@ -51,11 +47,10 @@ def candidates(orders: DataFrame, bands: DataFrame, settings: RunSettings) -> Da
 
 def is_relevant(bands: DataFrame, runs: Sequence[RunSettings]) -> Column:
     """The order's subscription wins the draw of some band. For all others it doesn't matter which band holds them."""
-    listed = bands.select("min_days", "recap_prob").take(MAX_BANDS_DRAWN_AHEAD + 1)
-    if len(listed) > MAX_BANDS_DRAWN_AHEAD:
-        return F.lit(True)
-    wins = (in_any_run(runs, partial(_returns, F.lit(min_days), F.lit(weight))) for min_days, weight in listed)
-    return reduce(or_, wins, F.lit(False))
+    listed = bands.where(F.col("recap_prob") > 0).select("min_days", "recap_prob").collect()
+    wins = [in_any_run(runs, partial(_returns, F.lit(min_days), F.lit(weight))) for min_days, weight in listed]
+    # Unlike a chain of ORs, this stays flat however many bands there are.
+    return F.greatest(F.lit(False), *wins) if wins else F.lit(False)
 
 
 def purchases(orders: DataFrame, bands: DataFrame, settings: RunSettings) -> DataFrame:

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from termbook.cluster.parallel import side_by_side
 from termbook.cluster.scratch import scratch_scope
 from termbook.operators.price_lists import active_price_dates
-from termbook.plans.booking.batch import last_contract_id, order_batch, with_contract_ids
+from termbook.plans.booking.batch import last_contract_id, order_batch, store_day
 from termbook.plans.booking.history import History, scan_history
 from termbook.plans.booking.purchases import Tariff
+from termbook.plans.booking.summary import history_before
 from termbook.settings import RunSettings
 from termbook.sources.inputs import Inputs
 from termbook.sources.warehouse import Warehouse
@@ -37,7 +38,8 @@ class WrittenTable:
     seconds: float
 
 
-def _reported(run_date: date, table: str, write: Callable[[], object]) -> WrittenTable:
+def reported(run_date: date, table: str, write: Callable[[], object]) -> WrittenTable:
+    """Carry out a write, and log and return its status."""
     began = perf_counter()
     try:
         write()
@@ -69,28 +71,38 @@ def _book_day(
     day, warehouse = settings.run_date, inputs.warehouse
 
     def write_orders() -> None:
-        batch = order_batch(history, inputs, tariff, settings)
-        warehouse.orders.replace_day(with_contract_ids(batch, last_id, settings.seed), day)
+        store_day(warehouse.orders, order_batch(history, inputs, tariff, settings), last_id, settings)
 
     written = side_by_side(
         inputs.spark,
-        lambda: _reported(day, "contract_orders", write_orders),
-        lambda: _reported(day, "active_pricing", lambda: refresh_active_pricing(warehouse, inputs.pricing, day)),
+        lambda: reported(day, "contract_orders", write_orders),
+        lambda: reported(day, "active_pricing", lambda: refresh_active_pricing(warehouse, inputs.pricing, day)),
     )
     # The marker moves last, so it never names a date whose orders are missing.
     marker = marker_row(inputs.spark, day)
-    return [*written, _reported(day, "run_marker", lambda: warehouse.table("run_marker").replace(marker))]
+    return [*written, reported(day, "run_marker", lambda: warehouse.table("run_marker").replace(marker))]
 
 
-def _book_days(inputs: Inputs, orders: DataFrame, runs: Sequence[RunSettings]) -> list[WrittenTable]:
-    """Book consecutive dates from one scan of the current ``orders``. Only the first may have some already."""
+def _open_book(inputs: Inputs, opening: DataFrame | None, runs: Sequence[RunSettings]) -> tuple[History, int]:
+    """The history and the last contract id before the first of ``runs``. A new book starts as a copy of ``opening``."""
     book, booked, first_day = inputs.warehouse.orders, F.col("contract_date"), runs[0].run_date
-    history, tariff, last_id, _ = side_by_side(
+    if opening is None:
+        earlier, last_id = history_before(book, first_day)
+        return scan_history(earlier, inputs, runs), last_id
+    history, last_id, _ = side_by_side(
         inputs.spark,
-        lambda: scan_history(orders.where(booked < first_day), inputs, runs),
-        lambda: Tariff.of(inputs).materialized(),
-        lambda: last_contract_id(orders.where(booked != first_day)),
-        lambda: book.create_if_missing(orders),
+        lambda: scan_history(opening.where(booked < first_day), inputs, runs),
+        lambda: last_contract_id(opening.where(booked != first_day)),
+        lambda: book.create_if_missing(opening),
+    )
+    return history, last_id
+
+
+def _book_days(inputs: Inputs, opening: DataFrame | None, runs: Sequence[RunSettings]) -> list[WrittenTable]:
+    """Book consecutive dates from one scan. Only the first may have orders already."""
+    book = inputs.warehouse.orders
+    (history, last_id), tariff = side_by_side(
+        inputs.spark, lambda: _open_book(inputs, opening, runs), lambda: Tariff.of(inputs).materialized()
     )
     written = _book_day(inputs, history, tariff, last_id, runs[0])
     for previous, settings in pairwise(runs):
@@ -104,10 +116,11 @@ def run_day(inputs: Inputs, settings: RunSettings) -> list[WrittenTable]:
     """Book one run date from the orders before it, and return the status of each written table.
 
     A warehouse without orders starts from a copy of the input orders, or empty if there are none.
-    Running a date again replaces its batch.
+    Running a date again replaces its batch, unless it draws the same orders.
     """
+    opening = None if inputs.warehouse.orders.exists() else inputs.read_or_empty("contract_orders")
     with scratch_scope(inputs.spark):
-        return _book_days(inputs, inputs.read_or_empty("contract_orders"), [settings])
+        return _book_days(inputs, opening, [settings])
 
 
 def catch_up(inputs: Inputs, settings: RunSettings) -> list[WrittenTable]:
@@ -120,14 +133,18 @@ def catch_up(inputs: Inputs, settings: RunSettings) -> list[WrittenTable]:
     if finished is None or finished >= settings.run_date:
         logger.warning("nothing to catch up on: the last finished date is %s", finished or "unknown")
         return []
-    if inputs.warehouse.orders.exists():
-        inputs.warehouse.orders.discard_after(finished)
-    written = []
-    while finished < settings.run_date:
-        ahead = min((settings.run_date - finished).days, DATES_PER_SCAN)
-        runs = [replace(settings, run_date=finished + timedelta(days=offset + 1)) for offset in range(ahead)]
-        kept = inputs.read_or_empty("contract_orders").where(F.col("contract_date") <= finished)
+    days = range(1, (settings.run_date - finished).days + 1)
+    runs = [replace(settings, run_date=finished + timedelta(days=offset)) for offset in days]
+    book, opening, written = inputs.warehouse.orders, None, []
+    if book.exists():
+        book.discard_after(finished)
+    else:
+        opening = inputs.read_or_empty("contract_orders").where(F.col("contract_date") <= finished)
+    if opening is not None and len(runs) > DATES_PER_SCAN:
+        # Several scans are to come, so all of them go to the book's summary.
+        book.create_if_missing(opening)
+        opening = None
+    for first in range(0, len(runs), DATES_PER_SCAN):
         with scratch_scope(inputs.spark):
-            written += _book_days(inputs, kept, runs)
-        finished = runs[-1].run_date
+            written += _book_days(inputs, opening, runs[first : first + DATES_PER_SCAN])
     return written

@@ -7,14 +7,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termbook.cluster.sizes import short_list
 from termbook.functions.dates import month_end, month_number, month_number_of
 from termbook.functions.money import monthly, ratio, sum_or_zero, total
 from termbook.functions.renewal_odds import renewal_factor
 from termbook.functions.terms import has_account, is_traceable
 from termbook.operators.intervals import totals_per_period
+from termbook.operators.joins import with_list_chunks
 from termbook.operators.orders import month_intervals, positions_with_renewals
 from termbook.settings import RunSettings
+from termbook.sources.schemas import small_frame
 
 
 def _is_open(as_of: date) -> Column:
@@ -29,8 +30,10 @@ def renewal_forecast(orders: DataFrame, day_curves: DataFrame, settings: RunSett
     """
     as_of = settings.run_date
     is_chance = (F.col("curve") == "renewal") & (F.col("day_count") >= 1) & F.col("prob").isNotNull()
-    curve = short_list(day_curves.where(is_chance), F.struct("day_count", "prob"))
-    last_day = F.try_element_at(curve, F.lit(-1))["day_count"]
+    # A day 0 without a chance keeps the positions even if the curve is empty.
+    no_chance = small_frame(orders.sparkSession, [(0, 0.0)], "day_count int, prob double")
+    curve = day_curves.where(is_chance).select("day_count", "prob").union(no_chance)
+    last_day = curve.agg(F.max("day_count")).scalar()
     current = orders.where(has_account() & ((F.col("end_date") >= as_of) | (F.col("start_date") >= as_of)))
     group = {
         "expiry_month": F.trunc("end_date", "month"),
@@ -51,8 +54,9 @@ def renewal_forecast(orders: DataFrame, day_curves: DataFrame, settings: RunSett
     )
     chance = F.col("chance")
     return (
-        alike.withColumn("curve", curve)
-        .withColumn("chance", 1 - never)
+        with_list_chunks(alike, curve, F.struct("day_count", "prob"), "curve")
+        .groupBy(alike.columns)
+        .agg((1 - F.product(never)).alias("chance"))
         .groupBy("product_id", "expiry_month")
         .agg(
             F.sum("positions").alias("positions"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termbook.cluster.parallel import side_by_side
 from termbook.functions.csv_text import INTEGER, PRICE, SEAT_COUNT, UNSIGNED_ID, parse, parse_date, trimmed
 from termbook.functions.money import AMOUNT
-from termbook.sources.csv_folder import file_records
+from termbook.sources.csv_folder import has_file, read_file
 from termbook.sources.schemas import CUSTOMER_COLUMNS
 from termbook.sources.warehouse import Warehouse
 
@@ -16,11 +16,11 @@ CUSTOMER_FILE = "dim_customers_v2.csv"
 PRICING_FILE = "dim_pricing.csv"
 
 
-def _field(index: int) -> Column:
+def field(index: int) -> Column:
     return trimmed(F.get("fields", index))
 
 
-def _first_broken(rules: dict[str, Column]) -> Column:
+def first_broken(rules: dict[str, Column]) -> Column:
     return F.coalesce(*(F.when(broken, name) for name, broken in rules.items())).alias("reject_reason")
 
 
@@ -36,46 +36,53 @@ def last_line_wins(accepted: DataFrame, key: list[str]) -> DataFrame:
 
 def customer_records(lines: DataFrame, file_name: str = CUSTOMER_FILE) -> DataFrame:
     """Every record of the customer file: its line, its typed fields and its ``reject_reason``, if any."""
-    typed = file_records(lines, file_name).withColumns(
+    _, records = read_file(lines, file_name)
+    typed = records.withColumns(
         {
-            "customer_id": parse(_field(0), INTEGER, "bigint"),
-            "customer_name": _field(1),
-            "country_id": parse(_field(2), INTEGER, "bigint"),
-            "cust_type_id": parse(_field(3), INTEGER, "bigint"),
+            "customer_id": parse(field(0), INTEGER, "bigint"),
+            "customer_name": field(1),
+            "country_id": parse(field(2), INTEGER, "bigint"),
+            "cust_type_id": parse(field(3), INTEGER, "bigint"),
         }
     )
     rules = {
         "too_many_fields": F.size("fields") > len(CUSTOMER_COLUMNS),
         "bad_customer_id": F.col("customer_id").isNull(),
-        "bad_country_id": F.col("country_id").isNull() & _field(2).isNotNull(),
-        "bad_cust_type_id": F.col("cust_type_id").isNull() & _field(3).isNotNull(),
+        "bad_country_id": F.col("country_id").isNull() & field(2).isNotNull(),
+        "bad_cust_type_id": F.col("cust_type_id").isNull() & field(3).isNotNull(),
     }
-    return typed.select("line_no", *CUSTOMER_COLUMNS, _first_broken(rules), "line")
+    return typed.select("line_no", *CUSTOMER_COLUMNS, first_broken(rules), "line")
 
 
 def load_customers(warehouse: Warehouse, lines: DataFrame, file_name: str = CUSTOMER_FILE) -> DataFrame:
-    """Replace the customer table and its quarantine, and return the records of both as stored."""
+    """Store the file's accepted and rejected records, make the former the customers, and return both as stored.
+
+    The last accepted line of an id wins. Without the file, the customers stay as they are.
+    """
     parsed = customer_records(lines, file_name)
     accepted, rejected = side_by_side(
         warehouse.spark,
         lambda: warehouse.table("dim_customers_v2").replace(parsed.where(is_accepted()).drop("reject_reason", "line")),
         lambda: warehouse.table("dim_customers_v2_rejected").replace(parsed.where(~is_accepted())),
     )
+    if has_file(lines, file_name):
+        warehouse.customers.replace(last_line_wins(accepted, ["customer_id"]))
     return accepted.unionByName(rejected.drop("line"), allowMissingColumns=True)
 
 
 def load_pricing(warehouse: Warehouse, lines: DataFrame, file_name: str = PRICING_FILE) -> DataFrame:
     """Replace the price table and its quarantine, and return the prices as stored."""
     columns = {
-        "prod_id": parse(_field(0), UNSIGNED_ID, "bigint"),
-        "eff_date": parse_date(_field(1)),
-        "min_qty": parse(_field(2), SEAT_COUNT, "int"),
-        "max_qty": parse(_field(3), SEAT_COUNT, "int"),
-        "unit_price": parse(_field(4), PRICE, AMOUNT),
+        "prod_id": parse(field(0), UNSIGNED_ID, "bigint"),
+        "eff_date": parse_date(field(1)),
+        "min_qty": parse(field(2), SEAT_COUNT, "int"),
+        "max_qty": parse(field(3), SEAT_COUNT, "int"),
+        "unit_price": parse(field(4), PRICE, AMOUNT),
     }
     rules = {"wrong_field_count": F.size("fields") != len(columns)}
     rules |= {f"bad_{name}": F.col(name).isNull() for name in columns}
-    parsed = file_records(lines, file_name).withColumns(columns).select("*", _first_broken(rules))
+    _, records = read_file(lines, file_name)
+    parsed = records.withColumns(columns).select("*", first_broken(rules))
     accepted = parsed.where(is_accepted()).select(*columns, "line_no")
     prices = last_line_wins(accepted, ["prod_id", "eff_date", "min_qty"]).select(accepted.columns)
     rejected = parsed.where(~is_accepted()).select("line_no", "reject_reason", "line")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from termbook.cluster.parallel import side_by_side
 from termbook.functions.csv_text import INTEGER, NUMBER, has_form, null_if_empty, parse_date, trimmed
-from termbook.sources.csv_folder import CsvFile, outline_files, records
+from termbook.sources.csv_folder import CsvFile, ParsedFolder
 from termbook.sources.schemas import small_frame
 from termbook.sources.warehouse import Warehouse
 
@@ -20,6 +20,9 @@ logger = logging.getLogger(__name__)
 
 SUFFIX = ".csv"
 
+# One odd value makes a whole column text, so tables with inferred types are kept apart from the live ones.
+TYPED_PREFIX = "typed_"
+
 # The columns that hold dates, by file. Dates are never inferred.
 DATE_COLUMNS = {"dim_products.csv": "intro_date", "dim_pricing.csv": "eff_date"}
 
@@ -27,13 +30,13 @@ UPLOAD_REPORT = "file_name string, table_name string, loaded boolean, row_count
 SCHEMA_REPORT = "file_name string, column_no int, column_name string, column_type string, null_count bigint"
 
 
-def _column_names(file: CsvFile, case: Callable[[str], str]) -> list[str]:
+def column_names(file: CsvFile, case: Callable[[str], str]) -> list[str]:
     return [case(name.translate(str.maketrans("", "", "'\"")).strip(" ")) for name in file.header]
 
 
-def _is_loadable(file: CsvFile, case: Callable[[str], str]) -> bool:
+def is_loadable(file: CsvFile, case: Callable[[str], str]) -> bool:
     """Whether the file makes a table. If it doesn't, the reason is logged."""
-    names = _column_names(file, case)
+    names = column_names(file, case)
     faults = {
         "it has no header": not names,
         "a column has no name": "" in names,
@@ -46,8 +49,8 @@ def _is_loadable(file: CsvFile, case: Callable[[str], str]) -> bool:
     return not found
 
 
-def _csv_files(lines: DataFrame) -> list[CsvFile]:
-    return outline_files(lines.where(F.col("file_name").endswith(SUFFIX)))
+def _csv_files(lines: DataFrame) -> ParsedFolder:
+    return ParsedFolder(lines.where(F.col("file_name").endswith(SUFFIX)))
 
 
 def _table_name(file: CsvFile, case: Callable[[str], str]) -> str:
@@ -74,24 +77,25 @@ def upload_as_text(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
     A file that is malformed or can't be written is reported as not loaded, and holds up no other.
     """
-    files, loaded = _csv_files(lines), {}
+    parsed, loaded = _csv_files(lines), {}
+    files = parsed.files
 
     def load(file: CsvFile) -> None:
-        names = _column_names(file, str.upper)
+        names = column_names(file, str.upper)
         columns = [null_if_empty(F.get("fields", index)).alias(name) for index, name in enumerate(names)]
         try:
-            warehouse.table(_table_name(file, str.upper)).replace(records(lines, [file]).select(columns))
+            warehouse.table(_table_name(file, str.upper)).replace(parsed.records(file).select(columns))
         except Exception:
             logger.exception("%s is not loaded: writing its table failed", file.name)
         else:
             loaded[file.name] = file.records
 
-    _load_all(warehouse, [file for file in files if _is_loadable(file, str.upper)], str.upper, load)
+    _load_all(warehouse, [file for file in files if is_loadable(file, str.upper)], str.upper, load)
     report = [(f.name, _table_name(f, str.upper), f.name in loaded, loaded.get(f.name, 0)) for f in files]
     return small_frame(warehouse.spark, report, UPLOAD_REPORT)
 
 
-def _profile_columns(lines: DataFrame, files: list[CsvFile]) -> dict[tuple[str, int], tuple[str, int, int]]:
+def _profile_columns(records: DataFrame) -> dict[tuple[str, int], tuple[str, int, int]]:
     """For each file and column index with values: their narrowest type, their number, and how many are dates."""
     value = F.col("value")
     inferred = (
@@ -100,8 +104,7 @@ def _profile_columns(lines: DataFrame, files: list[CsvFile]) -> dict[tuple[str,
         .otherwise("string")
     )
     profiles = (
-        records(lines, files)
-        .select("file_name", F.posexplode("fields").alias("index", "value"))
+        records.select("file_name", F.posexplode("fields").alias("index", "value"))
         .withColumn("value", trimmed(value))
         .where(value.isNotNull())
         .groupBy("file_name", "index")
@@ -116,15 +119,16 @@ def _typed(index: int, data_type: str) -> Column:
 
 
 def load_typed(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Replace one typed table per well-formed file, named in lower case, and report the schemas.
+    """Replace one typed table per well-formed file, named ``typed_<file>`` in lower case, and report the schemas.
 
     Types are inferred from all values, in one pass over the whole folder.
     """
-    files = [file for file in _csv_files(lines) if _is_loadable(file, str.lower)]
-    profiles = _profile_columns(lines, files)
+    parsed = _csv_files(lines)
+    files = [file for file in parsed.files if is_loadable(file, str.lower)]
+    profiles = _profile_columns(parsed.all_records(files))
     report, columns = [], defaultdict(list)
     for file in files:
-        for index, name in enumerate(_column_names(file, str.lower)):
+        for index, name in enumerate(column_names(file, str.lower)):
             data_type, values, dates = profiles.get((file.name, index), ("string", 0, 0))
             if DATE_COLUMNS.get(file.name) == name:
                 data_type, values = "date", dates
@@ -132,7 +136,8 @@ def load_typed(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
             columns[file.name].append(_typed(index, data_type).alias(name))
 
     def load(file: CsvFile) -> None:
-        warehouse.table(_table_name(file, str.lower)).replace(records(lines, [file]).select(columns[file.name]))
+        table = warehouse.table(TYPED_PREFIX + _table_name(file, str.lower))
+        table.replace(parsed.records(file).select(columns[file.name]))
 
     _load_all(warehouse, files, str.lower, load)
     return small_frame(warehouse.spark, report, SCHEMA_REPORT)

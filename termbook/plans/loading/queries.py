@@ -6,11 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termbook.plans.loading import declared, folder, stacking, synthetic
+from termbook.plans.loading import declared, folder, install, synthetic
 from termbook.settings import DEFAULT_SEED
 from termbook.sources import schemas
 from termbook.sources.inputs import Inputs
-from termbook.sources.warehouse import Warehouse
 
 
 def csv_folder_upload(
@@ -31,21 +30,32 @@ def typed_reference_load(
     """Load each CSV file into a typed table, and report the columns, their types and their nulls.
 
     A column is ``bigint`` or ``double`` if all its values are written that way, and otherwise text.
-    Launch and effective dates are read as month/day/year. Names are in lower case, and malformed
-    files are skipped.
+    Launch and effective dates are read as month/day/year. Malformed files are skipped. The tables are
+    named ``typed_<file>`` in lower case, and no job reads them; ``list_install`` makes a file a live list.
     """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     return folder.load_typed(inputs.warehouse, inputs.lines_to_load(csv_dir))
 
 
-def loaded_list_stack(spark: SparkSession, table: str, parts: Sequence[str], warehouse_dir: str) -> DataFrame:
-    """Replace an input table by stacking loaded ones, each given as ``<curve or list>=<loaded table>``.
+def list_install(
+    spark: SparkSession,
+    data_dir: str,
+    csv_dir: str | None = None,
+    files: Sequence[str] = (),
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Make the folder's lists and curves the live ones, and report the rows and rejected lines of each table.
 
-    Use it after ``typed_reference_load`` if each curve or name list is kept in a file of its own.
+    Files with the usual names are found by themselves: ``<table>.csv``, ``dim_<name list>.csv``,
+    ``<curve>_quantity_curve.csv`` and ``<curve>_day_curve.csv``. Name any other in ``files``, as
+    ``<table>=<file>`` or ``<table>.<curve or list>=<file>``. Columns match by name. Nothing is replaced
+    if a file is malformed or a curve doesn't add up to 100.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    loaded = {name: warehouse.table(source).read() for name, source in (part.split("=", 1) for part in parts)}
-    return warehouse.table(table).replace(stacking.stack(table, loaded))
+    inputs = Inputs(spark, data_dir, warehouse_dir)
+    stored = install.install_folder(inputs, inputs.lines_to_load(csv_dir), dict(file.split("=", 1) for file in files))
+    rejected = {name: inputs.warehouse.table(f"{name}_rejected").read() for name in stored}
+    report = [(name, stored[name].count(), rejected[name].count()) for name in stored]
+    return schemas.small_frame(spark, report, "table_name string, row_count bigint, rejected_lines bigint")
 
 
 def customer_csv_load(
@@ -53,8 +63,9 @@ def customer_csv_load(
 ) -> DataFrame:
     """Replace the customer table from its file, and return every record with its verdict.
 
-    Records with sound ids go to ``dim_customers_v2``, repeats included. The others go to
-    ``dim_customers_v2_rejected``, with their text and ``reject_reason``.
+    Records with sound ids go to ``dim_customers_v2``, repeats included, and the last of each id becomes
+    its row in ``dim_customers``. The others go to ``dim_customers_v2_rejected``, with their text and
+    ``reject_reason``.
     """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     return declared.load_customers(inputs.warehouse, inputs.lines_to_load(csv_dir))
@@ -82,6 +93,7 @@ def synthetic_customers(
     """Invent a customer list and store it as CSV.
 
     Without ``count``, it is as long as the current list, and has at least 10,000 customers.
+    ``load_lists_then_run`` can make it the customer table.
     """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     if count is None:

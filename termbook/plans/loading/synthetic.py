@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termbook.cluster.sizes import short_list
-from termbook.functions.draws import uniform_choice
+from termbook.functions.draws import keyed_hash, uniform_choice
+from termbook.operators.joins import look_up
+from termbook.operators.ranking import number_by_hash
 
 MIN_CUSTOMERS = 10_000
 
@@ -19,21 +20,21 @@ NAME_PARTS = {
 }
 
 
+def _with_uniform_pick(customers: DataFrame, options: DataFrame, seed: int) -> DataFrame:
+    """Add the one column of ``options``, with each of its values equally likely; null if it has none."""
+    [name] = options.columns
+    numbered = number_by_hash(options, F.xxhash64(name), "place")
+    place = F.pmod(keyed_hash(seed, f"customer {name}", "customer_id"), F.lit(max(options.count(), 1))) + 1
+    return look_up(customers.withColumn("place", place), numbered, "place").drop("place")
+
+
 def invent_customers(countries: DataFrame, names: DataFrame, count: int, seed: int) -> DataFrame:
     """Customers 1 to ``count``, each with a name, a country and a type drawn uniformly."""
-
-    def choice(options: Column, purpose: str) -> Column:
-        return uniform_choice(options, seed, f"customer {purpose}", "customer_id")
-
-    name_parts = [choice(F.split(F.lit(words), " "), part) for part, words in NAME_PARTS.items()]
-    customer_types = names.where(F.col("list_name") == "cust_type")
-    return (
-        countries.sparkSession.range(1, count + 1)
-        .toDF("customer_id")
-        .select(
-            "customer_id",
-            F.concat_ws(" ", F.concat(*name_parts[:2]), *name_parts[2:]).alias("customer_name"),
-            choice(short_list(countries, "country_id"), "country").alias("country_id"),
-            choice(short_list(customer_types, "entry_id"), "type").alias("cust_type_id"),
-        )
-    )
+    name_parts = [
+        uniform_choice(F.split(F.lit(words), " "), seed, f"customer {part}", "customer_id")
+        for part, words in NAME_PARTS.items()
+    ]
+    name = F.concat_ws(" ", F.concat(*name_parts[:2]), *name_parts[2:])
+    customers = countries.sparkSession.range(1, count + 1).toDF("customer_id").withColumn("customer_name", name)
+    types = names.where(F.col("list_name") == "cust_type").select(F.col("entry_id").alias("cust_type_id"))
+    return _with_uniform_pick(_with_uniform_pick(customers, countries.select("country_id"), seed), types, seed)

@@ -3,36 +3,44 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termbook.cluster.parallel import side_by_side
 from termbook.cluster.scratch import materialize
-from termbook.cluster.sizes import broadcast_if_small
+from termbook.cluster.sizes import broadcast_if_few
 from termbook.functions.money import TOTAL
 from termbook.operators.joins import join_null_safe
+from termbook.sources.order_book import OrderBook
 from termbook.sources.schemas import ORDER_COLUMNS, ORDER_CONTENT
 from termbook.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
 
-def remove_duplicates(orders: DataFrame, target: Table) -> DataFrame:
-    """Write one row, with the lowest id, for each set of orders that differ at most in their ids.
+def lowest_ids(orders: DataFrame) -> DataFrame:
+    """One order, with the lowest id, for each set that differ at most in their ids, and the ``rows`` of that set."""
+    return orders.groupBy(ORDER_CONTENT).agg(F.min("contract_id").alias("contract_id"), F.count("*").alias("rows"))
 
-    Returns the contracts that lost rows. ``target`` may be the table that ``orders`` was read from.
+
+def remove_duplicates(orders: DataFrame, target: OrderBook) -> DataFrame:
+    """Store only the ``lowest_ids`` of the orders, and return the contracts that lost rows.
+
+    ``target`` is new, or is the table that ``orders`` was read from. Duplicates share their contract
+    date, so of the latter only the months that have some are rewritten.
     """
-    lowest_id = F.min("contract_id").alias("contract_id")
-    kept = materialize(orders.groupBy(ORDER_CONTENT).agg(lowest_id, F.count("*").alias("rows")), "kept")
-    doubled = kept.where(F.col("rows") > 1).select(*ORDER_CONTENT, F.col("contract_id").alias("kept_contract_id"))
-    # In the order of their ids, the files again let readers skip whole ranges of ids and dates.
-    cleaned = kept.select(ORDER_COLUMNS).sortWithinPartitions("contract_id")
-    _, doubled = side_by_side(target.spark, partial(target.replace, cleaned), partial(materialize, doubled, "doubled"))
+    kept = materialize(lowest_ids(orders).where(F.col("rows") > 1).select(ORDER_COLUMNS), "doubled")
+    months = target.partitions_of(kept)
+    doubled = broadcast_if_few(kept.withColumnRenamed("contract_id", "kept_contract_id"), sum(months.values()))
+    orders = target.read(months) if target.exists() else orders
+    single = join_null_safe(orders, doubled, ORDER_CONTENT, "left_anti")
+    if not target.exists():
+        target.append(single.unionByName(kept))
+    elif months:
+        target.replace_partitions(months, kept, unchanged=single)
     removed_rows = F.col("count") - (F.col("contract_id") == F.col("kept_contract_id")).cast("int")
     return (
-        join_null_safe(orders, broadcast_if_small(doubled), ORDER_CONTENT)
+        join_null_safe(orders, doubled, ORDER_CONTENT)
         .groupBy("contract_id", "kept_contract_id", "contract_amount")
         .count()
         .where(removed_rows > 0)

@@ -1,10 +1,10 @@
-"""Bringing stored tables up to date by writing only the rows that change."""
+"""Bringing stored tables up to date by rewriting only the partitions that change."""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termbook.cluster.scratch import materialize
@@ -14,8 +14,9 @@ from termbook.operators.joins import join_null_safe
 from termbook.plans.loading.declared import is_accepted, last_line_wins
 from termbook.plans.revenue.snapshots import monthly_amounts
 from termbook.plans.revenue.steps import sparse_steps
+from termbook.sources.order_book import OrderBook, added_since, bookmark
+from termbook.sources.partitioned import KeyedTable, by_month
 from termbook.sources.schemas import CUSTOMER_COLUMNS
-from termbook.sources.tables import KeyedTable
 from termbook.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -23,18 +24,20 @@ logger = logging.getLogger(__name__)
 # The stored snapshot keeps exact contract amounts. Twelfths couldn't be added to without drifting.
 SNAPSHOT = f"account_id bigint, product_id bigint, month_end date, amount {TOTAL}"
 SNAPSHOT_KEY = [*SUBSCRIPTION, "month_end"]
+# A row sums the orders of a position that share a start date. It has their columns, and so can stand in for them.
 POSITIONS = (
-    "account_id bigint, product_id bigint, end_date date, first_start date, last_booked date, "
-    f"order_rows bigint, active_quantity bigint, total_amount {TOTAL}"
+    "account_id bigint, product_id bigint, end_date date, start_date date, "
+    f"quantity bigint, contract_date date, contract_amount {TOTAL}, order_rows bigint"
 )
+POSITION_KEY = [*POSITION, "start_date"]
 
 
 def snapshot_table(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table("arr_snapshot_amounts", SNAPSHOT, SNAPSHOT_KEY)
+    return warehouse.keyed_table("arr_snapshot_amounts", SNAPSHOT, SNAPSHOT_KEY, by_month("month_end"))
 
 
 def position_table(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table("positions", POSITIONS, POSITION)
+    return warehouse.keyed_table("positions", POSITIONS, POSITION_KEY, by_month("end_date"))
 
 
 def merge_customers(table: KeyedTable, records: DataFrame) -> DataFrame:
@@ -85,19 +88,40 @@ def merge_into_snapshot(table: KeyedTable, increment: DataFrame, label: str) ->
     )
 
 
+def _position_sums() -> dict[str, Column]:
+    sums = {name: F.sum(name) for name in ("quantity", "contract_amount", "order_rows")}
+    return sums | {"contract_date": F.max("contract_date")}
+
+
 def merge_into_positions(table: KeyedTable, delivery: DataFrame, label: str) -> None:
     """Add a delivery of orders to the position table, unless ``label`` was applied before.
 
-    An order is a position of one row, and positions combine by minimum, maximum and sum. So the
-    result doesn't depend on how the orders were cut into deliveries.
+    Orders combine by maximum and sum, so the result doesn't depend on how they were cut into deliveries.
     """
-    arrived = delivery.where(F.col("end_date").isNotNull()).select(
-        *POSITION,
-        F.col("start_date").alias("first_start"),
-        F.col("contract_date").alias("last_booked"),
-        F.lit(1).alias("order_rows"),
-        F.col("quantity").alias("active_quantity"),
-        F.col("contract_amount").alias("total_amount"),
+    table.add_up(delivery.withColumn("order_rows", F.lit(1)), _position_sums(), label)
+
+
+def follow_order_book(table: KeyedTable, book: OrderBook) -> None:
+    """Make the positions those of the stored orders: merge what was appended, or start anew if any were replaced."""
+    folders, last = book.folders(), table.last_write()
+    added = added_since(last.label, folders) if last else None
+    if added is None:
+        sums = (aggregate.alias(name) for name, aggregate in _position_sums().items())
+        orders = book.read_folders(folders).withColumn("order_rows", F.lit(1))
+        table.replace(orders.groupBy(POSITION_KEY).agg(*sums), bookmark(folders))
+    elif added:
+        merge_into_positions(table, book.read_folders(added), bookmark(folders))
+
+
+def with_position_totals(stored: DataFrame) -> DataFrame:
+    """Each start date of a stored position with its own seats, beside the figures of the whole position."""
+    position = Window.partitionBy(POSITION)
+    return stored.select(
+        *POSITION_KEY,
+        F.col("quantity").alias("start_quantity"),
+        F.min("start_date").over(position).alias("first_start"),
+        F.max("contract_date").over(position).alias("last_booked"),
+        F.sum("order_rows").over(position).alias("order_rows"),
+        F.sum("quantity").over(position).alias("active_quantity"),
+        F.sum("contract_amount").over(position).alias("total_amount"),
     )
-    sums = dict.fromkeys(["order_rows", "active_quantity", "total_amount"], F.sum)
-    table.add_up(arrived, {"first_start": F.min, "last_booked": F.max, **sums}, label)

@@ -38,12 +38,13 @@ def snapshot_file_merge(spark: SparkSession, orders_path: str, label: str, wareh
 def position_file_merge(spark: SparkSession, orders_path: str, label: str, warehouse_dir: str) -> DataFrame:
     """Add the orders at ``orders_path`` to the stored positions, once per ``label``, and return that table.
 
-    The table can stand in for the order history when finding win-backs and new logos.
+    It has a row for each start date of a position. As stored, these rows can stand in for the order
+    history when finding the candidates for renewals, add-ons and win-backs on any date.
     """
     table = merges.position_table(Warehouse(spark, warehouse_dir))
     delivery = spark.read.schema(schemas.ORDERS).parquet(orders_path)
     merges.merge_into_positions(table, delivery, label)
-    return table.read()
+    return merges.with_position_totals(table.read())
 
 
 def rerun_duplicate_cleanup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

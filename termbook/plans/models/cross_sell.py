@@ -5,25 +5,20 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termbook.cluster.parallel import side_by_side
 from termbook.cluster.scratch import materialize
+from termbook.cluster.sizes import broadcast_if_few
 from termbook.functions.money import ratio
-from termbook.operators.joins import look_up
 from termbook.operators.orders import first_purchases
-from termbook.plans.models import basket_math
-from termbook.plans.models.basket_math import Scorer
+from termbook.operators.ranking import running_totals
 
 logger = logging.getLogger(__name__)
 
-# The recommender is a matrix of this many products squared, and travels with every task.
-MAX_PRODUCTS = 1000
-
 # A product's current appeal is measured on its first-time buyers of this many days.
 RECENT_DAYS = 365
 
@@ -43,15 +38,21 @@ class Hits:
     popularity: int
 
 
+class Scorer(NamedTuple):
+    """A product scores its ``base``, plus the ``weight`` of each lift from an owned ``product_id`` to it."""
+
+    products: DataFrame
+    lifts: DataFrame
+
+
 def _baskets(orders: DataFrame, cutoff: date | None = None) -> DataFrame:
     """Each account's first ``purchases``, one per product. Those from ``cutoff`` on are set apart as ``later``."""
     is_known = F.col("bought_on") < cutoff if cutoff else F.lit(True)
-    purchase = F.struct("product_id", F.unix_date("bought_on").alias("day"))
     return (
         first_purchases(orders)
         .groupBy("account_id")
         .agg(
-            F.collect_list(F.when(is_known, purchase)).alias("purchases"),
+            F.collect_list(F.when(is_known, F.struct("product_id", "bought_on"))).alias("purchases"),
             F.collect_list(F.when(~is_known, F.col("product_id"))).alias("later"),
         )
         .where(F.size("purchases") > 0)
@@ -59,18 +60,34 @@ def _baskets(orders: DataFrame, cutoff: date | None = None) -> DataFrame:
 
 
 def _pair_counts(baskets: DataFrame) -> DataFrame:
-    partial_counts = baskets.select("purchases").mapInArrow(basket_math.count_pairs, basket_math.PAIR_COUNTS)
-    sums = (F.sum(name).alias(name) for name in ("accounts", "bought_later", "baskets"))
-    return partial_counts.groupBy("product_id", "other_product_id").agg(*sums)
+    """Common owners per pair of products, a product paired with itself included. ``baskets`` sums to their number.
+
+    The pairs of a basket are counted in the task that lists them, so only the counts are shuffled.
+    """
+    return (
+        baskets.select("purchases", F.posexplode("purchases").alias("place", "one"))
+        .select("place", "one", F.posexplode("purchases").alias("other_place", "other"))
+        .groupBy(F.col("one.product_id").alias("product_id"), F.col("other.product_id").alias("other_product_id"))
+        .agg(
+            F.count("*").alias("accounts"),
+            F.count_if(F.col("other.bought_on") > F.col("one.bought_on")).alias("bought_later"),
+            F.count_if(F.col("place") + F.col("other_place") == 0).alias("baskets"),
+        )
+    )
+
+
+def _with_both_ends(pairs: DataFrame, per_product: DataFrame, name: str) -> DataFrame:
+    """Add a figure of each product of a pair, as ``name`` and ``other_<name>``."""
+    figures = broadcast_if_few(per_product)
+    pairs = pairs.join(figures.toDF("product_id", name), "product_id")
+    return pairs.join(figures.toDF("other_product_id", f"other_{name}"), "other_product_id")
 
 
 def affinity(orders: DataFrame) -> DataFrame:
     """Common owners, confidence and lift of every ordered pair of products that share an owner."""
     pairs = materialize(_pair_counts(_baskets(orders)), "pairs")
     same = F.col("product_id") == F.col("other_product_id")
-    owners = pairs.where(same).select("product_id", "accounts")
-    counted = look_up(pairs.where(~same), owners.toDF("product_id", "owners"), "product_id")
-    counted = look_up(counted, owners.toDF("other_product_id", "other_owners"), "other_product_id")
+    counted = _with_both_ends(pairs.where(~same), pairs.where(same).select("product_id", "accounts"), "owners")
     confidence = ratio("accounts", "owners")
     lift = confidence * ratio(pairs.agg(F.sum("baskets")).scalar(), "other_owners")
     return counted.select(
@@ -78,57 +95,82 @@ def affinity(orders: DataFrame) -> DataFrame:
     )
 
 
-def _log_lifts(together: np.ndarray) -> np.ndarray:
-    """How much more often two products share an owner than their other pairings would suggest."""
-    seen = together - np.diag(np.diag(together))
-    expected = np.outer(seen.sum(axis=0), seen.sum(axis=0)) / max(seen.sum(), 1)
-    return np.log((seen + LIFT_SMOOTHING) / (expected + LIFT_SMOOTHING))
+def _log_score(factor: Column) -> Column:
+    return F.rint(F.log(factor) / _SCORE_STEP) * _SCORE_STEP
+
+
+def _log_lifts(baskets: DataFrame, on_sale: DataFrame) -> DataFrame:
+    """For products that share an owner, how much more often they do than their other pairings would suggest."""
+    pairs = _pair_counts(baskets).where(F.col("product_id") != F.col("other_product_id"))
+    pairs = materialize(_with_both_ends(pairs, on_sale, "intro_date"), "pairs")
+    counted = _with_both_ends(pairs, pairs.groupBy("product_id").agg(F.sum("accounts")), "pairings")
+    expected = F.col("pairings") * ratio("other_pairings", pairs.agg(F.sum("accounts")).scalar())
+    weight = _log_score((F.col("accounts") + LIFT_SMOOTHING) / (expected + LIFT_SMOOTHING))
+    return materialize(counted.select("product_id", "other_product_id", weight.alias("weight")), "lifts")
 
 
 def fit(baskets: DataFrame, products: DataFrame, cutoff: date) -> tuple[Scorer, Scorer]:
     """Fit the recommender, and the popularity baseline, to the baskets as of ``cutoff``.
 
     The recommender is naive Bayes: the log of the rate at which non-owners have lately taken a
-    product up, plus its log lift with each product that the account owns. Spark does the counting;
-    only counts per product and per pair of products are collected.
+    product up, plus its log lift with each product that the account owns. Both parts stay tables.
     """
-    on_sale = products.where(F.col("intro_date") < cutoff).orderBy("product_id").limit(MAX_PRODUCTS + 1).collect()
-    if len(on_sale) > MAX_PRODUCTS:
-        raise ValueError(f"the recommender handles at most {MAX_PRODUCTS} products")
-    index = {product.product_id: place for place, product in enumerate(on_sale)}
-    is_listed = F.col("product_id").isin(list(index))
-    is_recent = F.col("day") >= F.unix_date(F.lit(cutoff)) - RECENT_DAYS
-    accounts, pairs, recent_buyers = side_by_side(
+    on_sale = products.where(F.col("intro_date") < cutoff).select("product_id", "intro_date")
+    is_recent = F.datediff(F.lit(cutoff), "bought_on") <= RECENT_DAYS
+    counts = F.count("*").alias("owners"), F.count_if(is_recent).alias("buyers")
+    bought = baskets.select(F.inline("purchases")).groupBy("product_id").agg(*counts)
+    counted, lifts, accounts = side_by_side(
         baskets.sparkSession,
+        lambda: materialize(on_sale.join(bought, "product_id", "left").fillna(0), "owners"),
+        lambda: _log_lifts(baskets, on_sale),
         baskets.count,
-        _pair_counts(baskets).where(is_listed & F.col("other_product_id").isin(list(index))).collect,
-        baskets.select(F.inline("purchases")).where(is_listed & is_recent).groupBy("product_id").count().collect,
     )
-
-    together, buyers = np.zeros((len(index), len(index))), np.zeros(len(index))
-    for pair in pairs:
-        together[index[pair.product_id], index[pair.other_product_id]] = pair.accounts
-    for product_id, count in recent_buyers:
-        buyers[index[product_id]] = count
-    owners = np.diag(together)
-    days_on_sale = np.array([min((cutoff - product.intro_date).days, RECENT_DAYS) for product in on_sale])
-    take_up = (buyers + 1) / days_on_sale / (accounts - owners + 1)
-
-    ids = np.array(list(index), np.int64)
-    base, weights = (np.rint(part / _SCORE_STEP) * _SCORE_STEP for part in (np.log(take_up), _log_lifts(together)))
-    return Scorer(ids, base, weights), Scorer(ids, owners, np.zeros_like(together))
+    days_on_sale = F.least(F.datediff(F.lit(cutoff), "intro_date"), F.lit(RECENT_DAYS))
+    take_up = (F.col("buyers") + 1) / days_on_sale / (accounts - F.col("owners") + 1)
+    return (
+        Scorer(counted.select("product_id", _log_score(take_up).alias("base")), lifts),
+        Scorer(counted.select("product_id", F.col("owners").cast("double").alias("base")), lifts.limit(0)),
+    )
 
 
 def recommend(baskets: DataFrame, scorer: Scorer, count: int) -> DataFrame:
-    """The ``count`` best-scoring products that each account hasn't bought."""
-    return baskets.mapInArrow(partial(basket_math.best_picks, scorer=scorer, count=count), basket_math.PICKS)
+    """The ``count`` best products that each account hasn't bought. Ties go to the lower id.
+
+    Scored are the products that share an owner with one of the account's, and enough of those with the
+    best base to fill the list. So the work follows the lifts, not accounts times the catalogue.
+    """
+    ranked = running_totals(scorer.products, [F.desc("base"), F.asc("product_id")], {"place": F.lit(1)})
+    bases = broadcast_if_few(scorer.products)
+    owned = baskets.select("account_id", F.explode("purchases.product_id").alias("product_id"))
+    lifted = owned.join(broadcast_if_few(scorer.lifts), "product_id")
+    places = baskets.select("account_id", F.explode(F.sequence(F.lit(1), F.size("purchases") + count)).alias("place"))
+    favourites = places.join(broadcast_if_few(ranked.select("place", "product_id"), scorer.products.count()), "place")
+    best_first = Window.partitionBy("account_id").orderBy(F.desc("score"), "product_id")
+    return (
+        lifted.select("account_id", F.col("other_product_id").alias("product_id"), "weight")
+        .union(favourites.select("account_id", "product_id", F.lit(0.0)))
+        .union(owned.withColumn("weight", F.lit(float("-inf"))))
+        .groupBy("account_id", "product_id")
+        .agg(F.sum("weight").alias("weight"))
+        .where(F.col("weight") > float("-inf"))
+        .join(bases, "product_id")
+        .withColumn("score", F.col("base") + F.col("weight"))
+        .select("account_id", F.row_number().over(best_first).alias("pick_rank"), "product_id", "score")
+        .where(F.col("pick_rank") <= count)
+    )
 
 
 def backtest(orders: DataFrame, products: DataFrame, cutoff: date, count: int) -> tuple[DataFrame, Hits]:
     """Recommend from what was known before ``cutoff``, and count the picks that were bought since."""
     baskets = materialize(_baskets(orders, cutoff), "baskets")
-    picks, popular = (recommend(baskets, scorer, count) for scorer in fit(baskets, products, cutoff))
-    bought = (offered.where(F.array_contains("later", F.col("product_id"))).count for offered in (picks, popular))
-    hits = Hits(*side_by_side(orders.sparkSession, baskets.select(F.explode("later")).count, *bought))
+    later = baskets.select("account_id", F.explode("later").alias("product_id"))
+    model, baseline = fit(baskets, products, cutoff)
+    picks, later_purchases, popular_hits = side_by_side(
+        orders.sparkSession,
+        lambda: materialize(recommend(baskets, model, count), "picks"),
+        later.count,
+        lambda: recommend(baskets, baseline, count).join(later, later.columns).count(),
+    )
+    hits = Hits(later_purchases, picks.join(later, later.columns).count(), popular_hits)
     logger.info("of %d later purchases, %d were recommended; popularity finds %d", *vars(hits).values())
-    return picks.drop("later"), hits
+    return picks, hits

@@ -11,7 +11,7 @@ from termbook.functions.money import prorated_amount, yearly_amount
 from termbook.functions.terms import has_term, is_one_year_term, term_days
 from termbook.operators.orders import one_per_contract
 from termbook.plans.pricing.list_prices import at_booking
-from termbook.sources.tables import Table
+from termbook.sources.order_book import OrderBook
 
 logger = logging.getLogger(__name__)
 
@@ -23,17 +23,27 @@ def _with_filled_amount(orders: DataFrame, pricing: DataFrame) -> DataFrame:
     return at_booking(orders, pricing).withColumn("filled_amount", amount)
 
 
-def backfill_amounts(orders: DataFrame, pricing: DataFrame, target: Table) -> DataFrame:
+def fill_amounts(orders: DataFrame, pricing: DataFrame) -> DataFrame:
     """Give orders without an amount their list amount at booking, prorated unless they run a year.
 
-    ``target`` is new, or is the table that ``orders`` was read from. The latter is rewritten only
-    if something can be filled, so a second run leaves it alone. Returns each contract that lacked
-    an amount, and what it got.
+    ``amount_filled`` tells which got one.
+    """
+    amount, filled = F.col("contract_amount"), F.col("filled_amount")
+    changes = {"amount_filled": amount.isNull() & filled.isNotNull(), "contract_amount": F.coalesce(amount, filled)}
+    return _with_filled_amount(orders, pricing).withColumns(changes).select(*orders.columns, "amount_filled")
+
+
+def backfill_amounts(orders: DataFrame, pricing: DataFrame, target: OrderBook) -> DataFrame:
+    """Store the orders after ``fill_amounts``, and return each contract that lacked an amount with what it got.
+
+    ``target`` is new, or is the table that ``orders`` was read from. Of the latter only the months in
+    which something can be filled are rewritten, so a second run leaves it alone.
     """
     missing = _with_filled_amount(orders.where(F.col("contract_amount").isNull()), pricing)
-    if target.exists() and missing.where(F.col("filled_amount").isNotNull()).isEmpty():
-        logger.info("no missing amount can be filled")
+    if not target.exists():
+        target.append(fill_amounts(orders, pricing))
+    elif months := target.partitions_of(missing.where(F.col("filled_amount").isNotNull())):
+        target.replace_partitions(months, target.read(()), unchanged=fill_amounts(target.read(months), pricing))
     else:
-        filled = missing.withColumn("contract_amount", F.col("filled_amount")).select(orders.columns)
-        target.replace(orders.where(F.col("contract_amount").isNotNull()).union(filled))
+        logger.info("no missing amount can be filled")
     return one_per_contract(missing).select("contract_id", "unit_price", "filled_amount")

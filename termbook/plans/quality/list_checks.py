@@ -43,6 +43,14 @@ def check_curves(quantity_curves: DataFrame, day_curves: DataFrame) -> DataFrame
     )
 
 
+def require_sound_curves(quantity_curves: DataFrame, day_curves: DataFrame) -> None:
+    """Refuse curves whose chances don't add up. One that merely skips an outcome can be drawn from."""
+    is_off = F.abs(F.col("prob_total") - 100) > PERCENT_TOLERANCE
+    checked = check_curves(quantity_curves, day_curves)
+    if unsound := checked.where(is_off | (F.col("bad_probs") + F.col("bad_running_totals") > 0)).first():
+        raise ValueError(f"nothing was installed, as a curve doesn't add up: {unsound.asDict()}")
+
+
 def check_price_lists(pricing: DataFrame, orders: DataFrame) -> DataFrame:
     """The gaps, overlaps and missing prices of each list, and how many contracts were booked under it."""
     key = ["prod_id", "eff_date"]

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from termbook.cluster.parallel import side_by_side
 from termbook.cluster.scratch import materialize
-from termbook.cluster.sizes import is_small
+from termbook.cluster.sizes import are_few
 from termbook.functions.terms import has_account, has_term
 from termbook.operators.joins import is_hot_key, join_salted, look_up
 from termbook.operators.orders import one_per_contract
-from termbook.sources.schemas import ORDER_COLUMNS
 from termbook.sources.warehouse import Warehouse
 
 
@@ -24,8 +23,8 @@ def with_reasons(orders: DataFrame, customers: DataFrame, products: DataFrame) -
     key, known = ["account_id"], customers.select(F.col("customer_id").alias("account_id"))
     unknown = orders.select(key).where(has_account()).distinct().join(known, key, "left_anti")
     strangers = materialize(unknown, "accounts").withColumn("is_stranger", F.lit(True))
-    if is_small(strangers):
-        marked = look_up(orders, strangers, key)
+    if are_few(strangers.count()):
+        marked = orders.join(F.broadcast(strangers), key, "left")
     else:
         marked = join_salted(orders, strangers, key, is_hot_key(orders, key), "contract_id", "left")
     marked = look_up(marked, products.select("product_id", "intro_date", F.lit(True).alias("is_listed")), "product_id")
@@ -39,7 +38,7 @@ def with_reasons(orders: DataFrame, customers: DataFrame, products: DataFrame) -
         "before_launch": F.col("contract_date") < F.col("intro_date"),
     }
     reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
-    return marked.select(*ORDER_COLUMNS, reasons.alias("reasons"))
+    return marked.select(*orders.columns, reasons.alias("reasons"))
 
 
 def quarantine_faulty(warehouse: Warehouse, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ def category_comparison(orders: DataFrame) -> DataFrame:
     return counted.select(month_end("month").alias("month_end"), *pair, "accounts")
 
 
-def _analysis(steps: DataFrame) -> dict[str, DataFrame]:
+def analysis_tables(steps: DataFrame) -> dict[str, DataFrame]:
     return {
         "arr_monthly_snapshot": snapshot(steps),
         "arr_bop_eop": movements(steps),
@@ -83,15 +83,15 @@ def build_tables(warehouse: Warehouse, orders: DataFrame, by_month: bool = False
 
     ``by_month`` partitions them by month end, which pays off once a month fills whole files.
     """
-    results = _analysis(materialize(sparse_steps(orders), "steps"))
+    results = analysis_tables(materialize(sparse_steps(orders), "steps"))
     partition_by = "month_end" if by_month else None
-    writes = [partial(warehouse.table(name).replace, rows, partition_by) for name, rows in results.items()]
+    writes = [partial(warehouse.table(name).replace, rows, partition_by=partition_by) for name, rows in results.items()]
     return dict(zip(results, side_by_side(warehouse.spark, *writes)))
 
 
 def register_views(orders: DataFrame) -> None:
     """Offer the same three results to Spark SQL as views, which store nothing."""
-    for name, rows in _analysis(sparse_steps(orders)).items():
+    for name, rows in analysis_tables(sparse_steps(orders)).items():
         rows.createOrReplaceTempView(name)
 
 

@@ -123,7 +123,7 @@ def _level_name(levels: dict[str, list[str]]) -> Column:
     return F.get(F.lit(list(levels)), "level")
 
 
-def _with_names(rows: DataFrame, names: DataFrame, *lists: str) -> DataFrame:
+def with_names(rows: DataFrame, names: DataFrame, *lists: str) -> DataFrame:
     """Add ``<list>_name`` for each ``<list>_id``."""
     for name in lists:
         entries = names.where(F.col("list_name") == name).select("entry_id", "entry_name")
@@ -148,7 +148,7 @@ def by_product_hierarchy(orders: DataFrame, products: DataFrame, names: DataFram
     covered = intervals.without_overlaps(levelled, ["account_id", *group]).withColumn("accounts", F.lit(1))
     both = _at_each_level(sums, PRODUCT_LEVELS).unionByName(covered, allowMissingColumns=True)
     totals = totals_per_period(both, group, {name: F.col(name) for name in ("amount", "seats", "accounts")}, "month")
-    return _with_names(totals, names, "pfamily", "ptype").select(
+    return with_names(totals, names, "pfamily", "ptype").select(
         month_end("month").alias("month_end"),
         _level_name(PRODUCT_LEVELS).alias("product_level"),
         *ids,
@@ -177,7 +177,7 @@ def by_geography(orders: DataFrame, customers: DataFrame, countries: DataFrame,
         .agg(monthly(F.sum("amount")).alias("monthly_arr"), F.sum("accounts").alias("accounts"))
     )
     named = look_up(
-        _with_names(totals, names, "region", "subregion"), countries.select("country_id", "country_name"), "country_id"
+        with_names(totals, names, "region", "subregion"), countries.select("country_id", "country_name"), "country_id"
     )
     own_name = [F.when(F.col("geo_level") == level, F.col(f"{level}_name")) for level in GEO_LEVELS if level != "total"]
     return named.select(

@@ -7,21 +7,18 @@ grouped or sorted by file, so one huge file is read as widely as many small ones
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termbook.cluster.files import child_names
 from termbook.cluster.scratch import materialize
+from termbook.cluster.sizes import broadcast_if_few
 from termbook.functions.csv_text import BYTE_ORDER_MARK, split_fields
-from termbook.operators.joins import look_up
 from termbook.sources.schemas import INPUT_TABLES, small_frame
 
-# Every file becomes a table with a job of its own, so its description has to fit in one process.
-MAX_FILES = 10_000
-
 
 @dataclass(frozen=True)
 class CsvFile:
@@ -54,58 +51,64 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))
         .select(*split, (F.zeroifnull(F.sum("lines").over(earlier)) + 1 - F.col("first_serial")).alias("offset"))
     )
-    numbered = look_up(lines, materialize(offsets, "offsets"), split)
+    numbered = lines.join(broadcast_if_few(materialize(offsets, "offsets")), split)
     # A blank line 0 makes a file known even if it is empty. The text reader has dropped its mark.
     blanks = small_frame(spark, [(name, 0, "") for name in child_names(spark, folder)], INPUT_TABLES["csv_lines"])
     return blanks.union(numbered.select("file_name", F.col("serial") + F.col("offset"), "line"))
 
 
-def _is_filled(line: Column) -> Column:
-    return F.ltrim(line) != ""
-
-
-def _per_file(values: dict[str, int | None]) -> Column:
-    """Look up the row's file in a mapping that holds at most ``MAX_FILES`` entries."""
-    names = F.lit(list(values)).cast("array<string>")
-    return F.map_from_arrays(names, F.lit(list(values.values())).cast("array<bigint>"))[F.col("file_name")]
+def _with_line_of_file(lines: DataFrame, numbers: Sequence[tuple[str, int | None]], name: str) -> DataFrame:
+    """The lines of the files in ``numbers``, each with its file's number as the column ``name``."""
+    per_file = small_frame(lines.sparkSession, numbers, f"file_name string, {name} bigint")
+    return lines.join(broadcast_if_few(per_file, len(numbers)), "file_name")
 
 
 def _filled_lines(lines: DataFrame) -> tuple[list[str], DataFrame]:
-    """The names of all files, and those of their lines that are headers or records."""
-    openings = lines.groupBy("file_name").agg(F.min("line_no")).take(MAX_FILES + 1)
-    if len(openings) > MAX_FILES:
-        raise ValueError(f"more than {MAX_FILES} files; load the folder in parts")
-    line = F.col("line")
-    has_mark = line.startswith(BYTE_ORDER_MARK) & (F.col("line_no") == _per_file(dict(openings)))
-    unmarked = lines.withColumn("line", F.when(has_mark, F.substr(line, F.lit(2))).otherwise(line))
-    return sorted(name for name, _ in openings), unmarked.where(_is_filled(line))
-
-
-def _with_fields(lines: DataFrame) -> DataFrame:
-    # Behind a generator, the split isn't copied into every filter and column that uses a field.
-    return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
-
-
-def outline_files(lines: DataFrame) -> list[CsvFile]:
-    """Describe every file, in the order of their names."""
-    names, filled = _filled_lines(lines)
-    header, width = F.min(F.struct("line_no", "line")), F.size(split_fields(F.col("line")))
-    outlines = filled.groupBy("file_name").agg(
-        header["line_no"], split_fields(header["line"]), F.count("*") - 1, F.max(width)
+    """The names of all files, and those of their lines that are headers or records, with their ``fields``."""
+    openings, line = lines.groupBy("file_name").agg(F.min("line_no")).collect(), F.col("line")
+    has_mark = line.startswith(BYTE_ORDER_MARK) & (F.col("line_no") == F.col("opening"))
+    filled = (
+        _with_line_of_file(lines, openings, "opening")
+        .withColumn("line", F.when(has_mark, F.substr(line, F.lit(2))).otherwise(line))
+        .where(F.ltrim(line) != "")
+        # Behind a generator, the split isn't copied into every filter and column that uses a field.
+        .select(*lines.columns, F.explode(F.array(split_fields(line))).alias("fields"))
     )
-    found = {row.file_name: CsvFile(*row) for row in outlines.collect()}
+    return sorted(name for name, _ in openings), filled
+
+
+def _outlines(names: Iterable[str], filled: DataFrame) -> list[CsvFile]:
+    header, width = F.min(F.struct("line_no", "fields")), F.max(F.size("fields"))
+    outlines = filled.groupBy("file_name").agg(header["line_no"], header["fields"], F.count("*") - 1, width)
+    found = {row.file_name: CsvFile(*row) for row in outlines.toLocalIterator()}
     return [found.get(name, CsvFile(name, None, [], 0, 0)) for name in names]
 
 
-def records(lines: DataFrame, files: Sequence[CsvFile]) -> DataFrame:
-    """The lines of ``files`` that are records, with their ``fields``."""
-    header_no = _per_file({file.name: file.header_no for file in files})
-    wanted = F.col("file_name").isin([file.name for file in files])
-    return _with_fields(lines.where(wanted & (F.col("line_no") > header_no) & _is_filled(F.col("line"))))
+class ParsedFolder:
+    """Any number of ``files``, in the order of their names. Their lines are split once and stored file by file."""
+
+    def __init__(self, lines: DataFrame) -> None:
+        names, filled = _filled_lines(lines)
+        # A hash makes a safe folder name out of any file name.
+        self._parsed = materialize(filled.drop("line").withColumn("file", F.xxhash64("file_name")), "records", "file")
+        self.files = _outlines(names, self._parsed)
+
+    def records(self, file: CsvFile) -> DataFrame:
+        """The records of one file, with their ``fields``. No other file is read."""
+        is_own = (F.col("file") == F.xxhash64(F.lit(file.name))) & (F.col("file_name") == file.name)
+        return self._parsed.where(is_own & (F.col("line_no") > file.header_no))
+
+    def all_records(self, files: Sequence[CsvFile]) -> DataFrame:
+        headers = [(file.name, file.header_no) for file in files]
+        return _with_line_of_file(self._parsed, headers, "header_no").where(F.col("line_no") > F.col("header_no"))
+
+
+def has_file(lines: DataFrame, file_name: str) -> bool:
+    return not lines.where(F.col("file_name") == file_name).isEmpty()
 
 
-def file_records(lines: DataFrame, file_name: str) -> DataFrame:
-    """The records of one file, with their ``fields``; none if the folder lacks it."""
-    _, filled = _filled_lines(lines.where(F.col("file_name") == file_name))
-    header_no = filled.agg(F.min("line_no")).first()[0]
-    return _with_fields(filled.where(F.col("line_no") > header_no))
+def read_file(lines: DataFrame, file_name: str) -> tuple[CsvFile | None, DataFrame]:
+    """The outline of one file and its records, with their ``line`` and ``fields``; neither if the folder lacks it."""
+    names, filled = _filled_lines(lines.where(F.col("file_name") == file_name))
+    file = next(iter(_outlines(names, filled)), None)
+    return file, filled.where(F.col("line_no") > (file and file.header_no))

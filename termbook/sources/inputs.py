@@ -64,6 +64,10 @@ class Inputs:
             logger.info("no warehouse was named, so tables are written below %s", self.warehouse_dir)
         return Warehouse(self.spark, self.warehouse_dir)
 
+    @cached_property
+    def customer_count(self) -> int:
+        return self.customers.count()
+
     def path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
 

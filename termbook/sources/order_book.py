@@ -2,59 +2,49 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable
+import hashlib
+from collections.abc import Collection, Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termbook.functions.dates import month_number_of
 from termbook.sources import schemas
-from termbook.sources.tables import Table
+from termbook.sources.partitioned import Folder, PartitionedTable, by_month
 
-DAY = "day"
-CUTOFF = "cutoff"
 
+class OrderBook(PartitionedTable):
+    """The orders by month of booking. Replacing or discarding run dates rewrites only their month."""
 
-class OrderBook(Table):
-    """A table of orders in which run dates can be replaced or discarded.
+    def __init__(self, spark: SparkSession, path: str, expire_own: bool = False) -> None:
+        super().__init__(spark, path, schemas.ORDERS, by_month("contract_date"), expire_own)
 
-    Neither rewrites the history: the affected dates are filtered out of the older folders when the
-    table is read, by a predicate that reaches the Parquet scan.
-    """
+    def read_batches(self, run_dates: Collection[date]) -> DataFrame:
+        """The orders of these dates."""
+        return self.read(set(map(month_number_of, run_dates))).where(F.col("contract_date").isin(*run_dates))
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, schemas.ORDERS)
-
-    def replace_day(self, batch: DataFrame, run_date: date) -> DataFrame:
+    def replace_day(self, batch: DataFrame, run_date: date) -> None:
         """Make ``batch``, whose rows are all dated ``run_date``, the only orders of that date."""
-        return self._store(batch.select(schemas.ORDER_COLUMNS), DAY, run_date.isoformat())
-
-    def read_batches(self, run_dates: Iterable[date]) -> DataFrame:
-        """The batches that were last stored for these dates, without touching the other folders."""
-        return self._scan([write for day in run_dates for write in self._labelled(day.isoformat())[-1:]])
+        month = [month_number_of(run_date)]
+        self.replace_partitions(month, batch, unchanged=self.read(month).where(F.col("contract_date") != run_date))
 
     def discard_after(self, last_kept: date) -> None:
         """Take every order with a later contract date out of the table."""
-        self._store(self._scan([]), CUTOFF, last_kept.isoformat())
-
-    def read(self) -> DataFrame:
-        # Going back in time, note which dates are already settled. Folders that lose the same
-        # dates share one scan, and so do the surviving batches of single days.
-        batches, last_kept, mixed = {}, date.max, defaultdict(list)
-        for write in reversed(self._live_writes()):
-            if write.kind == CUTOFF:
-                last_kept = min(last_kept, date.fromisoformat(write.label))
-            elif write.kind != DAY:
-                mixed[tuple(batches), last_kept].append(write)
-            elif (day := date.fromisoformat(write.label)) <= last_kept:
-                batches.setdefault(day, write)
-
-        booked, parts = F.col("contract_date"), []
-        for (replaced, cutoff), writes in mixed.items():
-            kept = self._scan(writes).where(~booked.isin(*replaced))
-            parts.append(kept if cutoff == date.max else kept.where(booked <= cutoff))
-        if batches or not parts:
-            parts.append(self._scan(list(batches.values())))
-        return reduce(DataFrame.unionByName, parts)
+        is_kept, month = F.col("contract_date") <= last_kept, month_number_of(last_kept)
+        months = {folder.partition for folder in self.folders() if folder.partition >= month}
+        if not self.read(months).where(~is_kept).isEmpty():
+            self.replace_partitions(months, self.read(()), unchanged=self.read([month]).where(is_kept))
+
+
+def bookmark(folders: Sequence[Folder]) -> str:
+    """A short name for these folders, with which to label what is derived from them."""
+    digest = hashlib.sha256(" ".join(folder.name for folder in sorted(folders)).encode()).hexdigest()[:16]
+    return f"{max((folder.write_number for folder in folders), default=0)}x{digest}"
+
+
+def added_since(mark: str, folders: Sequence[Folder]) -> list[Folder] | None:
+    """Those of ``folders`` that came after a ``bookmark``, or None if one that it names has been replaced."""
+    number, _, _ = mark.partition("x")
+    added = [folder for folder in folders if number.isdigit() and folder.write_number > int(number)]
+    return added if bookmark(sorted(set(folders) - set(added))) == mark else None

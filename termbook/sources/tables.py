@@ -1,38 +1,29 @@
-"""Parquet tables whose writes are all or nothing.
+"""Tables that are replaced as a whole, all or nothing.
 
-Spark's overwrite mode deletes the old rows before the new ones exist, and its append mode can't
-tell a retry from new data. So every write is a plain ``DataFrame.write`` to a new numbered folder
-below the table's path, and counts only once Spark has put its ``_SUCCESS`` marker there::
+Spark's overwrite mode deletes the old rows before the new ones exist. So every write is a plain
+``DataFrame.write`` to a new numbered folder below the table's path, and counts only once Spark has put
+its ``_SUCCESS`` marker there. The table is the last folder that counts::
 
-    contract_orders/00000001-replace-/
-    contract_orders/00000002-append-delivery_7/
+    active_pricing/00000001-/
+    active_pricing/00000002-/
 
-The label in a folder's name records, in the same step as the rows, which delivery they came from.
-Nothing is ever deleted, so a DataFrame keeps seeing the state in which it was read. A table takes
+A label after the dash records, in the same step as the rows, what they were made from. A table takes
 one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from termbook.cluster import files
-from termbook.cluster.sizes import broadcast_if_small
-from termbook.operators.joins import join_null_safe, matching
 from termbook.sources.schemas import empty_frame
 
-REPLACE = "replace"
-APPEND = "append"
-UPSERT = "upsert"
-
-_FOLDER_NAME = re.compile(r"(\d+)-([a-z]+)-(.*)")
+_FOLDER_NAME = re.compile(r"(\d+)-(.*)")
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -40,101 +31,72 @@ class Write(NamedTuple):
     """One folder of a table."""
 
     number: int
-    kind: str
     label: str
-    path: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:08d}-{quote(self.label, safe='')}"
 
 
 class Table:
-    """A table that is replaced in full or appended to."""
+    """A table that is replaced in full."""
 
     file_format = "parquet"
     file_options: Mapping[str, str] = {}
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
 
     def exists(self) -> bool:
-        return any(map(self._is_finished, reversed(self._writes())))
+        return self.last_write() is not None
+
+    def last_write(self) -> Write | None:
+        return next(filter(self._is_finished, reversed(self._writes())), None)
 
     def has_applied(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return bool(label and self._labelled(label))
+        return bool(label) and any(write.label == label and self._is_finished(write) for write in self._writes())
 
     def read(self) -> DataFrame:
         """The current rows. A table with a declared schema that was never written is empty."""
-        return self._scan(self._live_writes())
-
-    def read_labelled(self, label: str) -> DataFrame:
-        """The rows that were last stored under ``label``, whatever became of them since."""
-        return self._scan(self._labelled(label)[-1:])
-
-    def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored.
+        if write := self.last_write():
+            return self.spark.read.load(f"{self.path}/{write.name}", self.file_format, self.schema, **self.file_options)
+        if self.schema is None:
+            raise FileNotFoundError(f"nothing is stored at {self.path}")
+        return empty_frame(self.spark, self.schema)
 
-        Only a table that is never appended to may be partitioned.
-        """
-        return self._store(rows, REPLACE, partition_by=partition_by)
+    def replace(self, rows: DataFrame, label: str = "", partition_by: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored."""
+        path = f"{self.path}/{self._next_write(label).name}"
+        self._save(rows, path, partition_by)
+        stored = self.spark.read.load(path, self.file_format, rows.schema, **self.file_options)
+        return stored.select(rows.columns) if partition_by else stored
 
     def create_if_missing(self, rows: DataFrame) -> None:
         """Start the table as a copy of ``rows``, unless it has been written before."""
         if not self.exists():
             self.replace(rows)
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add ``rows``, unless they come with a ``label`` that has been applied before."""
-        if not self.has_applied(label):
-            self._store(rows, APPEND, label)
-
-    def compact(self) -> None:
-        """Rewrite the current rows as one folder."""
-        self.replace(self.read())
-
     def obsolete_paths(self) -> list[str]:
-        """The folders whose data files no new reader needs, for a retention job to expire.
-
-        Their ``_SUCCESS`` markers must stay as long as their labels could be delivered again.
-        """
-        live = self._live_writes()
-        return [write.path for write in self._writes() if live and write < live[-1] and write not in live]
+        """The folders that no new reader needs, for a retention job to expire."""
+        last = self.last_write()
+        return [f"{self.path}/{write.name}" for write in self._writes() if last and write < last]
 
     def _writes(self) -> list[Write]:
         """All folders, oldest first, finished or not."""
         names = filter(None, map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.path)))
-        return sorted(Write(int(name[1]), name[2], unquote(name[3]), f"{self.path}/{name[0]}") for name in names)
+        return sorted(Write(int(name[1]), unquote(name[2])) for name in names)
 
     def _is_finished(self, write: Write) -> bool:
-        return files.exists(self.spark, f"{write.path}/_SUCCESS")
-
-    def _labelled(self, label: str) -> list[Write]:
-        return [write for write in self._writes() if write.label == label and self._is_finished(write)]
-
-    def _live_writes(self) -> list[Write]:
-        """The finished writes from the latest full replacement on."""
-        live = []
-        for write in filter(self._is_finished, reversed(self._writes())):
-            live.append(write)
-            if write.kind == REPLACE:
-                break
-        return live[::-1]
-
-    def _scan(self, writes: Sequence[Write]) -> DataFrame:
-        if writes:
-            paths = [write.path for write in writes]
-            return self.spark.read.load(paths, self.file_format, self.schema, **self.file_options)
-        if self.schema is None:
-            raise FileNotFoundError(f"nothing is stored at {self.path}")
-        return empty_frame(self.spark, self.schema)
+        return files.exists(self.spark, f"{self.path}/{write.name}/_SUCCESS")
 
-    def _store(self, rows: DataFrame, kind: str, label: str = "", partition_by: str | None = None) -> DataFrame:
-        number = max((write.number for write in self._writes()), default=0) + 1
-        path = f"{self.path}/{number:08d}-{kind}-{quote(label, safe='')}"
-        writer = rows.write.option(_MARK_SUCCESS, "true")
-        writer.save(path, self.file_format, partitionBy=partition_by, **self.file_options)
-        stored = self.spark.read.load(path, self.file_format, rows.schema, **self.file_options)
-        return stored.select(rows.columns) if partition_by else stored
+    def _next_write(self, label: str) -> Write:
+        return Write(max((write.number for write in self._writes()), default=0) + 1, label)
+
+    def _save(self, rows: DataFrame, path: str, partition_by: str | None, mode: str = "error") -> None:
+        rows.write.option(_MARK_SUCCESS, "true").save(path, self.file_format, mode, partition_by, **self.file_options)
 
 
 class CsvTable(Table):
@@ -142,58 +104,3 @@ class CsvTable(Table):
 
     file_format = "csv"
     file_options = {"header": "true", "encoding": "UTF-8", "escape": '"'}
-
-
-class KeyedTable(Table):
-    """A table with one row per key, in which nulls are key values like any other.
-
-    An upsert stores only the changed rows, and a read lays them over the older ones.
-    """
-
-    max_pending_upserts = 32
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None, key: Sequence[str]) -> None:
-        super().__init__(spark, path, schema)
-        self.key = list(key)
-
-    def read(self) -> DataFrame:
-        writes = self._live_writes()
-        base = self._scan(writes[:1])
-        if len(writes) < 2:
-            return base
-        changes = self._scan(writes[1:])
-        untouched = join_null_safe(base, broadcast_if_small(changes.select(self.key)), self.key, "left_anti")
-        return untouched.unionByName(self._newest_per_key(writes[1:]), allowMissingColumns=True)
-
-    def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose keys occur in ``wanted``."""
-        writes = self._live_writes()
-        return self._newest_per_key(writes, wanted) if writes else self._scan(writes)
-
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Insert or replace ``rows``, one per key, unless their ``label`` has been applied before."""
-        if not self.has_applied(label):
-            self._store(rows, UPSERT, label)
-        if len(self._live_writes()) > self.max_pending_upserts + 1:
-            self.compact()
-
-    def add_up(self, rows: DataFrame, aggregates: Mapping[str, Callable[[str], Column]], label: str) -> None:
-        """Fold ``rows``, any number per key, into the stored ones, each column by its aggregate.
-
-        Unlike an upsert this must not happen twice, so it needs a label.
-        """
-        if not label:
-            raise ValueError("rows that are added up need a label")
-        if not self.has_applied(label):
-            both = self.read_keys(rows).unionByName(rows).groupBy(self.key)
-            self.upsert(both.agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items())), label)
-
-    def _newest_per_key(self, writes: Sequence[Write], wanted: DataFrame | None = None) -> DataFrame:
-        # Folder numbers are padded with zeros, so file paths sort in the order of writing.
-        versions = self._scan(writes).withColumn("_file", F.col("_metadata.file_path"))
-        if wanted is not None:
-            versions = matching(versions, wanted, self.key)
-        if len(writes) > 1:
-            age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_file")))
-            versions = versions.withColumn("_age", age).where(F.col("_age") == 1)
-        return versions.drop("_file", "_age")

@@ -3,34 +3,49 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 from urllib.parse import quote
 
-from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, SparkSession
 
+from termbook.sources import schemas
 from termbook.sources.order_book import OrderBook
-from termbook.sources.tables import CsvTable, KeyedTable, Table
+from termbook.sources.partitioned import KeyedTable, PartitionedTable, by_bucket
+from termbook.sources.tables import CsvTable, Table
 
 
 class Warehouse:
-    """Named tables below one folder."""
+    """Named tables below one folder. ``expire_own`` is passed on to the partitioned ones."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, expire_own: bool = False) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.orders = OrderBook(spark, self.path("contract_orders"))
-        self.customers = self.keyed_table("dim_customers", None, ["customer_id"])
+        self.expire_own = expire_own
+        # Batches that runs have handed over to the streams, in one folder per date.
+        self.outbox = self.path("booked_orders")
+
+    @cached_property
+    def orders(self) -> OrderBook:
+        return OrderBook(self.spark, self.path("contract_orders"), self.expire_own)
+
+    @cached_property
+    def customers(self) -> KeyedTable:
+        return self.keyed_table("dim_customers", schemas.CUSTOMERS, ["customer_id"], by_bucket("customer_id"))
 
     def path(self, name: str) -> str:
         """The folder of a table. Names can come from file names, so they never leave the root."""
         return f"{self.root}/{quote(name, safe='').replace('.', '%2E') or '%'}"
 
-    def table(self, name: str, schema: StructType | str | None = None) -> Table:
-        known = {"contract_orders": self.orders, "dim_customers": self.customers}
-        return known.get(name) or Table(self.spark, self.path(name), schema)
+    def table(self, name: str, schema: str | None = None) -> Table:
+        if name == "contract_orders":
+            return self.orders
+        return self.customers if name == "dim_customers" else Table(self.spark, self.path(name), schema)
+
+    def partitioned_table(self, name: str, schema: str, partition: Column) -> PartitionedTable:
+        return PartitionedTable(self.spark, self.path(name), schema, partition, self.expire_own)
 
-    def keyed_table(self, name: str, schema: StructType | str | None, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), schema, key)
+    def keyed_table(self, name: str, schema: str, key: Sequence[str], partition: Column) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), schema, key, partition, self.expire_own)
 
-    def csv_table(self, name: str, schema: StructType | str) -> CsvTable:
+    def csv_table(self, name: str, schema: str) -> CsvTable:
         return CsvTable(self.spark, self.path(name), schema)

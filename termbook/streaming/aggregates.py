@@ -1,7 +1,8 @@
-"""Streaming aggregations of orders.
+"""The state of accounts and subscriptions, kept in tables that don't depend on the day asked about.
 
-Each keeps a fixed amount of state per key, and Spark combines a micro-batch within its tasks
-before the shuffle, so a busy account costs no more than a quiet one.
+Each table sums the orders by their term, and is cut by the month in which that ends. A micro-batch is
+combined within its tasks first, so a busy account costs no more than a quiet one, and it rewrites only
+the months in which its terms end. The figures of a day are derived on reading.
 """
 
 from __future__ import annotations
@@ -10,21 +11,58 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from termbook.functions.bridge import bridge_category
-from termbook.functions.dates import month_end_before
-from termbook.functions.money import monthly, sum_or_zero
+from termbook.functions.dates import month_number_of
+from termbook.functions.money import TOTAL, monthly, sum_or_zero
 from termbook.functions.terms import SUBSCRIPTION, has_account, runs_on
+from termbook.operators.orders import month_intervals
 from termbook.settings import RENEWAL_WINDOW_DAYS
+from termbook.sources.partitioned import KeyedTable, by_month
+from termbook.sources.warehouse import Warehouse
+from termbook.streaming import runtime
 
+ACCOUNT_BRIDGE = f"account_id bigint, since int, until int, amount {TOTAL}"
+SUBSCRIPTION_STATE = (
+    "account_id bigint, product_id bigint, start_date date, end_date date, "
+    "quantity bigint, contract_date date, contract_id bigint"
+)
 
-def closing_bridge(orders: DataFrame, closing_day: date) -> DataFrame:
-    """Each account's move from the previous month end to ``closing_day``."""
-    at_opening, at_closing = runs_on(month_end_before(closing_day, 1)), runs_on(closing_day)
-    amount = F.col("contract_amount")
-    opening, closing = sum_or_zero(F.when(at_opening, amount)), sum_or_zero(F.when(at_closing, amount))
+
+def bridge_table(warehouse: Warehouse) -> KeyedTable:
+    """Per account, the amount that counts at the month ends from ``since`` to before ``until``."""
+    return warehouse.keyed_table("account_bridge", ACCOUNT_BRIDGE, ["account_id", "since", "until"], F.col("until"))
+
+
+def state_table(warehouse: Warehouse) -> KeyedTable:
+    """Per subscription and term, its seats and its latest order."""
+    key = [*SUBSCRIPTION, "start_date", "end_date"]
+    return warehouse.keyed_table("subscription_state", SUBSCRIPTION_STATE, key, by_month("end_date"))
+
+
+def start_bridge(orders: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Add each micro-batch to the accounts that it changes."""
+    table, sums = bridge_table(warehouse), {"amount": F.sum("amount")}
+    amounts = month_intervals(orders.where(has_account())).select(*table.key, F.col("contract_amount").alias("amount"))
+    return runtime.start(amounts, table, lambda rows, label: table.add_up(rows, sums, label), every)
+
+
+def start_subscriptions(orders: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Add each micro-batch to the subscriptions that it changes."""
+    table, latest = state_table(warehouse), F.max(F.struct("contract_date", "contract_id"))
+    sums = {"quantity": F.sum("quantity")} | {name: latest[name] for name in ("contract_date", "contract_id")}
+    return runtime.start(orders.where(has_account()), table, lambda rows, label: table.add_up(rows, sums, label), every)
+
+
+def closing_bridge(warehouse: Warehouse, closing_day: date) -> DataFrame:
+    """Each account's move from the previous month end to ``closing_day``. Terms that ended before aren't read."""
+    table, month = bridge_table(warehouse), month_number_of(closing_day)
+    at_opening, at_closing = ((F.col("since") <= at) & (F.col("until") > at) for at in (month - 1, month))
+    opening, closing = (sum_or_zero(F.when(counts, F.col("amount"))) for counts in (at_opening, at_closing))
     return (
-        orders.where(has_account() & (at_opening | at_closing))
+        table.read(range(month, month_number_of(date.max) + 1))
+        .where(at_opening | at_closing)
         .groupBy("account_id")
         .agg(
             monthly(opening).alias("cust_local_bop"),
@@ -34,7 +72,7 @@ def closing_bridge(orders: DataFrame, closing_day: date) -> DataFrame:
     )
 
 
-def subscription_state(orders: DataFrame, as_of: date) -> DataFrame:
+def subscription_state(warehouse: Warehouse, as_of: date) -> DataFrame:
     """Each subscription's latest order, its seats on ``as_of``, and how near it is to its end."""
     last_end = F.max("end_date")
     status = (
@@ -44,7 +82,8 @@ def subscription_state(orders: DataFrame, as_of: date) -> DataFrame:
         .otherwise("covered")
     )
     return (
-        orders.where(has_account())
+        state_table(warehouse)
+        .read()
         .groupBy(SUBSCRIPTION)
         .agg(
             F.max(F.struct("contract_date", "contract_id"))["contract_id"].alias("latest_contract_id"),

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from termbook.functions.money import TOTAL, sum_or_zero, total
-from termbook.sources.tables import KeyedTable
+from termbook.cluster.scratch import materialize
+from termbook.functions.money import TOTAL, sum_or_zero
+from termbook.sources.partitioned import KeyedTable, by_month
 from termbook.sources.warehouse import Warehouse
 from termbook.streaming import runtime
 
@@ -16,11 +17,11 @@ BOOKINGS = (
 )
 
 _KEY = ["contract_date", "product_id"]
-_SUMS = {"order_count": sum_or_zero, "unpriced_orders": sum_or_zero, "seats": sum_or_zero, "amount": total}
+_COUNTED = "contract_id bigint, contract_date date"
 
 
 def bookings_table(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table("daily_bookings", BOOKINGS, _KEY)
+    return warehouse.keyed_table("daily_bookings", BOOKINGS, _KEY, by_month("contract_date"))
 
 
 def _as_bookings(contracts: DataFrame) -> DataFrame:
@@ -36,9 +37,14 @@ def _as_bookings(contracts: DataFrame) -> DataFrame:
 def start_bookings(orders: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Add each contract of the stream to the totals of its day and product, however old that day is."""
     arriving = orders.select("contract_id", *_KEY, "quantity", "contract_amount")
-    counted, bookings = warehouse.table("daily_bookings_contracts", arriving.schema), bookings_table(warehouse)
+    counted = warehouse.partitioned_table("daily_bookings_contracts", _COUNTED, by_month("contract_date"))
+    bookings = bookings_table(warehouse)
+    sums = {name: sum_or_zero(name) for name in ("order_count", "unpriced_orders", "seats", "amount")}
 
+    # The contracts are recorded last, so that a repeated batch still finds them new if its totals are missing.
     def write(batch: DataFrame, label: str) -> None:
-        bookings.add_up(_as_bookings(runtime.record_first_arrivals(batch, counted, label)), _SUMS, label)
+        new = materialize(runtime.new_contracts(batch, counted), "new")
+        bookings.add_up(_as_bookings(new), sums, label)
+        counted.append(new, label)
 
     return runtime.start(arriving, bookings, write, every)

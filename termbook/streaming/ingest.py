@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termbook.cluster.parallel import side_by_side
+from termbook.cluster.scratch import materialize, scratch_scope
 from termbook.functions.terms import has_account, has_term
 from termbook.operators.joins import look_up
 from termbook.operators.orders import one_per_contract
 from termbook.sources import schemas
-from termbook.sources.tables import Table
+from termbook.sources.partitioned import PartitionedTable, by_month
 from termbook.sources.warehouse import Warehouse
 from termbook.streaming import runtime
 
+# How the labels begin of the writes whose rows have been checked.
+_CHECKED = "checked"
+
 
-def quarantine_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("orders_rejected", f"{schemas.ORDERS}, reject_reason string")
+def quarantine_table(warehouse: Warehouse) -> PartitionedTable:
+    schema = f"{schemas.ORDERS}, reject_reason string"
+    return warehouse.partitioned_table("orders_rejected", schema, by_month("contract_date"))
 
 
 def with_reject_reason(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -31,20 +38,42 @@ def with_reject_reason(orders: DataFrame, products: DataFrame) -> DataFrame:
     return marked.select(*schemas.ORDER_COLUMNS, reason.alias("reject_reason"))
 
 
+def _checked_label() -> str:
+    return f"{_CHECKED}_{uuid.uuid4().hex[:12]}"
+
+
+def check_stored(warehouse: Warehouse, products: DataFrame) -> None:
+    """Hold what other jobs have stored to the rules of the ingest, in the months that they have written to.
+
+    Repeated rows become one, and unusable ones move to the quarantine. They are stored there first, so
+    that after a stop in between, the next call finishes the move.
+    """
+    book, quarantine = warehouse.orders, quarantine_table(warehouse)
+    if not (months := {folder.partition for folder in book.folders() if f"-{_CHECKED}_" not in folder.name}):
+        return
+    with scratch_scope(warehouse.spark):
+        judged = materialize(with_reject_reason(one_per_contract(book.read(months)), products), "judged")
+        is_usable = F.col("reject_reason").isNull()
+        earlier = quarantine.read(months).join(judged, "contract_id", "left_anti")
+        quarantine.replace_partitions(months, judged.where(~is_usable).unionByName(earlier))
+        book.replace_partitions(months, judged.where(is_usable), _checked_label())
+
+
 def start_ingest(
     orders: DataFrame, products: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Append each contract of the stream to the orders table or, if it is unusable, to the quarantine."""
     book, quarantine = warehouse.orders, quarantine_table(warehouse)
+    check_stored(warehouse, products)
 
-    # A repeated batch needs no label: whatever its first attempt stored is dropped from it.
+    # A repeated batch isn't skipped by its label: whatever its first attempt stored is dropped from it.
     def write(batch: DataFrame, _label: str) -> None:
-        judged = with_reject_reason(runtime.drop_stored(batch, book, quarantine), products)
+        judged = materialize(with_reject_reason(runtime.new_contracts(batch, book, quarantine), products), "judged")
         is_usable = F.col("reject_reason").isNull()
         side_by_side(
             batch.sparkSession,
-            lambda: book.append(one_per_contract(judged.where(is_usable).drop("reject_reason"))),
-            lambda: quarantine.append(judged.where(~is_usable).distinct()),
+            lambda: book.append(judged.where(is_usable), _checked_label()),
+            lambda: quarantine.append(judged.where(~is_usable)),
         )
 
     return runtime.start(orders, book, write, every)

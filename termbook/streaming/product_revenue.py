@@ -15,7 +15,7 @@ from termbook.functions.money import monthly
 from termbook.operators.intervals import accumulate, each_period, net_changes
 from termbook.operators.orders import month_intervals
 from termbook.plans.revenue.steps import order_measures
-from termbook.sources.tables import KeyedTable
+from termbook.sources.partitioned import KeyedTable
 from termbook.sources.warehouse import Warehouse
 from termbook.streaming import runtime
 
@@ -23,7 +23,7 @@ REVENUE = "product_id bigint, month_end date, order_rows bigint, monthly_arr dou
 
 
 def revenue_table(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table("arr_by_product", REVENUE, ["product_id", "month_end"])
+    return warehouse.keyed_table("arr_by_product", REVENUE, ["product_id", "month_end"], F.year("month_end"))
 
 
 def _revenue_per_month(changes: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Entry points for the streams.
 
-Each takes in the order files that have arrived since its last call on the same warehouse, and
-returns the table that it keeps.
+Each takes in the order files that have arrived since its last call on the same warehouse, and the
+batches that ``daily_run_to_bridge`` has booked since, and returns its current result.
 """
 
 from __future__ import annotations
@@ -11,20 +11,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from termbook.functions.dates import last_closed_month_end
-from termbook.functions.terms import SUBSCRIPTION
 from termbook.settings import DEFAULT_RUN_DATE
 from termbook.sources.inputs import Inputs
 from termbook.streaming import aggregates, bookings, ingest, product_revenue, renewal_matches, runtime
 
 
 def _arrivals(inputs: Inputs, files_per_batch: int | None) -> DataFrame:
-    return runtime.arriving_orders(inputs.spark, inputs.path("contract_orders"), files_per_batch)
-
-
-def _refreshed(stream: DataFrame, inputs: Inputs, name: str, key: list[str]) -> DataFrame:
-    table = inputs.warehouse.keyed_table(name, stream.schema, key)
-    runtime.keep_upserted(stream, table).awaitTermination()
-    return table.read()
+    places = inputs.path("contract_orders"), f"{inputs.warehouse.outbox}/*"
+    delivered, booked = (runtime.arriving_orders(inputs.spark, place, files_per_batch) for place in places)
+    return delivered.union(booked)
 
 
 def stream_order_ingest(
@@ -71,15 +66,14 @@ def stream_closing_bridge(
     files_per_batch: int | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Keep the customer bridge of the month being closed current. Each month has its own table.
+    """Keep the customer bridge of the month being closed current.
 
     A renewal or credit that arrives late moves its customer to the right category of the dense
-    bridge.
+    bridge. ``account_bridge`` serves every month, so a new ``as_of`` reads no order again.
     """
-    closing_day = last_closed_month_end(as_of)
     inputs = Inputs(spark, data_dir, warehouse_dir)
-    stream = aggregates.closing_bridge(_arrivals(inputs, files_per_batch), closing_day)
-    return _refreshed(stream, inputs, f"closing_bridge_{closing_day:%Y_%m}", ["account_id"])
+    aggregates.start_bridge(_arrivals(inputs, files_per_batch), inputs.warehouse).awaitTermination()
+    return aggregates.closing_bridge(inputs.warehouse, last_closed_month_end(as_of))
 
 
 def stream_subscription_state(
@@ -89,14 +83,14 @@ def stream_subscription_state(
     files_per_batch: int | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Keep each subscription's state on one day current. Each such day has its own table.
+    """Keep each subscription's state current, and give it as of one day.
 
     ``status`` is 'lapsed', 'expiring' within the renewal window, 'covered' beyond it, or 'unknown'
-    without any end date.
+    without any end date. ``subscription_state`` serves every day, so a new ``as_of`` reads no order again.
     """
     inputs = Inputs(spark, data_dir, warehouse_dir)
-    stream = aggregates.subscription_state(_arrivals(inputs, files_per_batch), as_of)
-    return _refreshed(stream, inputs, f"subscription_state_{as_of:%Y_%m_%d}", SUBSCRIPTION)
+    aggregates.start_subscriptions(_arrivals(inputs, files_per_batch), inputs.warehouse).awaitTermination()
+    return aggregates.subscription_state(inputs.warehouse, as_of)
 
 
 def stream_renewal_matches(
@@ -109,4 +103,4 @@ def stream_renewal_matches(
     """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     renewal_matches.start_matching(_arrivals(inputs, files_per_batch), inputs.warehouse).awaitTermination()
-    return renewal_matches.match_table(inputs.warehouse).read()
+    return renewal_matches.match_table(inputs.warehouse).read().drop("day")

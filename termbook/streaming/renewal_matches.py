@@ -1,8 +1,9 @@
 """Matching renewals to the positions they continue, whichever of the two arrives first.
 
 A stream-to-stream join would hold all orders in its state for ever, and would pair every renewal
-with every order of its position. Here the terms are kept in a table instead. For each micro-batch,
-the positions on the days that it touches are summed up again and handed to their renewals.
+with every order of its position. Here both ends of each term are kept in a table instead, by the month
+of their day. For each micro-batch, the positions on the days that it touches are summed up again and
+handed to their renewals.
 """
 
 from __future__ import annotations
@@ -11,53 +12,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from termbook.cluster.parallel import side_by_side
 from termbook.cluster.scratch import materialize
+from termbook.cluster.sizes import broadcast_if_few
 from termbook.functions.terms import SUBSCRIPTION, is_traceable
-from termbook.operators.joins import is_hot_key, join_salted, matching
-from termbook.sources.tables import KeyedTable
+from termbook.operators.joins import is_hot_key, join_salted
+from termbook.sources.partitioned import KeyedTable, by_month
 from termbook.sources.warehouse import Warehouse
 from termbook.streaming import runtime
 
 MATCHES = (
-    "contract_id bigint, previous_contract_id bigint, previous_orders bigint, "
+    "day date, contract_id bigint, previous_contract_id bigint, previous_orders bigint, "
     "previous_quantity bigint, quantity_change bigint"
 )
 
+_EDGES = "account_id bigint, product_id bigint, day date, is_end boolean, contract_id bigint, quantity int"
 _HANDOVER = [*SUBSCRIPTION, "day"]
 
 
 def match_table(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table("renewal_matches", MATCHES, ["contract_id"])
+    """The matches, by the ``day`` on which the renewal starts."""
+    return warehouse.keyed_table("renewal_matches", MATCHES, ["day", "contract_id"], by_month("day"))
 
 
-def current_matches(terms: DataFrame, arrived: DataFrame | None = None) -> DataFrame:
-    """The renewals among ``terms``, which holds every contract so far, with their predecessors summed up.
+def term_edges(orders: DataFrame) -> DataFrame:
+    """Each usable order twice: on the ``day`` it starts, and on the day it ends."""
+    both = F.posexplode(F.array("start_date", "end_date")).alias("is_end", "day")
+    edges = orders.where(is_traceable()).select(*SUBSCRIPTION, "contract_id", "quantity", both)
+    return edges.withColumn("is_end", F.col("is_end").cast("boolean"))
 
-    With ``arrived``, only those on a day on which one of these terms starts or ends.
-    """
-    ending, starting = (terms.withColumnRenamed(edge, "day") for edge in ("end_date", "start_date"))
-    if arrived is not None:
-        touched = arrived.select(*SUBSCRIPTION, F.explode(F.array("start_date", "end_date")).alias("day"))
-        ending = matching(ending, touched, _HANDOVER)
-        starting = materialize(matching(starting, touched, _HANDOVER), "renewals")
+
+def matches_among(edges: DataFrame) -> DataFrame:
+    """The renewals with their predecessors summed up. ``edges`` are distinct, and complete for their days."""
+    ending, starting = edges.where("is_end"), edges.where(~F.col("is_end"))
     positions = ending.groupBy(_HANDOVER).agg(
         F.min("contract_id").alias("previous_contract_id"),
         F.count("*").alias("previous_orders"),
         F.sum("quantity").alias("previous_quantity"),
     )
-    change = F.col("quantity") - F.col("previous_quantity")
-    return join_salted(starting, positions, _HANDOVER, is_hot_key(starting, _HANDOVER), "contract_id").select(
-        "contract_id", "previous_contract_id", "previous_orders", "previous_quantity", change.alias("quantity_change")
-    )
+    matched = join_salted(starting, positions, _HANDOVER, is_hot_key(starting, _HANDOVER), "contract_id")
+    return matched.withColumn("quantity_change", F.col("quantity") - F.col("previous_quantity"))
 
 
 def start_matching(orders: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the table of renewals and their predecessors current."""
-    arriving = orders.where(is_traceable()).select("contract_id", *SUBSCRIPTION, "quantity", "start_date", "end_date")
-    terms, matches = warehouse.table("renewal_match_terms", arriving.schema), match_table(warehouse)
+    terms, matches = warehouse.partitioned_table("renewal_match_terms", _EDGES, by_month("day")), match_table(warehouse)
 
-    def write(batch: DataFrame, label: str) -> None:
-        arrived = runtime.record_first_arrivals(batch, terms, label)
-        matches.upsert(current_matches(terms.read(), arrived if matches.exists() else None), label)
+    # A repeated batch needs no label: it adds no edge twice, and works out the same matches.
+    def write(batch: DataFrame, _label: str) -> None:
+        arrived = term_edges(batch)
+        months = terms.partitions_of(arrived)
+        touched = broadcast_if_few(arrived.select(_HANDOVER).distinct(), sum(months.values()))
+        stored = terms.read(months).join(touched, _HANDOVER, "left_semi")
+        both = arrived.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+        edges = materialize(both.groupBy(arrived.columns).agg(F.bool_and("is_new").alias("is_new")), "edges")
+        new = edges.where("is_new")
+        side_by_side(batch.sparkSession, lambda: terms.append(new), lambda: matches.upsert(matches_among(edges)))
 
-    return runtime.start(arriving, matches, write, every)
+    return runtime.start(orders, matches, write, every)

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from termbook.cluster.scratch import materialize, scratch_scope
-from termbook.operators.joins import look_up, matching
+from termbook.cluster.sizes import broadcast_if_few
 from termbook.operators.orders import one_per_contract
 from termbook.sources import schemas
-from termbook.sources.tables import KeyedTable, Table
+from termbook.sources.partitioned import PartitionedTable
+from termbook.sources.tables import Table
 
 # State grows with the data, so it lives on the executors' disks and only its changes are
 # checkpointed. A session that makes its own choice keeps it.
@@ -30,7 +30,7 @@ MAX_FILE_AGE = "36500d"
 
 
 def arriving_orders(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files at ``path``, a folder or a single file, as a stream of orders."""
+    """The Parquet files at ``path``, a folder, a single file or a pattern for names, as a stream of orders."""
     reader = spark.readStream.schema(schemas.ORDERS).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -39,24 +39,20 @@ def arriving_orders(spark: SparkSession, path: str, files_per_batch: int | None
     return reader.parquet(f"{folder}/{{{name}}}")
 
 
-def drop_stored(batch: DataFrame, *tables: Table) -> DataFrame:
-    """The rows of a micro-batch whose contracts are in none of ``tables`` yet.
+def new_contracts(batch: DataFrame, table: PartitionedTable, *others: PartitionedTable) -> DataFrame:
+    """One row for each contract of a micro-batch that none of the tables, all cut by month of booking, holds yet.
 
-    Copies of a contract can arrive years apart, so a streaming ``dropDuplicates`` would hold every
-    id in executor state for ever. The tables already hold them, and since ids rise with time, a
-    batch's range of ids rules out most of their files.
+    Copies of a contract can arrive years apart, so a streaming ``dropDuplicates`` would hold every id in
+    executor state for ever. The tables hold them anyway, and as copies share their date, only the
+    months of the batch are read.
     """
-    stored = [table.read().select("contract_id") for table in tables if table.exists()]
-    if not stored:
-        return batch
-    repeats = matching(reduce(DataFrame.union, stored), batch, ["contract_id"]).distinct()
-    return look_up(batch, materialize(repeats, "repeats"), "contract_id", "left_anti").select(batch.columns)
-
-
-def record_first_arrivals(batch: DataFrame, ledger: Table, label: str) -> DataFrame:
-    """Add the batch's new contracts to ``ledger`` and return them. A repeated batch gets the same answer."""
-    ledger.append(one_per_contract(drop_stored(batch, ledger)), label)
-    return ledger.read_labelled(label)
+    arrived = materialize(one_per_contract(batch), "arrived")
+    months, ids = table.partitions_of(arrived), arrived.select("contract_id")
+    ids = broadcast_if_few(ids, sum(months.values()))
+    for stored in filter(Table.exists, (table, *others)):
+        repeats = stored.read(months).select("contract_id").join(ids, "contract_id", "left_semi").distinct()
+        arrived = arrived.join(broadcast_if_few(repeats, sum(months.values())), "contract_id", "left_anti")
+    return arrived.select(batch.columns)
 
 
 @contextmanager
@@ -101,12 +97,3 @@ def start(
     )
     with _state_settings(stream.sparkSession):
         return writer.start()
-
-
-def keep_upserted(stream: DataFrame, table: KeyedTable, every: str | None = None) -> StreamingQuery:
-    """Upsert the changed rows of a streaming aggregation into ``table``.
-
-    A repeated batch isn't skipped here. It upserts the same totals again, and Spark only commits
-    the state of a batch that was read to its end.
-    """
-    return start(stream, table, lambda rows, _label: table.upsert(rows), every)

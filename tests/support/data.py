@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from termbook.sources import schemas
@@ -87,4 +88,6 @@ def write_files(folder: Path, texts: dict[str, str]) -> str:
 
 def sample_folder(scale: str) -> str:
     """One of the sample data sets below ``TEST_DATA_DIR``, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder of the sample data")
     return str(Path(os.environ["TEST_DATA_DIR"], scale))

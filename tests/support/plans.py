@@ -1,12 +1,13 @@
-"""Physical plans as text."""
+"""Physical plans as text, and what jobs read and write."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from unittest.mock import patch
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -29,3 +30,16 @@ def recorded_writes() -> Iterator[list[str]]:
         for method in ("save", "parquet"):
             patches.enter_context(patch.object(DataFrameWriter, method, recording(getattr(DataFrameWriter, method))))
         yield plans
+
+
+@contextmanager
+def partitions_read(table: str) -> Iterator[list[int]]:
+    """Collect the partitions of a stored table that the block opens, once for each time."""
+    partitions, parquet = [], DataFrameReader.parquet
+
+    def recorded(reader: DataFrameReader, *paths: str) -> DataFrame:
+        partitions.extend({int(found[1]) for path in paths if (found := re.search(rf"/{table}/.*part=(.+)", path))})
+        return parquet(reader, *paths)
+
+    with patch.object(DataFrameReader, "parquet", recorded):
+        yield partitions

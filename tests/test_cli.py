@@ -14,21 +14,18 @@ LISTS = {
     "dim_customers.csv": "customer_id,customer_name,country_id,cust_type_id\n1,First,1,1\n2,Second,1,1\n",
     "dim_products.csv": "product_id,product_name,pfamily_id,ptype_id,intro_date\n1,Ledger,1,1,1/1/2020\n",
     "dim_pricing.csv": "prod_id,eff_date,min_qty,max_qty,unit_price\n1,1/1/2020,1,9999,120\n",
-    "regions.csv": "region_name,region_id\nNorth,1\n",
-    "first_sizes.csv": "seats,chance,so_far,type\n5,100,100,1\n",
-    "delays.csv": "days,chance,so_far\n3,100,100\n",
-    "bands.csv": "min_days,max_days,recap_prob\n1,30,2\n",
+    "dim_region.csv": "region_name,region_id\nNorth,1\n",
+    "first_sizes.csv": "ptype_id,quantity,size_prob,size_running\n1,5,100,100\n",
+    "delays.csv": "days_to_start,start_prob,running_total\n3,100,100\n",
+    "recap_bands.csv": "min_days,max_days,recap_prob\n1,30,2\n",
 }
 
 
 def test_lists_are_loaded_orders_booked_and_revenue_reported(spark, tmp_path):
     folder, lists = tmp_path / "warehouse", write_files(tmp_path / "csv", LISTS)
+    named = "quantity_curves.new=first_sizes.csv quantity_curves.recapture=first_sizes.csv day_curves.start=delays.csv"
     for command in [
-        f"typed_reference_load --data-dir {folder} --csv-dir {lists}",
-        "loaded_list_stack --table quantity_curves --parts new=first_sizes recapture=first_sizes",
-        "loaded_list_stack --table day_curves --parts start=delays",
-        "loaded_list_stack --table recap_bands --parts all=bands",
-        "loaded_list_stack --table dim_names --parts region=regions",
+        f"list_install --data-dir {folder} --csv-dir {lists} --files {named}",
         f"daily_order_run --data-dir {folder} --run-date 2025-01-10 --seed 7",
         f"order_catch_up_run --data-dir {folder} --run-date 2025-01-11 --seed 7",
         f"arr_bridge_build --data-dir {folder} --output {tmp_path / 'bridge'}",

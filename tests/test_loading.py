@@ -1,11 +1,14 @@
 """What the loaders store. All file contents are made up for the tests, the corrupted lines included."""
 
 import csv
+import re
 from collections import Counter
 from datetime import date
 from itertools import product
 from pathlib import Path
 
+import pytest
+
 from termbook import Inputs
 from termbook.plans.loading import queries
 from termbook.sources.csv_folder import read_csv_folder
@@ -13,6 +16,7 @@ from tests.support.awkward import FILES, MARK
 from tests.support.compare import assert_plausible, in_order, rows_of
 from tests.support.data import write_files
 from tests.support.faults import interrupted_write
+from tests.support.plans import recorded_writes
 
 
 def test_a_real_folder_is_uploaded_as_text(spark, empty, warehouse, tmp_path):
@@ -47,9 +51,10 @@ def test_a_failed_write_holds_up_no_other_file(spark, awkward, warehouse):
 def test_typed_tables_hold_typed_values(spark, awkward, warehouse):
     queries.typed_reference_load(spark, awkward, warehouse_dir=warehouse.root)
     launches = [(1, date(2024, 7, 31)), (2, None), (3, None), (4, None), (5, date(2020, 1, 2))]
-    assert rows_of(warehouse.table("dim_products").read()) == launches
+    assert rows_of(warehouse.table("typed_dim_products").read()) == launches
     mixed = [(-2, 1.0, -0.5, "2", None, None), (1, 1234567890123456789.0, 1.0, "1.", None, "1/1/2024")]
-    assert rows_of(warehouse.table("types").read()) == mixed
+    assert rows_of(warehouse.table("typed_types").read()) == mixed
+    assert rows_of(Inputs(spark, awkward, warehouse.root).pricing) == rows_of(Inputs(spark, awkward).pricing)
 
 
 def test_every_customer_record_lands_in_exactly_one_table(spark, awkward, warehouse):
@@ -61,6 +66,43 @@ def test_every_customer_record_lands_in_exactly_one_table(spark, awkward, wareho
     assert all(line == records[number] and reason for number, line, reason in rejected)
 
 
+def test_loaded_customers_are_those_that_jobs_read(spark, awkward, empty, warehouse):
+    records = queries.customer_csv_load(spark, awkward, warehouse_dir=warehouse.root)
+    last_lines = {row[1]: row[1:5] for row in rows_of(records.where("reject_reason IS NULL"))}
+    assert rows_of(Inputs(spark, awkward, warehouse.root).customers) == in_order(last_lines.values())
+    queries.customer_csv_load(spark, empty, warehouse_dir=warehouse.root)
+    assert warehouse.customers.read().count() == len(last_lines)
+
+
+def test_lines_are_parsed_once_and_each_table_reads_only_its_file(spark, awkward, settings_of_session):
+    settings_of_session({"spark.sql.maxMetadataStringLength": "1000"})
+    with recorded_writes() as plans:
+        queries.csv_folder_upload(spark, awkward)
+    parsing, *tables = plans
+    assert "csv_lines.parquet" in parsing and len(tables) > 4
+    assert all(re.search(r"PartitionFilters: \[[^]]*file#", plan) and "csv_lines" not in plan for plan in tables)
+
+
+def test_lists_are_installed_by_column_name_with_a_quarantine(spark, awkward, warehouse, tmp_path):
+    curve = ["note,running_total,ptype_id,prob,quantity", "a,1,1,1,1", "b,40,1,40,1", "c,100,1,60.0,2.0", "d,5,1,5%,3"]
+    folder = write_files(tmp_path / "csv", {"new_quantity_curve.csv": "\n".join([*curve, "e,5,,5,4", "f,1,1,1,3e9"])})
+    before = rows_of(Inputs(spark, awkward).quantity_curves.where("curve != 'new'"))
+    report = queries.list_install(spark, awkward, folder, warehouse_dir=warehouse.root)
+    assert rows_of(report) == [("quantity_curves", len(before) + 2, 3)]
+    installed = [("new", 1, 1, 40, 40), ("new", 1, 2, 60, 100)]
+    assert rows_of(Inputs(spark, warehouse.root).quantity_curves) == in_order(before + installed)
+    reasons = rows_of(warehouse.table("quantity_curves_rejected").read(), "line_no", "reject_reason")
+    assert reasons == [(5, "bad_prob"), (6, "bad_ptype_id"), (7, "bad_quantity")]
+
+
+@pytest.mark.parametrize("curve", ["day_count,prob,running_total\n1,635,1635\n2,1000,1000", "day_count,share\n1,100"])
+def test_an_unsound_curve_stops_the_whole_install(spark, awkward, warehouse, tmp_path, curve):
+    files = {"renewal_day_curve.csv": curve, "recap_bands.csv": "min_days,max_days,recap_prob\n1,30,2"}
+    with pytest.raises(ValueError, match="nothing was installed"):
+        queries.list_install(spark, awkward, write_files(tmp_path / "csv", files), warehouse_dir=warehouse.root)
+    assert not Path(warehouse.root).exists()
+
+
 def test_reloaded_prices_replace_the_old_ones_and_bad_lines_are_kept(spark, awkward, warehouse):
     loaded = queries.pricing_csv_load(spark, awkward, warehouse_dir=warehouse.root)
     assert rows_of(Inputs(spark, awkward, warehouse.root).pricing) == rows_of(loaded.drop("line_no"))

@@ -1,5 +1,7 @@
 """What the jobs that change tables leave behind, also when they fail or run twice."""
 
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -7,15 +9,18 @@ from pyspark.sql import functions as F
 
 from termbook import Inputs, RunSettings
 from termbook.catalog import plain_sql
+from termbook.functions.dates import month_number_of
 from termbook.functions.money import monthly
-from termbook.plans.booking import recapture
-from termbook.plans.booking.queries import recapture_candidates
+from termbook.plans.booking import addons, recapture, renewals
+from termbook.plans.booking.queries import addon_candidates, recapture_candidates, renewal_candidates
 from termbook.plans.maintenance import merges, queries
 from termbook.plans.pricing.queries import order_amount_backfill
 from termbook.plans.quality.queries import order_validation
 from termbook.plans.revenue.queries import arr_monthly_snapshot
 from tests.support.compare import assert_matches_sql, in_order, rows_of
+from tests.support.data import order, order_frame, write_tables
 from tests.support.faults import stop_at_write
+from tests.support.plans import partitions_read
 
 
 @pytest.fixture
@@ -98,6 +103,39 @@ def test_merged_increments_give_the_snapshot_of_all_orders(spark, awkward, wareh
 def test_merged_deliveries_give_the_positions_of_all_orders(spark, awkward, warehouse, deliveries):
     apply_with_a_stop(queries.position_file_merge, spark, deliveries, warehouse, "positions")
     positions = merges.position_table(warehouse).read()
-    assert_matches_sql(positions, plain_sql(queries.position_file_merge, "positions_of_all_orders"), awkward)
-    from_positions = recapture.candidates(positions, Inputs(spark, awkward).recap_bands, RunSettings())
-    assert rows_of(from_positions) == rows_of(recapture_candidates(spark, awkward))
+    sql = plain_sql(queries.position_file_merge, "positions_of_all_orders")
+    assert_matches_sql(merges.with_position_totals(positions), sql, awkward)
+    inputs, settings = Inputs(spark, awkward), RunSettings()
+    for from_positions, query in [
+        (recapture.candidates(positions, inputs.recap_bands, settings), recapture_candidates),
+        (renewals.candidates(positions, inputs.day_curves, settings), renewal_candidates),
+        (addons.candidates(positions, settings.run_date), addon_candidates),
+    ]:
+        assert rows_of(from_positions) == rows_of(query(spark, awkward))
+
+
+def test_a_snapshot_merge_reports_old_and_new_values_and_opens_only_its_months(spark, warehouse):
+    table = merges.snapshot_table(warehouse)
+    stored = [order("2025-01-01", "2025-04-01"), order("2025-03-01", "2025-04-01", account=None, amount=None)]
+    late = [order("2025-03-15", "2025-05-15", amount="120"), order("2025-03-01", "2025-04-01", account=None)]
+    merges.merge_into_snapshot(table, order_frame(spark, stored), "first")
+    with partitions_read("arr_snapshot_amounts") as opened:
+        changed = merges.merge_into_snapshot(table, order_frame(spark, late), "second")
+    march, april = date(2025, 3, 31), date(2025, 4, 30)
+    assert set(opened) == {month_number_of(march)}
+    assert rows_of(changed) == [
+        (1, 1, march, 100, 110, "updated"),
+        (1, 1, april, None, 10, "inserted"),
+        (None, 1, march, None, 100, "updated"),
+    ]
+
+
+@pytest.mark.parametrize("job, month", [(queries.rerun_duplicate_cleanup, 2), (order_amount_backfill, 3)])
+def test_repairs_rewrite_only_the_months_that_need_them(spark, warehouse, tmp_path, job, month):
+    sound = [order(date(2025, month, 1), date(2026, month, 1)) for month in (1, 2, 3, 4)]
+    warehouse.orders.replace(order_frame(spark, [*sound, sound[1], sound[2]._replace(contract_amount=None)]))
+    job(spark, write_tables(tmp_path, dim_pricing=[(1, date(2020, 1, 1), 1, 9, Decimal(5))]), warehouse.root)
+    rewritten = [folder.partition for folder in warehouse.orders.folders() if folder.write_number > 1]
+    assert rewritten == [month_number_of(date(2025, month, 1))]
+    totals = warehouse.orders.read().agg(F.count("*"), F.sum("contract_amount")).first()
+    assert tuple(totals) == ((5, 4800) if month == 2 else (6, 6005))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from termbook import Inputs
 from termbook.catalog import plain_sql
 from termbook.plans.models import cross_sell, forecast, propensity, queries, segments
+from termbook.sources.schemas import INPUT_TABLES
 from tests.support.compare import assert_matches_sql, rows_of, sql_rows
-from tests.support.data import order, order_frame, sample_folder
+from tests.support.data import frame, order, order_frame, sample_folder
 
 CUTOFF, AS_OF, ORIGIN, CLOSED = date(2024, 8, 8), date(2025, 8, 8), date(2025, 1, 31), date(2025, 7, 31)
 
@@ -73,6 +74,14 @@ def test_recommendations_beat_popularity_and_ignore_later_orders(spark, sample):
     assert rows_of(cross_sell.backtest(known, inputs.products, CUTOFF, 3)[0]) == rows_of(picks)
 
 
+def test_a_catalogue_of_thousands_gives_recommendations(spark):
+    products = [(product, None, 1, 1, date(2020, 1, 1)) for product in range(3000)]
+    bought = [(account, account % 1500 * 2 + twin) for account in range(6000) for twin in range(1 + (account >= 1500))]
+    orders = order_frame(spark, [order("2024-01-01", None, account=account, product=one) for account, one in bought])
+    picks, _ = cross_sell.backtest(orders, frame(spark, products, INPUT_TABLES["dim_products"]), CUTOFF, 3)
+    assert picks.count() == 3 * 6000 and not set(bought) & set(rows_of(picks, "account_id", "product_id"))
+
+
 def test_every_paying_account_gets_a_segment(spark, data_dir):
     query = queries.account_segments
     segmented = query(spark, data_dir)

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from termbook.cluster import sizes
+from termbook.cluster.scratch import materialize
 from termbook.operators import intervals, joins, ranking
 from tests.support.compare import in_order, rows_of
 from tests.support.data import frame
+from tests.support.plans import plan_of
 
 _random = Random(1)
 INTERVALS = [
@@ -68,7 +70,7 @@ def test_join_ranges_finds_every_range_that_holds_a_value(spark):
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 @pytest.mark.parametrize("wanted", [[(1, 1), (1, 1), (None, 3), (3, None)], [(None, None)], []])
 def test_matching_keeps_the_rows_with_wanted_keys(spark, monkeypatch, broadcast_limit, wanted):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(sizes, "BROADCAST_LIMIT_ROWS", broadcast_limit)
     stored = [(a, b) for a in (None, 1, 2, 3, 4) for b in (None, 1, 2, 3)] * 2
     found = joins.matching(frame(spark, stored, "a int, b int"), frame(spark, wanted, "a int, b int"), ["a", "b"])
     assert rows_of(found) == in_order(row for row in stored if row in wanted)
@@ -82,28 +84,31 @@ def test_running_totals_continue_across_slices(spark, settings_of_session):
     assert rows_of(totals.select("sum_overall").distinct()) == [(sum(falling),)]
 
 
-@pytest.mark.parametrize("one_task_limit, partitions", [(0, 3), (0, 64), (2**40, 8)])
-def test_numbers_follow_the_hash_however_the_work_is_cut(
-    spark, settings_of_session, monkeypatch, one_task_limit, partitions
-):
-    monkeypatch.setattr(sizes, "ONE_TASK_LIMIT_BYTES", one_task_limit)
+@pytest.mark.parametrize("partitions", [1, 3, 64])
+def test_numbers_follow_the_hash_however_the_work_is_cut(spark, settings_of_session, partitions):
     settings_of_session({"spark.sql.shuffle.partitions": partitions})
     rows, with_ties = spark.range(3000), F.xxhash64(F.col("id") % 1000)
     expected = [(place, id_) for place, (_, id_) in enumerate(rows_of(rows.select(with_ties, "id")), 1)]
     assert rows_of(ranking.number_by_hash(rows, with_ties, "place"), "place", "id") == expected
 
 
-def test_shortcuts_leave_large_tables_alone(spark):
+def test_only_small_lists_are_broadcast(spark):
     small, large = spark.range(10), spark.range(10**9).where("id < 10")
-    assert sizes.broadcast_if_small(large) is large and sizes.unshuffled_if_tiny(large) is large
-    assert sizes.broadcast_if_small(small) is not small and sizes.unshuffled_if_tiny(small) is not small
+    assert sizes.broadcast_if_small(large) is large and sizes.broadcast_if_small(small) is not small
 
 
-def test_a_list_that_is_not_short_fails_and_is_never_cut(spark, monkeypatch):
-    monkeypatch.setattr(sizes, "SHORT_LIST_LIMIT_ROWS", 3)
-    assert spark.range(1).select(sizes.short_list(spark.range(3), -F.col("id"))).first()[0] == [-2, -1, 0]
-    with pytest.raises(Exception, match="at most 3 entries"):
-        spark.range(1).select(sizes.short_list(spark.range(4), "id")).first()
+def test_millions_of_keys_are_not_broadcast_however_well_they_compress(spark):
+    keys = materialize(spark.range(4_000_000).select((F.col("id") % 100).alias("id")), "keys")
+    assert sizes.source_bytes(keys) < sizes.BROADCAST_LIMIT_BYTES
+    assert "Broadcast" not in plan_of(spark.range(10**9).join(sizes.broadcast_if_few(keys), "id", "left_anti"))
+    assert "Broadcast" in plan_of(spark.range(10**9).join(sizes.broadcast_if_few(keys.limit(9)), "id", "left_anti"))
+
+
+def test_a_list_of_any_length_is_paired_with_every_row(spark, monkeypatch):
+    monkeypatch.setattr(joins, "LIST_CHUNK_ROWS", 10)
+    chunked = joins.with_list_chunks(spark.range(3).toDF("row"), spark.range(200), "id", "entries")
+    assert rows_of(chunked.select("row", F.explode("entries"))) == [(row, n) for row in range(3) for n in range(200)]
+    assert chunked.agg(F.max(F.size("entries"))).first()[0] < 30
 
 
 def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, settings_of_session):

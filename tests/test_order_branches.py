@@ -127,10 +127,16 @@ def test_two_bands_give_two_independent_chances(spark):
 
 def test_drawing_bands_ahead_changes_no_win_back(spark, sample, monkeypatch):
     narrowed = rows_of(queries.recapture_orders(spark, sample, BUSY))
-    monkeypatch.setattr(recapture, "MAX_BANDS_DRAWN_AHEAD", 0)
+    monkeypatch.setattr(recapture, "is_relevant", lambda bands, runs: F.lit(True))
     assert narrowed and narrowed == rows_of(queries.recapture_orders(spark, sample, BUSY))
 
 
+def test_any_number_of_bands_thins_out_the_history(spark, sample):
+    bands = frame(spark, [(10 * band, 10 * band + 9, 3) for band in range(80)], INPUT_TABLES["recap_bands"])
+    orders = Inputs(spark, sample).orders
+    assert 0 < orders.where(recapture.is_relevant(bands, [RunSettings()])).count() < orders.count() / 10
+
+
 def test_picks_are_among_the_eligible_customers(spark, data_dir):
     white_space = sql_rows(plain_sql(queries.never_bought_pairs), data_dir)
     chances = dict(rows_of(queries.new_logo_probability(spark, data_dir), "product_id", "prob"))

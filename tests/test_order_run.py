@@ -2,18 +2,21 @@
 
 from collections import Counter
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from termbook import Inputs, RunSettings
+from termbook.functions.dates import month_number_of
 from termbook.plans.booking import queries, run
+from termbook.plans.booking.batch import append_batch
 from termbook.sources.schemas import INPUT_TABLES, ORDER_CONTENT
 from tests.support.awkward import awkward_tables
 from tests.support.compare import in_order, rows_of
 from tests.support.data import order, order_frame, write_tables
 from tests.support.faults import stop_at_write
+from tests.support.plans import partitions_read
 
 SETTINGS = RunSettings(addon_daily_prob=20)
 RUN_DATE, MARKER_DATE = SETTINGS.run_date, date(2025, 8, 6)
@@ -139,3 +142,76 @@ def test_a_file_of_orders_is_merged_numbered_and_appended_once(spark, awkward, w
     assert abs(stored.corr("account_id", "contract_id")) < 0.2
     assert rows_of(queries.order_file_append(spark, awkward, str(tmp_path / "again"), warehouse.root)) == batch
     assert rows_of(warehouse.orders.read()) == in_order(history + batch)
+
+
+def test_a_discarded_delivery_is_stored_again_under_fresh_ids(spark, awkward, warehouse, caught_up):
+    book = warehouse.orders
+    delivered = order_frame(spark, [order("2025-08-07", None, account=account, amount="77") for account in range(50)])
+    book.replace(Inputs(spark, awkward).orders)
+    append_batch(book, delivered)
+    queries.order_catch_up_run(spark, awkward, SETTINGS, warehouse.root)
+    again = rows_of(append_batch(book, delivered))
+    assert_numbered_after(again, caught_up[1])
+    assert len(again) == 50 and rows_of(book.read()) == in_order(caught_up[1] + again)
+
+
+def test_a_finished_date_survives_a_catch_up_and_its_own_rerun(spark, awkward, warehouse):
+    first = replace(SETTINGS, run_date=date(2025, 8, 7))
+    batch = rows_of(queries.daily_order_run(spark, awkward, first, warehouse.root))
+    queries.order_catch_up_run(spark, awkward, SETTINGS, warehouse.root)
+    folders = warehouse.orders.folders()
+    assert batch and rows_of(warehouse.orders.read_batches([first.run_date])) == batch
+    assert rows_of(queries.daily_order_run(spark, awkward, first, warehouse.root)) == batch
+    assert warehouse.orders.folders() == folders
+
+
+def test_runs_from_the_summary_book_what_the_whole_history_gives(spark, awkward, warehouse):
+    def months_opened_by_run_on(day):
+        settings, others = replace(SETTINGS, run_date=day, base_recap_prob=5), f"contract_date != '{day}'"
+        expected = rows_of(queries.order_batch_preview(spark, warehouse.root, settings))
+        with partitions_read("contract_orders") as opened:
+            run.run_day(Inputs(spark, awkward, warehouse.root), settings)
+        assert rows_of(book.read_batches([day]), *ORDER_CONTENT) == expected
+        assert_numbered_after(rows_of(book.read_batches([day])), rows_of(book.read().where(others)))
+        return {month for month in opened if month < month_number_of(day)}
+
+    book, inputs, long_ago = warehouse.orders, Inputs(spark, awkward), date(2020, 5, 5)
+    for name in INPUT_TABLES:
+        warehouse.table(name).replace(inputs.read(name))
+    assert len(months_opened_by_run_on(date(2025, 8, 30))) > 2
+    book.append(order_frame(spark, [order("2024-09-05", "2025-09-05", account=77, booked=long_ago, contract=888_888)]))
+    assert months_opened_by_run_on(date(2025, 8, 31)) == {month_number_of(long_ago)}
+    assert months_opened_by_run_on(date(2025, 9, 1)) == {month_number_of(long_ago), month_number_of(RUN_DATE)}
+    book.replace_day(order_frame(spark, []), long_ago)
+    assert len(months_opened_by_run_on(date(2025, 9, 2))) > 2
+
+
+def test_a_long_catch_up_opens_each_closed_month_once(spark, awkward, warehouse):
+    settings = replace(SETTINGS, run_date=MARKER_DATE + timedelta(days=2 * run.DATES_PER_SCAN + 1))
+    with partitions_read("contract_orders") as opened:
+        queries.order_catch_up_run(spark, awkward, settings, warehouse.root)
+    assert set(Counter(month for month in opened if month < month_number_of(RUN_DATE)).values()) == {1}
+
+
+def test_a_backdated_rerun_names_the_orders_that_lose_their_footing(spark, warehouse, tmp_path):
+    day = queries.DEFAULT_RERUN.run_date
+    history = [
+        *[order(day, "2025-01-31", contract=1)] * 2,
+        order("2025-01-31", "2026-01-31", contract=2),
+        order("2024-06-01", "2025-01-31", contract=3),
+        order(day, "2025-01-31", account=2, contract=4),
+        order("2025-01-31", "2026-01-31", account=2, contract=5),
+        order(day, "2025-01-31", account=None, contract=9),
+        order("2025-01-31", "2026-01-31", account=None, contract=6),
+    ]
+    data_dir = write_tables(tmp_path, **awkward_tables(seed=1) | {"contract_orders": history})
+    affected = rows_of(queries.order_backdated_rerun(spark, data_dir, warehouse_dir=warehouse.root))
+    booked = [row[:-1] for row in affected if row[-1] == "booked"]
+    # Contract 2 still rests on the add-on, which itself rests on nothing any more.
+    actions = {1: "removed", 4: "removed", 9: "removed", 3: "orphaned", 5: "orphaned"}
+    assert booked and sorted((row[1], row[-1]) for row in affected if row[-1] != "booked") == sorted(actions.items())
+    assert_numbered_after(booked, history)
+
+    assert rows_of(queries.order_backdated_rerun(spark, data_dir, warehouse_dir=warehouse.root)) == affected
+    assert rows_of(warehouse.orders.read()) == in_order([*booked, *(row for row in history if row[2] != day)])
+    assert not warehouse.table("run_marker").exists() and not warehouse.table("active_pricing").exists()

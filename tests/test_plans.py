@@ -9,13 +9,14 @@ from termbook.catalog import QUERIES, plain_sql
 from termbook.cluster import sizes
 from termbook.operators import joins
 from termbook.plans.maintenance.housekeeping import remove_duplicates
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.data import order, order_frame
 from tests.support.plans import plan_of, recorded_writes
 
 ON_A_DATA_FOLDER = sorted(
-    QUERIES.keys() - {"order_file_append", "position_file_merge", "loaded_list_stack", "snapshot_file_merge"}
+    QUERIES.keys() - {"order_file_append", "position_file_merge", "list_install", "snapshot_file_merge"}
 )
+BOOKING_RUNS = ["daily_order_run", "order_catch_up_run", "order_batch_preview", "order_backdated_rerun"]
 
 
 @pytest.fixture(autouse=True)
@@ -28,18 +29,21 @@ def plan_settings(settings_of_session):
 def nothing_is_small(monkeypatch):
     """Make every size check fail, so that the jobs take the way that they have for large tables."""
     monkeypatch.setattr(sizes, "BROADCAST_LIMIT_BYTES", -1)
-    monkeypatch.setattr(sizes, "ONE_TASK_LIMIT_BYTES", -1)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", -1)
+    monkeypatch.setattr(sizes, "BROADCAST_LIMIT_ROWS", -1)
+    monkeypatch.setattr(joins, "LIST_CHUNK_ROWS", 2)
 
 
 @pytest.mark.parametrize("name", ON_A_DATA_FOLDER)
-def test_plans_for_large_tables_are_right_and_free_of_nested_loops(spark, awkward, nothing_is_small, name):
+def test_plans_for_large_tables_are_right_and_free_of_nested_loops(spark, awkward, request, name):
     with recorded_writes() as plans:
+        with_broadcasts = rows_of(QUERIES[name](spark, awkward)) if name in BOOKING_RUNS else None
+        request.getfixturevalue("nothing_is_small")
         result = QUERIES[name](spark, awkward)
     for plan in [*plans, plan_of(result)]:
-        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Coalesce 1", plan)
     if sql := plain_sql(QUERIES[name]):
         assert_matches_sql(result, sql, awkward)
+    assert with_broadcasts is None or with_broadcasts == rows_of(result)
 
 
 def test_copies_that_make_up_a_third_of_all_rows_are_split(spark, warehouse, settings_of_session, nothing_is_small):
@@ -89,4 +93,5 @@ def test_three_missed_dates_copy_the_history_once_and_narrow_it_once(spark, samp
     with recorded_writes() as plans:
         QUERIES["order_catch_up_run"](spark, sample)
     on_history = [plan for plan in plans if "contract_orders.parquet" in plan]
-    assert len(on_history) == 2 and not any("Exchange" in plan for plan in on_history)
+    shuffles = sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan) for plan in on_history)
+    assert shuffles == [[], ["part"]]

@@ -1,26 +1,28 @@
 """The streams end in the same tables however the orders arrive, and wherever they are stopped."""
 
 import os
-from datetime import datetime
+from datetime import date, datetime
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
 from termbook.catalog import QUERIES, plain_sql
+from termbook.functions.dates import month_number_of
 from termbook.sources import schemas
 from termbook.streaming import product_revenue, runtime
 from tests.support.awkward import awkward_tables
-from tests.support.compare import assert_matches_sql
-from tests.support.data import arrow_table
+from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.data import arrow_table, numbered, order
 from tests.support.faults import stop_at_write
+from tests.support.plans import partitions_read
 
 TABLES = {
     "stream_order_ingest": "orders_rejected",
     "stream_daily_bookings": "daily_bookings",
     "stream_arr_by_product": "arr_by_product",
-    "stream_closing_bridge": "closing_bridge_2025_07",
-    "stream_subscription_state": "subscription_state_2025_08_08",
+    "stream_closing_bridge": "account_bridge",
+    "stream_subscription_state": "subscription_state",
     "stream_renewal_matches": "renewal_matches",
 }
 PARTS = 4
@@ -81,3 +83,44 @@ def test_a_running_stream_picks_up_new_files(spark, awkward, landing, warehouse)
         query.stop()
     assert_matches_sql(table.read(), plain_sql(QUERIES["stream_arr_by_product"]), awkward)
     assert not any(spark.conf.get(name, None) for name in runtime.STATE_SETTINGS)
+
+
+YEARLY_TERMS = numbered(order(date(year, 3, 1), date(year + 1, 3, 1)) for year in range(2015, 2026))
+
+
+def arrive(landing, name, orders):
+    pq.write_table(arrow_table(orders, schemas.ORDERS), landing / "contract_orders.parquet" / f"{name}.parquet")
+
+
+@pytest.mark.parametrize(
+    "name, table, years",
+    [
+        ("stream_order_ingest", "contract_orders", [2016]),
+        ("stream_daily_bookings", "daily_bookings_contracts", [2016]),
+        ("stream_renewal_matches", "renewal_match_terms", [2016, 2017, 2025]),
+    ],
+)
+def test_a_new_order_and_an_old_retry_open_only_their_months(spark, landing, warehouse, name, table, years):
+    arrive(landing, "history", YEARLY_TERMS[:-1])
+    QUERIES[name](spark, str(landing), warehouse_dir=warehouse.root)
+    arrive(landing, "today", [YEARLY_TERMS[-1], YEARLY_TERMS[1]])
+    with partitions_read(table) as opened:
+        result = QUERIES[name](spark, str(landing), warehouse_dir=warehouse.root)
+    # The ingest ends by returning its whole table.
+    in_batch = opened[: -len(YEARLY_TERMS)] if table == "contract_orders" else opened
+    assert sorted(in_batch) == [month_number_of(date(year, 3, 1)) for year in years]
+    assert result.count() == len(YEARLY_TERMS) - (name == "stream_renewal_matches")
+
+
+@pytest.mark.parametrize(
+    "name, expected",
+    [
+        ("stream_subscription_state", (1, 1, 20011, date(2026, 3, 1), 0, "lapsed")),
+        ("stream_closing_bridge", (1, 100, 0, "Lost Customer")),
+    ],
+)
+def test_another_day_needs_no_order_to_be_read_again(spark, landing, warehouse, name, expected):
+    arrive(landing, "history", YEARLY_TERMS)
+    QUERIES[name](spark, str(landing), warehouse_dir=warehouse.root)
+    arrive(landing, "history", [])
+    assert rows_of(QUERIES[name](spark, str(landing), date(2026, 4, 2), warehouse_dir=warehouse.root)) == [expected]

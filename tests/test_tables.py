@@ -7,13 +7,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from termbook import Inputs
+from termbook import Inputs, Warehouse
 from termbook.cluster import files, scratch
 from termbook.cluster.parallel import side_by_side
-from termbook.sources.tables import KeyedTable
+from termbook.functions.dates import month_number_of
+from termbook.sources.order_book import added_since, bookmark
 from tests.support.compare import rows_of
 from tests.support.data import frame, order, order_frame
 from tests.support.faults import stop_at_write
+from tests.support.plans import partitions_read
 
 PAIRS = "key bigint, value bigint"
 
@@ -23,26 +25,71 @@ def pairs(spark):
     return lambda *rows: frame(spark, rows, PAIRS)
 
 
+def by_tens(warehouse):
+    """A table of pairs whose keys 0 to 9 are one partition, 10 to 19 the next, and so on."""
+    return warehouse.keyed_table("pairs", PAIRS, ["key"], F.floor(F.zeroifnull("key") / 10))
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(warehouse, pairs):
     table = warehouse.table("pairs")
     table.replace(pairs((1, 1)))
     with stop_at_write("pairs"):
         table.replace(pairs((2, 2)))
-    with stop_at_write("pairs"):
-        table.append(pairs((3, 3)), "third")
     assert rows_of(table.read()) == [(1, 1)]
+    table.replace(pairs((3, 3)))
+    assert [Path(path).name for path in table.obsolete_paths()] == ["00000001-"]
+
+
+def test_a_failed_write_leaves_every_partition_as_it_was(warehouse, pairs):
+    table = by_tens(warehouse)
+    table.replace(pairs((1, 1), (11, 1)))
+    for write in (table.replace, table.append, table.upsert):
+        with stop_at_write("pairs"):
+            write(pairs((1, 3), (30, 3)), "third")
+    assert rows_of(table.read()) == [(1, 1), (11, 1)]
     table.append(pairs((3, 3)), "third")
-    assert rows_of(table.read()) == [(1, 1), (3, 3)]
+    assert rows_of(table.read()) == [(1, 1), (3, 3), (11, 1)]
 
 
-def test_a_label_is_applied_once_even_after_compaction(warehouse, pairs):
-    table, label = warehouse.table("pairs", PAIRS), "2025/07: late * [orders]"
+def test_a_label_is_applied_once_even_after_its_rows_were_rewritten(warehouse, pairs):
+    table, label = by_tens(warehouse), "2025/07: late * [orders]"
     assert not table.exists() and table.read().isEmpty()
     table.append(pairs((1, 1)), label)
-    table.compact()
+    table.replace(table.read())
     table.append(pairs((1, 1)), label)
     assert rows_of(table.read()) == [(1, 1)]
-    assert [Path(path).name[:15] for path in table.obsolete_paths()] == ["00000001-append"]
+    assert [Path(path).match("00000001-*/part=0") for path in table.obsolete_paths()] == [True]
+
+
+def test_untouched_partitions_are_neither_read_nor_rewritten(warehouse, pairs):
+    table = by_tens(warehouse)
+    table.replace(pairs((1, 1), (11, 1), (12, 1), (21, 1)))
+    with partitions_read("pairs") as opened:
+        table.upsert(pairs((11, 2)))
+        table.add_up(pairs((12, 2)), {"value": F.sum("value")}, "more")
+    assert set(opened) == {1}
+    assert [(folder.partition, folder.write_number) for folder in table.folders()] == [(0, 1), (2, 1), (1, 3)]
+    assert rows_of(table.read()) == [(1, 1), (11, 2), (12, 3), (21, 1)]
+
+
+def test_only_the_superseded_folders_of_the_same_writer_expire(spark, warehouse, pairs):
+    by_tens(warehouse).replace(pairs((1, 0)))
+    table = by_tens(Warehouse(spark, warehouse.root, expire_own=True))
+    for rows in [[(1, 1), (11, 1)], [(1, 2)], [(1, 3)], [(1, 4)]]:
+        table.upsert(pairs(*rows))
+    left = sorted(str(path.relative_to(table.path))[7:] for path in Path(table.path).glob("*/part=*"))
+    assert left == ["1-/part=0", "2-/part=1", "4-/part=0", "5-/part=0"]
+    assert rows_of(table.read()) == [(1, 4), (11, 1)]
+
+
+def test_a_bookmark_tells_appended_folders_from_replaced_ones(warehouse, pairs):
+    table = by_tens(warehouse)
+    table.replace(pairs((1, 1), (11, 1)))
+    mark = bookmark(table.folders())
+    table.append(pairs((2, 2)))
+    assert rows_of(table.read_folders(added_since(mark, table.folders()))) == [(2, 2)]
+    table.upsert(pairs((11, 3)))
+    assert added_since(mark, table.folders()) is added_since("a delivery", table.folders()) is None
 
 
 def test_a_reader_keeps_the_state_that_it_opened(warehouse, pairs):
@@ -52,10 +99,8 @@ def test_a_reader_keeps_the_state_that_it_opened(warehouse, pairs):
     assert (rows_of(before), rows_of(table.read())) == ([(1, 1)], [(1, 2)])
 
 
-@pytest.mark.parametrize("max_pending", [1, 32])
-def test_the_latest_upsert_of_a_key_wins(warehouse, pairs, monkeypatch, max_pending):
-    monkeypatch.setattr(KeyedTable, "max_pending_upserts", max_pending)
-    table = warehouse.keyed_table("pairs", PAIRS, ["key"])
+def test_the_latest_upsert_of_a_key_wins(warehouse, pairs):
+    table = by_tens(warehouse)
     for rows in [[(None, 0), (1, 0), (2, 0)], [(None, 1), (1, 1)], [(1, None), (3, 2)], [(3, 3)]]:
         table.upsert(pairs(*rows))
     assert rows_of(table.read()) == [(1, None), (2, 0), (3, 3), (None, 1)]
@@ -63,12 +108,12 @@ def test_the_latest_upsert_of_a_key_wins(warehouse, pairs, monkeypatch, max_pend
 
 
 def test_rows_are_added_up_once_per_label(warehouse, pairs):
-    table = warehouse.keyed_table("pairs", PAIRS, ["key"])
+    table = by_tens(warehouse)
     for label, rows in [("a", [(1, 1), (1, 2), (2, 5)]), ("b", [(1, 10), (None, 1)]), ("a", [(1, 1)])]:
-        table.add_up(pairs(*rows), {"value": F.sum}, label)
+        table.add_up(pairs(*rows), {"value": F.sum("value")}, label)
     assert rows_of(table.read()) == [(1, 13), (2, 5), (None, 1)]
     with pytest.raises(ValueError, match="label"):
-        table.add_up(pairs(), {"value": F.sum}, "")
+        table.add_up(pairs(), {"value": F.sum("value")}, "")
 
 
 def test_dates_of_the_order_book_are_replaced_and_discarded(spark, warehouse):
@@ -93,6 +138,17 @@ def test_dates_of_the_order_book_are_replaced_and_discarded(spark, warehouse):
     assert stored() == [23, 34]
 
 
+def test_replacing_and_discarding_dates_leaves_earlier_months_alone(spark, warehouse):
+    book, days = warehouse.orders, [date(2025, month, 15) for month in (1, 2, 3)]
+    book.replace(order_frame(spark, [order(day, None) for day in days]))
+    with partitions_read("contract_orders") as opened:
+        book.replace_day(order_frame(spark, [order(days[1], None, contract=7)]), days[1])
+        book.discard_after(days[1])
+    assert month_number_of(days[0]) not in opened and book.folders()[0].write_number == 1
+    assert rows_of(book.read(), "contract_id") == [(7,), (20001,)]
+    assert rows_of(book.read_batches([days[1]]), "contract_id") == [(7,)]
+
+
 @pytest.mark.parametrize("name", ["..", "../outside", "/etc", ""])
 def test_a_table_name_stays_inside_the_warehouse(warehouse, name):
     assert Path(warehouse.path(name)).resolve().parent == Path(warehouse.root).resolve()
