@@ -17,13 +17,16 @@ from termbook.plans.models import queries as models
 from termbook.plans.pricing import queries as pricing
 from termbook.plans.quality import queries as quality
 from termbook.plans.revenue import queries as revenue
+from termbook.plans.workflows import queries as workflows
 from termbook.streaming import queries as streaming
 
 Query = Callable[..., DataFrame]
 
+_AREAS = booking, revenue, loading, pricing, quality, maintenance, lifecycle, calibration, models, workflows, streaming
+
 QUERIES: dict[str, Query] = {
     name: query
-    for area in (booking, revenue, loading, pricing, quality, maintenance, lifecycle, calibration, models, streaming)
+    for area in _AREAS
     for name, query in inspect.getmembers(area, inspect.isfunction)
     if query.__module__ == area.__name__ and not name.startswith("_")
 }

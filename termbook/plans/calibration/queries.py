@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from termbook.functions.dates import last_closed_month_end
-from termbook.plans.calibration import fitting, sampling
+from termbook.plans.calibration import fitting, installing, sampling
 from termbook.settings import DEFAULT_RUN_DATE, DEFAULT_SEED
 from termbook.sources.inputs import Inputs
 
@@ -53,6 +53,17 @@ def fit_quantity_curves(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return inputs.warehouse.table("fitted_quantity_curves").replace(curves)
 
 
+def curve_recalibration(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Refit the renewal and quantity curves, and install them as those that later runs draw from.
+
+    A curve and type without observations keeps its rows. The fitted ones are checked before anything
+    is replaced. Returns every row of both live tables, with whether it was ``refitted``.
+    """
+    return installing.recalibrate(Inputs(spark, data_dir, warehouse_dir), as_of)
+
+
 def fit_recapture_bands(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Refit the weight of each win-back band from the observed lapses and returns.
 

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termbook.plans.pricing import list_prices
+from termbook.plans.pricing import list_prices, price_volume
 from termbook.plans.pricing.backfill import backfill_amounts
 from termbook.settings import DEFAULT_RUN_DATE
 from termbook.sources.inputs import Inputs
@@ -50,3 +50,13 @@ def order_amount_backfill(spark: SparkSession, data_dir: str, warehouse_dir: str
     """
     inputs = Inputs(spark, data_dir, warehouse_dir)
     return backfill_amounts(inputs.orders, inputs.pricing, inputs.warehouse.orders)
+
+
+def renewal_price_volume_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each renewed position's change in yearly value into the effect of seats and that of price.
+
+    Prorated add-ons and other terms count at their yearly rate. ``seat_effect`` values the added or
+    dropped seats at the old average price, and ``price_effect`` is the rest. A missing amount or
+    quantity makes its sum, and both effects, null.
+    """
+    return price_volume.split_at_renewal(Inputs(spark, data_dir).orders)
