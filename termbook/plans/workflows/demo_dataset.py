@@ -37,10 +37,11 @@ def build(inputs: Inputs, target: str) -> DataFrame:
     with scratch_scope(inputs.spark):
         filled = materialize(fill_amounts(lowest_ids(orders).select(ORDER_COLUMNS), inputs.pricing), "filled")
         judged = with_reasons(filled, inputs.customers, inputs.products)
+        as_given = judged.withColumn("contract_amount", F.when(~F.col("amount_filled"), F.col("contract_amount")))
         dropped = {
             "unfinished": inputs.orders.where(~is_finished),
             "duplicate": orders.exceptAll(lowest_ids(orders).select(ORDER_COLUMNS)),
-            "invalid": judged.where(~is_sound).select(*ORDER_COLUMNS, "reasons"),
+            "invalid": as_given.where(~is_sound).select(*ORDER_COLUMNS, "reasons"),
         }
         staged = [rows.withColumn("stage", F.lit(stage)) for stage, rows in dropped.items()]
         quarantined = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), staged)

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from termbook import Inputs, RunSettings
 from termbook.catalog import QUERIES, plain_sql
@@ -94,7 +95,8 @@ def test_every_order_is_published_or_dropped_once(spark, awkward, warehouse):
         published = queries.demo_dataset_build(spark, awkward, warehouse_dir=warehouse.root)
     dropped = warehouse.table("demo_dataset_dropped").read()
     assert set(rows_of(dropped, "stage")) == {("unfinished",), ("duplicate",), ("invalid",)}
-    both = rows_of(published, *ORDER_COLUMNS) + rows_of(dropped, *ORDER_COLUMNS)
+    as_given = published.withColumn("contract_amount", F.when(~F.col("amount_filled"), F.col("contract_amount")))
+    both = rows_of(as_given, *ORDER_COLUMNS) + rows_of(dropped, *ORDER_COLUMNS)
     assert in_order(both) == rows_of(Inputs(spark, awkward, warehouse.root).orders)
 
 
