@@ -14,6 +14,17 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def nodes_above(plan: str, scan: str) -> list[str]:
+    """The names of the nodes through which the rows of a scan flow."""
+    nodes, names = [re.match(r"(\W*)(\w*)", line) for line in plan[: plan.index(scan)].splitlines()], []
+    depth = len(nodes[-1][1])
+    for indent, name in (node.groups() for node in reversed(nodes)):
+        if len(indent) < depth:
+            depth = len(indent)
+            names.append(name)
+    return names
+
+
 @contextmanager
 def recorded_writes() -> Iterator[list[str]]:
     """Collect the plan of everything that the block writes."""

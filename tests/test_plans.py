@@ -11,7 +11,7 @@ from termbook.operators import joins
 from termbook.plans.maintenance.housekeeping import remove_duplicates
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.data import order, order_frame
-from tests.support.plans import plan_of, recorded_writes
+from tests.support.plans import nodes_above, plan_of, recorded_writes
 
 ON_A_DATA_FOLDER = sorted(
     QUERIES.keys() - {"order_file_append", "position_file_merge", "list_install", "snapshot_file_merge"}
@@ -76,7 +76,8 @@ def test_copies_that_make_up_a_third_of_all_rows_are_split(spark, warehouse, set
 )
 def test_the_orders_are_scanned_once_and_shuffled_sparingly(spark, sample, name, shuffles):
     plan = plan_of(QUERIES[name](spark, sample))
-    assert (plan.count("contract_orders.parquet"), len(re.findall(r"\bExchange ", plan))) == (1, shuffles)
+    assert plan.count("contract_orders.parquet") == 1
+    assert nodes_above(plan, "contract_orders.parquet").count("Exchange") == shuffles
 
 
 def test_dates_and_columns_are_narrowed_in_the_scan(spark, sample):
