@@ -69,9 +69,9 @@ def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
-def store(rows: DataFrame, purpose: str) -> DataFrame:
+def store(rows: DataFrame, purpose: str, codec: str = "snappy") -> DataFrame:
     """Write a step to the shared folder and read it back. The shuffle files that made it are freed at once."""
-    with _settings(rows.sparkSession, _WHILE_STORING):
+    with _settings(rows.sparkSession, _WHILE_STORING | {"spark.sql.parquet.compression.codec": codec}):
         return materialize(rows, purpose)
 
 

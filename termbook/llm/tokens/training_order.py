@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from termbook.cluster import files
 from termbook.llm.support.arrays import binary_array, bytes_of, list_array, offsets_of, ranges, runs
 from termbook.llm.support.executors import Batches, arrow_function, map_batches
-from termbook.llm.support.frames import store, working_space
+from termbook.llm.support.frames import store, with_fields, working_space
 from termbook.llm.tokens.feistel import Permutation
 from termbook.llm.tokens.shards import ShardLayout, pack_ids, shard_path, whole_file
 
@@ -36,13 +36,15 @@ def write_training_order(
     token_bytes: int = 2,
     sequence_length: int = 2048,
     sequences_per_shard: int = 4096,
+    waves: int = 2,
 ) -> DataFrame:
     """Pack the ``token_ids`` of all documents into sequences, and write these to shards in a keyed order.
 
     Each document is followed by ``separator``, which also pads. Sequences are numbered without gaps, and
     a ``Permutation`` of the numbers gives each its slot; consecutive slots form a shard. The files depend on
     the documents and the arguments, not on the cluster or on partitioning, so a retried task writes the same
-    bytes. ``folder`` is the URI of a new or empty folder. Read it with ``shards.read_sequences``.
+    bytes. ``folder`` is the URI of a new or empty folder. Read it with ``shards.read_sequences``. Shards are
+    written in ``waves``, each of which reads the sequences again but keeps only its own part in shuffle files.
 
     Returns the index, which is stored in the folder too: per sequence its ``slot``, ``sequence_id``, ``shard``,
     ``byte_offset``, ``n_tokens`` before the padding, the ``doc_ids`` in it, and the ``sha256`` of its bytes.
@@ -55,20 +57,16 @@ def write_training_order(
     if files.child_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     with working_space(spark):
-        sequences = store(_packed(docs, separator, sequence_length, token_bytes), "sequences")
+        sequences = store(_packed(docs, separator, sequence_length, token_bytes), "sequences", "zstd")
         numbered, count = _numbered(sequences)
         layout = ShardLayout(count, sequence_length, token_bytes, sequences_per_shard, separator, key)
         order = Permutation(count, key)
         slot_of = arrow_function(spark, lambda numbers: pa.array(order.forward(numbers.to_numpy())), "long")
-        in_order = (
-            numbered.withColumn("slot", slot_of("sequence_id"))
-            .withColumn("shard", F.call_function("div", F.col("slot"), F.lit(sequences_per_shard)))
-            # Slots are dense, so the ranges are known and need no sampling.
-            .repartitionById(max(layout.n_shards, 1), F.col("shard").cast("int"))
-            .sortWithinPartitions("slot")
-        )
-        index = map_batches(in_order, partial(_write_shards, folder=folder, layout=layout), _INDEX)
-        index.write.parquet(f"{folder}/index")
+        placed = with_fields(numbered, F.struct(slot_of("sequence_id").alias("slot")))
+        shards = range(max(layout.n_shards, 1))
+        per_wave = -(-len(shards) // waves)
+        index = [_write_wave(placed, shards[first : first + per_wave], folder, layout) for first in shards[::per_wave]]
+        reduce(DataFrame.union, index).write.parquet(f"{folder}/index")
     layout.save(folder)
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
 
@@ -96,6 +94,17 @@ def _numbered(sequences: DataFrame) -> tuple[DataFrame, int]:
     return numbered.drop("lane", "start", "place"), int(offsets[-1])
 
 
+def _write_wave(placed: DataFrame, shards: range, folder: str, layout: ShardLayout) -> DataFrame:
+    """Write some shards, one per task, and return their index. Slots are dense, so their ranges need no sampling."""
+    in_order = (
+        placed.withColumn("shard", F.call_function("div", F.col("slot"), F.lit(layout.sequences_per_shard)))
+        .where(F.col("shard").between(shards[0], shards[-1]))
+        .repartitionById(len(shards), (F.col("shard") - shards[0]).cast("int"))
+        .sortWithinPartitions("slot")
+    )
+    return store(map_batches(in_order, partial(_write_shards, folder=folder, layout=layout), _INDEX), "index")
+
+
 def _grouped(batches: Batches, column: str) -> Iterator[tuple[int, Batches]]:
     """The runs of a sorted stream that have one value in ``column``, each again as a stream."""
     slices = (
