@@ -22,7 +22,7 @@ from termbook.cluster.scratch import materialize
 from termbook.cluster.sizes import broadcast_if_few
 from termbook.functions.dates import month_number
 from termbook.operators.joins import join_null_safe
-from termbook.sources.schemas import column_types, empty_frame
+from termbook.sources.schemas import column_types
 from termbook.sources.tables import Table
 
 KEY_BUCKETS = 16
@@ -41,6 +41,11 @@ def by_bucket(key: str) -> Column:
     return F.pmod(F.hash(key), F.lit(KEY_BUCKETS))
 
 
+def is_partitioned(table: Table) -> bool:
+    write = table.last_write()
+    return bool(write) and files.exists(table.spark, f"{table.path}/{write.name}/{_KEPT}")
+
+
 class Folder(NamedTuple):
     """The files that one write gave one partition. ``name`` is their path within the table."""
 
@@ -60,9 +65,12 @@ class PartitionedTable(Table):
 
     With ``expire_own``, the folders that this very object wrote are removed when the write after the one
     that superseded them has finished. That keeps a stream from piling them up, but fails slower readers.
+    Without a schema and a partition, a table can only be read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column, expire_own: bool) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | None, partition: Column | None, expire_own: bool
+    ) -> None:
         super().__init__(spark, path, schema)
         self.partition = partition
         self.expire_own = expire_own
@@ -85,7 +93,8 @@ class PartitionedTable(Table):
 
     def read_folders(self, folders: Iterable[Folder]) -> DataFrame:
         paths = [f"{self.path}/{folder.name}" for folder in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.parquet(*paths) if paths else self._nothing()
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         self._write(rows, [], label)
@@ -123,6 +132,8 @@ class PartitionedTable(Table):
         return typed.withColumn(_PART, self.partition)
 
     def _write(self, rows: DataFrame, kept: Sequence[Folder], label: str, unchanged: DataFrame | None = None) -> None:
+        if self.partition is None:
+            raise ValueError(f"{self.path} is kept by another job")
         before = self.folders() if self.expire_own else []
         name = self._next_write(label).name
         files.write_bytes(self.spark, f"{self.path}/{name}/{_KEPT}", "\n".join(f.name for f in kept).encode())

@@ -63,9 +63,7 @@ class Table:
         """The current rows. A table with a declared schema that was never written is empty."""
         if write := self.last_write():
             return self.spark.read.load(f"{self.path}/{write.name}", self.file_format, self.schema, **self.file_options)
-        if self.schema is None:
-            raise FileNotFoundError(f"nothing is stored at {self.path}")
-        return empty_frame(self.spark, self.schema)
+        return self._nothing()
 
     def replace(self, rows: DataFrame, label: str = "", partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -84,6 +82,11 @@ class Table:
         last = self.last_write()
         return [f"{self.path}/{write.name}" for write in self._writes() if last and write < last]
 
+    def _nothing(self) -> DataFrame:
+        if self.schema is None:
+            raise FileNotFoundError(f"nothing is stored at {self.path}")
+        return empty_frame(self.spark, self.schema)
+
     def _writes(self) -> list[Write]:
         """All folders, oldest first, finished or not."""
         names = filter(None, map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.path)))

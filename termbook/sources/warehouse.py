@@ -10,7 +10,7 @@ from pyspark.sql import Column, SparkSession
 
 from termbook.sources import schemas
 from termbook.sources.order_book import OrderBook
-from termbook.sources.partitioned import KeyedTable, PartitionedTable, by_bucket
+from termbook.sources.partitioned import KeyedTable, PartitionedTable, by_bucket, is_partitioned
 from termbook.sources.tables import CsvTable, Table
 
 
@@ -37,9 +37,11 @@ class Warehouse:
         return f"{self.root}/{quote(name, safe='').replace('.', '%2E') or '%'}"
 
     def table(self, name: str, schema: str | None = None) -> Table:
-        if name == "contract_orders":
-            return self.orders
-        return self.customers if name == "dim_customers" else Table(self.spark, self.path(name), schema)
+        """Any table by its name. A new one is a plain table; partitioned ones that other jobs keep can be read."""
+        if name in ("contract_orders", "dim_customers"):
+            return self.orders if name == "contract_orders" else self.customers
+        table = Table(self.spark, self.path(name), schema)
+        return PartitionedTable(self.spark, table.path, schema, None, False) if is_partitioned(table) else table
 
     def partitioned_table(self, name: str, schema: str, partition: Column) -> PartitionedTable:
         return PartitionedTable(self.spark, self.path(name), schema, partition, self.expire_own)

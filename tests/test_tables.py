@@ -72,6 +72,15 @@ def test_untouched_partitions_are_neither_read_nor_rewritten(warehouse, pairs):
     assert rows_of(table.read()) == [(1, 1), (11, 2), (12, 3), (21, 1)]
 
 
+def test_a_partitioned_table_is_whole_when_opened_by_its_name_alone(warehouse, pairs):
+    by_tens(warehouse).append(pairs((1, 1)))
+    by_tens(warehouse).append(pairs((11, 1)))
+    table = warehouse.table("pairs")
+    assert rows_of(table.read()) == [(1, 1), (11, 1)] and not table.obsolete_paths()
+    with pytest.raises(ValueError, match="another job"):
+        table.replace(pairs())
+
+
 def test_only_the_superseded_folders_of_the_same_writer_expire(spark, warehouse, pairs):
     by_tens(warehouse).replace(pairs((1, 0)))
     table = by_tens(Warehouse(spark, warehouse.root, expire_own=True))
