@@ -119,11 +119,8 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     if not unsettled.isEmpty():
         contenders = store(_within_reach(unsettled, bags, similarity.threshold), "contenders")
         roots = connected_components(roots.union(store(_tile_links(contenders, bags, similarity), "tile-links")))
-    return store(_with_roots(sketched.select("doc_id", "node"), roots), "members")
-
-
-def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = join_spread(sketched.select("doc_id", "node"), roots, "node", "doc_id", "left")
+    return store(rooted.withColumn("root", F.coalesce("root", "node")), "members")
 
 
 def _shared_buckets(sketched: DataFrame) -> DataFrame:
@@ -144,7 +141,8 @@ def _hub_links(members: DataFrame, bags: DataFrame, similarity: Similarity) -> D
 
 def _in_mixed_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of buckets in which those other than the hub aren't yet one class, and the least size there."""
-    others = store(_with_roots(members.where(F.col("node") != F.col("hub")).drop("hub"), roots), "rooted")
+    others = members.where(F.col("node") != F.col("hub")).drop("hub").join(roots, "node", "left")
+    others = store(others.withColumn("root", F.coalesce("root", "node")), "rooted")
     is_mixed = (F.min("root") != F.max("root")).alias("is_mixed")
     buckets = others.groupBy("bucket").agg(is_mixed, F.min("size").alias("least_size"), F.count("*").alias("count"))
     mixed = buckets.where("is_mixed")
