@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +16,7 @@ from termbook.llm.filtering.line_quality import clean_lines
 from termbook.llm.mixing import plan_mix, source_targets
 from termbook.llm.scanning.secrets import PATTERNS, scan_secrets
 from termbook.llm.search.neighbours import build_index, search_index
-from termbook.llm.support.executors import arrow_function
-from termbook.llm.tokens.bpe import Tokenizer, decode_ids, encode_texts, frequent_words
-from termbook.llm.tokens.shards import pack_ids
+from termbook.llm.tokens.bpe import Tokenizer, encode_and_decode, encode_texts, frequent_words
 from termbook.llm.tokens.training_order import write_training_order
 from termbook.llm.tokens.vocabulary import Vocabulary
 
@@ -96,12 +93,10 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Per document, its number of tokens, a digest of their ids, and one of the text that they decode to."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    tokenizer = corpus_tokenizer(docs, tokenizer_path)
-    as_bytes = arrow_function(spark, partial(pack_ids, token_bytes=4), "binary")
-    return decode_ids(encode_texts(docs, tokenizer), tokenizer).select(
+    return encode_and_decode(docs, corpus_tokenizer(docs, tokenizer_path)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(as_bytes("token_ids"), 256).alias("ids_sha256"),
+        "ids_sha256",
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,9 +17,10 @@ from pyspark.sql import functions as F
 
 from termbook.llm.support.arrays import list_array, portions, text_portions
 from termbook.llm.support.executors import Batches, arrow_function, map_batches, shared_file
-from termbook.llm.support.frames import text_of
+from termbook.llm.support.frames import text_of, with_fields
 from termbook.llm.tokens.lexicon import MAX_WORD_BYTES, Transducer, compile_transducer
 from termbook.llm.tokens.pretokens import split_words
+from termbook.llm.tokens.shards import pack_ids
 from termbook.llm.tokens.vocabulary import Vocabulary
 
 _PORTION_BYTES = 2 << 20
@@ -48,9 +51,14 @@ class Tokenizer:
         return pa.concat_arrays([self._encode(portion, lexicon) for portion in text_portions(texts, _PORTION_BYTES)])
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
-        counts = pc.list_value_length(id_lists).fill_null(0).to_numpy()
-        decode = self.vocabulary.value.decode
-        return pa.concat_arrays([decode(id_lists[portion]) for portion in portions(counts, _PORTION_IDS)])
+        return pa.concat_arrays(list(map(self.vocabulary.value.decode, _id_portions(id_lists))))
+
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        id_lists = self.encode(texts)
+        packed = (ids for portion in _id_portions(id_lists) for ids in pack_ids(portion, 4).to_pylist())
+        digests = pa.array([hashlib.sha256(ids).hexdigest() for ids in packed])
+        fields = {"token_ids": id_lists, "ids_sha256": digests, "decoded": self.decode(id_lists)}
+        return pa.record_batch(fields).to_struct_array()
 
     def _encode(self, texts: pa.Array, lexicon: Transducer) -> pa.Array:
         vocabulary = self.vocabulary.value
@@ -92,6 +100,20 @@ def decode_ids(rows: DataFrame, tokenizer: Tokenizer, token_ids: str = "token_id
     return rows.withColumn("decoded", decode(token_ids))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
+    """``encode_texts`` and ``decode_ids`` in one pass, with ``ids_sha256`` of the ids as little-endian 32-bit numbers.
+
+    If the two are chained instead, Spark encodes each text again for every Python function that takes its ids.
+    """
+    fields = "token_ids array<int>, ids_sha256 string, decoded string"
+    return with_fields(docs, arrow_function(docs.sparkSession, tokenizer.round_trip, fields)(text_of(text)))
+
+
+def _id_portions(id_lists: pa.Array) -> Iterator[pa.Array]:
+    counts = pc.list_value_length(id_lists).fill_null(0).to_numpy()
+    return (id_lists[portion] for portion in portions(counts, _PORTION_IDS))
+
+
 def _count_words(batches: Batches, special_tokens: list[bytes]) -> Batches:
     """Count words, adding up within the task until the counts would take too much memory."""
 
