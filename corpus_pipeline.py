@@ -18,7 +18,7 @@ from termbook.llm.mixing import mix_sources, source_targets
 from termbook.llm.queries import SOURCE_WEIGHTS, corpus_profiles, corpus_tokenizer, read_documents
 from termbook.llm.scanning.secrets import redact_secrets
 from termbook.llm.support.frames import quoted, store, text_of
-from termbook.llm.tokens.bpe import decode_ids, encode_texts
+from termbook.llm.tokens.bpe import encode_and_decode
 
 # Below this, two thirds of a text's frequent n-grams are foreign to even the closest language.
 MIN_LANGUAGE_SCORE = 1 / 3
@@ -55,8 +55,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Per document of the mix, its token ids, and whether they decode to its text again."""
     docs = docs.select("doc_id", "lang", "source", "text")
-    tokenizer = corpus_tokenizer(docs)
-    return decode_ids(encode_texts(docs, tokenizer), tokenizer).select(
+    return encode_and_decode(docs, corpus_tokenizer(docs)).select(
         "doc_id",
         "lang",
         "source",
