@@ -8,7 +8,7 @@ anchors and buckets; every match is decided on the bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
 from functools import partial
 
 import numpy as np
@@ -27,6 +27,7 @@ from termbook.llm.support.arrays import (
     owners_of,
     portions,
     ranges,
+    runs,
     true_stretches,
 )
 from termbook.llm.support.executors import Batches, map_batches, map_groups
@@ -34,6 +35,10 @@ from termbook.llm.support.frames import shuffle_partitions, store
 
 MAX_CROWDED_ROUTES = 100_000
 
+# A flush is dealt into at most this many parcels, so that each is large enough to compress well.
+# More buckets than that are reached in several passes.
+FAN_OUT = 1024
+
 _PIECES_PER_FLUSH = 250_000
 _PORTION_BYTES = 1 << 20
 # A batch reports the routes that it sees this often. Rarer ones can't add up to a noticeable share of all pieces.
@@ -44,6 +49,7 @@ _LAST_RANK = 2**63 - 1
 # Otherwise each equals the window so many bytes before it in its own text, and shares that one's fate.
 _MARK = pa.schema({"rank": "int64", "variant": "int64", "start": "int32", "count": "int32", "echo": "int32"})
 _MARK_RECORD = np.dtype([("start", "<i4"), ("count", "<i4"), ("echo", "<i4")])
+_PARCELS = "bucket int, parcel binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -62,15 +68,10 @@ def remove_repeated_spans(docs: DataFrame, length: int = 50, bucket_pieces: int
     texts = _ranked_texts(docs)
     pieces, crowded = _survey_routes(texts, windows, bucket_pieces // 4)
     buckets = max(pieces // bucket_pieces + 1, shuffle_partitions(docs.sparkSession))
-    crowded = docs.sparkSession.sparkContext.broadcast(crowded)
-
-    def send(batches: Batches) -> Batches:
-        return _parcels(batches, windows, crowded.value, buckets)
-
-    parcels = map_batches(texts.drop("doc_id"), send, "bucket int, settled boolean, parcel binary")
+    parcels = _dealt_to_buckets(texts.drop("doc_id"), windows, crowded, buckets, FAN_OUT)
     judge = partial(_judge_bucket, windows=windows)
     marks = store(map_groups(parcels, ["bucket"], judge, "rank long, variant long, marks binary"), "marks")
-    per_text = marks.groupBy("rank", "variant").agg(F.collect_list("marks").alias("marks"))
+    per_text = marks.groupBy("rank", "variant").agg(F.collect_set("marks").alias("marks"))
     marked = texts.join(per_text, ["rank", "variant"], "left").select("doc_id", "content", "marks")
     return map_batches(marked, partial(_cut_texts, length=length), _RESULT)
 
@@ -110,47 +111,76 @@ def _survey_routes(texts: DataFrame, windows: Windows, crowded_from: int) -> tup
     return sum(busiest["pieces"][:1].to_pylist()), np.sort(busiest["route"].drop_null().to_numpy())
 
 
-def _piece_tables(batches: Batches, windows: Windows, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The pieces of a partition with their contents, about ``_PIECES_PER_FLUSH`` at a time."""
-    pending, size = [], 0
+def _dealt_to_buckets(texts: DataFrame, windows: Windows, crowded: np.ndarray, buckets: int, fan_out: int) -> DataFrame:
+    """Parcels of pieces by bucket. Until the last pass, a parcel's ``bucket`` stands for ``width`` of them."""
+    shared, width = texts.sparkSession.sparkContext.broadcast(crowded), 1
+    while width * fan_out < buckets:
+        width *= fan_out
+
+    def deal(batches: Batches, width: int) -> Batches:
+        return _parcels(_cut_pieces(batches, windows, shared.value, buckets), width, buckets)
+
+    def deal_again(batches: Batches, width: int) -> Batches:
+        return _parcels((part for batch in batches for part in _unwrapped(batch)), width, buckets)
+
+    parcels = map_batches(texts, partial(deal, width=width), _PARCELS)
+    while width > 1:
+        salts = shuffle_partitions(texts.sparkSession) * width // buckets + 1
+        gathered = parcels.repartition("bucket", F.pmod(F.hash("parcel"), F.lit(salts))).sortWithinPartitions("bucket")
+        width //= fan_out
+        parcels = map_batches(gathered, partial(deal_again, width=width), _PARCELS)
+    return parcels
+
+
+def _cut_pieces(batches: Batches, windows: Windows, crowded: np.ndarray, buckets: int) -> Batches:
     for batch in batches:
         for pieces, stretch, places in windows.pieces(*bytes_of(batch["content"])):
             if len(crowded):
                 is_crowded = crowded[np.searchsorted(crowded, pieces.route, "right") - 1] == pieces.route
                 pieces, places = windows.scatter(pieces, stretch, places, is_crowded)
-            columns = {
-                "rank": batch["rank"].take(pieces.row),
-                "variant": batch["variant"].take(pieces.row),
-                "start": pieces.start.astype(np.int32),
-                "anchor": pieces.anchor.astype(np.min_scalar_type(windows.anchor_places)),
-                "count": pieces.count.astype(np.min_scalar_type(windows.anchor_places)),
-                "route": pieces.route,
-                "content": windows.contents(pieces, stretch, places),
-            }
-            pending.append(pa.record_batch(columns))
-            if (size := size + len(places)) >= _PIECES_PER_FLUSH:
-                flushed, pending, size = pa.concat_batches(pending), [], 0
-                yield flushed
-    if size:
-        yield pa.concat_batches(pending)
+            yield pa.record_batch(
+                {
+                    "rank": batch["rank"].take(pieces.row),
+                    "variant": batch["variant"].take(pieces.row),
+                    "start": pieces.start.astype(np.int32),
+                    "anchor": pieces.anchor.astype(np.min_scalar_type(windows.anchor_places)),
+                    "count": pieces.count.astype(np.min_scalar_type(windows.anchor_places)),
+                    "bucket": (pieces.route % buckets).astype(np.int32),
+                    "content": windows.contents(pieces, stretch, places),
+                }
+            )
+
 
+def _parcels(parts: Batches, width: int, buckets: int) -> Batches:
+    """Deal pieces out, about ``_PIECES_PER_FLUSH`` at a time. Marks need no bucket, and ride along to any."""
 
-def _parcels(batches: Batches, windows: Windows, crowded: np.ndarray, buckets: int) -> Batches:
-    """One compressed parcel of pieces per bucket and flush, and one of the marks that needed no bucket."""
-    for pieces in _piece_tables(batches, windows, crowded):
+    def parcel_of_marks(marks: pa.RecordBatch) -> pa.RecordBatch:
+        parcel = _wrapped(marks)
+        return pa.record_batch({"bucket": np.int32([zlib.crc32(parcel) % buckets // width]), "parcel": [parcel]})
+
+    def flush(pending: list[pa.RecordBatch]) -> Batches:
+        pieces = pa.concat_batches(pending)
+        pending.clear()
         is_sent, marks = _settle_equal_pieces(pieces)
-        bucket = (pieces["route"].to_numpy() % buckets).astype(np.int32)
-        sent = np.flatnonzero(is_sent)
+        yield parcel_of_marks(marks)
+        bucket, sent = pieces["bucket"].to_numpy() // width, np.flatnonzero(is_sent)
         sent = sent[np.argsort(bucket[sent], kind="stable")]
-        pieces, bucket = pieces.drop_columns("route").take(sent), bucket[sent]
-        cuts = np.append(np.flatnonzero(opens_run(bucket)), len(sent))
-        yield pa.record_batch(
-            {
-                "bucket": np.append(bucket[cuts[:-1]], len(sent) % buckets).astype(np.int32),
-                "settled": np.arange(len(cuts)) == len(cuts) - 1,
-                "parcel": [*(_wrapped(pieces[low:high]) for low, high in zip(cuts, cuts[1:])), _wrapped(marks)],
-            }
-        )
+        pieces = (pieces if width > 1 else pieces.drop_columns("bucket")).take(sent)
+        starts, counts = runs(bucket[sent])
+        parcels = [_wrapped(pieces.slice(start, count)) for start, count in zip(starts, counts)]
+        yield pa.record_batch({"bucket": bucket[sent[starts]], "parcel": parcels})
+
+    pending, size = [], 0
+    for part in parts:
+        if _are_marks(part):
+            yield parcel_of_marks(part)
+            continue
+        pending.append(part)
+        if (size := size + len(part)) >= _PIECES_PER_FLUSH:
+            yield from flush(pending)
+            size = 0
+    if size:
+        yield from flush(pending)
 
 
 def _settle_equal_pieces(pieces: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:
@@ -196,11 +226,19 @@ def _wrapped(batch: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+def _unwrapped(parcels: pa.RecordBatch | pa.Table) -> Batches:
+    for parcel in parcels["parcel"]:
+        yield from pa.ipc.open_stream(parcel.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))
+
+
+def _are_marks(part: pa.RecordBatch) -> bool:
+    return "marks" in part.schema.names
+
+
 def _judge_bucket(parcels: pa.Table, windows: Windows) -> pa.Table:
     marks, pieces = [], []
-    for parcel, settled in zip(parcels["parcel"], parcels["settled"].to_pylist()):
-        reader = pa.ipc.open_stream(parcel.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))
-        (marks if settled else pieces).extend(reader)
+    for part in _unwrapped(parcels):
+        (marks if _are_marks(part) else pieces).append(part)
     if pieces:
         pieces = pa.concat_batches(pieces)
         marks.append(_per_text(_repeated_windows(pieces, windows)))

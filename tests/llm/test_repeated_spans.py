@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from termbook.llm import queries
+from termbook.llm.dedup import repeated_spans
 from termbook.llm.dedup.anchored_pieces import Windows
 from termbook.llm.dedup.repeated_spans import remove_repeated_spans
 from termbook.llm.dedup.suffix_sort import sort_suffixes
@@ -57,8 +58,9 @@ def test_only_later_documents_lose_a_passage_and_only_from_fifty_bytes_on(spark)
     assert rows[1][3] == b"345"
 
 
-@pytest.mark.parametrize(("length", "bucket_pieces"), [(50, 200_000), (50, 3000), (9, 20_000)])
-def test_copies_periodic_texts_and_odd_rows_match_brute_force(spark, length, bucket_pieces):
+@pytest.mark.parametrize("length, bucket_pieces, fan_out", [(50, 200_000, 1024), (50, 3000, 5), (9, 20_000, 1024)])
+def test_copies_periodic_texts_and_odd_rows_match_brute_force(spark, monkeypatch, length, bucket_pieces, fan_out):
+    monkeypatch.setattr(repeated_spans, "FAN_OUT", fan_out)
     rng, original, notice = random.Random(2), prose(300, "original", "zé"), prose(25, "notice")
     contents = [
         *(edited(original, edits % 9, edits) for edits in range(30)),
