@@ -5,12 +5,12 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, fields
 from datetime import date
 from typing import get_args, get_origin, get_type_hints
 
-from termbook.catalog import QUERIES
+from termbook.catalog import QUERIES, Query
 from termbook.cluster.session import build_session
 from termbook.settings import RunSettings
 
@@ -38,10 +38,10 @@ def _add_options(command: argparse.ArgumentParser, target: Callable[..., object]
             command.add_argument(option, required=True, **_how_to_parse(hints[name]))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: Mapping[str, Query] = QUERIES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="termbook", description="Book subscription orders and analyse revenue.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, query in QUERIES.items():
+    for name, query in queries.items():
         description = inspect.getdoc(query)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_options(command, query)
@@ -49,9 +49,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
-    query, output = QUERIES[arguments.pop("job")], arguments.pop("output")
+def main(argv: Sequence[str] | None = None, queries: Mapping[str, Query] = QUERIES) -> None:
+    arguments = vars(build_parser(queries).parse_args(argv))
+    query, output = queries[arguments.pop("job")], arguments.pop("output")
     if "settings" in inspect.signature(query).parameters:
         arguments["settings"] = RunSettings(**{field.name: arguments.pop(field.name) for field in fields(RunSettings)})
 
