@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from termbook.cluster import files
 from termbook.cluster.scratch import scratch_path
+from termbook.cluster.sizes import source_bytes
 from termbook.llm.dedup.near_duplicates import near_duplicate_classes
 from termbook.llm.dedup.repeated_spans import remove_repeated_spans
 from termbook.llm.filtering.language import LanguageProfiles, identify_language, learn_profiles
@@ -24,13 +25,19 @@ from termbook.llm.tokens.vocabulary import Vocabulary
 SOURCE_WEIGHTS = (5, 2, 1)
 LANGUAGE_FOLDS = 5
 QUERY_EVERY = 50
+ROW_GROUP_BYTES = 128 << 20
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_TEXT = b"<|endoftext|>"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``.
+
+    A lone file of up to one row group's size can't be split, so its rows are dealt out to all cores.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    is_one_split = source_bytes(docs) <= ROW_GROUP_BYTES and len(docs.inputFiles()) == 1
+    return docs.repartition(spark.sparkContext.defaultParallelism) if is_one_split else docs
 
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def test_results_replace_clashing_columns_and_leave_the_others(spark):
 
 
 def test_it_runs_once_per_row_without_python_or_a_shuffle(spark, sample):
-    plan = plan_of(queries.line_quality(spark, sample).where("kept"))
+    plan = plan_of(clean_lines(spark.read.parquet(f"{sample}/documents.parquet")).where("kept"))
     assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "Exchange"))
     assert plan.count("array_distinct(flatten") == 1
 
