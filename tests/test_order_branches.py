@@ -159,13 +159,15 @@ def test_every_eligible_customer_is_equally_likely(spark):
         assert_plausible(count, [0.25] * 2000)
 
 
-def test_looking_at_low_lots_first_finds_the_same_buyers_also_for_saturated_products(spark):
+def test_looking_at_low_lots_first_finds_the_same_buyers_also_for_saturated_products(spark, tmp_path):
     customers, on_sale = spark.range(5000).toDF("customer_id"), spark.range(1, 6).toDF("product_id")
     owners = {1: 5000, 2: 4999, 3: 4990, 4: 2500}
     orders = [order("2025-01-01", None, account=n, product=id_) for id_, count in owners.items() for n in range(count)]
     history = order_frame(spark, orders)
-    relevant = history.where(new_logos.is_relevant(customers, [BUSY]))
-    winners = rows_of(new_logos.winners(history, relevant, customers, on_sale, BUSY), "product_id", "customer_id")
+    listed = customers.withColumns(dict.fromkeys(["customer_name", "country_id", "cust_type_id"], F.lit(None)))
+    inputs = Inputs(spark, tmp_path, dim_customers=listed)
+    relevant = history.where(new_logos.is_relevant(inputs, [BUSY]))
+    winners = rows_of(new_logos.winners(history, relevant, inputs, on_sale, BUSY), "product_id", "customer_id")
     assert winners == rows_of(new_logos.picks(history, customers, on_sale, BUSY), "product_id", "customer_id")
     assert winners[:2] == [(1, None), (2, 4999)]
 
