@@ -66,7 +66,7 @@ def remove_repeated_spans(docs: DataFrame, length: int = 50, bucket_pieces: int
     """
     windows = Windows(length)
     texts = _ranked_texts(docs)
-    pieces, crowded = _survey_routes(texts, windows, bucket_pieces // 4)
+    pieces, crowded = _count_routes(texts, windows, bucket_pieces // 4)
     buckets = max(pieces // bucket_pieces + 1, shuffle_partitions(docs.sparkSession))
     parcels = _dealt_to_buckets(texts.drop("doc_id"), windows, crowded, buckets, FAN_OUT)
     judge = partial(_judge_bucket, windows=windows)
@@ -87,7 +87,7 @@ def _ranked_texts(docs: DataFrame) -> DataFrame:
     return texts.withColumn("variant", F.lit(0).cast("long") if ids_are_unique else F.xxhash64("content"))
 
 
-def _survey_routes(texts: DataFrame, windows: Windows, crowded_from: int) -> tuple[int, np.ndarray]:
+def _count_routes(texts: DataFrame, windows: Windows, crowded_from: int) -> tuple[int, np.ndarray]:
     """The number of pieces, and the sorted routes that so many take that they would swell their bucket."""
 
     def count(batches: Batches) -> Batches:
