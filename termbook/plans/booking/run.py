@@ -65,17 +65,11 @@ def refresh_active_pricing(warehouse: Warehouse, pricing: DataFrame, as_of: date
     return warehouse.table("active_pricing").replace(active_price_dates(pricing, as_of))
 
 
-def _book_day(
-    inputs: Inputs, history: History, tariff: Tariff, last_id: int, settings: RunSettings
-) -> list[WrittenTable]:
+def _store_run(inputs: Inputs, batch: DataFrame, last_id: int, settings: RunSettings) -> list[WrittenTable]:
     day, warehouse = settings.run_date, inputs.warehouse
-
-    def write_orders() -> None:
-        store_day(warehouse.orders, order_batch(history, inputs, tariff, settings), last_id, settings)
-
     written = side_by_side(
         inputs.spark,
-        lambda: reported(day, "contract_orders", write_orders),
+        lambda: reported(day, "contract_orders", lambda: store_day(warehouse.orders, batch, last_id, settings)),
         lambda: reported(day, "active_pricing", lambda: refresh_active_pricing(warehouse, inputs.pricing, day)),
     )
     # The marker moves last, so it never names a date whose orders are missing.
@@ -83,32 +77,40 @@ def _book_day(
     return [*written, reported(day, "run_marker", lambda: warehouse.table("run_marker").replace(marker))]
 
 
-def _open_book(inputs: Inputs, opening: DataFrame | None, runs: Sequence[RunSettings]) -> tuple[History, int]:
-    """The history and the last contract id before the first of ``runs``. A new book starts as a copy of ``opening``."""
-    book, booked, first_day = inputs.warehouse.orders, F.col("contract_date"), runs[0].run_date
+def _read_history(inputs: Inputs, opening: DataFrame | None, runs: Sequence[RunSettings]) -> tuple[History, int]:
+    """The history and the last contract id before the first of ``runs``, from ``opening`` or else from the book."""
+    booked, first_day = F.col("contract_date"), runs[0].run_date
     if opening is None:
-        earlier, last_id = history_before(book, first_day)
+        earlier, last_id = history_before(inputs.warehouse.orders, first_day)
         return scan_history(earlier, inputs, runs), last_id
-    history, last_id, _ = side_by_side(
+    history, last_id = side_by_side(
         inputs.spark,
         lambda: scan_history(opening.where(booked < first_day), inputs, runs),
         lambda: last_contract_id(opening.where(booked != first_day)),
-        lambda: book.create_if_missing(opening),
     )
     return history, last_id
 
 
 def _book_days(inputs: Inputs, opening: DataFrame | None, runs: Sequence[RunSettings]) -> list[WrittenTable]:
-    """Book consecutive dates from one scan. Only the first may have orders already."""
+    """Book consecutive dates from one scan. Only the first may have orders already.
+
+    A new book starts as a copy of ``opening``, which is made while the first batch is drawn.
+    """
     book = inputs.warehouse.orders
-    (history, last_id), tariff = side_by_side(
-        inputs.spark, lambda: _open_book(inputs, opening, runs), lambda: Tariff.of(inputs).materialized()
-    )
-    written = _book_day(inputs, history, tariff, last_id, runs[0])
+
+    def draw_first() -> tuple[History, int, Tariff, DataFrame]:
+        (history, last_id), tariff = side_by_side(
+            inputs.spark, lambda: _read_history(inputs, opening, runs), lambda: Tariff.of(inputs).materialized()
+        )
+        return history, last_id, tariff, order_batch(history, inputs, tariff, runs[0])
+
+    copying = [] if opening is None else [lambda: book.create_if_missing(opening)]
+    (history, last_id, tariff, batch), *_ = side_by_side(inputs.spark, draw_first, *copying)
+    written = _store_run(inputs, batch, last_id, runs[0])
     for previous, settings in pairwise(runs):
-        batch = book.read_batches([previous.run_date])
-        history, last_id = history.extended_by(batch), last_id + batch.count()
-        written += _book_day(inputs, history, tariff, last_id, settings)
+        stored = book.read_batches([previous.run_date])
+        history, last_id = history.extended_by(stored), last_id + stored.count()
+        written += _store_run(inputs, order_batch(history, inputs, tariff, settings), last_id, settings)
     return written
 
 
