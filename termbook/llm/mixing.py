@@ -38,7 +38,9 @@ def source_targets(
     return sources.select("source", "source_size", "weight", target.alias("target"), rate.alias("rate"))
 
 
-def plan_mix(docs: DataFrame, targets: DataFrame, seed: int = 0, size: Column | None = None) -> DataFrame:
+def plan_mix(
+    docs: DataFrame, targets: DataFrame, seed: int = 0, size: Column | None = None, trials: int = 1
+) -> DataFrame:
     """Add ``size``, the ``source_size`` and ``target`` of ``source_targets``, and the ``copies`` that the mix takes.
 
     A document is taken floor(rate) times, and once more with the chance of the fraction. That draw is a
@@ -46,30 +48,56 @@ def plan_mix(docs: DataFrame, targets: DataFrame, seed: int = 0, size: Column |
     each of which counts. A null source is a source; a null text or size is 0; a source of size 0 or
     without a target gets no copies. Texts are counted whole, and no rows give none. Added columns
     replace those of the same name; all others stay.
+
+    A source of few documents can miss its target widely by chance. With several ``trials``, all its draws
+    are made so many times, and the trial nearest the target counts; of equally near ones, the first. That
+    costs one more scan, and shifts the chance of a document that is itself a large part of its source.
     """
+    if trials < 1:
+        raise ValueError("there must be at least one trial")
     added = ["size", "source_size", "target", "copies"]
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS)
+    lot = F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot")
     # Wrapped in an array, the null source is a key like any other.
     key = F.array(F.col("source").cast("string")).alias("key")
     carried = F.struct(*(quoted(name) for name in docs.columns if name.lower() not in added))
-    rows = docs.select(key, carried.alias("row"), _size(size).alias("size"), (bits / 2.0**_DRAW_BITS).alias("draw"))
-    rates = store(targets.select(key, "source_size", "target", "rate"), "source-rates")
-    if rates.count() <= MAX_BROADCAST_SOURCES:
-        rated = rows.join(F.broadcast(rates), "key", "left")
-    else:
-        rated = join_spread(rows, rates, "key", "draw", "left")
+    rows = docs.select(key, carried.alias("row"), _size(size).alias("size"), lot)
+    rates = store(targets.select(key, "source_size", "target", "rate", F.lit(0).alias("trial")), "source-rates")
+    if trials > 1:
+        nearest = _nearest_trials(_with_rates(rows.drop("row"), rates), trials)
+        rates = store(rates.drop("trial").join(nearest, "key"), "source-trials")
     rate = F.coalesce("rate", F.lit(0.0))
-    copies = F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("long")
-    return rated.withColumn("copies", copies).select("row.*", *added)
+    copies = F.floor(rate) + _extra_copy(rate, F.col("trial"))
+    return _with_rates(rows, rates).withColumn("copies", copies).select("row.*", *added)
 
 
-def mix_sources(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, targets: DataFrame, seed: int = 0, trials: int = 1) -> DataFrame:
     """The mixed corpus: each row of ``docs``, unchanged, as often as ``plan_mix`` takes it."""
     rows = docs.select("doc_id", "text", "source", F.struct(*map(quoted, docs.columns)).alias("document"))
-    planned = plan_mix(rows, targets, seed)
+    planned = plan_mix(rows, targets, seed, trials=trials)
     return planned.select(F.inline(F.array_repeat("document", F.col("copies").cast("int"))))
 
 
+def _with_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    if rates.count() <= MAX_BROADCAST_SOURCES:
+        return rows.join(F.broadcast(rates), "key", "left")
+    return join_spread(rows, rates, "key", "lot", "left")
+
+
+def _extra_copy(rate: Column, trial: Column) -> Column:
+    """1 with the chance of the fraction of ``rate``, else 0."""
+    draw = F.shiftrightunsigned(F.xxhash64("lot", trial), 64 - _DRAW_BITS) / 2.0**_DRAW_BITS
+    return (draw < rate % 1).cast("long")
+
+
+def _nearest_trials(rated: DataFrame, trials: int) -> DataFrame:
+    """Per source, the ``trial`` whose extra copies come nearest to the fraction of its size. Tasks add up first."""
+    rate, size = F.col("rate"), F.col("size")
+    drawn = F.array(*(F.sum(size * _extra_copy(rate, F.lit(trial))) for trial in range(trials)))
+    totals = rated.groupBy("key").agg(drawn.alias("drawn"), (F.sum(size) * (F.max(rate) % 1)).alias("wanted"))
+    misses = F.transform("drawn", lambda total: F.abs(total - F.col("wanted")))
+    return totals.select("key", (F.array_position(misses, F.array_min(misses)) - 1).cast("int").alias("trial"))
+
+
 def _size(size: Column | None) -> Column:
     words = F.regexp_count(text_of("text"), F.lit(WORD))
     return (words if size is None else F.coalesce(size, F.lit(0))).cast("long")

@@ -23,6 +23,7 @@ from termbook.llm.tokens.vocabulary import Vocabulary
 
 # Dealt out to the sources in order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
+MIX_TRIALS = 32
 LANGUAGE_FOLDS = 5
 QUERY_EVERY = 50
 ROW_GROUP_BYTES = 128 << 20
@@ -68,7 +69,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its words, those of its source, the source's target, and the words that the mix takes of it."""
     docs = read_documents(spark, data_dir).select("doc_id", "text", "source")
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    planned = plan_mix(docs, source_targets(docs, SOURCE_WEIGHTS))
+    planned = plan_mix(docs, source_targets(docs, SOURCE_WEIGHTS), trials=MIX_TRIALS)
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 

@@ -67,6 +67,32 @@ def test_only_the_seed_changes_the_mix_and_rows_come_out_unchanged(docs, monkeyp
     assert Counter(row[0] for row in mixed) == Counter(dict(planned)) and set(mixed) <= set(rows_of(docs))
 
 
+def misses_of(planned):
+    """Per source, by what share of its target the words taken miss it."""
+    miss = F.abs(F.sum(F.col("size") * F.col("copies")) / F.max("target") - 1)
+    return dict(rows_of(planned.groupBy("source").agg(miss.alias("miss"))))
+
+
+def test_the_nearest_of_several_trials_brings_small_sources_to_their_targets(spark):
+    sources = ["a", "b", "c", "d", "e", None]
+    rows = [document(doc_id, "word " * (1 + doc_id**2 % 401), source=sources[doc_id % 6]) for doc_id in range(180)]
+    docs = with_clashes(documents(spark, rows), "lot", "trial")
+    targets = source_targets(docs, (5, 2, 1))
+    planned = plan_mix(docs, targets, trials=32)
+    by_chance, nearest = misses_of(plan_mix(docs, targets)), misses_of(planned)
+    assert all(nearest[source] <= by_chance[source] for source in sources)
+    assert max(nearest.values()) < 0.05 < max(by_chance.values())
+    assert planned.where("copies - floor(target / source_size) NOT IN (0, 1)").isEmpty()
+    assert rows_of(planned) == rows_of(plan_mix(docs.repartition(5), targets, trials=32))
+
+
+def test_sources_without_a_target_get_no_copies_in_any_trial(docs):
+    planned = plan_mix(docs, source_targets(docs.where("source = 'a'"), [1]), trials=4)
+    assert planned.count() == docs.count() and set(rows_of(planned.where("copies != 0"), "source")) == {("a",)}
+    with pytest.raises(ValueError, match="trial"):
+        plan_mix(docs, planned, trials=0)
+
+
 def test_the_report_gives_sizes_targets_and_what_is_taken(spark, corpus_dir):
     sizes = Counter()
     for row in (rows := queries.read_documents(spark, corpus_dir).collect()):
