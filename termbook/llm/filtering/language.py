@@ -14,12 +14,13 @@ from functools import cache, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termbook.llm.support.arrays import ranges, runs, text_portions
 from termbook.llm.support.executors import Batches, arrow_function, map_batches
 from termbook.llm.support.frames import store, text_of, with_fields, working_space
+from termbook.operators.ranking import running_totals
 
 UNDETERMINED = "und"
 
@@ -28,7 +29,6 @@ _LONGEST_GRAM = 4
 _SPACE = ord(" ")
 _SURROGATES = range(0xD800, 0xE000)
 _BLOCK_CHARS = 1 << 18
-_RANKING_SALTS = 64
 
 _Counts = tuple[np.ndarray, np.ndarray]
 _GUESS = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("margin", pa.float64())])
@@ -64,25 +64,15 @@ def learn_profiles(
     time. Equal counts rank by the n-gram's characters. No rows give a model that knows no language.
     """
     labelled = docs.select(F.col(label).cast("string").alias("lang"), text_of(text).alias("text")).dropna()
-    by_count = [F.desc("count"), "gram"]
     with working_space(docs.sparkSession):
         partial_counts = map_batches(labelled, _count_by_language, "lang string, gram long, count long")
         counts = store(partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")), "gram-counts")
         learned = counts.groupBy("lang").agg(F.sum("count").alias("total")).orderBy(F.desc("total"), "lang")
-        # Ranking within salts first keeps all n-grams of the largest language out of one task.
-        within_salt = Window.partitionBy("lang", F.pmod(F.hash("gram"), F.lit(_RANKING_SALTS))).orderBy(*by_count)
-        entries = (
-            counts.join(F.broadcast(learned.limit(max_languages)), "lang", "left_semi")
-            .withColumn("rank", F.row_number().over(within_salt))
-            .where(F.col("rank") <= size)
-            .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*by_count)))
-            .where(F.col("rank") <= size)
-            .toArrow()
-            .sort_by("gram")
-        )
+        counts = counts.join(F.broadcast(learned.limit(max_languages)), "lang", "left_semi")
+        entries = _ranked(counts).where(F.col("rank") < size).toArrow().sort_by("gram")
     languages = sorted(entries["lang"].unique().to_pylist())
     numbers = pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy()
-    return LanguageProfiles(languages, size, entries["gram"].to_numpy(), numbers, entries["rank"].to_numpy() - 1)
+    return LanguageProfiles(languages, size, entries["gram"].to_numpy(), numbers, entries["rank"].to_numpy())
 
 
 def identify_language(docs: DataFrame, profiles: LanguageProfiles, size: int = 300, text: str = "text") -> DataFrame:
@@ -102,6 +92,15 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles, size: int = 3
     return with_fields(docs, guess(text_of(text)))
 
 
+def _ranked(counts: DataFrame) -> DataFrame:
+    """Each n-gram's ``rank`` from 0 in its language. All are numbered in one sort, so no language meets in one task."""
+    in_order = [F.col("lang"), F.desc("count"), F.col("gram")]
+    placed = store(running_totals(counts, in_order, {"place": F.lit(1)}), "gram-places")
+    firsts = placed.groupBy("lang").agg(F.min("place").alias("first"))
+    rank = (F.col("place") - F.col("first")).alias("rank")
+    return placed.join(F.broadcast(firsts), "lang").select("lang", "gram", rank)
+
+
 def _guess(text: str, profiles: LanguageProfiles, size: int) -> tuple[str, float, float]:
     if not profiles.languages or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0, 0.0
