@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termbook.cluster.sizes import broadcast_if_few, broadcast_if_small
@@ -13,6 +13,7 @@ LIST_CHUNK_ROWS = 10_000
 
 # A key counts as hot from this share of all rows on. Adaptive execution deals with lesser skew.
 HOT_KEY_SHARE = 0.01
+MAX_HOT_KEYS = round(1 / HOT_KEY_SHARE)
 SALTS_PER_PARTITION = 8
 
 
@@ -41,11 +42,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A test that all hot keys of ``rows`` pass, and at most ``1 / HOT_KEY_SHARE`` keys altogether."""
+    """A test that all hot keys of ``rows`` pass, and at most ``MAX_HOT_KEYS`` keys altogether."""
     key = F.xxhash64(*keys)
     return key.isin(rows.select(key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0])
 
 
+def hot_key_salts(spark: SparkSession) -> int:
+    """The number of parts into which the rows of a hot key are split."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions")) * SALTS_PER_PARTITION
+
+
 def join_salted(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], is_hot: Column, spread_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -53,8 +59,7 @@ def join_salted(
 
     Only the ``facts`` of those keys are repeated. ``spread_by`` is a column that tells rows apart.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(is_hot, partitions * SALTS_PER_PARTITION).otherwise(1)
+    salts = F.when(is_hot, hot_key_salts(rows.sparkSession)).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -7,27 +7,24 @@ from pyspark.sql import functions as F
 
 from termbook.functions.money import TOTAL, sum_or_zero, total
 from termbook.functions.terms import POSITION, SUBSCRIPTION, is_traceable
-from termbook.operators.joins import is_hot_key, join_salted
+from termbook.operators.joins import MAX_HOT_KEYS, hot_key_salts, join_salted
 from termbook.operators.orders import one_per_contract
 
 _TERM = [*SUBSCRIPTION, "start_date", "end_date"]
 
 
-def term_kinds(orders: DataFrame) -> DataFrame:
-    """The ``order_kind`` of each distinct term, judged by the terms that started strictly earlier.
+def _term_kinds(terms: DataFrame) -> DataFrame:
+    """Add the ``order_kind`` to each distinct term and its ``count``, judged by the terms that started earlier.
 
     The windows see distinct terms and not orders, so their size is limited by the calendar.
     """
     start, end, day, is_end = F.col("start_date"), F.col("end_date"), F.col("day"), F.col("edge") == 1
     # A position's first term is listed a second time on its end date, where renewals will meet it.
     timeline = (
-        orders.where(is_traceable())
-        .select(_TERM)
-        .distinct()
-        .repartition(*SUBSCRIPTION)
+        terms.repartition(*SUBSCRIPTION)
         .withColumn("joins_position", start > F.min(start).over(Window.partitionBy(POSITION)))
         .withColumn("days", F.when(F.col("joins_position"), F.array(start)).otherwise(F.array(start, end)))
-        .select(*_TERM, "joins_position", F.posexplode("days").alias("edge", "day"))
+        .select(*_TERM, "count", "joins_position", F.posexplode("days").alias("edge", "day"))
     )
     in_time = Window.partitionBy(SUBSCRIPTION).orderBy(F.unix_date(day))
     last_expiry = F.max(F.when(is_end, day)).over(in_time.rangeBetween(Window.unboundedPreceding, Window.currentRow))
@@ -38,19 +35,25 @@ def term_kinds(orders: DataFrame) -> DataFrame:
         .when(reach < start, "recapture")
         .when(reach.isNotNull(), "overlap")
     )
-    terms = timeline.withColumn("kind", kind).where(~is_end)
+    judged = timeline.withColumn("kind", kind).where(~is_end)
 
     # Only the opening terms of an account need to meet. The others stay spread by their start.
     openings = Window.partitionBy("account_id", F.when(F.col("kind").isNotNull(), start))
     opening_kind = F.when(start > F.min(start).over(openings), "cross_sell").otherwise("new_logo")
-    return terms.select(*_TERM, F.coalesce("kind", opening_kind).alias("order_kind"))
+    return judged.select(*_TERM, "count", F.coalesce("kind", opening_kind).alias("order_kind"))
 
 
 def with_order_kind(orders: DataFrame) -> DataFrame:
-    """Each contract once, with its ``order_kind``; 'unclassified' without an account or a term."""
-    is_hot = is_hot_key(orders, _TERM)
-    joined = join_salted(one_per_contract(orders), term_kinds(orders), _TERM, is_hot, "contract_id", "left")
-    return joined.fillna("unclassified", ["order_kind"])
+    """Each contract once, with its ``order_kind``; 'unclassified' without an account or a term.
+
+    The shuffle that finds the distinct terms also tells which are hot. Unclassified orders are always spread.
+    """
+    terms = orders.where(is_traceable()).groupBy(_TERM).count()
+    busiest = F.broadcast(terms.orderBy(F.desc("count"), *_TERM).limit(MAX_HOT_KEYS))
+    contracts = one_per_contract(orders).join(busiest, _TERM, "left")
+    is_hot = (F.col("count") > hot_key_salts(orders.sparkSession)) | ~is_traceable()
+    joined = join_salted(contracts, _term_kinds(terms), _TERM, is_hot, "contract_id", "left")
+    return joined.drop("count").fillna("unclassified", ["order_kind"])
 
 
 def bookings_by_kind(orders: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termbook.catalog import QUERIES, plain_sql
 from termbook.cluster import sizes
 from termbook.operators import joins
+from termbook.plans.lifecycle.kinds import with_order_kind
 from termbook.plans.maintenance.housekeeping import remove_duplicates
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.data import order, order_frame
@@ -80,6 +81,24 @@ def test_the_orders_are_scanned_once_and_shuffled_sparingly(spark, sample, name,
     assert nodes_above(plan, "contract_orders.parquet").count("Exchange") == shuffles
 
 
+def test_hot_terms_are_found_without_a_scan_of_their_own(spark, sample):
+    kinds = QUERIES["order_kinds"](spark, sample)
+    kinds.toArrow()
+    assert plan_of(kinds).partition("== Initial Plan ==")[0].count("contract_orders.parquet") == 2
+
+
+@pytest.mark.parametrize("hot_account, kind", [(0, "new_logo"), (None, "unclassified")])
+def test_a_term_with_a_third_of_all_orders_is_spread(spark, settings_of_session, hot_account, kind):
+    settings_of_session({"spark.sql.adaptive.enabled": "false"})
+    number = F.explode(F.sequence(F.lit(0), F.lit(8999)))
+    copies = order_frame(spark, [order("2025-01-01", "2026-01-01")]).withColumn("contract_id", number)
+    account = F.when(F.col("contract_id") % 3 > 0, F.col("contract_id")).otherwise(hot_account)
+    kinds = with_order_kind(copies.withColumn("account_id", account)).withColumn("task", F.spark_partition_id())
+    per_task = rows_of(kinds.where(F.col("contract_id") % 3 == 0).groupBy("task", "order_kind").count())
+    assert sum(count for _, found, count in per_task if found == kind) == 3000
+    assert max(count for _, _, count in per_task) < 1000
+
+
 def test_dates_and_columns_are_narrowed_in_the_scan(spark, sample):
     plan = plan_of(QUERIES["renewal_candidates"](spark, sample))
     assert "GreaterThanOrEqual(end_date,2025-08-08)" in plan and "contract_amount" not in plan
