@@ -22,17 +22,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     lets each link jump to the parent of its end, and contracts what meets in a task. That takes
     rounds in the order of the logarithm of the longest path.
     """
-    links = store(_contracted(links), "links")
-    while not _are_stars(links):
-        parents = links.groupBy("node").agg(F.min("root").alias("parent"))
-        hooked = links.join(parents, "node").select(
-            F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("root")).alias("node"),
-            F.col("parent").alias("root"),
-        )
-        jumped = join_spread(hooked, parents.withColumnRenamed("node", "root"), "root", "node", "left")
-        shortened = jumped.select("node", F.coalesce("parent", "root").alias("root")).distinct()
-        links = store(_contracted(shortened), "links")
-    return links
+    nodes = _by_node(links)
+    # In a star, no node has two parents, or a parent and a child.
+    is_unsettled = F.size("parents") + F.least("count", F.lit(1)) > 1
+    while not nodes.where(is_unsettled).isEmpty():
+        nodes = _by_node(_shortened(nodes))
+    return nodes.where(F.col("root").isNotNull()).select("node", "root")
 
 
 def stars(nodes: np.ndarray, others: np.ndarray) -> pa.RecordBatch:
@@ -65,8 +60,25 @@ def _contracted(links: DataFrame) -> DataFrame:
     return map_batches(links.select("node", "root"), contract_all, LINKS)
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether no node has two parents, or a parent and a child."""
-    ends = links.select(F.posexplode(F.array("root", "node")).alias("is_child", "end"))
-    roles = ends.groupBy("end").agg((F.sum("is_child") + 1 - F.min("is_child")).alias("roles"))
-    return roles.where(F.col("roles") > 1).count() == 0
+def _by_node(links: DataFrame) -> DataFrame:
+    """Per node its ``parents``, the least of them as ``root``, and the ``count`` of links from its children.
+
+    A node has at most one parent from each contraction, however many children it has.
+    """
+    as_parent = F.struct(F.col("root").alias("node"), F.lit(None).cast("long").alias("root"))
+    ends = _contracted(links).select(F.inline(F.array(F.struct("node", "root"), as_parent)))
+    nodes = ends.groupBy("node").agg(
+        F.collect_set("root").alias("parents"), F.count_if(F.col("root").isNull()).alias("count")
+    )
+    return store(nodes.withColumn("root", F.array_min("parents")), "links")
+
+
+def _shortened(nodes: DataFrame) -> DataFrame:
+    """Links from each node and its other parents to its least parent, or straight to the least parent of that."""
+    children = nodes.where(F.col("root").isNotNull())
+    movers = F.array_append(F.array_remove("parents", F.col("root")), F.col("node"))
+    hooked = children.select(F.explode(movers).alias("node"), "root")
+    onward = children.select(F.col("node").alias("root"), F.col("root").alias("parent"))
+    counts = nodes.select(F.col("node").alias("root"), "count")
+    jumped = join_spread(hooked, onward, "root", "node", "left", counts)
+    return jumped.select("node", F.coalesce("parent", "root").alias("root"))

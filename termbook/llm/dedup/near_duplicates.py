@@ -133,7 +133,8 @@ def _shared_buckets(sketched: DataFrame) -> DataFrame:
 
 
 def _hub_links(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    pairs = members.where(F.col("node") != F.col("hub")).select("node", "hub").distinct()
+    # A node has at most one hub per band, so one shuffle by node serves both the distinct and the join to its bag.
+    pairs = members.where(F.col("node") != F.col("hub")).select("node", "hub").repartition("node").distinct()
     spokes = pairs.groupBy("hub").count()
     paired = join_spread(pairs.join(bags, "node"), bags.toDF("hub", "hub_bag"), "hub", "node", counts=spokes)
     return map_batches(paired, similarity.similar_pairs, LINKS)
