@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         # Even the small tables of the tests are then written by several tasks.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
