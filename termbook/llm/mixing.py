@@ -18,6 +18,15 @@ Weights = Mapping[str | None, float] | Sequence[float]
 _DRAW_BITS = 53
 
 
+def measure_documents(docs: DataFrame, seed: int = 0, size: Column | None = None) -> DataFrame:
+    """Store each row's ``doc_id``, ``source``, ``size`` and ``lot``, the hash that its draws follow from.
+
+    That is all that targets, trials and plans need, so between them they read the texts once. Rows are
+    measured as ``plan_mix`` does it, and other columns are ignored.
+    """
+    return store(docs.select("doc_id", "source", _size(size).alias("size"), _lot(seed).alias("lot")), "measures")
+
+
 def source_targets(
     docs: DataFrame, weights: Weights, share: float = 1.0, max_rate: float = 3.0, size: Column | None = None
 ) -> DataFrame:
@@ -27,6 +36,7 @@ def source_targets(
     and again, to the sources in order of code points, null last. The sources share ``share`` times the sum
     of all sizes by weight. No target exceeds ``max_rate`` times its source; the excess is shared among
     the others, as long as any can take it. ``size`` is a document's tokens, by default its words.
+    ``trial`` says which draws a source takes; it is 0 until ``nearest_trials`` chooses another.
     """
     if min(weights.values() if isinstance(weights, Mapping) else weights, default=-1) < 0 or min(share, max_rate) < 0:
         raise ValueError("there must be weights, and no weight, share or rate may be negative")
@@ -35,11 +45,31 @@ def source_targets(
     ceiling = F.col("source_size") * float(max_rate)
     target = F.least(F.col("weight") * _size_per_weight(sources, share, ceiling), ceiling)
     rate = F.when(target > 0, F.least(target / F.col("source_size"), F.lit(float(max_rate)))).otherwise(0.0)
-    return sources.select("source", "source_size", "weight", target.alias("target"), rate.alias("rate"))
+    return sources.select(
+        "source", "source_size", "weight", target.alias("target"), rate.alias("rate"), F.lit(0).alias("trial")
+    )
+
+
+def nearest_trials(measures: DataFrame, targets: DataFrame, trials: int) -> DataFrame:
+    """The ``targets`` of the sources in ``measure_documents``, each with the ``trial`` that comes nearest to it.
+
+    A source of few documents can miss its target widely by chance. So all its draws are made ``trials`` times;
+    of equally near ones, the first counts. That shifts the chance of a document that is itself a large part
+    of its source. The choice holds for a mix with the seed of the measures. Tasks add up before the shuffle.
+    """
+    if trials < 1:
+        raise ValueError("there must be at least one trial")
+    rate, size, rates = F.col("rate"), F.col("size"), _rates(targets)
+    drawn = F.array(*(F.sum(size * _extra_copy(rate, F.lit(trial))) for trial in range(trials)))
+    rated = _with_rates(measures.select(_source_key(), "size", "lot"), rates)
+    totals = rated.groupBy("key").agg(drawn.alias("drawn"), (F.sum(size) * (F.max(rate) % 1)).alias("wanted"))
+    misses = F.transform("drawn", lambda total: F.abs(total - F.col("wanted")))
+    nearest = totals.select("key", (F.array_position(misses, F.array_min(misses)) - 1).cast("int").alias("trial"))
+    return targets.drop("trial").withColumn("key", _source_key()).join(nearest, "key").drop("key")
 
 
 def plan_mix(
-    docs: DataFrame, targets: DataFrame, seed: int = 0, size: Column | None = None, trials: int = 1
+    docs: DataFrame, targets: DataFrame, seed: int = 0, size: Column | None = None, lot: Column | None = None
 ) -> DataFrame:
     """Add ``size``, the ``source_size`` and ``target`` of ``source_targets``, and the ``copies`` that the mix takes.
 
@@ -49,32 +79,30 @@ def plan_mix(
     without a target gets no copies. Texts are counted whole, and no rows give none. Added columns
     replace those of the same name; all others stay.
 
-    A source of few documents can miss its target widely by chance. With several ``trials``, all its draws
-    are made so many times, and the trial nearest the target counts; of equally near ones, the first. That
-    costs one more scan, and shifts the chance of a document that is itself a large part of its source.
+    Rows of ``measure_documents`` need no text if their ``size`` and ``lot`` are passed.
     """
-    if trials < 1:
-        raise ValueError("there must be at least one trial")
     added = ["size", "source_size", "target", "copies"]
-    lot = F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot")
-    # Wrapped in an array, the null source is a key like any other.
-    key = F.array(F.col("source").cast("string")).alias("key")
+    lot = _lot(seed) if lot is None else lot
     carried = F.struct(*(quoted(name) for name in docs.columns if name.lower() not in added))
-    rows = docs.select(key, carried.alias("row"), _size(size).alias("size"), lot)
-    rates = store(targets.select(key, "source_size", "target", "rate", F.lit(0).alias("trial")), "source-rates")
-    if trials > 1:
-        nearest = _nearest_trials(_with_rates(rows.drop("row"), rates), trials)
-        rates = store(rates.drop("trial").join(nearest, "key"), "source-trials")
+    rows = docs.select(_source_key(), carried.alias("row"), _size(size).alias("size"), lot.alias("lot"))
     rate = F.coalesce("rate", F.lit(0.0))
     copies = F.floor(rate) + _extra_copy(rate, F.col("trial"))
-    return _with_rates(rows, rates).withColumn("copies", copies).select("row.*", *added)
+    return _with_rates(rows, _rates(targets)).withColumn("copies", copies).select("row.*", *added)
 
 
-def mix_sources(docs: DataFrame, targets: DataFrame, seed: int = 0, trials: int = 1) -> DataFrame:
+def mix_sources(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     """The mixed corpus: each row of ``docs``, unchanged, as often as ``plan_mix`` takes it."""
     rows = docs.select("doc_id", "text", "source", F.struct(*map(quoted, docs.columns)).alias("document"))
-    planned = plan_mix(rows, targets, seed, trials=trials)
-    return planned.select(F.inline(F.array_repeat("document", F.col("copies").cast("int"))))
+    return plan_mix(rows, targets, seed).select(F.inline(F.array_repeat("document", F.col("copies").cast("int"))))
+
+
+def _source_key() -> Column:
+    """Wrapped in an array, the null source is a key like any other."""
+    return F.array(F.col("source").cast("string")).alias("key")
+
+
+def _rates(targets: DataFrame) -> DataFrame:
+    return store(targets.select(_source_key(), "source_size", "target", "rate", "trial"), "source-rates")
 
 
 def _with_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
@@ -89,13 +117,8 @@ def _extra_copy(rate: Column, trial: Column) -> Column:
     return (draw < rate % 1).cast("long")
 
 
-def _nearest_trials(rated: DataFrame, trials: int) -> DataFrame:
-    """Per source, the ``trial`` whose extra copies come nearest to the fraction of its size. Tasks add up first."""
-    rate, size = F.col("rate"), F.col("size")
-    drawn = F.array(*(F.sum(size * _extra_copy(rate, F.lit(trial))) for trial in range(trials)))
-    totals = rated.groupBy("key").agg(drawn.alias("drawn"), (F.sum(size) * (F.max(rate) % 1)).alias("wanted"))
-    misses = F.transform("drawn", lambda total: F.abs(total - F.col("wanted")))
-    return totals.select("key", (F.array_position(misses, F.array_min(misses)) - 1).cast("int").alias("trial"))
+def _lot(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
 
 
 def _size(size: Column | None) -> Column:

@@ -14,7 +14,7 @@ from termbook.llm.dedup.near_duplicates import near_duplicate_classes
 from termbook.llm.dedup.repeated_spans import remove_repeated_spans
 from termbook.llm.filtering.language import LanguageProfiles, identify_language, learn_profiles
 from termbook.llm.filtering.line_quality import clean_lines
-from termbook.llm.mixing import plan_mix, source_targets
+from termbook.llm.mixing import measure_documents, nearest_trials, plan_mix, source_targets
 from termbook.llm.scanning.secrets import PATTERNS, scan_secrets
 from termbook.llm.search.neighbours import build_index, search_index
 from termbook.llm.tokens.bpe import Tokenizer, encode_and_decode, encode_texts, frequent_words
@@ -67,9 +67,9 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its words, those of its source, the source's target, and the words that the mix takes of it."""
-    docs = read_documents(spark, data_dir).select("doc_id", "text", "source")
+    measures = measure_documents(read_documents(spark, data_dir))
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    planned = plan_mix(docs, source_targets(docs, SOURCE_WEIGHTS), trials=MIX_TRIALS)
+    planned = plan_mix(measures, corpus_targets(measures), size=F.col("size"), lot=F.col("lot"))
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
@@ -141,6 +141,11 @@ def corpus_tokenizer(docs: DataFrame, tokenizer_path: str | None = None) -> Toke
     return Tokenizer.compile(docs.sparkSession, vocabulary, frequent_words(docs, vocabulary))
 
 
+def corpus_targets(measures: DataFrame) -> DataFrame:
+    """The target of each measured source under ``SOURCE_WEIGHTS``, with the trial that comes nearest to it."""
+    return nearest_trials(measures, source_targets(measures, SOURCE_WEIGHTS, size=F.col("size")), MIX_TRIALS)
+
+
 def corpus_profiles(docs: DataFrame) -> LanguageProfiles:
     """The language profiles of the documents that have an id and aren't held out."""
     return learn_profiles(docs.where(_fold() != 0))

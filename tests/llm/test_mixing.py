@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from termbook.llm import mixing, queries
-from termbook.llm.mixing import mix_sources, plan_mix, source_targets
+from termbook.llm.mixing import measure_documents, mix_sources, nearest_trials, plan_mix, source_targets
 from tests.llm.support import document, documents, with_clashes
 from tests.support.compare import assert_plausible, rows_of
+from tests.support.plans import plan_of, recorded_writes
 
 
 def reshared(sizes):
@@ -67,6 +68,10 @@ def test_only_the_seed_changes_the_mix_and_rows_come_out_unchanged(docs, monkeyp
     assert Counter(row[0] for row in mixed) == Counter(dict(planned)) and set(mixed) <= set(rows_of(docs))
 
 
+def plan_with_trials(docs, targets, trials):
+    return plan_mix(docs, nearest_trials(measure_documents(docs), targets, trials))
+
+
 def misses_of(planned):
     """Per source, by what share of its target the words taken miss it."""
     miss = F.abs(F.sum(F.col("size") * F.col("copies")) / F.max("target") - 1)
@@ -78,19 +83,28 @@ def test_the_nearest_of_several_trials_brings_small_sources_to_their_targets(spa
     rows = [document(doc_id, "word " * (1 + doc_id**2 % 401), source=sources[doc_id % 6]) for doc_id in range(180)]
     docs = with_clashes(documents(spark, rows), "lot", "trial")
     targets = source_targets(docs, (5, 2, 1))
-    planned = plan_mix(docs, targets, trials=32)
+    planned = plan_with_trials(docs, targets, trials=32)
     by_chance, nearest = misses_of(plan_mix(docs, targets)), misses_of(planned)
     assert all(nearest[source] <= by_chance[source] for source in sources)
     assert max(nearest.values()) < 0.05 < max(by_chance.values())
     assert planned.where("copies - floor(target / source_size) NOT IN (0, 1)").isEmpty()
-    assert rows_of(planned) == rows_of(plan_mix(docs.repartition(5), targets, trials=32))
+    assert rows_of(planned) == rows_of(plan_with_trials(docs.repartition(5), targets, trials=32))
 
 
 def test_sources_without_a_target_get_no_copies_in_any_trial(docs):
-    planned = plan_mix(docs, source_targets(docs.where("source = 'a'"), [1]), trials=4)
+    planned = plan_with_trials(docs, source_targets(docs.where("source = 'a'"), [1]), trials=4)
     assert planned.count() == docs.count() and set(rows_of(planned.where("copies != 0"), "source")) == {("a",)}
     with pytest.raises(ValueError, match="trial"):
-        plan_mix(docs, planned, trials=0)
+        plan_with_trials(docs, planned, trials=0)
+
+
+def test_the_report_reads_the_texts_once_and_plans_what_the_mix_emits(spark, sample):
+    with recorded_writes() as plans:
+        report = queries.source_mix(spark, sample)
+    assert sum(plan.count("text:string") for plan in [*plans, plan_of(report)]) == 1
+    docs = queries.read_documents(spark, sample)
+    mixed = mix_sources(docs, queries.corpus_targets(measure_documents(docs)))
+    assert rows_of(mixed.groupBy("doc_id").count()) == rows_of(report.where("copies > 0"), "doc_id", "copies")
 
 
 def test_the_report_gives_sizes_targets_and_what_is_taken(spark, corpus_dir):
