@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from termbook.llm.dedup.near_duplicates import drop_near_duplicates
 from termbook.llm.filtering.language import UNDETERMINED, identify_language
-from termbook.llm.mixing import mix_sources, source_targets
-from termbook.llm.queries import MIX_TRIALS, SOURCE_WEIGHTS, corpus_profiles, corpus_tokenizer, read_documents
+from termbook.llm.mixing import measure_documents, mix_sources
+from termbook.llm.queries import corpus_profiles, corpus_targets, corpus_tokenizer, read_documents
 from termbook.llm.scanning.secrets import redact_secrets
 from termbook.llm.support.frames import quoted, store, text_of
 from termbook.llm.tokens.bpe import encode_and_decode
@@ -49,7 +49,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat and thin the documents until each source has its share of the words. Copies keep their id."""
-    return mix_sources(docs, source_targets(docs, SOURCE_WEIGHTS), trials=MIX_TRIALS)
+    return mix_sources(docs, corpus_targets(measure_documents(docs)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
