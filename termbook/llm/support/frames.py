@@ -90,6 +90,8 @@ def join_spread(
 
     At most ``MAX_BUSY_KEYS`` keys are broadcast; any other holds less than that fraction of the rows.
     ``spread_by`` tells the rows of a key apart. ``counts`` has the ``count`` of each key, if that is at hand.
+    The join itself is always shuffled: stored steps compress so well that Spark, which goes by the size of their
+    files, would gather millions of rows for a broadcast.
     """
     counts = rows.groupBy(key).count() if counts is None else counts
     most_salts = F.lit(SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
@@ -102,4 +104,4 @@ def join_spread(
     salts = F.coalesce("_salts", F.lit(1))
     spread = rows.join(busy, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     repeated = facts.join(busy, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    return spread.drop("_salts").join(repeated.drop("_salts").hint("merge"), [key, "_salt"], how).drop("_salt")

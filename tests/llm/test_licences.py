@@ -1,15 +1,19 @@
 """Licences of made-up repositories."""
 
 import math
+import re
 
 import pytest
 
+from termbook.llm.scanning import licences
 from termbook.llm.scanning.licence_match import TemplateIndex
 from termbook.llm.scanning.licence_templates import NOTICES, RESERVED_RIGHTS, TEMPLATES
 from termbook.llm.scanning.licences import scan_licences
+from termbook.llm.support.frames import join_spread
 from tests.llm.support import prose, with_clashes
 from tests.support.compare import rows_of
 from tests.support.data import frame
+from tests.support.plans import plan_of
 
 FILES = "doc_id bigint, repository string, path string, text string"
 INDEX = TemplateIndex(TEMPLATES)
@@ -80,3 +84,18 @@ def test_files_inherit_from_the_nearest_licence_file_of_their_repository(spark):
 
 def test_no_files_give_no_rows(spark):
     assert scan_licences(frame(spark, [], FILES)).count() == 0
+
+
+def test_the_licences_of_all_directories_are_never_broadcast(spark, monkeypatch):
+    plans = []
+
+    def recorded(*args):
+        joined = join_spread(*args)
+        joined.collect()
+        plans.append(plan_of(joined))
+        return joined
+
+    monkeypatch.setattr(licences, "join_spread", recorded)
+    files = [(0, "r", "LICENSE", ""), *((number, "r", f"{number}/a.py", "") for number in range(1, 51))]
+    assert scan_licences(frame(spark, files, FILES)).where("origin = 'inherited'").count() == 50
+    assert len(plans) == 2 and not any(re.search("BroadcastHashJoin .*_salt#", plan) for plan in plans)
