@@ -17,7 +17,7 @@ from termbook.llm.scanning.assignments import Assignment, Operand, assignments
 from termbook.llm.support.executors import arrow_function
 from termbook.llm.support.frames import text_of, with_fields
 
-# A match counts if its group 'secret' has at least so many characters; that group is the span.
+# A match counts if its group 'secret' has at least so many characters.
 PATTERNS = {
     "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?(?P<secret>[a-z0-9+/_.=-]+)""", 6),
     "access": (r"(?P<secret>AKIA[A-Z0-9]+)", 20),
@@ -65,7 +65,7 @@ _SPANS_DDL = "spans array<struct<kind: string, start: int, end: int, score: doub
 _SPAN = pa.struct(zip(Span._fields, [pa.string(), pa.int32(), pa.int32(), pa.float64(), pa.string()]))
 
 
-def scan_secrets(docs: DataFrame, min_score: float = 0.5, text: str = "text") -> DataFrame:
+def scan_secrets(docs: DataFrame, min_score: float = 0.5, text: str = "text", whole_matches: bool = False) -> DataFrame:
     """Add ``spans``, the secrets of each whole text as (kind, start, end, score, target).
 
     Matches of ``PATTERNS`` score 1, and different kinds may overlap. Assigned literals score their
@@ -73,10 +73,14 @@ def scan_secrets(docs: DataFrame, min_score: float = 0.5, text: str = "text") ->
     ``min_score`` on, unless a pattern found the very same span. Spans are in order of start, and ties
     in the order of ``KINDS``. A null or empty text has none. Repeated rows get equal results, and no
     rows give none. ``spans`` replaces a column of that name; all others stay.
+
+    A span is the secret alone. With ``whole_matches``, that of a pattern is all that it matched, so an
+    'assign' span starts at its keyword.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays([pa.array(_scan_all(texts, min_score), pa.list_(_SPAN))], ["spans"])
+        found = _scan_all(texts, min_score, whole_matches)
+        return pa.StructArray.from_arrays([pa.array(found, pa.list_(_SPAN))], ["spans"])
 
     return with_fields(docs, arrow_function(docs.sparkSession, scan, _SPANS_DDL)(text_of(text)))
 
@@ -90,22 +94,23 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", min_score: float = 0
     return docs.withColumn(text, F.when(F.col(text).isNotNull(), redact(text_of(text))))
 
 
-def find_secrets(text: str, min_score: float = 0.5) -> list[Span]:
+def find_secrets(text: str, min_score: float = 0.5, whole_matches: bool = False) -> list[Span]:
     """The spans of one text."""
-    matched = [
-        Span(kind, *match.span("secret"), 1.0, None)
+    matches = [
+        (kind, match)
         for kind, (pattern, least) in _COMPILED.items()
         for match in pattern.finditer(text)
         if len(match["secret"]) >= least
     ]
-    known = {(span.start, span.end) for span in matched}
+    matched = [Span(kind, *match.span(0 if whole_matches else "secret"), 1.0, None) for kind, match in matches]
+    known = {match.span("secret") for _, match in matches}
     assigned = [span for span in _assigned_secrets(text, min_score) if (span.start, span.end) not in known]
     return sorted(matched + assigned, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 
-def _scan_all(texts: pa.Array, min_score: float) -> list[list[Span]]:
+def _scan_all(texts: pa.Array, min_score: float, whole_matches: bool = False) -> list[list[Span]]:
     has_sign = pc.match_substring_regex(texts, _ANY_SIGN).to_pylist()
-    return [find_secrets(texts[row].as_py(), min_score) if sign else [] for row, sign in enumerate(has_sign)]
+    return [find_secrets(text.as_py(), min_score, whole_matches) if sign else [] for text, sign in zip(texts, has_sign)]
 
 
 def _redact_all(texts: pa.Array, mask: str, min_score: float) -> pa.Array:

@@ -38,7 +38,7 @@ FOUND = {
 
 def base_matches(text):
     assigned = re.finditer(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", text)
-    spans = [(*match.span(2), "assign") for match in assigned if len(match[2]) >= 6]
+    spans = [(*match.span(), "assign") for match in assigned if len(match[2]) >= 6]
     spans += [(*match.span(), "access") for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     spans += [(*match.span(), "hex") for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(spans, key=lambda span: span[0])
@@ -85,6 +85,14 @@ def test_the_report_counts_and_digests_the_fixed_patterns(spark, sample, empty_c
             spans = base_matches(row.text or "")
             listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
             counts = (sum(span[2] == kind for span in spans) for kind in ("assign", "access", "hex"))
-            everything = ",".join(f"{span.kind}:{span.start}:{span.end}" for span in find_secrets(row.text or ""))
+            found = find_secrets(row.text or "", whole_matches=True)
+            everything = ",".join(f"{span.kind}:{span.start}:{span.end}" for span in found)
             expected.append((row.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), everything))
         assert rows_of(queries.secret_scan(spark, corpus)) == in_order(expected)
+
+
+def test_a_reported_assignment_starts_at_its_keyword(spark, tmp_path):
+    corpus = write_corpus(tmp_path, [document(1, f'😀 Token = "{HEX}"')])
+    listed = "assign:2:35,hex:11:35"
+    digest = hashlib.sha256(listed.encode()).hexdigest()
+    assert rows_of(queries.secret_scan(spark, corpus)) == [(1, 1, 0, 1, digest, listed)]
