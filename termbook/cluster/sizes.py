@@ -1,8 +1,8 @@
-"""Broadcasts, each behind a check of the size."""
+"""Broadcasts and numbers of tasks, each behind a check of the size."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
@@ -10,6 +10,11 @@ BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 # This many rows of a few ids and dates make a hash table of some tens of megabytes.
 BROADCAST_LIMIT_ROWS = 500_000
 
+# This much Parquet holds some 400,000 orders, which take 10 to 50 times the room once they are grouped or sorted.
+TASK_SOURCE_BYTES = 4 * 1024 * 1024
+
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def source_bytes(rows: DataFrame) -> int:
     """The stored size of all tables that ``rows`` is derived from. Unknown sizes count as huge."""
@@ -36,3 +41,29 @@ def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
     Keys compress so well that file sizes, by which Spark decides too, would let millions of them through.
     """
     return F.broadcast(rows) if are_few(rows.count() if count is None else count) else rows.hint("merge")
+
+
+def _tasks_for(rows: DataFrame) -> int | None:
+    """One task per ``TASK_SOURCE_BYTES`` behind ``rows``. None if one per core will do, or the size is unknown."""
+    size = source_bytes(rows)
+    tasks = size // TASK_SOURCE_BYTES + 1
+    return tasks if size < _UNKNOWN_BYTES and tasks > rows.sparkSession.sparkContext.defaultParallelism else None
+
+
+def repartition_by_size(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle by ``keys`` into partitions that grow in number with the input, and not in size.
+
+    Adaptive execution goes by compressed bytes, and would give millions of narrow rows to each task.
+    """
+    tasks = _tasks_for(rows)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
+def spread_if_large(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle a large input by size ahead of a grouping or window by ``keys``, which then needs no shuffle of its own.
+
+    This is for keys with few rows each. Combining these before the shuffle would save next to nothing, but hold
+    a whole file split in a hash table. All rows of a key stream through one task, so few keys must not use it.
+    """
+    tasks = _tasks_for(rows)
+    return rows.repartition(tasks, *keys) if tasks else rows

@@ -2,8 +2,8 @@
 
 Every function here takes rows with two integer columns, ``since`` and ``until``: month or day
 numbers, the first included and the second not. None of them joins the rows to a calendar or
-repeats them once per period. They aggregate first, with map-side combining, so that what a window
-sees of one key is limited by the calendar, however many rows that key had.
+repeats them once per period. They aggregate first, so that what a window sees of one key is
+limited by the calendar, however many rows that key had.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termbook.cluster.sizes import repartition_by_size, spread_if_large
+
 
 def _sum_alike(intervals: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
     return intervals.groupBy(*keys, "since", "until").agg(*(F.sum(v).alias(name) for name, v in measures.items()))
@@ -53,7 +55,8 @@ def steps(intervals: DataFrame, keys: Sequence[str], measures: Mapping[str, Colu
     Meant for many keys and long periods, such as accounts and months: shuffling whole intervals
     moves half as many rows as shuffling their edges. For days, accumulate ``net_changes`` instead.
     """
-    alike = _sum_alike(intervals, keys, measures).repartition(*keys)
+    spread = spread_if_large(intervals, *keys, "since", "until")
+    alike = repartition_by_size(_sum_alike(spread, keys, measures), *keys)
     return accumulate(edges(alike, keys, list(measures)), keys, list(measures))
 
 

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termbook.cluster.sizes import repartition_by_size
 from termbook.functions.dates import month_end
 from termbook.functions.terms import SUBSCRIPTION
 from termbook.operators.intervals import accumulate, each_period, edges, steps
@@ -68,8 +69,9 @@ def sum_per_account(sparse: DataFrame) -> DataFrame:
         "amount_jump": F.zeroifnull("amount") - F.zeroifnull("opening"),
         "known_jump": _is_known("amount") - _is_known("opening"),
     }
+    by_account = repartition_by_size(sparse, "account_id")
     changes = (
-        edges(sparse.repartition("account_id").withColumns(levels | jumps), ["account_id", *jumps], list(levels))
+        edges(by_account.withColumns(levels | jumps), ["account_id", *jumps], list(levels))
         .groupBy("account_id", "since")
         .agg(
             *(F.sum(name).alias(name) for name in levels),
