@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termbook.cluster.scratch import materialize
+from termbook.cluster.sizes import spread_if_large
 from termbook.functions.money import TOTAL, monthly
 from termbook.functions.terms import POSITION, SUBSCRIPTION
 from termbook.operators.joins import join_null_safe
@@ -98,7 +99,8 @@ def merge_into_positions(table: KeyedTable, delivery: DataFrame, label: str) ->
 
     Orders combine by maximum and sum, so the result doesn't depend on how they were cut into deliveries.
     """
-    table.add_up(delivery.withColumn("order_rows", F.lit(1)), _position_sums(), label)
+    orders = spread_if_large(delivery, *POSITION_KEY).withColumn("order_rows", F.lit(1))
+    table.add_up(orders, _position_sums(), label)
 
 
 def follow_order_book(table: KeyedTable, book: OrderBook) -> None:
@@ -107,7 +109,7 @@ def follow_order_book(table: KeyedTable, book: OrderBook) -> None:
     added = added_since(last.label, folders) if last else None
     if added is None:
         sums = (aggregate.alias(name) for name, aggregate in _position_sums().items())
-        orders = book.read_folders(folders).withColumn("order_rows", F.lit(1))
+        orders = spread_if_large(book.read_folders(folders), *POSITION_KEY).withColumn("order_rows", F.lit(1))
         table.replace(orders.groupBy(POSITION_KEY).agg(*sums), bookmark(folders))
     elif added:
         merge_into_positions(table, book.read_folders(added), bookmark(folders))

@@ -13,6 +13,7 @@ from tests.support.plans import plan_of, recorded_writes
 # The keys of the shuffles whose number of partitions must follow the input.
 SIZED_SHUFFLES = {
     "arr_bridge_build": ["account_id product_id since until", "account_id product_id", "account_id"],
+    "daily_run_to_bridge": ["account_id product_id since until", "account_id product_id end_date start_date"],
 }
 
 
