@@ -7,13 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termbook.cluster.sizes import spread_if_large
 from termbook.functions.dates import month_number, month_number_of
 from termbook.functions.terms import SUBSCRIPTION, has_account, has_term, runs_on
 
 
 def one_per_contract(orders: DataFrame) -> DataFrame:
     """Drop the copies that retried inserts leave. Rows with one contract id are all alike."""
-    return orders.dropDuplicates(["contract_id"])
+    return spread_if_large(orders, "contract_id").dropDuplicates(["contract_id"])
 
 
 def month_intervals(orders: DataFrame, through: date | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termbook.cluster.sizes import repartition_by_size, spread_if_large
 from termbook.functions.money import TOTAL, sum_or_zero, total
 from termbook.functions.terms import POSITION, SUBSCRIPTION, is_traceable
 from termbook.operators.joins import MAX_HOT_KEYS, hot_key_salts, join_salted
@@ -21,7 +22,7 @@ def _term_kinds(terms: DataFrame) -> DataFrame:
     start, end, day, is_end = F.col("start_date"), F.col("end_date"), F.col("day"), F.col("edge") == 1
     # A position's first term is listed a second time on its end date, where renewals will meet it.
     timeline = (
-        terms.repartition(*SUBSCRIPTION)
+        repartition_by_size(terms, *SUBSCRIPTION)
         .withColumn("joins_position", start > F.min(start).over(Window.partitionBy(POSITION)))
         .withColumn("days", F.when(F.col("joins_position"), F.array(start)).otherwise(F.array(start, end)))
         .select(*_TERM, "count", "joins_position", F.posexplode("days").alias("edge", "day"))
@@ -38,7 +39,9 @@ def _term_kinds(terms: DataFrame) -> DataFrame:
     judged = timeline.withColumn("kind", kind).where(~is_end)
 
     # Only the opening terms of an account need to meet. The others stay spread by their start.
-    openings = Window.partitionBy("account_id", F.when(F.col("kind").isNotNull(), start))
+    meeting = ["account_id", "later_start"]
+    judged = spread_if_large(judged.withColumn("later_start", F.when(F.col("kind").isNotNull(), start)), *meeting)
+    openings = Window.partitionBy(meeting)
     opening_kind = F.when(start > F.min(start).over(openings), "cross_sell").otherwise("new_logo")
     return judged.select(*_TERM, "count", F.coalesce("kind", opening_kind).alias("order_kind"))
 
@@ -48,7 +51,7 @@ def with_order_kind(orders: DataFrame) -> DataFrame:
 
     The shuffle that finds the distinct terms also tells which are hot. Unclassified orders are always spread.
     """
-    terms = orders.where(is_traceable()).groupBy(_TERM).count()
+    terms = spread_if_large(orders.where(is_traceable()), *_TERM).groupBy(_TERM).count()
     busiest = F.broadcast(terms.orderBy(F.desc("count"), *_TERM).limit(MAX_HOT_KEYS))
     contracts = one_per_contract(orders).join(busiest, _TERM, "left")
     is_hot = (F.col("count") > hot_key_salts(orders.sparkSession)) | ~is_traceable()
