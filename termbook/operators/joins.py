@@ -16,6 +16,9 @@ HOT_KEY_SHARE = 0.01
 MAX_HOT_KEYS = round(1 / HOT_KEY_SHARE)
 SALTS_PER_PARTITION = 8
 
+# A sieve has at most this many words of 64 bits, however many keys go into it.
+SIEVE_WORDS = 500_000
+
 
 def look_up(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
     """Add the columns of ``lookup`` to ``rows``, without shuffling ``rows`` if ``lookup`` is small."""
@@ -78,6 +81,21 @@ def matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataF
     return join_null_safe(stored, broadcast_if_few(wanted.distinct(), count), keys, "left_semi")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those whose keys may occur in ``wanted`` and those whose keys don't.
+
+    Each wanted key sets one bit of a broadcast bitmap. The first part still needs an exact join.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    alike = wanted.select([F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    bitmap = alike.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    is_set = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    return marked.where(is_set).select(rows.columns), marked.where(~is_set).select(rows.columns)
+
+
 def join_ranges(
     rows: DataFrame,
     ranges: DataFrame,

@@ -63,8 +63,16 @@ def merge_customers(table: KeyedTable, records: DataFrame) -> DataFrame:
 
 
 def snapshot_amounts(orders: DataFrame) -> DataFrame:
-    """The rows that ``orders`` contribute to the stored snapshot."""
-    return monthly_amounts(sparse_steps(orders).withColumn("amount", F.col("amount").cast(TOTAL)))
+    """The rows that ``orders`` contribute to the stored snapshot, gathered by year.
+
+    The steps are cut into years and shuffled before their months are listed, which moves several times fewer rows.
+    """
+    since, until, year = F.col("since"), F.col("until"), F.col("year")
+    years = F.sequence(F.floor(since / 12).cast("int"), F.floor((until - 1) / 12).cast("int"))
+    steps = sparse_steps(orders).withColumn("amount", F.col("amount").cast(TOTAL))
+    within_year = {"since": F.greatest(since, year * 12), "until": F.least(until, year * 12 + 12)}
+    pieces = steps.withColumn("year", F.explode(years)).withColumns(within_year)
+    return monthly_amounts(pieces.hint("rebalance", "year"))
 
 
 def merge_into_snapshot(table: KeyedTable, increment: DataFrame, label: str) -> DataFrame:

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from termbook.cluster import files
 from termbook.cluster.scratch import materialize
-from termbook.cluster.sizes import broadcast_if_few
+from termbook.cluster.session import unless_set
+from termbook.cluster.sizes import are_few, broadcast_if_few
 from termbook.functions.dates import month_number
-from termbook.operators.joins import join_null_safe
+from termbook.operators.joins import join_null_safe, sieve
 from termbook.sources.schemas import column_types
 from termbook.sources.tables import Table
 
@@ -30,6 +31,8 @@ NO_MONTH = -(2**31)
 
 _PART = "part"
 _KEPT = "_kept"
+# A task whose rows belong in few partitions keeps a file open for each, and so needn't sort them.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "48"}
 
 
 def by_month(day: str) -> Column:
@@ -104,9 +107,15 @@ class PartitionedTable(Table):
         if not self.exists():
             self.append(rows)
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add ``rows``, unless their ``label`` has been applied before."""
-        self.replace_partitions((), rows, label)
+    def append(self, rows: DataFrame, label: str = "", gathered: bool = False) -> None:
+        """Add ``rows``, unless their ``label`` has been applied before.
+
+        ``gathered`` says that each task holds rows of a few partitions only. They are then written without a shuffle.
+        """
+        if gathered:
+            self.replace_partitions((), rows.limit(0), label, unchanged=rows)
+        else:
+            self.replace_partitions((), rows, label)
 
     def replace_partitions(
         self, partitions: Collection[int], rows: DataFrame, label: str = "", unchanged: DataFrame | None = None
@@ -141,7 +150,8 @@ class PartitionedTable(Table):
         placed = self._placed(rows).hint("rebalance", _PART)
         if unchanged is not None:
             placed = placed.union(self._placed(unchanged))
-        self._save(placed, f"{self.path}/{name}", _PART, "append")
+        with unless_set(placed.sparkSession, {} if unchanged is None else _WITHOUT_SORTING):
+            self._save(placed, f"{self.path}/{name}", _PART, "append")
         if self.expire_own:
             expired = self._own - {*before, *kept}
             for folder in expired:
@@ -182,8 +192,14 @@ class KeyedTable(PartitionedTable):
     def _split(self, rows: DataFrame) -> tuple[Collection[int], DataFrame, DataFrame]:
         """The partitions of ``rows``, and of what these hold, the rows with and without one of their keys."""
         touched = self.partitions_of(rows)
-        stored, keys = self.read(touched), broadcast_if_few(rows.select(self.key), sum(touched.values()))
-        return touched, *(join_null_safe(stored, keys, self.key, how) for how in ("left_semi", "left_anti"))
+        count = sum(touched.values())
+        stored, spared, keys = self.read(touched), None, broadcast_if_few(rows.select(self.key), count)
+        if not are_few(count):
+            # The same ids come with many dates, so leaving these out keeps the sieve fine.
+            ids = [name for name in self.key if column_types(self.schema)[name] != "date"]
+            stored, spared = sieve(stored, rows, ids or self.key)
+        matched, others = (join_null_safe(stored, keys, self.key, how) for how in ("left_semi", "left_anti"))
+        return touched, matched, others if spared is None else others.unionByName(spared)
 
     def _merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str) -> None:
         if not self.exists():

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from termbook.cluster.scratch import materialize, scratch_scope
+from termbook.cluster.session import unless_set
 from termbook.cluster.sizes import broadcast_if_few
 from termbook.operators.orders import one_per_contract
 from termbook.sources import schemas
@@ -55,19 +55,6 @@ def new_contracts(batch: DataFrame, table: PartitionedTable, *others: Partitione
     return arrived.select(batch.columns)
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Hold ``STATE_SETTINGS`` while a query starts. It takes a copy, so the session can have its own back."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def start(
     stream: DataFrame,
     table: Table,
@@ -95,5 +82,6 @@ def start(
         .option("checkpointLocation", f"{table.path}/_checkpoint")
         .trigger(**trigger)
     )
-    with _state_settings(stream.sparkSession):
+    # A query takes a copy of the settings when it starts, so the session can have its own back.
+    with unless_set(stream.sparkSession, STATE_SETTINGS):
         return writer.start()

@@ -1,5 +1,6 @@
 """What the jobs that change tables leave behind, also when they fail or run twice."""
 
+import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 
 from termbook import Inputs, RunSettings
 from termbook.catalog import plain_sql
+from termbook.cluster import sizes
 from termbook.functions.dates import month_number_of
 from termbook.functions.money import monthly
+from termbook.operators import joins
 from termbook.plans.booking import addons, recapture, renewals
 from termbook.plans.booking.queries import addon_candidates, recapture_candidates, renewal_candidates
 from termbook.plans.maintenance import merges, queries
@@ -20,7 +23,7 @@ from termbook.plans.revenue.queries import arr_monthly_snapshot
 from tests.support.compare import assert_matches_sql, in_order, rows_of
 from tests.support.data import order, order_frame, write_tables
 from tests.support.faults import stop_at_write
-from tests.support.plans import partitions_read
+from tests.support.plans import nodes_above, partitions_read, recorded_writes
 
 
 @pytest.fixture
@@ -139,3 +142,22 @@ def test_repairs_rewrite_only_the_months_that_need_them(spark, warehouse, tmp_pa
     assert rewritten == [month_number_of(date(2025, month, 1))]
     totals = warehouse.orders.read().agg(F.count("*"), F.sum("contract_amount")).first()
     assert tuple(totals) == ((5, 4800) if month == 2 else (6, 6005))
+
+
+@pytest.mark.parametrize("sieve_words", [1, joins.SIEVE_WORDS])
+def test_a_large_snapshot_is_stored_and_merged_without_shuffling_all_its_months(
+    spark, awkward, warehouse, monkeypatch, settings_of_session, sieve_words
+):
+    settings_of_session({"spark.sql.maxMetadataStringLength": "1000"})
+    monkeypatch.setattr(sizes, "BROADCAST_LIMIT_ROWS", -1)
+    monkeypatch.setattr(joins, "SIEVE_WORDS", sieve_words)
+    orders, table = Inputs(spark, awkward).orders, merges.snapshot_table(warehouse)
+    is_late, settings = F.col("contract_id") % 9 == 0, dict(spark.conf.getAll)
+    with recorded_writes() as plans:
+        table.append(merges.snapshot_amounts(orders.where(~is_late)), gathered=True)
+        merges.merge_into_snapshot(table, orders.where(is_late), "late")
+    assert "hashpartitioning(part" not in plans[0] and spark.conf.getAll == settings
+    last_scan = re.sub(r"(?s)(.*)arr_snapshot_amounts", r"\1spared", plans[-1])
+    assert "Exchange" not in nodes_above(last_scan, "spared")
+    stored = table.read().withColumn("amount", monthly("amount"))
+    assert rows_of(stored) == rows_of(arr_monthly_snapshot(spark, awkward))
