@@ -16,6 +16,7 @@ SIZED_SHUFFLES = {
     "daily_run_to_bridge": ["account_id product_id since until", "account_id product_id end_date start_date"],
     "order_kinds": ["contract_id", "account_id product_id start_date end_date", "account_id later_start"],
     "bridge_category_comparison": ["account_id product_id since until", "account_id product_id", "account_id"],
+    "bookings_by_order_kind": ["contract_id", "account_id product_id start_date end_date"],
 }
 
 
