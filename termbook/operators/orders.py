@@ -63,7 +63,7 @@ def positions_with_renewals(orders: DataFrame) -> DataFrame:
     )
     starts, ends = F.col("edge") == 0, F.col("edge") == 1
     return (
-        edges.where(F.col("day").isNotNull())
+        spread_if_large(edges.where(F.col("day").isNotNull()), *SUBSCRIPTION, "day")
         .groupBy(*SUBSCRIPTION, F.col("day").alias("end_date"))
         .agg(
             F.bool_or(ends).alias("is_position"),

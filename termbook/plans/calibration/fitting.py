@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termbook.cluster.sizes import spread_if_large
 from termbook.functions.dates import month_number, month_number_of
 from termbook.functions.money import ratio, sum_or_zero
 from termbook.functions.terms import SUBSCRIPTION, is_traceable
@@ -54,8 +55,12 @@ def quantity_curves(orders: DataFrame, products: DataFrame) -> DataFrame:
     """The sizes of first orders, and of the seats added or dropped at renewal, per product type."""
     traceable = orders.where(is_traceable())
     first_order = F.min(F.struct("start_date", "contract_id", "quantity"))
-    first_sales = traceable.groupBy(SUBSCRIPTION).agg(
-        F.lit(NEW).alias("curve"), first_order["quantity"].cast("bigint").alias("quantity")
+    # One order per start date goes on, so that the calendar limits what a task gets of a busy subscription.
+    start = [*SUBSCRIPTION, "start_date"]
+    per_start = spread_if_large(traceable, *start).groupBy(start).agg(first_order.alias("first_order"))
+    subscriptions = spread_if_large(per_start, *SUBSCRIPTION).groupBy(SUBSCRIPTION)
+    first_sales = subscriptions.agg(
+        F.lit(NEW).alias("curve"), F.min("first_order")["quantity"].cast("bigint").alias("quantity")
     )
     change = F.col("renewed_quantity") - F.col("active_quantity")
     direction = F.when(change > 0, RENEWAL_UP).otherwise(RENEWAL_DOWN)

@@ -17,6 +17,7 @@ SIZED_SHUFFLES = {
     "order_kinds": ["contract_id", "account_id product_id start_date end_date", "account_id later_start"],
     "bridge_category_comparison": ["account_id product_id since until", "account_id product_id", "account_id"],
     "bookings_by_order_kind": ["contract_id", "account_id product_id start_date end_date"],
+    "curve_recalibration": ["contract_id", "account_id product_id day", "account_id product_id start_date"],
 }
 
 
