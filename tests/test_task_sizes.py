@@ -18,6 +18,7 @@ SIZED_SHUFFLES = {
     "bridge_category_comparison": ["account_id product_id since until", "account_id product_id", "account_id"],
     "bookings_by_order_kind": ["contract_id", "account_id product_id start_date end_date"],
     "curve_recalibration": ["contract_id", "account_id product_id day", "account_id product_id start_date"],
+    "fit_quantity_curves": ["contract_id", "account_id product_id day", "account_id product_id start_date"],
 }
 
 
