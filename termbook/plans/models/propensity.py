@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termbook.cluster.scratch import materialize
+from termbook.cluster.sizes import repartition_by_size, spread_if_large
 from termbook.functions.terms import POSITION, SUBSCRIPTION, has_account
 from termbook.operators.joins import look_up
 from termbook.settings import RENEWAL_WINDOW_DAYS
@@ -50,9 +51,10 @@ def _positions(orders: DataFrame) -> DataFrame:
     """Each position with its size as known ``LEAD_DAYS`` ahead, and when it was first booked and renewed."""
     booked, ends = F.col("contract_date"), F.col("edge") == 1
     known = ends & (F.datediff("day", booked) >= LEAD_DAYS)
+    both_dates = F.posexplode(F.array("start_date", "end_date")).alias("edge", "day")
+    edges = orders.where(has_account()).select(*SUBSCRIPTION, booked, "quantity", both_dates)
     return (
-        orders.where(has_account())
-        .select(*SUBSCRIPTION, booked, "quantity", F.posexplode(F.array("start_date", "end_date")).alias("edge", "day"))
+        spread_if_large(edges, *SUBSCRIPTION, "day")
         .groupBy(*SUBSCRIPTION, F.col("day").alias("end_date"))
         .agg(
             F.count_if(known).alias("orders"),
@@ -88,10 +90,8 @@ def cases(orders: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
         for count in ("renewals", "lapses")
     }
     return (
-        _positions(orders)
-        .where(F.col("end_date") < as_of)
+        repartition_by_size(_positions(orders).where(F.col("end_date") < as_of), "account_id")
         .withColumn("renewed", F.col("renewed_on").isNotNull())
-        .repartition("account_id")
         .select("*", F.inline(timeline))
         .where(F.col("day").isNotNull())
         .withColumns(track_records)

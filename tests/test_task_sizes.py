@@ -19,6 +19,7 @@ SIZED_SHUFFLES = {
     "bookings_by_order_kind": ["contract_id", "account_id product_id start_date end_date"],
     "curve_recalibration": ["contract_id", "account_id product_id day", "account_id product_id start_date"],
     "fit_quantity_curves": ["contract_id", "account_id product_id day", "account_id product_id start_date"],
+    "renewal_propensity_model": ["account_id product_id day", "account_id"],
 }
 
 
