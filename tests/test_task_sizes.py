@@ -21,6 +21,7 @@ SIZED_SHUFFLES = {
     "fit_quantity_curves": ["contract_id", "account_id product_id day", "account_id product_id start_date"],
     "renewal_propensity_model": ["account_id product_id day", "account_id"],
     "arr_renewal_projection": ["account_id product_id day"],
+    "renewal_outcomes": ["account_id product_id day"],
 }
 
 
