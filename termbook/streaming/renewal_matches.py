@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from termbook.cluster.parallel import side_by_side
 from termbook.cluster.scratch import materialize
-from termbook.cluster.sizes import broadcast_if_few
+from termbook.cluster.sizes import broadcast_if_few, spread_if_large
 from termbook.functions.terms import SUBSCRIPTION, is_traceable
 from termbook.operators.joins import is_hot_key, join_salted
 from termbook.sources.partitioned import KeyedTable, by_month
@@ -45,7 +45,7 @@ def term_edges(orders: DataFrame) -> DataFrame:
 def matches_among(edges: DataFrame) -> DataFrame:
     """The renewals with their predecessors summed up. ``edges`` are distinct, and complete for their days."""
     ending, starting = edges.where("is_end"), edges.where(~F.col("is_end"))
-    positions = ending.groupBy(_HANDOVER).agg(
+    positions = spread_if_large(ending, *_HANDOVER).groupBy(_HANDOVER).agg(
         F.min("contract_id").alias("previous_contract_id"),
         F.count("*").alias("previous_orders"),
         F.sum("quantity").alias("previous_quantity"),
@@ -62,10 +62,12 @@ def start_matching(orders: DataFrame, warehouse: Warehouse, every: str | None =
     def write(batch: DataFrame, _label: str) -> None:
         arrived = term_edges(batch)
         months = terms.partitions_of(arrived)
-        touched = broadcast_if_few(arrived.select(_HANDOVER).distinct(), sum(months.values()))
+        handovers = spread_if_large(arrived.select(_HANDOVER), *_HANDOVER).distinct()
+        touched = broadcast_if_few(handovers, sum(months.values()))
         stored = terms.read(months).join(touched, _HANDOVER, "left_semi")
         both = arrived.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
-        edges = materialize(both.groupBy(arrived.columns).agg(F.bool_and("is_new").alias("is_new")), "edges")
+        copies = spread_if_large(both, *arrived.columns).groupBy(arrived.columns)
+        edges = materialize(copies.agg(F.bool_and("is_new").alias("is_new")), "edges")
         new = edges.where("is_new")
         side_by_side(batch.sparkSession, lambda: terms.append(new), lambda: matches.upsert(matches_among(edges)))
 

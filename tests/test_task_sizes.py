@@ -22,6 +22,7 @@ SIZED_SHUFFLES = {
     "renewal_propensity_model": ["account_id product_id day", "account_id"],
     "arr_renewal_projection": ["account_id product_id day"],
     "renewal_outcomes": ["account_id product_id day"],
+    "stream_renewal_matches": ["account_id product_id contract_id quantity is_end day", "account_id product_id day"],
 }
 
 
