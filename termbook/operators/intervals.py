@@ -28,12 +28,16 @@ def edges(intervals: DataFrame, keep: Sequence[str], measures: Sequence[str]) ->
     return both.select(*keep, "since", begins.alias("begins"), *changes)
 
 
-def net_changes(intervals: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
+def net_changes(
+    intervals: DataFrame, keys: Sequence[str], measures: Mapping[str, Column], many_keys: bool = False
+) -> DataFrame:
     """By how much each key's measures change in each period, ``since``, in which an interval begins or ends.
 
-    A null measure adds nothing.
+    A null measure adds nothing. ``many_keys`` says that the keys grow with the input, as accounts do.
     """
     changes = edges(intervals.withColumns(dict(measures)), keys, list(measures))
+    if many_keys:
+        changes = spread_if_large(changes, *keys, "since")
     return changes.groupBy(*keys, "since").agg(*(F.sum(name).alias(name) for name in measures))
 
 

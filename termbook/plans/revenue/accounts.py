@@ -23,7 +23,7 @@ RETENTION_MONTHS = 12
 
 def _account_changes(orders: DataFrame, closed: date) -> DataFrame:
     terms = month_intervals(orders.where(has_account()), closed)
-    return net_changes(terms, ["account_id"], {"change": F.col("contract_amount")})
+    return net_changes(terms, ["account_id"], {"change": F.col("contract_amount")}, many_keys=True)
 
 
 def retention(orders: DataFrame, closed: date) -> DataFrame:

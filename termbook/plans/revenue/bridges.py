@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from termbook.cluster.parallel import side_by_side
 from termbook.cluster.scratch import materialize
+from termbook.cluster.sizes import repartition_by_size
 from termbook.functions import bridge
 from termbook.functions.bridge import bridge_category
 from termbook.functions.dates import month_end
@@ -144,11 +145,11 @@ def movements_by_product(orders: DataFrame) -> DataFrame:
     in which it first turns live, and likewise for an account.
     """
     terms = month_intervals(orders.where(has_account()))
-    changes = net_changes(terms, SUBSCRIPTION, {"amount": F.col("contract_amount")})
+    changes = net_changes(terms, SUBSCRIPTION, {"amount": F.col("contract_amount")}, many_keys=True)
     month, before, after = F.col("since"), F.col("before"), F.col("after")
     # One shuffle by account serves all the windows. It has one row per product and month at most.
     moves = (
-        accumulate(changes.repartition("account_id"), SUBSCRIPTION, ["amount"])
+        accumulate(repartition_by_size(changes, "account_id"), SUBSCRIPTION, ["amount"])
         .withColumn("after", F.greatest("amount", F.lit(0)))
         .withColumn("before", F.lag(after, 1, 0).over(Window.partitionBy(SUBSCRIPTION).orderBy(month)))
         .where(before != after)
