@@ -25,6 +25,7 @@ SIZED_SHUFFLES = {
     "stream_renewal_matches": ["account_id product_id contract_id quantity is_end day", "account_id product_id day"],
     "arr_movement_by_product": ["account_id product_id since", "account_id"],
     "renewal_price_volume_split": ["account_id product_id day"],
+    "stream_order_ingest": ["contract_id"],
 }
 
 
