@@ -59,11 +59,12 @@ def repartition_by_size(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
-def spread_if_large(rows: DataFrame, *keys: Column | str) -> DataFrame:
+def spread_if_large(rows: DataFrame, *keys: Column | str, sized_like: DataFrame | None = None) -> DataFrame:
     """Shuffle a large input by size ahead of a grouping or window by ``keys``, which then needs no shuffle of its own.
 
     This is for keys with few rows each. Combining these before the shuffle would save next to nothing, but hold
     a whole file split in a hash table. All rows of a key stream through one task, so few keys must not use it.
+    With ``sized_like``, the tables behind that frame decide the number of tasks.
     """
-    tasks = _tasks_for(rows)
+    tasks = _tasks_for(rows if sized_like is None else sized_like)
     return rows.repartition(tasks, *keys) if tasks else rows

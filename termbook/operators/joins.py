@@ -7,11 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termbook.cluster.sizes import broadcast_if_few, broadcast_if_small
+from termbook.cluster.sizes import broadcast_if_few, broadcast_if_small, source_bytes, spread_if_large
 
 LIST_CHUNK_ROWS = 10_000
 
-# A key counts as hot from this share of all rows on. Adaptive execution deals with lesser skew.
+# A key counts as hot from this share of all rows on.
 HOT_KEY_SHARE = 0.01
 MAX_HOT_KEYS = round(1 / HOT_KEY_SHARE)
 SALTS_PER_PARTITION = 8
@@ -44,6 +44,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_by_size(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join whose tasks grow in number with the larger side, and not in size.
+
+    Spark shuffles ``left`` to match the partitions of ``right``, or not at all if it broadcasts that.
+    It doesn't split such partitions, so hot keys need ``join_salted``.
+    """
+    larger = max(left, right, key=source_bytes)
+    return left.join(spread_if_large(right, *keys, sized_like=larger), list(keys), how)
+
+
 def is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A test that all hot keys of ``rows`` pass, and at most ``MAX_HOT_KEYS`` keys altogether."""
     key = F.xxhash64(*keys)
@@ -65,7 +75,7 @@ def join_salted(
     salts = F.when(is_hot, hot_key_salts(rows.sparkSession)).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return join_by_size(spread, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def matching(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -61,14 +61,19 @@ def with_order_kind(orders: DataFrame) -> DataFrame:
 
 def bookings_by_kind(orders: DataFrame) -> DataFrame:
     """Monthly and year-to-date bookings per product and kind of order."""
+    line = ["booking_month", "product_id", "order_kind"]
+    booked = with_order_kind(orders).withColumn("booking_month", F.trunc("contract_date", "month"))
+    # A distinct count would group by account too, but in tasks that grow with the orders.
     months = (
-        with_order_kind(orders)
-        .groupBy(F.trunc("contract_date", "month").alias("booking_month"), "product_id", "order_kind")
+        spread_if_large(booked, *line, "account_id", sized_like=orders)
+        .groupBy(*line, "account_id")
+        .agg(F.count("*").alias("orders"), F.sum("quantity").alias("seats"), F.sum("contract_amount").alias("amount"))
+        .groupBy(line)
         .agg(
-            F.count("*").alias("order_count"),
-            F.count_distinct("account_id").alias("accounts"),
-            sum_or_zero("quantity").alias("seats"),
-            total("contract_amount").alias("amount"),
+            sum_or_zero("orders").alias("order_count"),
+            F.count("account_id").alias("accounts"),
+            sum_or_zero("seats").alias("seats"),
+            total("amount").alias("amount"),
         )
     )
     year_so_far = Window.partitionBy("product_id", "order_kind", F.year("booking_month")).orderBy("booking_month")

@@ -7,6 +7,7 @@ import pytest
 from termbook import Inputs
 from termbook.catalog import QUERIES, plain_sql
 from termbook.cluster import sizes
+from termbook.plans.lifecycle.kinds import bookings_by_kind, with_order_kind
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.plans import plan_of, recorded_writes
 
@@ -45,3 +46,11 @@ def test_large_inputs_are_grouped_in_more_tasks_with_the_same_result(spark, awkw
         assert_matches_sql(result, sql, awkward)
     else:
         assert rows_of(result) == rows_of(QUERIES[name](spark, awkward))
+
+
+def test_orders_are_joined_to_their_kinds_and_counted_in_more_tasks(spark, awkward, monkeypatch, settings_of_session):
+    settings_of_session({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    orders, tasks = Inputs(spark, awkward).orders, 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sizes, "TASK_SOURCE_BYTES", sizes.source_bytes(orders) // tasks)
+    assert with_order_kind(orders).rdd.getNumPartitions() > tasks
+    assert "booking_month product_id order_kind account_id" in sized_shuffles([plan_of(bookings_by_kind(orders))])
