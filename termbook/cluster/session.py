@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,10 @@ SESSION_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
 }
 
+# How many blocks hold a setting, by session and name.
+_holders: Counter[tuple[str, str]] = Counter()
+_holders_lock = Lock()
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, spark-submit decides."""
@@ -30,12 +36,23 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
 
 @contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Hold ``settings`` during the block. A session that has made its own choice keeps it."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Hold ``settings`` during the block. A session that has made its own choice keeps it.
+
+    Blocks that run side by side share a setting, which lasts until the last of them ends.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _holders_lock:
+        held = [name for name in settings if _holders[session, name] or spark.conf.get(name, None) is None]
+        for name in held:
+            if not _holders[session, name]:
+                spark.conf.set(name, settings[name])
+            _holders[session, name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _holders_lock:
+            for name in held:
+                _holders[session, name] -= 1
+                if not _holders[session, name]:
+                    del _holders[session, name]
+                    spark.conf.unset(name)

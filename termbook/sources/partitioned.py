@@ -150,7 +150,7 @@ class PartitionedTable(Table):
         placed = self._placed(rows).hint("rebalance", _PART)
         if unchanged is not None:
             placed = placed.union(self._placed(unchanged))
-        with unless_set(placed.sparkSession, {} if unchanged is None else _WITHOUT_SORTING):
+        with unless_set(placed.sparkSession, _WITHOUT_SORTING):
             self._save(placed, f"{self.path}/{name}", _PART, "append")
         if self.expire_own:
             expired = self._own - {*before, *kept}

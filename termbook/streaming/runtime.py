@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termbook.cluster.scratch import materialize, scratch_scope
 from termbook.cluster.session import unless_set
-from termbook.cluster.sizes import broadcast_if_few
+from termbook.cluster.sizes import are_few
+from termbook.operators.joins import join_by_size
 from termbook.operators.orders import one_per_contract
 from termbook.sources import schemas
 from termbook.sources.partitioned import PartitionedTable
@@ -47,12 +50,14 @@ def new_contracts(batch: DataFrame, table: PartitionedTable, *others: Partitione
     months of the batch are read.
     """
     arrived = materialize(one_per_contract(batch), "arrived")
-    months, ids = table.partitions_of(arrived), arrived.select("contract_id")
-    ids = broadcast_if_few(ids, sum(months.values()))
-    for stored in filter(Table.exists, (table, *others)):
-        repeats = stored.read(months).select("contract_id").join(ids, "contract_id", "left_semi").distinct()
-        arrived = arrived.join(broadcast_if_few(repeats, sum(months.values())), "contract_id", "left_anti")
-    return arrived.select(batch.columns)
+    months, key = table.partitions_of(arrived), ["contract_id"]
+    if not (held := [stored.read(months).select(key) for stored in (table, *others) if stored.exists()]):
+        return arrived
+    known = reduce(DataFrame.union, held)
+    if not are_few(sum(months.values())):
+        return join_by_size(arrived, known.hint("merge"), key, "left_anti").select(batch.columns)
+    repeats = known.join(F.broadcast(arrived.select(key)), key, "left_semi").distinct()
+    return arrived.join(F.broadcast(repeats), key, "left_anti").select(batch.columns)
 
 
 def start(

@@ -1,15 +1,18 @@
 """Stored tables: atomic writes, labels, upserts and replaced dates."""
 
+from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from termbook import Inputs, Warehouse
 from termbook.cluster import files, scratch
 from termbook.cluster.parallel import side_by_side
+from termbook.cluster.session import unless_set
 from termbook.functions.dates import month_number_of
 from termbook.sources.order_book import added_since, bookmark
 from tests.support.compare import rows_of
@@ -18,6 +21,7 @@ from tests.support.faults import stop_at_write
 from tests.support.plans import partitions_read
 
 PAIRS = "key bigint, value bigint"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @pytest.fixture
@@ -72,6 +76,29 @@ def test_untouched_partitions_are_neither_read_nor_rewritten(warehouse, pairs):
     assert rows_of(table.read()) == [(1, 1), (11, 2), (12, 3), (21, 1)]
 
 
+def test_appended_rows_go_to_open_files_instead_of_being_sorted(spark, warehouse, pairs, monkeypatch):
+    open_files, save = [], DataFrameWriter.save
+
+    def recorded(writer, *args, **options):
+        open_files.append(int(spark.conf.get(OPEN_FILES)))
+        save(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", recorded)
+    # The rows alternate between more partitions than a task may keep open.
+    table, rows = by_tens(warehouse), pairs(*((10 * tens + ones, ones) for ones in range(2) for tens in range(60)))
+    table.append(rows)
+    assert open_files == [48]
+    assert rows_of(table.read()) == rows_of(rows)
+
+
+def test_a_setting_lasts_until_the_last_of_two_overlapping_blocks_ends(spark):
+    with ExitStack() as slower:
+        with unless_set(spark, {OPEN_FILES: "3"}):
+            slower.enter_context(unless_set(spark, {OPEN_FILES: "3"}))
+        assert spark.conf.get(OPEN_FILES) == "3"
+    assert spark.conf.get(OPEN_FILES, None) is None
+
+
 def test_a_partitioned_table_is_whole_when_opened_by_its_name_alone(warehouse, pairs):
     by_tens(warehouse).append(pairs((1, 1)))
     by_tens(warehouse).append(pairs((11, 1)))

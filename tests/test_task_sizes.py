@@ -8,7 +8,9 @@ from termbook import Inputs
 from termbook.catalog import QUERIES, plain_sql
 from termbook.cluster import sizes
 from termbook.plans.lifecycle.kinds import bookings_by_kind, with_order_kind
+from termbook.streaming.runtime import new_contracts
 from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.data import order, order_frame
 from tests.support.plans import plan_of, recorded_writes
 
 # The keys of the shuffles whose number of partitions must follow the input.
@@ -54,3 +56,14 @@ def test_orders_are_joined_to_their_kinds_and_counted_in_more_tasks(spark, awkwa
     monkeypatch.setattr(sizes, "TASK_SOURCE_BYTES", sizes.source_bytes(orders) // tasks)
     assert with_order_kind(orders).rdd.getNumPartitions() > tasks
     assert "booking_month product_id order_kind account_id" in sized_shuffles([plan_of(bookings_by_kind(orders))])
+
+
+def test_a_large_batch_meets_the_stored_contracts_in_more_tasks(spark, warehouse, monkeypatch):
+    orders = [order("2025-01-01", "2026-01-01", contract=number) for number in range(1, 201)]
+    warehouse.orders.append(order_frame(spark, orders[:100]))
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sizes, "TASK_SOURCE_BYTES", sizes.source_bytes(warehouse.orders.read()) // tasks)
+    monkeypatch.setattr(sizes, "BROADCAST_LIMIT_ROWS", -1)
+    new = new_contracts(order_frame(spark, orders[50:] * 2), warehouse.orders)
+    assert new.rdd.getNumPartitions() > tasks
+    assert rows_of(new) == rows_of(order_frame(spark, orders[100:]))
