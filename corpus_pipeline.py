@@ -17,6 +17,7 @@ from termbook.llm.filtering.language import UNDETERMINED, identify_language
 from termbook.llm.mixing import measure_documents, mix_sources
 from termbook.llm.queries import corpus_profiles, corpus_targets, corpus_tokenizer, read_documents
 from termbook.llm.scanning.secrets import redact_secrets
+from termbook.llm.support.executors import small_batches
 from termbook.llm.support.frames import quoted, store, text_of
 from termbook.llm.tokens.bpe import encode_and_decode
 
@@ -39,7 +40,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each class of exact and near copies, keep the document with the smallest id."""
-    return drop_near_duplicates(docs)
+    with small_batches(spark):
+        return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,9 +55,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Per document of the mix, its token ids, and whether they decode to its text again."""
+    """Per document of the mix, its token ids, and whether they decode to its text again.
+
+    The result is stored here, as the size of the batches is settled when a job runs and not when it is planned.
+    """
     docs = docs.select("doc_id", "lang", "source", "text")
-    return encode_and_decode(docs, corpus_tokenizer(docs)).select(
+    tokens = encode_and_decode(docs, corpus_tokenizer(docs)).select(
         "doc_id",
         "lang",
         "source",
@@ -63,6 +68,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
         "token_ids",
         (F.col("decoded") == text_of("text")).alias("round_trips"),
     )
+    with small_batches(spark):
+        return store(tokens, "tokens")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
@@ -77,6 +84,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to the documents of ``data_dir``. Each is written to the shared folder and read back."""
     docs = read_documents(spark, data_dir)
-    for name, stage in STAGES:
+    *earlier, (_, last_stage) = STAGES
+    for name, stage in earlier:
         docs = store(stage(spark, docs, data_dir), name)
-    return docs
+    return last_stage(spark, docs, data_dir)

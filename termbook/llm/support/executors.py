@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -16,9 +17,13 @@ from pyspark.sql import functions as F
 import termbook
 from termbook.cluster import files
 from termbook.cluster.scratch import scratch_path
+from termbook.cluster.session import unless_set
 
 Batches = Iterator[pa.RecordBatch]
 
+# Spark ends a batch with the row that crosses this size, so most batches still fit a buffer of 4 MiB.
+BATCH_BYTES = 4_000_000
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -42,12 +47,45 @@ def ship_package(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Jobs that run within the block give Python about ``BATCH_BYTES`` at a time, unless the session sets a size.
+
+    Spark would send up to 64 MB, of which each task holds several copies outside the heap, where nothing spills.
+    """
+    return unless_set(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
+def release_memory() -> None:
+    """Return what Arrow has freed to the system. A Python worker outlives its task, and would keep it."""
+    pa.default_memory_pool().release_unused()
+
+
 def arrow_function(spark: SparkSession, function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A function of Arrow arrays as a function of columns."""
     ship_package(spark)
     return F.arrow_udf(lambda *columns: function(*columns), result_type)
 
 
+def portioned_function(
+    spark: SparkSession,
+    function: Callable[[pa.Array], pa.Array],
+    split: Callable[[pa.Array], Iterator[pa.Array]],
+    result_type: str,
+) -> Callable[..., Column]:
+    """An ``arrow_function`` of one column for large results. ``split`` cuts each batch into consecutive portions.
+
+    A portion's result goes back as soon as it is made, so neither Python nor the JVM holds that of a whole batch.
+    """
+    ship_package(spark)
+
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(function, split(batch))
+        release_memory()
+
+    return F.arrow_udf(results, result_type)
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass each partition through ``function``, as a stream of Arrow batches."""
     ship_package(rows.sparkSession)

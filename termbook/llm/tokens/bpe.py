@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termbook.llm.support.arrays import list_array, portions, text_portions
-from termbook.llm.support.executors import Batches, arrow_function, map_batches, shared_file
+from termbook.llm.support.executors import (
+    Batches,
+    map_batches,
+    portioned_function,
+    release_memory,
+    shared_file,
+    small_batches,
+)
 from termbook.llm.support.frames import text_of, with_fields
 from termbook.llm.tokens.lexicon import MAX_WORD_BYTES, Transducer, compile_transducer
 from termbook.llm.tokens.pretokens import split_words
@@ -48,7 +55,7 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         lexicon = Transducer(SparkFiles.get(self.lexicon_file))
-        return pa.concat_arrays([self._encode(portion, lexicon) for portion in text_portions(texts, _PORTION_BYTES)])
+        return pa.concat_arrays([self._encode(portion, lexicon) for portion in _text_portions(texts)])
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         return pa.concat_arrays(list(map(self.vocabulary.value.decode, _id_portions(id_lists))))
@@ -76,7 +83,8 @@ def frequent_words(docs: DataFrame, vocabulary: Vocabulary, limit: int = 100_000
     count = partial(_count_words, special_tokens=list(vocabulary.special_tokens))
     counts = map_batches(docs.select(text_of(text)), count, "word binary, count long")
     totals = counts.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") > 1)
-    return totals.orderBy(F.desc("count"), "word").limit(limit).toArrow()["word"].combine_chunks()
+    with small_batches(docs.sparkSession):
+        return totals.orderBy(F.desc("count"), "word").limit(limit).toArrow()["word"].combine_chunks()
 
 
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
@@ -86,7 +94,7 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> D
     a word of any length is merged in time n log n. Repeated rows get equal ids, and no rows give none.
     ``token_ids`` replaces a column of that name; all others stay.
     """
-    encode = arrow_function(docs.sparkSession, tokenizer.encode, "array<int>")
+    encode = portioned_function(docs.sparkSession, tokenizer.encode, _text_portions, "array<int>")
     return docs.withColumn("token_ids", encode(text_of(text)))
 
 
@@ -96,7 +104,7 @@ def decode_ids(rows: DataFrame, tokenizer: Tokenizer, token_ids: str = "token_id
     A null list is the empty text, null and unknown ids are skipped, and ids that end within a character
     give U+FFFD. ``decoded`` replaces a column of that name; all others stay.
     """
-    decode = arrow_function(rows.sparkSession, tokenizer.decode, "string")
+    decode = portioned_function(rows.sparkSession, tokenizer.decode, _id_portions, "string")
     return rows.withColumn("decoded", decode(token_ids))
 
 
@@ -106,7 +114,12 @@ def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text")
     If the two are chained instead, Spark encodes each text again for every Python function that takes its ids.
     """
     fields = "token_ids array<int>, ids_sha256 string, decoded string"
-    return with_fields(docs, arrow_function(docs.sparkSession, tokenizer.round_trip, fields)(text_of(text)))
+    round_trip = portioned_function(docs.sparkSession, tokenizer.round_trip, _text_portions, fields)
+    return with_fields(docs, round_trip(text_of(text)))
+
+
+def _text_portions(texts: pa.Array) -> Iterator[pa.Array]:
+    return text_portions(texts, _PORTION_BYTES)
 
 
 def _id_portions(id_lists: pa.Array) -> Iterator[pa.Array]:
@@ -125,10 +138,13 @@ def _count_words(batches: Batches, special_tokens: list[bytes]) -> Batches:
 
     pending = []
     for batch in batches:
-        for texts in text_portions(batch.column(0), _PORTION_BYTES):
+        for texts in _text_portions(batch.column(0)):
             pending.append(split_words(texts, special_tokens)[0].value_counts())
             if sum(map(len, pending)) >= _COUNTS_PER_FLUSH:
                 yield from added_up(pending)
                 pending = []
+                release_memory()
     if pending:
         yield from added_up(pending)
+        pending.clear()
+    release_memory()
