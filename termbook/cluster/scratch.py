@@ -11,6 +11,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from termbook.cluster import files
+from termbook.cluster.session import WITHOUT_SORTING, unless_set
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -57,3 +58,9 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
     path = f"{folder}/{purpose}-{uuid.uuid4().hex}"
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_apart(rows: DataFrame, purpose: str, by: str) -> DataFrame:
+    """``materialize`` with a folder for each of the few values of ``by``, so that a filter on it skips the others."""
+    with unless_set(rows.sparkSession, WITHOUT_SORTING):
+        return materialize(rows, purpose, by)

@@ -23,6 +23,9 @@ SESSION_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
 }
 
+# A task whose rows belong in few partitions keeps a file open for each, and so needn't sort them.
+WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "48"}
+
 # How many blocks hold a setting, by session and name.
 _holders: Counter[tuple[str, str]] = Counter()
 _holders_lock = Lock()

@@ -38,10 +38,13 @@ def with_list_chunks(rows: DataFrame, entries: DataFrame, value: Column | str, n
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join in which null keys match each other. The keys are kept once."""
+    """An inner, left or 'full' join in which null keys match each other. The keys are kept once."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    joined = left.join(right.withColumnsRenamed(renamed), matches, how)
+    if how == "full":
+        joined = joined.withColumns({key: F.coalesce(key, other) for key, other in renamed.items()})
+    return joined.drop(*renamed.values())
 
 
 def join_by_size(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termbook.cluster.scratch import materialize
+from termbook.cluster.scratch import materialize, materialize_apart
 from termbook.cluster.sizes import spread_if_large
 from termbook.functions.money import TOTAL, monthly
 from termbook.functions.terms import POSITION, SUBSCRIPTION
@@ -84,12 +84,16 @@ def merge_into_snapshot(table: KeyedTable, increment: DataFrame, label: str) ->
         logger.info("the increment %s was applied before", label)
         increment = increment.limit(0)
     added = materialize(snapshot_amounts(increment).withColumnRenamed("amount", "added"), "increment")
-    before = table.read_keys(added).withColumn("was_stored", F.lit(True)).withColumnRenamed("amount", "old")
+    split = table.split_for_update(added)
+    before = table.read_keys(split).withColumn("was_stored", F.lit(True)).withColumnRenamed("amount", "old")
     old, extra = F.col("old"), F.col("added")
-    merged = join_null_safe(added, before, SNAPSHOT_KEY, "left")
-    merged = materialize(merged.withColumn("amount", F.coalesce(old + extra, old, extra)), "snapshot")
-    table.upsert(merged.select(*SNAPSHOT_KEY, "amount"), label)
-    return merged.select(
+    # A full join also carries over the rows that were taken although nothing is added to them.
+    how = "left" if split.exact else "full"
+    merged = join_null_safe(added.withColumn("is_added", F.lit(True)), before, SNAPSHOT_KEY, how)
+    outcome = {"amount": F.coalesce(old + extra, old, extra), "is_added": F.col("is_added").isNotNull()}
+    merged = materialize_apart(merged.withColumns(outcome).drop("added"), "snapshot", by="is_added")
+    table.upsert(merged.select(*SNAPSHOT_KEY, "amount"), label, split)
+    return merged.where("is_added").select(
         *SNAPSHOT_KEY,
         monthly(old).alias("old_value"),
         monthly("amount").alias("new_value"),

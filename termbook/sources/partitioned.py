@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from termbook.cluster import files
 from termbook.cluster.scratch import materialize
-from termbook.cluster.session import unless_set
+from termbook.cluster.session import WITHOUT_SORTING, unless_set
 from termbook.cluster.sizes import are_few, broadcast_if_few
 from termbook.functions.dates import month_number
 from termbook.operators.joins import join_null_safe, sieve
@@ -31,8 +31,6 @@ NO_MONTH = -(2**31)
 
 _PART = "part"
 _KEPT = "_kept"
-# A task whose rows belong in few partitions keeps a file open for each, and so needn't sort them.
-_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "48"}
 
 
 def by_month(day: str) -> Column:
@@ -150,7 +148,7 @@ class PartitionedTable(Table):
         placed = self._placed(rows).hint("rebalance", _PART)
         if unchanged is not None:
             placed = placed.union(self._placed(unchanged))
-        with unless_set(placed.sparkSession, _WITHOUT_SORTING):
+        with unless_set(placed.sparkSession, WITHOUT_SORTING):
             self._save(placed, f"{self.path}/{name}", _PART, "append")
         if self.expire_own:
             expired = self._own - {*before, *kept}
@@ -159,6 +157,18 @@ class PartitionedTable(Table):
             self._own = self._own - expired | set(self._folders_in(name))
 
 
+class Split(NamedTuple):
+    """The ``partitions`` of some keys, cut into the rows that are ``taken`` out to be rewritten, and the ``others``.
+
+    Unless it is ``exact``, some rows with other keys are taken as well.
+    """
+
+    partitions: Collection[int]
+    taken: DataFrame
+    others: DataFrame
+    exact: bool = True
+
+
 class KeyedTable(PartitionedTable):
     """A table with one row per key, in which nulls are key values like any other. The key decides the partition."""
 
@@ -168,13 +178,23 @@ class KeyedTable(PartitionedTable):
         super().__init__(spark, path, schema, partition, expire_own)
         self.key = list(key)
 
-    def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose keys occur in ``wanted``, which is read twice."""
-        return self._split(wanted)[1]
+    def split_for_update(self, wanted: DataFrame) -> Split:
+        """Look up the keys of ``wanted`` once, for both ``read_keys`` and an ``upsert`` that is the next write.
+
+        Many keys are only sieved. The split is then not ``exact``, and the upsert must put the extra rows back.
+        """
+        return self._split(wanted, exact=False)
+
+    def read_keys(self, wanted: DataFrame | Split) -> DataFrame:
+        """The current rows whose keys occur in ``wanted``, which is read twice, or all that a split has taken."""
+        return (wanted if isinstance(wanted, Split) else self._split(wanted)).taken
+
+    def upsert(self, rows: DataFrame, label: str = "", split: Split | None = None) -> None:
+        """Insert or replace ``rows``, one per key, unless their ``label`` has been applied before.
 
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Insert or replace ``rows``, one per key, unless their ``label`` has been applied before."""
-        self._merge(rows, lambda _stored, new: new, label)
+        With the ``split`` that they were made from, they replace all that it has taken, and aren't looked up again.
+        """
+        self._merge(rows, lambda _stored, new: new, label, split)
 
     def add_up(self, rows: DataFrame, aggregates: Mapping[str, Column], label: str) -> None:
         """Fold ``rows``, any number per key, into the stored ones, each column by its aggregate.
@@ -189,8 +209,8 @@ class KeyedTable(PartitionedTable):
 
         self._merge(folded(rows), lambda stored, new: folded(stored.unionByName(new)), label)
 
-    def _split(self, rows: DataFrame) -> tuple[Collection[int], DataFrame, DataFrame]:
-        """The partitions of ``rows``, and of what these hold, the rows with and without one of their keys."""
+    def _split(self, rows: DataFrame, exact: bool = True) -> Split:
+        """Take what is stored under the keys of ``rows``. Unless ``exact``, take all that passes their sieve."""
         touched = self.partitions_of(rows)
         count = sum(touched.values())
         stored, spared, keys = self.read(touched), None, broadcast_if_few(rows.select(self.key), count)
@@ -198,13 +218,22 @@ class KeyedTable(PartitionedTable):
             # The same ids come with many dates, so leaving these out keeps the sieve fine.
             ids = [name for name in self.key if column_types(self.schema)[name] != "date"]
             stored, spared = sieve(stored, rows, ids or self.key)
+            if not exact:
+                return Split(touched, stored, spared, exact=False)
         matched, others = (join_null_safe(stored, keys, self.key, how) for how in ("left_semi", "left_anti"))
-        return touched, matched, others if spared is None else others.unionByName(spared)
-
-    def _merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str) -> None:
+        return Split(touched, matched, others if spared is None else others.unionByName(spared))
+
+    def _merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        label: str,
+        split: Split | None = None,
+    ) -> None:
         if not self.exists():
             self.append(rows, label)
         elif not self.has_applied(label):
-            rows = materialize(rows, "changes")
-            touched, matched, others = self._split(rows)
-            self.replace_partitions(touched, combine(matched, rows), label, unchanged=others)
+            if split is None:
+                rows = materialize(rows, "changes")
+                split = self._split(rows)
+            self.replace_partitions(split.partitions, combine(split.taken, rows), label, unchanged=split.others)

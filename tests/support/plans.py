@@ -25,6 +25,11 @@ def nodes_above(plan: str, scan: str) -> list[str]:
     return names
 
 
+def scans_of(plans: list[str], path: str) -> list[str]:
+    """The scans in ``plans`` of the files whose path contains ``path``."""
+    return [line for plan in plans for line in plan.splitlines() if "FileScan" in line and path in line]
+
+
 @contextmanager
 def recorded_writes() -> Iterator[list[str]]:
     """Collect the plan of everything that the block writes."""

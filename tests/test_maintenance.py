@@ -23,7 +23,7 @@ from termbook.plans.revenue.queries import arr_monthly_snapshot
 from tests.support.compare import assert_matches_sql, in_order, rows_of
 from tests.support.data import order, order_frame, write_tables
 from tests.support.faults import stop_at_write
-from tests.support.plans import nodes_above, partitions_read, recorded_writes
+from tests.support.plans import nodes_above, partitions_read, recorded_writes, scans_of
 
 
 @pytest.fixture
@@ -161,3 +161,39 @@ def test_a_large_snapshot_is_stored_and_merged_without_shuffling_all_its_months(
     assert "Exchange" not in nodes_above(last_scan, "spared")
     stored = table.read().withColumn("amount", monthly("amount"))
     assert rows_of(stored) == rows_of(arr_monthly_snapshot(spark, awkward))
+
+
+@pytest.mark.parametrize("few_rows", [sizes.BROADCAST_LIMIT_ROWS, -1], ids=["few_keys", "many_keys"])
+def test_a_snapshot_merge_looks_up_its_keys_once_and_keeps_the_rows_beside_them(
+    spark, warehouse, monkeypatch, settings_of_session, few_rows
+):
+    settings_of_session({"spark.sql.maxMetadataStringLength": "1000"})
+    monkeypatch.setattr(sizes, "BROADCAST_LIMIT_ROWS", few_rows)
+    both_months, last_month = order("2025-02-01", "2025-04-01"), order("2025-03-01", "2025-04-01", amount="120")
+    stored = [both_months, both_months._replace(account_id=None, contract_amount=None)]
+    stored += [last_month._replace(account_id=account) for account in (2, 3)]
+    late = [last_month._replace(contract_id=7)] * 2 + [last_month._replace(account_id=None), order("2025-03-01", None)]
+    late += [last_month._replace(account_id=account, contract_amount=None) for account in (3, 4)]
+    table = merges.snapshot_table(warehouse)
+    merges.merge_into_snapshot(table, order_frame(spark, stored), "first")
+    with recorded_writes() as plans:
+        changed = merges.merge_into_snapshot(table, order_frame(spark, late), "second")
+    assert merges.merge_into_snapshot(table, order_frame(spark, late), "second").isEmpty()
+    assert merges.merge_into_snapshot(table, order_frame(spark, []), "third").isEmpty()
+    february, march = date(2025, 2, 28), date(2025, 3, 31)
+    assert rows_of(changed, "account_id", "month_end", "old_value", "new_value", "merge_action") == [
+        (1, march, 100, 120, "updated"),
+        (3, march, 10, 10, "updated"),
+        (4, march, None, None, "inserted"),
+        (None, march, None, 10, "updated"),
+    ]
+    assert rows_of(table.read(), "month_end", "account_id", "amount") == [
+        (february, 1, 1200),
+        (february, None, None),
+        (march, 1, 1440),
+        (march, 2, 120),
+        (march, 3, 120),
+        (march, 4, None),
+        (march, None, 120),
+    ]
+    assert len(plans) == 3 and len(scans_of(plans, "/arr_snapshot_amounts/")) == 2
