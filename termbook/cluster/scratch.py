@@ -45,7 +45,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(outer)
 
 
-def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: str | list[str] | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back from the shared folder.
 
     This cuts the lineage, and tells the planner the true size of the result. The files last until
@@ -60,7 +60,7 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_apart(rows: DataFrame, purpose: str, by: str) -> DataFrame:
+def materialize_apart(rows: DataFrame, purpose: str, by: str | list[str]) -> DataFrame:
     """``materialize`` with a folder for each of the few values of ``by``, so that a filter on it skips the others."""
     with unless_set(rows.sparkSession, WITHOUT_SORTING):
         return materialize(rows, purpose, by)

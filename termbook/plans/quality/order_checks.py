@@ -14,19 +14,23 @@ from termbook.operators.orders import one_per_contract
 from termbook.sources.warehouse import Warehouse
 
 
-def with_reasons(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def with_reasons(
+    orders: DataFrame, customers: DataFrame, products: DataFrame, accounts: DataFrame | None = None
+) -> DataFrame:
     """Add ``reasons``: the rules that an order breaks, separated by commas; empty if it is sound.
 
     The orders are matched against the unknown accounts and not against all customers. Those are
-    usually few enough to broadcast, so that the orders aren't shuffled for it.
+    usually few enough to broadcast, so that the orders aren't shuffled for it. Finding them takes a
+    pass over the orders, or over ``accounts``: rows with the same accounts that are cheaper to read.
     """
+    accounts = orders if accounts is None else accounts
     key, known = ["account_id"], customers.select(F.col("customer_id").alias("account_id"))
-    unknown = orders.select(key).where(has_account()).distinct().join(known, key, "left_anti")
+    unknown = accounts.select(key).where(has_account()).distinct().join(known, key, "left_anti")
     strangers = materialize(unknown, "accounts").withColumn("is_stranger", F.lit(True))
     if are_few(strangers.count()):
         marked = orders.join(F.broadcast(strangers), key, "left")
     else:
-        marked = join_salted(orders, strangers, key, is_hot_key(orders, key), "contract_id", "left")
+        marked = join_salted(orders, strangers, key, is_hot_key(accounts, key), "contract_id", "left")
     marked = look_up(marked, products.select("product_id", "intro_date", F.lit(True).alias("is_listed")), "product_id")
     rules = {
         "no_account": ~has_account(),

@@ -8,14 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termbook.cluster.scratch import materialize, scratch_scope
-from termbook.operators.joins import is_hot_key, join_salted, look_up
+from termbook.cluster.scratch import materialize, materialize_apart, scratch_scope
+from termbook.operators.joins import is_hot_key, join_salted, look_up, sieve
 from termbook.plans.maintenance.housekeeping import lowest_ids
 from termbook.plans.pricing.backfill import fill_amounts
 from termbook.plans.quality.order_checks import with_reasons
 from termbook.plans.revenue.rollups import with_names
 from termbook.sources.inputs import Inputs
-from termbook.sources.schemas import ORDER_COLUMNS
+from termbook.sources.schemas import ORDER_COLUMNS, ORDER_CONTENT
 
 LABELS = ["customer", "cust_type", "country", "subregion", "region", "product", "pfamily", "ptype"]
 
@@ -29,21 +29,38 @@ def with_labels(orders: DataFrame, inputs: Inputs) -> DataFrame:
     return named.select(*orders.columns, *(f"{label}_name" for label in LABELS))
 
 
+def _judged(orders: DataFrame, inputs: Inputs) -> DataFrame:
+    """The ``lowest_ids`` of the orders, filled and with ``reasons``, stored by ``is_sound`` and ``is_doubled``."""
+    kept = lowest_ids(orders).select(*ORDER_COLUMNS, (F.col("rows") > 1).alias("is_doubled"))
+    judged = with_reasons(fill_amounts(kept, inputs.pricing), inputs.customers, inputs.products, accounts=orders)
+    flagged = judged.withColumn("is_sound", F.col("reasons") == "")
+    return materialize_apart(flagged, "judged", by=["is_sound", "is_doubled"])
+
+
+def _duplicates(orders: DataFrame, doubled: DataFrame) -> DataFrame:
+    """The rows that ``lowest_ids`` drops. ``doubled`` has an order from each set of several rows.
+
+    A set passes the sieve as a whole or not at all, so only those that pass need to be grouped.
+    """
+    suspects = materialize(sieve(orders, doubled, ORDER_CONTENT)[0], "suspects")
+    return suspects.exceptAll(lowest_ids(suspects).select(ORDER_COLUMNS))
+
+
 def build(inputs: Inputs, target: str) -> DataFrame:
     """Replace ``target`` and ``<target>_dropped``, which between them hold every order once, and return the former."""
     finished = inputs.read_or_empty("run_marker").agg(F.max("last_gen_date")).first()[0]
-    is_finished, is_sound = F.col("contract_date") <= (finished or date.max), F.col("reasons") == ""
+    is_finished, is_sound = F.col("contract_date") <= (finished or date.max), F.col("is_sound")
     orders = inputs.orders.where(is_finished)
     with scratch_scope(inputs.spark):
-        filled = materialize(fill_amounts(lowest_ids(orders).select(ORDER_COLUMNS), inputs.pricing), "filled")
-        judged = with_reasons(filled, inputs.customers, inputs.products)
+        judged = _judged(orders, inputs)
         as_given = judged.withColumn("contract_amount", F.when(~F.col("amount_filled"), F.col("contract_amount")))
         dropped = {
             "unfinished": inputs.orders.where(~is_finished),
-            "duplicate": orders.exceptAll(lowest_ids(orders).select(ORDER_COLUMNS)),
+            "duplicate": _duplicates(orders, as_given.where("is_doubled")),
             "invalid": as_given.where(~is_sound).select(*ORDER_COLUMNS, "reasons"),
         }
         staged = [rows.withColumn("stage", F.lit(stage)) for stage, rows in dropped.items()]
         quarantined = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), staged)
         inputs.warehouse.table(f"{target}_dropped").replace(quarantined)
-        return inputs.warehouse.table(target).replace(with_labels(judged.where(is_sound).drop("reasons"), inputs))
+        sound = judged.where(is_sound).select(*ORDER_COLUMNS, "amount_filled")
+        return inputs.warehouse.table(target).replace(with_labels(sound, inputs))

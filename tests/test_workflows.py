@@ -2,18 +2,22 @@
 
 from dataclasses import replace
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from termbook import Inputs, RunSettings
 from termbook.catalog import QUERIES, plain_sql
+from termbook.cluster import sizes
+from termbook.operators import joins
 from termbook.plans.maintenance import merges
 from termbook.plans.workflows import queries
 from termbook.sources.schemas import ORDER_COLUMNS
 from tests.support.compare import assert_matches_sql, in_order, rows_of, sql_rows
 from tests.support.data import order, order_frame, write_files, write_tables
 from tests.support.faults import stop_at_write
+from tests.support.plans import recorded_writes, scans_of
 
 SETTINGS = RunSettings(addon_daily_prob=20)
 NEXT_DAY = replace(SETTINGS, run_date=date(2025, 8, 9))
@@ -100,6 +104,48 @@ def test_every_order_is_published_or_dropped_once(spark, awkward, warehouse):
     assert in_order(both) == rows_of(Inputs(spark, awkward, warehouse.root).orders)
 
 
+def test_the_demo_orders_are_grouped_and_judged_once(spark, awkward, settings_of_session):
+    settings_of_session({"spark.sql.maxMetadataStringLength": "1000"})
+    with recorded_writes() as plans:
+        queries.demo_dataset_build(spark, awkward)
+    grouping = [plan for plan in plans if "min(contract_id" in plan]
+    assert sum("LessThanOrEqual(contract_date" in scan for scan in scans_of(grouping, "/contract_orders.")) == 1
+    assert sum("unknown_product" in plan for plan in plans) == 1
+    assert not any("PartitionFilters: []" in scan for scan in scans_of(plans, "/judged-"))
+
+
+@pytest.mark.parametrize("is_large", [False, True], ids=["small", "large"])
+def test_odd_duplicates_are_dropped_as_they_were_given(spark, warehouse, tmp_path, monkeypatch, is_large):
+    if is_large:
+        monkeypatch.setattr(sizes, "BROADCAST_LIMIT_ROWS", -1)
+        monkeypatch.setattr(joins, "SIEVE_WORDS", 1)
+
+    def under(row, *contracts):
+        return [row._replace(contract_id=contract) for contract in contracts]
+
+    sound, late = order("2025-01-01", "2026-01-01"), order("2025-09-01", "2026-09-01")
+    unpriced, stranger = sound._replace(contract_amount=None), sound._replace(account_id=9, product_id=2)
+    blank = order(None, None, account=None, amount=None, seats=None, booked="2025-01-01")
+    singles = [sound._replace(contract_id=number, quantity=number) for number in range(100, 200)]
+    kept = {"sound": under(sound, 1) + under(unpriced, 4) + singles, "invalid": under(blank, 1) + under(stranger, 7)}
+    duplicates = under(sound, 1, 2, 2, 3, None) + under(unpriced, 5) + under(blank, 6) + under(stranger, 7)
+    data_dir = write_tables(
+        tmp_path / "data",
+        contract_orders=duplicates + kept["sound"] + kept["invalid"] + under(late, 8, 8),
+        run_marker=[(None, date(2025, 8, 1), date(2025, 8, 1))],
+        dim_pricing=[(1, date(2020, 1, 1), 1, 9, Decimal(5))],
+        dim_customers=[(1, "Customer", 1, 1)],
+        dim_products=[(product, "Product", 1, 1, date(2020, 1, 1)) for product in (1, 2, 2)],
+    )
+    published = queries.demo_dataset_build(spark, data_dir, warehouse_dir=warehouse.root)
+    filled = [row._replace(contract_amount=row.contract_amount or 5) for row in kept["sound"]]
+    assert rows_of(published, *ORDER_COLUMNS) == in_order(filled)
+    # An order is judged once for each entry of its product.
+    stages = {"unfinished": under(late, 8, 8), "duplicate": duplicates, "invalid": kept["invalid"] + under(stranger, 7)}
+    dropped = rows_of(warehouse.table("demo_dataset_dropped").read(), *ORDER_COLUMNS, "stage")
+    assert dropped == in_order((*row, stage) for stage, rows in stages.items() for row in rows)
+
+
 def test_loads_runs_appends_and_streams_share_one_warehouse(spark, job, warehouse, tmp_path):
     delivery = str(tmp_path / "delivery")
     late = [order("2025-08-09", "2026-08-09", account=account, amount="77") for account in range(1, 21)]
