Read only the rows each step needs in stream_renewal_matches

Symptom: stream_renewal_matches read about ten rows for every order that arrived.
Evidence: three passes that need only the starts or only the ends of terms read both, and the first batch was scanned to pick months from a table that didn't exist yet; 4.4 million orders took 46,148,058 rows read, 7 scans and 15 stages.
Fix: keep a batch's starts and ends in folders of their own, and look for stored months only once something is stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 919 -> 975 s, shuffle 7.52 -> 7.50 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 3.37 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 3954 -> 4153 s, shuffle 46.91 -> 46.67 GB, spill 10.45 -> 11.37 GB, read 32.71 -> 20.96 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1117 -> 958 s, shuffle 7.20 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 3.54 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termbook.cluster.parallel import side_by_side
-from termbook.cluster.scratch import materialize
+from termbook.cluster.scratch import materialize_apart
 from termbook.cluster.sizes import broadcast_if_few, spread_if_large
 from termbook.functions.terms import SUBSCRIPTION, is_traceable
 from termbook.operators.joins import is_hot_key, join_salted
@@ -61,13 +61,14 @@ def start_matching(orders: DataFrame, warehouse: Warehouse, every: str | None =
     # A repeated batch needs no label: it adds no edge twice, and works out the same matches.
     def write(batch: DataFrame, _label: str) -> None:
         arrived = term_edges(batch)
-        months = terms.partitions_of(arrived)
+        # The first batch, often the whole history, has no stored months to look for.
+        months = terms.partitions_of(arrived) if terms.exists() else {}
         handovers = spread_if_large(arrived.select(_HANDOVER), *_HANDOVER).distinct()
-        touched = broadcast_if_few(handovers, sum(months.values()))
+        touched = broadcast_if_few(handovers, sum(months.values())) if months else handovers
         stored = terms.read(months).join(touched, _HANDOVER, "left_semi")
         both = arrived.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
         copies = spread_if_large(both, *arrived.columns).groupBy(arrived.columns)
-        edges = materialize(copies.agg(F.bool_and("is_new").alias("is_new")), "edges")
+        edges = materialize_apart(copies.agg(F.bool_and("is_new").alias("is_new")), "edges", by="is_end")
         new = edges.where("is_new")
         side_by_side(batch.sparkSession, lambda: terms.append(new), lambda: matches.upsert(matches_among(edges)))
 

@@ -10,12 +10,12 @@ import pytest
 from termbook.catalog import QUERIES, plain_sql
 from termbook.functions.dates import month_number_of
 from termbook.sources import schemas
-from termbook.streaming import product_revenue, runtime
+from termbook.streaming import product_revenue, renewal_matches, runtime
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.data import arrow_table, numbered, order
 from tests.support.faults import stop_at_write
-from tests.support.plans import partitions_read
+from tests.support.plans import partitions_read, recorded_writes, scans_of
 
 TABLES = {
     "stream_order_ingest": "orders_rejected",
@@ -124,3 +124,36 @@ def test_another_day_needs_no_order_to_be_read_again(spark, landing, warehouse,
     QUERIES[name](spark, str(landing), warehouse_dir=warehouse.root)
     arrive(landing, "history", [])
     assert rows_of(QUERIES[name](spark, str(landing), date(2026, 4, 2), warehouse_dir=warehouse.root)) == [expected]
+
+
+def test_matching_reads_the_first_batch_once_and_its_starts_apart_from_its_ends(
+    spark, landing, warehouse, settings_of_session
+):
+    settings_of_session({"spark.sql.maxMetadataStringLength": "1000"})
+    arrive(landing, "history", YEARLY_TERMS)
+    orders = runtime.arriving_orders(spark, str(landing / "contract_orders.parquet"))
+    with recorded_writes() as plans:
+        query = renewal_matches.start_matching(orders, warehouse)
+        query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(YEARLY_TERMS)
+    assert sum("PartitionFilters: []" in scan for scan in scans_of(plans, "/edges-")) == 1
+
+
+@pytest.mark.parametrize("first_batch", [0, 2, 5, 9])
+def test_odd_orders_are_matched_alike_whichever_are_in_the_first_batch(spark, landing, warehouse, first_batch):
+    previous, renewal = order("2024-01-01", "2025-01-01", seats=None), order("2025-01-01", "2026-01-01", seats=5)
+    orders = [
+        renewal._replace(contract_id=1, account_id=None),
+        renewal._replace(contract_id=2, end_date=None),
+        renewal._replace(contract_id=3),
+        renewal._replace(contract_id=3),
+        previous._replace(contract_id=4),
+        previous._replace(contract_id=4),
+        previous._replace(contract_id=5, quantity=2),
+        renewal._replace(contract_id=3, end_date=date(2027, 1, 1)),
+        renewal._replace(contract_id=6, quantity=None),
+    ]
+    for name, batch in [("first", orders[:first_batch]), ("second", orders[first_batch:])]:
+        arrive(landing, name, batch)
+        matches = QUERIES["stream_renewal_matches"](spark, str(landing), warehouse_dir=warehouse.root)
+    assert rows_of(matches) == [(3, 4, 2, 2, 3), (6, 4, 2, 2, None)]
